@@ -63,11 +63,11 @@ def merged_mean(name: str) -> Column:
     return F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count"))
 
 
-def double_array(values: Iterable[float]) -> Column:
-    """A constant array of doubles, sent as one text because a long list of literals is slow to build."""
-    return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
+def constant_array(values: Iterable[float], element_type: str = "double") -> Column:
+    """A non-empty array of numbers, sent as one text because a long list of literals is slow to build."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")
 
 
 def evenly_spaced_fractions(count: int) -> Column:
     """The middles of ``count`` equal parts of the interval from 0 to 1."""
-    return double_array((part + 0.5) / count for part in range(count))
+    return constant_array((part + 0.5) / count for part in range(count))

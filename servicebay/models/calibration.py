@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.operators.ranking import with_running_totals
-from servicebay.sources.scratch import materialize, materialize_with
+from servicebay.sources.scratch import materialize_with
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -61,7 +61,7 @@ def apply_calibration(scores: DataFrame, steps: DataFrame) -> DataFrame:
         .agg(F.max("calibrated").alias("calibrated"), F.count("calibrated").alias("steps"))
     )
     passed = with_running_totals(values, ["churn_probability"], ["steps"], ["model_name"])
-    numbered = materialize(passed.select(*key, "calibrated", F.greatest("steps_running", F.lit(1)).alias("step")))
+    numbered = passed.select(*key, "calibrated", F.greatest("steps_running", F.lit(1)).alias("step"))
     rates = numbered.where(F.col("calibrated").isNotNull()).drop("churn_probability")
     lookup = numbered.drop("calibrated").join(rates, ["model_name", "step"])
     return scores.join(lookup, key, "left").select(*scores.columns, "calibrated")

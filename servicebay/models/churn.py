@@ -23,7 +23,7 @@ from servicebay.operators.relational import label_grid
 from servicebay.operators.splits import SEED, with_folds
 from servicebay.schema import present_columns
 from servicebay.session import in_parallel
-from servicebay.sources.scratch import materialize, materialize_with
+from servicebay.sources.scratch import materialize
 
 # The customer features that the churn models read, in order.
 CHURN_INPUTS = (
@@ -98,12 +98,10 @@ def compare_depths(
 ) -> DataFrame:
     """Cross-validate each tree depth: its AUC per fold, their mean, and whether it is the ``chosen`` one."""
     spark, inputs, trial = examples.sparkSession, present_columns(examples, CHURN_INPUTS), ["max_depth", "fold"]
-    dealt, used = materialize_with(with_folds(examples, "churned", folds), folds=F.max("fold"))
+    dealt = with_folds(examples, "churned", folds)
 
     def score_fold(depth: int, fold: int) -> DataFrame:
         held_out = dealt.where(F.col("fold") == fold).withColumn("max_depth", F.lit(depth))
-        if (used["folds"] or 0) < 2:
-            return held_out.withColumn("churn_probability", F.lit(0.5))
         classifier = boosted_classifier(replace(boosting, max_depth=depth))
         return with_probability(held_out, fit_classifier(classifier, dealt.where(F.col("fold") != fold), inputs))
 

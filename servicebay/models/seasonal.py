@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.functions.calendar import calendar_features
-from servicebay.functions.numeric import double_array
+from servicebay.functions.numeric import constant_array
 from servicebay.operators.demand import BY_SERVICE, TRAILING_DAYS
 from servicebay.operators.metrics import clip
 from servicebay.session import in_parallel
@@ -113,7 +113,7 @@ class SeasonalModel:
 
     def _signals(self, day: Column, lag_1: Column, rolling_7: Column) -> list[Column]:
         calendar = calendar_features(day)
-        factor = {period: double_array(values)[calendar[period]] for period, values in self.factors.items()}
+        factor = {period: constant_array(values)[calendar[period]] for period, values in self.factors.items()}
         daily = factor["day_of_week"] * factor["day_of_month"]
         return [F.col("level") * factor["month"] * daily, rolling_7 * daily, lag_1]
 

@@ -83,7 +83,7 @@ def split_by_time(series: DataFrame) -> tuple[date | None, DataFrame, DataFrame]
 
 def with_service_flags(series: DataFrame) -> DataFrame:
     """Add ``svc_flags``: one indicator per service type of the whole series, in ascending order."""
-    types = series.select("service_type").distinct()
-    places, size = materialize_with(with_place(types, ["service_type"]), types=F.count("*"))
-    flags = F.array_insert(F.array_repeat(F.lit(0), size["types"] - 1), F.col("place").cast("int"), F.lit(1))
+    places = with_place(series.select("service_type").distinct(), ["service_type"], size="types")
+    others = F.array_repeat(F.lit(0), F.col("types").cast("int") - 1)
+    flags = F.array_insert(others, F.col("place").cast("int"), F.lit(1))
     return series.join(places, "service_type").select(*series.columns, flags.alias("svc_flags"))

@@ -1,12 +1,14 @@
 """Exact positions, running totals, ranks and quantiles that never put a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from servicebay.functions.text import column
-from servicebay.sources.scratch import materialize
+from servicebay.functions.numeric import constant_array
+from servicebay.sources.scratch import materialize_with
 
 Ordering = Sequence[Column | str]
 
@@ -19,31 +21,51 @@ def with_running_totals(
 ) -> DataFrame:
     """Add ``<weight>_running`` (up to and including the row) and ``<weight>_total`` within each group.
 
-    The rows are cut into ordered slices of similar size, so a large group spans many slices. Each slice is
-    summed by itself and offset by the slices before it, of which a group has at most one per shuffle
-    partition. The cut points come from a sample, so the sliced table is stored before both steps read it.
-    ``order`` must tell the rows of a group apart.
+    Weights are whole numbers, and ``order`` must tell the rows of a group apart. The result is a stored table.
+
+    The rows are cut into ordered slices of similar size, so a large group spans many, and each slice is summed
+    by itself. Only the groups at a slice's two edges can continue in other slices. Their sums, two per shuffle
+    partition at most, are gathered during the write and added back as constants.
     """
-    sliced = materialize(
-        table.repartitionByRange(*groups, *order).withColumns(
-            {"_group": F.struct(*groups) if groups else F.lit(0), "_slice": F.spark_partition_id()}
+    in_slice, in_piece = Window.partitionBy("_slice"), Window.partitionBy("_slice", "_group")
+    so_far = in_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_piece = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    group, first_edge = F.col("_group"), 2 * F.col("_slice")
+    edge = F.when(group == F.min(group).over(in_slice), first_edge)
+    edge = edge.when(group == F.max(group).over(in_slice), first_edge + 1)
+    pieces = (
+        table.repartitionByRange(*groups, *order)
+        .withColumns({"_group": F.struct(*groups) if groups else F.lit(0), "_slice": F.spark_partition_id()})
+        .withColumn("_edge", edge if groups else first_edge)
+        .select(
+            "*",
+            (F.row_number().over(so_far) == 1).alias("_opens"),
+            *(F.sum(name).over(so_far).alias(f"{name}_running") for name in weights),
+            *(F.sum(name).over(whole_piece).alias(f"{name}_total") for name in weights),
         )
     )
-    slices = sliced.groupBy("_group", "_slice").agg(*(F.sum(name).alias(name) for name in weights))
-    in_order = Window.partitionBy("_group").orderBy("_slice")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = slices.select(
-        "_group",
-        "_slice",
-        *((F.sum(name).over(in_order) - F.col(name)).alias(f"_{name}_before") for name in weights),
-        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in weights),
-    )
-    so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return sliced.join(offsets, ["_group", "_slice"]).select(
-        *map(column, table.columns),
-        *((F.col(f"_{name}_before") + F.sum(name).over(so_far)).alias(f"{name}_running") for name in weights),
-        *(f"{name}_total" for name in weights),
-    )
+    piece_sums = F.struct("_edge", "_group", *(F.col(f"{name}_total").alias(name) for name in weights))
+    at_an_edge = F.col("_opens") & F.col("_edge").isNotNull()
+    stored, gathered = materialize_with(pieces, edges=F.collect_list(F.when(at_an_edge, piece_sums)))
+    sums = {}
+    for name in weights:
+        before, elsewhere = _sums_in_other_slices(gathered["edges"] or [], name)
+        sums[f"{name}_running"] = F.col(f"{name}_running") + before
+        sums[f"{name}_total"] = F.col(f"{name}_total") + elsewhere
+    return stored.withColumns(sums).drop("_group", "_slice", "_edge", "_opens")
+
+
+def _sums_in_other_slices(edges: list[Row], weight: str) -> list[Column]:
+    """For each row, its group's weight in earlier slices, and in all slices but its own."""
+    size = max((edge["_edge"] for edge in edges), default=0) + 1
+    before, elsewhere = [0] * size, [0] * size
+    for _, same_group in groupby(sorted(edges, key=itemgetter("_edge")), key=itemgetter("_group")):
+        pieces = {piece["_edge"]: piece[weight] for piece in same_group}
+        passed, total = 0, sum(pieces.values())
+        for edge, own in pieces.items():
+            before[edge], elsewhere[edge] = passed, total - own
+            passed += own
+    return [F.coalesce(constant_array(sums, "bigint")[F.col("_edge")], F.lit(0)) for sums in (before, elsewhere)]
 
 
 def with_place(table: DataFrame, order: Ordering, groups: Sequence[str] = (), size: str | None = None) -> DataFrame:

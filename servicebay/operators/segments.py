@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicebay.functions.numeric import (
-    double_array,
+    constant_array,
     evenly_spaced_fractions,
     in_cents,
     mean,
@@ -46,7 +46,7 @@ def _ltv_score() -> Column:
 
 
 def _rank_table(customers: DataFrame, value: str, rank: str, groups: Sequence[str]) -> DataFrame:
-    return materialize(distribution(customers, value, groups).select(*groups, value, percentile_rank().alias(rank)))
+    return distribution(customers, value, groups).select(*groups, value, percentile_rank().alias(rank))
 
 
 def with_value_tiers(customers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +80,7 @@ def _with_sketched_rank(customers: DataFrame, value: str, points: list[float] |
     passed = np.concatenate([[0], np.cumsum(repeats)]) / repeats.sum()
     ranks = (passed[np.searchsorted(steps, splits, "left")] + passed[np.searchsorted(steps, splits, "right")]) / 2
     bucketed = Bucketizer(splits=splits.tolist(), inputCol=value, outputCol=rank).transform(customers)
-    return bucketed.withColumn(rank, double_array(ranks)[F.col(rank).cast("int")])
+    return bucketed.withColumn(rank, constant_array(ranks)[F.col(rank).cast("int")])
 
 
 def with_approximate_value_tiers(customers: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.operators.ranking import with_place
-from servicebay.sources.scratch import materialize_with
 
 SEED = 42
 
@@ -23,13 +22,11 @@ def shuffled_order(seed: int = SEED) -> list[Column | str]:
 
 def with_hold_out(customers: DataFrame, label: str, seed: int = SEED, one_in: int = HOLD_OUT_ONE_IN) -> DataFrame:
     """Add ``is_test`` for one in ``one_in`` customers, rounded up, with both labels in proportion."""
-    placed, sizes = materialize_with(
-        with_place(customers, shuffled_order(seed), [label]), everyone=F.count("*"), positive=F.count_if(F.col(label) == 1)
-    )
-    everyone = max(sizes["everyone"], 1)
+    placed = with_place(customers, shuffled_order(seed), [label])
+    everyone, positives = placed.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if(F.col(label) == 1)).first()
     held_out = -(-everyone // one_in)
     # The nearest whole number, with an exact half going down.
-    positive = (2 * held_out * (sizes["positive"] or 0) + everyone - 1) // (2 * everyone)
+    positive = (2 * held_out * positives + everyone - 1) // (2 * everyone)
     quota = F.when(F.col(label) == 1, positive).otherwise(held_out - positive)
     return placed.withColumn("is_test", F.col("place") <= quota).drop("place")
 

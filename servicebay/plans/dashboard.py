@@ -7,6 +7,8 @@ from servicebay.operators import insights, overview, risk
 from servicebay.operators.customers import customer_features
 from servicebay.operators.relational import small_table
 from servicebay.operators.segments import customer_listing, segment_summary, with_value_tiers
+from servicebay.plans.evaluation import CHURN_EVALUATION, EVALUATION
+from servicebay.plans.preparation import SEGMENTS
 from servicebay.session import in_parallel
 from servicebay.sources.scratch import materialize
 from servicebay.sources.workspace import Release, Workspace
@@ -63,3 +65,10 @@ def describe_pages(release: Release) -> DataFrame:
     """The page and the size of each published table."""
     rows = [(name, page, release.rows_written(name)) for page, names in PAGES.items() for name in names]
     return small_table(release.workspace.spark, rows, "table_name string, page string, row_count bigint")
+
+
+def stored_insight(workspace: Workspace, visits: DataFrame) -> DataFrame:
+    """The insight summary from the published segments and, once an evaluation has written it, the top-risk list."""
+    reports = workspace.find(EVALUATION) or workspace.find(CHURN_EVALUATION)
+    top_risks = reports.read("top_risks") if reports else None
+    return insights.insight_summary(visits, workspace.latest(SEGMENTS).read("segments"), top_risks)

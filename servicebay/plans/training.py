@@ -121,11 +121,9 @@ def train_forward_churn(workspace: Workspace, visits: DataFrame) -> Release:
     """Learn who will stay away from what was known beforehand; publish everyone's ``scores``."""
     examples = with_hold_out(churn.forward_examples(visits), "stayed_away")
     model = churn.fit_classifier(churn.forward_classifier(), examples.where(~F.col("is_test")), churn.FORWARD_INPUTS)
-    scores = churn.with_probability(examples, model).drop(*churn.FORWARD_INPUTS)
     with workspace.publish(FORWARD_CHURN_MODEL) as release:
-        in_parallel(
-            workspace.spark,
-            lambda: _save_model(release, model, churn.FORWARD_INPUTS),
-            lambda: _report_auc(release, release.write("scores", scores).where("is_test"), "stayed_away"),
-        )
+        _save_model(release, model, churn.FORWARD_INPUTS)
+        # The saved copy scores, because a fresh forest holds its training summary, which tasks cannot receive.
+        scores = churn.with_probability(examples, load_pipeline(release)).drop(*churn.FORWARD_INPUTS)
+        _report_auc(release, release.write("scores", scores).where("is_test"), "stayed_away")
     return release

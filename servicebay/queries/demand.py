@@ -18,7 +18,8 @@ def demand_series(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def workshop_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gap-free daily series of every workshop and service type."""
-    return demand.demand_series(inputs.visits(spark, data_dir), demand.BY_WORKSHOP_AND_SERVICE)
+    series = demand.demand_series(inputs.visits(spark, data_dir), demand.BY_WORKSHOP_AND_SERVICE)
+    return series.select("workshop_location", *series.drop("workshop_location").columns)
 
 
 def demand_model_input(spark: SparkSession, data_dir: str) -> DataFrame:

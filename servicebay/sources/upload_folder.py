@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.operators.ranking import with_place
-from servicebay.sources.scratch import materialize
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,7 +13,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     other. A file must be smaller than 2 GB; use ``read_export`` for larger ones.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    arrivals = materialize(with_place(files.select("path", "modificationTime"), ["modificationTime", "path"]))
+    arrivals = with_place(files.select("path", "modificationTime"), ["modificationTime", "path"])
     return files.join(arrivals.select("path", "place"), "path").select(
         F.col("place").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),

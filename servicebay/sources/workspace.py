@@ -121,7 +121,7 @@ class Release:
         if len(self.tables[name].patches) >= MAX_PATCHES:
             self.write(name, self.read(name))
         table = self.tables[name]
-        folder, count = self._save(f"{name}.patch", make_patch(rows, key, deleted))
+        folder, count = self._save(name, make_patch(rows, key, deleted), suffix=".patch")
         patches = [*table.patches, folder] if count else table.patches
         self.tables[name] = replace(table, rows_written=count, key=list(key), patches=patches)
         return new_rows(read_patch(self.workspace.spark, self._resolve(folder), rows.schema))
@@ -129,18 +129,18 @@ class Release:
     def _resolve(self, folder: str) -> str:
         return filesystem.join(self.workspace.root, self.job, folder)
 
-    def _save(self, name: str, rows: DataFrame, csv: bool = False) -> tuple[str, int]:
-        size = Observation()
+    def _save(self, name: str, rows: DataFrame, csv: bool = False, suffix: str = "") -> tuple[str, int]:
+        folder, size = filesystem.join(self.id, name + suffix), Observation()
         counted = rows.observe(size, F.count(F.lit(1)).alias("rows"))
         if csv:
-            write_csv(counted, self.path(name))
+            write_csv(counted, self._resolve(folder))
         else:
-            counted.write.parquet(self.path(name))
+            counted.write.parquet(self._resolve(folder))
         count = size.get["rows"]
         log.info("%s: wrote %s (%d rows, %d columns)", self.job, name, count, len(rows.columns))
         if self.workspace.after_write:
             self.workspace.after_write(self.job, name)
-        return filesystem.join(self.id, name), count
+        return folder, count
 
 
 @dataclass(frozen=True)
