@@ -26,6 +26,7 @@ _OPTION_HELP = {
     "visits": "a Parquet visit table (default: the workspace's clean visits)",
     "changes": "a Parquet table of new, corrected and voided job cards",
     "trees": "a Parquet table of trees (default: the workspace's trained churn model)",
+    "top_risks": "a top-risk list as CSV (default: that of the latest evaluation, if any)",
     "resume": "keep the stages that have finished on the current input",
     "table": "a published table, as JOB/TABLE",
     "to": "a folder that does not exist yet",
@@ -101,9 +102,9 @@ def score(workspace: Workspace, trees: str | None = None) -> None:
     workspace.publish_table("customer_scores", with_churn_scores(customers, _churn_model(workspace, trees)))
 
 
-def insight(workspace: Workspace, visits: str | None = None) -> DataFrame:
+def insight(workspace: Workspace, visits: str | None = None, top_risks: str | None = None) -> DataFrame:
     """State the headline figures of the stored tables in a few sentences."""
-    return dashboard.stored_insight(workspace, _visits(workspace, visits))
+    return dashboard.stored_insight(workspace, _visits(workspace, visits), top_risks)
 
 
 def refresh_dashboard(workspace: Workspace, visits: str | None = None, trees: str | None = None) -> DataFrame:
@@ -169,7 +170,7 @@ def _parser() -> argparse.ArgumentParser:
             if name == "name":
                 kind["choices"] = all_queries()
             required = parameter.default is parameter.empty
-            options.add_argument(f"--{name}", required=required, help=_OPTION_HELP[name], **kind)
+            options.add_argument("--" + name.replace("_", "-"), required=required, help=_OPTION_HELP[name], **kind)
     return parser
 
 

@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.models.trees import Tree, TreeModel, input_value
-from servicebay.operators.ranking import top_k
+from servicebay.operators.ranking import distribution, percentile_rank, top_k
+from servicebay.operators.relational import task_count
 from servicebay.schema import require_columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+VALUE_BANDS = 10
+
 
 class _Range(NamedTuple):
     """What a path asks of one input, and the share of training rows that its tests of that input let through."""
@@ -32,7 +35,11 @@ class _Range(NamedTuple):
     share: float = 1.0
 
 
-def _leaves(tree: Tree, path: dict[str, _Range], position: int = 0) -> Iterator[tuple[float, dict[str, _Range]]]:
+# A leaf's value, and the range of each input on the path to it.
+_Leaf = tuple[float, dict[str, _Range]]
+
+
+def _leaves(tree: Tree, path: dict[str, _Range], position: int = 0) -> Iterator[_Leaf]:
     node = tree[position]
     if node.feature is None:
         yield node.leaf_value, path
@@ -52,7 +59,7 @@ def _shapley_table(shares: np.ndarray, points: np.ndarray, weights: np.ndarray)
     return gain * np.einsum("p,pic->ic", weights, factors.prod(axis=1, keepdims=True) / factors)
 
 
-def _attribute(batches: Iterator[pd.DataFrame], leaves: list[tuple[float, dict[str, _Range]]]) -> Iterator[pd.DataFrame]:
+def _attribute(batches: Iterator[pd.DataFrame], leaves: list[_Leaf]) -> Iterator[pd.DataFrame]:
     # Gauss-Legendre quadrature with this many points is exact for the longest path.
     points, weights = np.polynomial.legendre.leggauss(max((len(path) for _, path in leaves), default=0) // 2 + 1)
     tables = [
@@ -91,10 +98,9 @@ def attributions(customers: DataFrame, model: TreeModel, inputs: Sequence[str],
         for name in inputs
     )
     # Adaptive execution sizes partitions by bytes, which says little about work as heavy as this.
-    tasks = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         customers.select("customer_id", *keep, *map(input_value, inputs))
-        .repartition(tasks, F.xxhash64("customer_id"))
+        .repartition(task_count(customers), F.xxhash64("customer_id"))
         .withColumn("attributions", attribute(F.struct(*inputs)))
         .select("customer_id", F.inline(F.array(*per_input)), F.lit(base_value).alias("base_value"), *keep)
     )
@@ -110,3 +116,14 @@ def attribution_summary(explained: DataFrame, inputs: Sequence[str]) -> DataFram
     )
     ranked = top_k(features, len(inputs), [F.desc("mean_abs_attribution"), "feature"])
     return ranked.select("feature", "place", *features.columns[1:])
+
+
+def attribution_by_value(explained: DataFrame, bands: int = VALUE_BANDS) -> DataFrame:
+    """The mean attribution in each band of an input's values, by percentile rank. Equal values share a band."""
+    values = distribution(explained, "feature_value", ["feature"], also=[F.sum("attribution").alias("attribution")])
+    return values.groupBy("feature", F.ceil(percentile_rank() * bands).cast("int").alias("band")).agg(
+        F.min("feature_value").alias("min_value"),
+        F.max("feature_value").alias("max_value"),
+        F.sum("known").alias("customers"),
+        (F.sum("attribution") / F.sum("known")).alias("mean_attribution"),
+    )

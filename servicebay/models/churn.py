@@ -87,7 +87,8 @@ def fit_classifier(classifier: Estimator, examples: DataFrame, inputs: Sequence[
 
 def with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``churn_probability`` that a fitted classifier gives."""
-    return model.transform(examples).select(*examples.columns, vector_to_array("probability")[1].alias("churn_probability"))
+    probability = vector_to_array("probability")[1].alias("churn_probability")
+    return model.transform(examples).select(*examples.columns, probability)
 
 
 def compare_depths(
@@ -112,7 +113,7 @@ def compare_depths(
         label_grid(spark, max_depth=depths, fold=fold_numbers)
         .join(quality, trial, "left")
         .fillna(0, ["positives", "negatives"])
-        .select(*trial, (F.col("positives") + F.col("negatives")).alias("customers"), F.col("positives").alias("churners"), "auc")
+        .selectExpr(*trial, "positives + negatives AS customers", "positives AS churners", "auc")
     )
     means = trials.groupBy("max_depth").agg(F.avg("auc").alias("mean_auc"))
     best = means.orderBy(F.desc_nulls_last("mean_auc"), "max_depth").first()["max_depth"]

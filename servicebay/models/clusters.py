@@ -26,7 +26,8 @@ def _centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
         return [list(point) for point in distinct.drop("count").collect()]
     vectors = distinct.withColumn("features", array_to_vector(F.array(*COORDINATES)))
     means = KMeans(k=clusters, seed=seed, weightCol="count", initSteps=max(clusters, 3), tol=_TOLERANCE, maxIter=1000)
-    return [centre.tolist() for centre in means.fit(training_rows(vectors, list(COORDINATES), "count")).clusterCenters()]
+    model = means.fit(training_rows(vectors, list(COORDINATES), "count"))
+    return [centre.tolist() for centre in model.clusterCenters()]
 
 
 def _squared_distance(centre: list[float]) -> Column:

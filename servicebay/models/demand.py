@@ -14,7 +14,7 @@ DEMAND_BOOSTING = Boosting(trees=300, max_depth=6)
 
 
 def _with_indicator_name(series: DataFrame) -> DataFrame:
-    return series.withColumn("indicator_name", F.concat(F.lit("svc_"), "service_type"))
+    return series.withColumn("indicator", F.concat(F.lit("svc_"), "service_type"))
 
 
 def fit_demand_model(series: DataFrame, boosting: Boosting = DEMAND_BOOSTING) -> PipelineModel:
@@ -24,7 +24,7 @@ def fit_demand_model(series: DataFrame, boosting: Boosting = DEMAND_BOOSTING) ->
     named = _with_indicator_name(series)
     encoding = Pipeline(
         stages=[
-            StringIndexer(inputCol="indicator_name", outputCol="index", stringOrderType="alphabetAsc", handleInvalid="keep"),
+            StringIndexer(inputCol="indicator", outputCol="index", stringOrderType="alphabetAsc", handleInvalid="keep"),
             OneHotEncoder(inputCol="index", outputCol="indicators"),
             VectorAssembler(inputCols=[*DEMAND_INPUTS, "indicators"], outputCol="features"),
         ]
@@ -41,4 +41,5 @@ def demand_inputs(model: PipelineModel) -> list[str]:
 
 def predict_demand(model: PipelineModel, series: DataFrame) -> DataFrame:
     """Each row's actual and unclipped ``predicted`` count. A type that the model never saw sets no indicator."""
-    return model.transform(_with_indicator_name(series)).select("visit_date", "service_type", "service_count", "predicted")
+    predictions = model.transform(_with_indicator_name(series))
+    return predictions.select("visit_date", "service_type", "service_count", "predicted")

@@ -14,8 +14,12 @@ from servicebay.operators.relational import rows_without_keys
 
 def _fault() -> Column:
     no_customer, no_date = F.col("customer_id").isNull(), F.col("visit_date").isNull()
-    fault = F.when(no_customer & no_date, "no_customer_or_date").when(no_customer, "no_customer").when(no_date, "no_date")
-    return F.when(~F.col("voided"), fault)
+    return (
+        F.when(F.col("voided"), None)
+        .when(no_customer & no_date, "no_customer_or_date")
+        .when(no_customer, "no_customer")
+        .when(no_date, "no_date")
+    )
 
 
 def invalid_changes(changes: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """From the hand-typed export to typed visits, and an account of what that loses."""
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +59,9 @@ def standardize_columns(raw: DataFrame) -> DataFrame:
     return raw.toDF(*names.values())
 
 
+@cache
 def _typed(field: StructField) -> Column:
+    """The expression that types a column. It is kept, since streams would build it again for every batch."""
     cell = column(field.name)
     if isinstance(field.dataType, StringType):
         return _PARSERS.get(field.name, null_if_missing)(cell)

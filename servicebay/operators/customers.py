@@ -81,6 +81,12 @@ def visit_span(table: DataFrame | GroupedData, first: str = "visit_date", last:
     return table.agg(F.min(first).alias("span_start"), F.max(last).alias("span_end"))
 
 
+def in_span(day: str, span: DataFrame) -> Column:
+    """Whether a day lies within a ``visit_span``. Its ends become constants, so that a scan can skip files."""
+    first, last = span.first()
+    return F.col(day).between(first, last) if first else F.lit(False)
+
+
 def _labelled(profiles_with_span: DataFrame) -> DataFrame:
     absence = F.datediff("span_end", "last_visit_date")
     churned = (absence > F.datediff("span_end", "span_start") * CHURN_SHARE_OF_SPAN).cast("int")
@@ -153,7 +159,7 @@ def cohort_retention(visits: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("visits"), total("service_cost").alias("revenue"))
         .withColumn("cohort_month", cohort_month)
         .groupBy("cohort_month", months_apart("cohort_month", "month").alias("months_since"))
-        .agg(F.count("*").alias("active_customers"), F.sum("visits").alias("visits"), F.sum("revenue").alias("revenue")),
+        .agg(F.count("*").alias("active_customers"), *(F.sum(name).alias(name) for name in ("visits", "revenue"))),
         last=F.max(F.add_months("cohort_month", F.col("months_since"))),
     )
     age = months_apart("cohort_month", F.lit(calendar["last"]).cast("date"))

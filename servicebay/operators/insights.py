@@ -38,16 +38,17 @@ def _summary_text() -> Column:
         text = F.concat(*(F.lit(part) for part in parts))
         return F.coalesce(text, F.lit(instead))
 
-    verdict = F.when(F.col("strong_quality"), "service quality is strong").otherwise("service quality needs work")
+    verdict = F.when(F.col("strong_quality"), "is strong").otherwise("needs work")
+    rating = sentence("Visits are rated ", number("avg_rating", 1), " on average, so service quality ", verdict, ".")
     share = sentence("bring ", number("high_value_revenue_pct", 1), "% of revenue", instead="have brought no revenue")
-    at_risk = sentence("The customers most likely to leave have spent ", number("spend_at_risk"), ", so call them first.")
+    at_risk = F.when(F.col("listed") > 0, number("spend_at_risk"))
     return F.concat_ws(
         " ",
         sentence("The workshops have billed ", number("total_revenue"), " in revenue."),
         sentence(F.col("top_service"), " is the service in most demand.", instead="No visit names a service type."),
-        sentence("Visits are rated ", number("avg_rating", 1), " on average, so ", verdict, ".", instead="No visit is rated."),
+        sentence(rating, instead="No visit is rated."),
         sentence("High-value customers number ", number("high_value_customers"), " and ", share, "."),
-        F.when(F.col("listed") > 0, at_risk),
+        sentence("The customers most likely to leave have spent ", at_risk, ", so call them first."),
     )
 
 

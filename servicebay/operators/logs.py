@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.numeric import known
 from servicebay.functions.tiers import risk_tier
-from servicebay.operators.customers import visit_span
+from servicebay.operators.customers import in_span, visit_span
 from servicebay.operators.demand import BY_WORKSHOP_AND_SERVICE, daily_counts
 from servicebay.operators.metrics import clip
-from servicebay.operators.relational import attach
 
 BY_MODEL = ("model_name",)
 
@@ -37,20 +36,16 @@ def current_scores(score_log: DataFrame) -> DataFrame:
     )
 
 
-def _within(table: DataFrame, day: str, span: DataFrame) -> DataFrame:
-    return attach(table, span).where(F.col(day).between(F.col("span_start"), F.col("span_end")))
-
-
 def forecast_vs_actual(forecast_log: DataFrame, visits: DataFrame) -> DataFrame:
     """Each tool's latest forecast for every series and day that the visits cover, with the real count."""
     target = [*BY_WORKSHOP_AND_SERVICE, "target_date"]
     usable = forecast_log.dropna(subset=list(BY_WORKSHOP_AND_SERVICE)).where(known("predicted").isNotNull())
     latest = (
-        _within(usable, "target_date", visit_span(visits))
+        usable.where(in_span("target_date", visit_span(visits)))
         .groupBy("model_name", *target)
         .agg(F.max(F.struct("issued_at", "forecast_id", "predicted"))["predicted"].alias("predicted"))
     )
-    forecast_days = _within(visits, "visit_date", visit_span(forecast_log, "target_date", "target_date"))
+    forecast_days = visits.where(in_span("visit_date", visit_span(forecast_log, "target_date", "target_date")))
     counts = daily_counts(forecast_days, BY_WORKSHOP_AND_SERVICE).withColumnRenamed("visit_date", "target_date")
     return latest.join(counts, target, "left").select(
         "model_name",

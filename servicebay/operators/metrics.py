@@ -148,11 +148,8 @@ def outcome_counts(scores: DataFrame, label: str, groups: Sequence[str] = ()) ->
 
 def confusion_matrix(outcomes: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Four rows per group, one per actual and predicted class."""
-    cells = (
-        F.struct(F.lit(actual).alias("actual_class"), F.lit(predicted).alias("predicted_class"), F.col(name).alias("scores"))
-        for (actual, predicted), name in OUTCOMES.items()
-    )
-    return outcomes.select(*groups, F.inline(F.array(*cells)))
+    cells = (F.struct(*map(F.lit, classes), F.col(name).alias("scores")) for classes, name in OUTCOMES.items())
+    return outcomes.select(*groups, F.inline(F.array(*cells)).alias("actual_class", "predicted_class", "scores"))
 
 
 def classification_report(outcomes: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -162,7 +159,8 @@ def classification_report(outcomes: DataFrame, groups: Sequence[str] = ()) -> Da
         return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
     def line(name: str, ratios: Sequence[Column], support: Column) -> Column:
-        named = (value.alias(f"{kind}_score") for value, kind in zip(ratios, ("precision", "recall", "f1"), strict=True))
+        names = ("precision_score", "recall_score", "f1_score")
+        named = (value.alias(column) for value, column in zip(ratios, names, strict=True))
         return F.struct(F.lit(name).alias("report_line"), *named, support.alias("support"))
 
     count = {pair: F.col(name) for pair, name in OUTCOMES.items()}
@@ -178,7 +176,7 @@ def classification_report(outcomes: DataFrame, groups: Sequence[str] = ()) -> Da
         line("0", stayed, members[0]),
         line("1", left, members[1]),
         line("accuracy", [ratio(count[0, 0] + count[1, 1], everyone)] * 3, everyone),
-        line("macro avg", [(first + second) / 2 for first, second in pairs], everyone),
-        line("weighted avg", [ratio(first * members[0] + second * members[1], everyone) for first, second in pairs], everyone),
+        line("macro avg", [(a + b) / 2 for a, b in pairs], everyone),
+        line("weighted avg", [ratio(a * members[0] + b * members[1], everyone) for a, b in pairs], everyone),
     )
     return outcomes.select(*groups, F.inline(F.array(*lines)))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from servicebay.functions.numeric import constant_array
+from servicebay.operators.relational import task_count
 from servicebay.sources.scratch import materialize_with
 
 Ordering = Sequence[Column | str]
@@ -16,6 +17,16 @@ Ordering = Sequence[Column | str]
 _TOP_K_SALTS = 64
 
 
+def in_ordered_slices(table: DataFrame, order: Ordering) -> DataFrame:
+    """Cut the rows into ranges of similar size, one per task, numbered in order as ``_slice``.
+
+    The cut points come from a sample and can differ between runs, so read the result in one action only.
+    """
+    slices = task_count(table)
+    numbered = table.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id())
+    return numbered.repartitionById(slices, "_slice")
+
+
 def with_running_totals(
     table: DataFrame, order: Ordering, weights: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
@@ -34,8 +45,8 @@ def with_running_totals(
     edge = F.when(group == F.min(group).over(in_slice), first_edge)
     edge = edge.when(group == F.max(group).over(in_slice), first_edge + 1)
     pieces = (
-        table.repartitionByRange(*groups, *order)
-        .withColumns({"_group": F.struct(*groups) if groups else F.lit(0), "_slice": F.spark_partition_id()})
+        in_ordered_slices(table, [*groups, *order])
+        .withColumn("_group", F.struct(*groups) if groups else F.lit(0))
         .withColumn("_edge", edge if groups else first_edge)
         .select(
             "*",

@@ -9,6 +9,7 @@ from servicebay.functions.numeric import round_half_even, total
 from servicebay.functions.tiers import RISK_TIERS, VALUE_TIERS
 from servicebay.operators.ranking import top_k
 from servicebay.operators.relational import label_grid
+from servicebay.schema import TOP_RISK_SCHEMA
 
 # How many customers the lists hold.
 TOP_RISK_LIST_SIZE = 10
@@ -22,7 +23,7 @@ def _riskiest(scored: DataFrame, size: int, details: Sequence[str], groups: Sequ
 
 def top_risk_list(scored: DataFrame, size: int = TOP_RISK_LIST_SIZE) -> DataFrame:
     """The customers most likely to churn, highest first, as handed to the outreach team."""
-    return _riskiest(scored, size, ("total_spend", "total_visits", "avg_rating", "churn_probability")).drop("place")
+    return _riskiest(scored, size, TOP_RISK_SCHEMA.names[1:]).drop("place")
 
 
 def top_risk_table(scored: DataFrame, size: int = TOP_RISK_TABLE_SIZE) -> DataFrame:

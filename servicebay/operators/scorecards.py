@@ -52,8 +52,8 @@ def workshop_scorecard(visits: DataFrame) -> DataFrame:
     by_service = visits.groupBy(*_CELL, "service_type").agg(
         F.count("*").alias("visits"), *sum_and_count("service_cost", "rating", "return_visit")
     )
-    tallies = by_service.drop(*_CELL, "service_type").columns
-    services = _at_every_grain(by_service).groupBy(*_GROUP, "service_type").agg(*(F.sum(name).alias(name) for name in tallies))
+    tallies = (F.sum(name).alias(name) for name in by_service.drop(*_CELL, "service_type").columns)
+    services = _at_every_grain(by_service).groupBy(*_GROUP, "service_type").agg(*tallies)
     customers = _at_every_grain(visits.select(*_CELL, "customer_id").distinct()).distinct()
     customer_counts = customers.groupBy(*_GROUP).agg(F.count("*").alias("customers"))
     return (
@@ -80,7 +80,8 @@ def customer_sketches(visits: DataFrame) -> DataFrame:
 
 def estimate_customers(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct customers at every grain from ``customer_sketches`` alone."""
-    merged = _at_every_grain(sketches).groupBy(*_GROUP).agg(F.sum("visits").alias("visits"), F.hll_union_agg("sketch").alias("sketch"))
+    groups = _at_every_grain(sketches).groupBy(*_GROUP)
+    merged = groups.agg(F.sum("visits").alias("visits"), F.hll_union_agg("sketch").alias("sketch"))
     # A sketch that was never merged estimates from the order of arrival; merging it with itself drops that.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
     return merged.select(*_GROUP, "visits", estimate.alias("approx_customers"))
@@ -96,7 +97,8 @@ def category_breakdown(visits: DataFrame) -> DataFrame:
         return cells.where(F.col("category_value").isNotNull())
 
     measures = per_category("service_cost", "rating", "wait_time_mins").withColumn("wait", known("wait_time_mins"))
-    waits = distribution(measures, "wait", group, also=[F.count("*").alias("visits"), *sum_and_count("service_cost", "rating")])
+    tallies = [F.count("*").alias("visits"), *sum_and_count("service_cost", "rating")]
+    waits = distribution(measures, "wait", group, also=tallies)
     figures = materialize(
         waits.groupBy(*group).agg(
             F.sum("visits").alias("visits"),

@@ -127,9 +127,8 @@ def revenue_concentration(segments: DataFrame, top_share: float = TOP_SHARE) ->
     )
     in_top = F.col("place") <= F.floor(F.col("customers") * top_share)
     top_revenue, total_revenue = total(F.when(in_top, F.col("total_spend"))), total("total_spend")
-    tier_sizes = (
-        F.count_if(F.col("ltv_tier") == tier).alias(f"{tier.lower().replace(' ', '_')}_customers") for tier in VALUE_TIERS
-    )
+    names = {tier: f"{tier} customers".lower().replace(" ", "_") for tier in VALUE_TIERS}
+    tier_sizes = (F.count_if(F.col("ltv_tier") == tier).alias(name) for tier, name in names.items())
     return ranked.agg(
         F.count("*").alias("customers"),
         F.count_if(in_top).alias("top_customers"),
@@ -174,7 +173,7 @@ def tier_migration(visits: DataFrame, days_back: int = MIGRATION_DAYS) -> DataFr
     at_cutoff = customers.where(F.col("earlier_visits") > 0).select(
         "customer_id", F.col("earlier_visits").alias("total_visits"), F.col("earlier_spend").alias("total_spend")
     )
-    then, now = in_parallel(visits.sparkSession, partial(with_value_tiers, at_cutoff), partial(with_value_tiers, customers))
+    then, now = in_parallel(visits.sparkSession, *(partial(with_value_tiers, rows) for rows in (at_cutoff, customers)))
     return (
         with_churn_label(now, span)
         .join(then.select("customer_id", F.col("ltv_tier").alias("earlier_tier")), "customer_id", "left")

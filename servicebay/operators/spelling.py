@@ -35,7 +35,8 @@ def _short_candidates(suspects: DataFrame, suggestions: DataFrame) -> DataFrame:
     its length, however many values look alike.
     """
     near = suggestions.where(F.length("suggested_value") <= _SHORT_VALUE + _MAX_EDITS)
-    best = F.min_by(F.struct("suggested_value", "suggested_rows"), F.struct(-F.col("suggested_rows"), "suggested_value"))
+    preference = F.struct(-F.col("suggested_rows"), "suggested_value")
+    best = F.min_by(F.struct("suggested_value", "suggested_rows"), preference)
     leaders = (
         _with_deletions(near, "suggested_value")
         .groupBy("column_name", "remainder", "first", "second")

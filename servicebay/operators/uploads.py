@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from servicebay.functions import csv_text
 from servicebay.functions.parsing import parse_integer, parse_number
-from servicebay.functions.text import clean_header, null_if_missing
+from servicebay.functions.text import clean_header, is_marker, null_if_missing
 from servicebay.operators.cleaning import HEADER_TARGETS
+from servicebay.operators.relational import spread, task_count
 from servicebay.schema import REQUIRED_COLUMNS, VISIT_COLUMNS
 from servicebay.sources.scratch import materialize
 
 ACCEPTED, REPLACED, UNREADABLE, MISSING_REQUIRED = "accepted", "replaced", "unreadable", "missing_required"
 TOO_MANY_FIELDS = "too_many_fields"
 
+_RECORDS_PER_BLOCK = 500
+
 
 def _raw_header() -> Column:
     return F.transform(csv_text.split_fields(csv_text.first_record(F.col("csv_text"))), csv_text.unquote)
@@ -54,24 +57,30 @@ def inspect_uploads(uploads: DataFrame, replaced: DataFrame | None = None) -> Da
     """
     if replaced is None:
         replaced = materialize(replaced_uploads(uploads, newest_uploads(uploads)))
-    targets = F.map_from_arrays(F.lit(list(HEADER_TARGETS)), F.lit(list(HEADER_TARGETS.values())))
+        uploads = spread(uploads)
+    known_names = F.map_from_arrays(F.lit(list(HEADER_TARGETS)), F.lit(list(HEADER_TARGETS.values())))
 
     def first_only(target: Column, position: Column) -> Column:
-        return F.when(F.array_position(F.col("feeds"), target) == position + 1, target)
+        return F.when(F.array_position(F.col("targets"), target) == position + 1, target)
 
+    # A filter on the verdict repeats each step that it mentions, so it mentions the pass over the text once.
     verdict = (
         F.when(F.col("replaced"), REPLACED)
-        .when(F.col("header").isNull(), UNREADABLE)
-        .when(F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "feeds")) > 0, MISSING_REQUIRED)
+        .when(~F.col("readable"), UNREADABLE)
+        .when(F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "targets")) > 0, MISSING_REQUIRED)
         .otherwise(ACCEPTED)
     )
     return (
         uploads.join(replaced.withColumn("replaced", F.lit(True)), "file_id", "left")
-        .withColumn("header", F.when(csv_text.is_complete(F.col("csv_text")), F.transform(_raw_header(), clean_header)))
-        .withColumn("feeds", F.transform("header", lambda name: F.try_element_at(targets, F.lower(name))))
-        .withColumn("feeds", F.transform("feeds", first_only))
-        .withColumn("verdict", verdict)
-        .drop("replaced")
+        .withColumn("names", F.transform(_raw_header(), clean_header))
+        .withColumn("readable", F.col("names").isNotNull() & csv_text.is_complete(F.col("csv_text")))
+        .withColumn("targets", F.transform("names", lambda name: F.try_element_at(known_names, F.lower(name))))
+        .select(
+            *uploads.columns,
+            verdict.alias("verdict"),
+            F.when(F.col("readable"), F.col("names")).alias("header"),
+            F.when(F.col("readable"), F.transform("targets", first_only)).alias("feeds"),
+        )
     )
 
 
@@ -101,24 +110,22 @@ def rejected_uploads(inspected: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_name", F.col("verdict").alias("reason"), "csv_text")
 
 
-def split_uploads(inspected: DataFrame) -> DataFrame:
+def _split_uploads(inspected: DataFrame) -> DataFrame:
     """One row per record of the accepted uploads, with its ``record_no``, its ``record`` text and its ``fields``.
 
     Uploads are dealt out in blocks of records first, so that a very large one is shared among tasks.
     """
-    block_size = 500
-    starts = F.sequence(F.lit(1), F.greatest(F.array_size("records"), F.lit(1)), F.lit(block_size))
-    blocks = F.transform(starts, lambda start: F.slice("records", start, block_size))
+    starts = F.sequence(F.lit(1), F.greatest(F.array_size("records"), F.lit(1)), F.lit(_RECORDS_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_BLOCK))
     about = ("file_id", "file_name", "header", "feeds")
-    tasks = int(inspected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         inspected.select(*about, F.when(F.col("verdict") == ACCEPTED, _record_texts()).alias("records"))
         .select(*about, F.posexplode(blocks).alias("block_no", "block"))
-        .repartition(tasks, "file_id", "block_no")
+        .repartition(task_count(inspected), "file_id", "block_no")
         .select(*about, "block_no", F.posexplode("block").alias("position", "record"))
         .select(
             *about,
-            (F.col("block_no") * block_size + F.col("position") + 1).alias("record_no"),
+            (F.col("block_no") * _RECORDS_PER_BLOCK + F.col("position") + 1).alias("record_no"),
             "record",
             csv_text.split_fields(F.col("record")).alias("fields"),
         )
@@ -129,29 +136,43 @@ def _fits_header() -> Column:
     return F.array_size("fields") <= F.array_size("header")
 
 
-def rejected_records(records: DataFrame) -> DataFrame:
-    """The records with more fields than their header, whose values cannot be told apart."""
-    reason = F.lit(TOO_MANY_FIELDS).alias("reason")
-    return records.where(~_fits_header()).select("file_id", "file_name", "record_no", reason, "record")
+def read_records(inspected: DataFrame) -> DataFrame:
+    """Every record of the accepted uploads as text under the visit table's names, the rest in ``unknown_columns``.
 
+    A record with more fields than its header cannot be matched to it, and has only ``overlong_record``. Cache
+    the result before parting it into ``raw_visits`` and ``rejected_records``.
+    """
+
+    def if_unknown(name: Column, position: Column) -> Column:
+        entry = F.struct(name.alias("name"), F.get("cells", position).alias("value"))
+        return F.when(F.get("feeds", position).isNull(), entry)
 
-def _with_cells(records: DataFrame) -> DataFrame:
-    cells = F.transform(F.transform("fields", csv_text.unquote), null_if_missing)
-    return records.where(_fits_header()).withColumn("cells", cells)
+    cells = F.when(_fits_header(), F.transform(F.transform("fields", csv_text.unquote), null_if_missing))
+    return (
+        _split_uploads(inspected)
+        .withColumn("cells", cells)
+        .select(
+            "file_id",
+            "file_name",
+            "record_no",
+            *(F.expr(f"get(cells, int(array_position(feeds, '{name}')) - 1) AS {name}") for name in VISIT_COLUMNS),
+            F.array_compact(F.transform("header", if_unknown)).alias("unknown_columns"),
+            F.when(~_fits_header(), F.col("record")).alias("overlong_record"),
+        )
+    )
 
 
 def raw_visits(records: DataFrame) -> DataFrame:
-    """The usable records as text under the visit table's names. Other columns are kept in ``unknown_columns``."""
-
-    def cell(name: str) -> Column:
-        return F.get("cells", F.array_position("feeds", name).cast("int") - 1).alias(name)
+    """The usable rows of ``read_records``."""
+    return records.where(F.col("overlong_record").isNull()).drop("overlong_record")
 
-    def if_unknown(name: Column, position: Column) -> Column:
-        entry = F.struct(name.alias("name"), F.get("cells", position).alias("value"))
-        return F.when(F.get("feeds", position).isNull(), entry)
 
-    unknown = F.array_compact(F.transform("header", if_unknown)).alias("unknown_columns")
-    return _with_cells(records).select("file_id", "file_name", "record_no", *map(cell, VISIT_COLUMNS), unknown)
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The other rows of ``read_records``, as they stood in the file."""
+    overlong = F.col("overlong_record")
+    reason = F.lit(TOO_MANY_FIELDS).alias("reason")
+    rejected = records.where(overlong.isNotNull())
+    return rejected.select("file_id", "file_name", "record_no", reason, overlong.alias("record"))
 
 
 def infer_column_types(inspected: DataFrame) -> DataFrame:
@@ -164,9 +185,10 @@ def infer_column_types(inspected: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     kinds = (
-        _with_cells(split_uploads(inspected))
-        .select("file_id", F.posexplode("cells").alias("position", "cell"))
-        .where(cell.isNotNull())
+        _split_uploads(inspected)
+        .select("file_id", F.posexplode(F.when(_fits_header(), F.col("fields"))).alias("position", "field"))
+        .withColumn("cell", csv_text.unquote(F.col("field")))
+        .where(~is_marker(cell))
         .select("file_id", "position", kind.alias("kind"))
         .groupBy("file_id", "position")
         .agg(

@@ -9,7 +9,9 @@ from servicebay.operators.relational import small_table
 from servicebay.operators.segments import customer_listing, segment_summary, with_value_tiers
 from servicebay.plans.evaluation import CHURN_EVALUATION, EVALUATION
 from servicebay.plans.preparation import SEGMENTS
+from servicebay.schema import TOP_RISK_SCHEMA
 from servicebay.session import in_parallel
+from servicebay.sources.csv_files import read_optional_csv
 from servicebay.sources.scratch import materialize
 from servicebay.sources.workspace import Release, Workspace
 
@@ -38,14 +40,14 @@ def _write_visit_tables(release: Release, visits: DataFrame) -> None:
 
 def _write_customer_tables(release: Release, visits: DataFrame, model: TreeModel) -> None:
     scored = materialize(with_churn_scores(customer_features(visits), model))
-    segments = materialize(with_value_tiers(scored))
+    segments, top_risks = materialize(with_value_tiers(scored)), risk.top_risk_list(scored)
     in_parallel(
         release.workspace.spark,
         lambda: release.write("score_saved_churn_model", scored.select("customer_id", *SCORE_COLUMNS)),
         lambda: release.write("top_churn_risks", risk.top_risk_table(scored)),
         lambda: release.write("segment_summary", segment_summary(segments)),
         lambda: release.write("customer_listing", customer_listing(segments)),
-        lambda: release.write("insight_summary", insights.insight_summary(visits, segments, risk.top_risk_list(scored))),
+        lambda: release.write("insight_summary", insights.insight_summary(visits, segments, top_risks)),
         lambda: release.write("kpi_snapshot", insights.kpi_snapshot(visits, segments)),
     )
 
@@ -67,8 +69,12 @@ def describe_pages(release: Release) -> DataFrame:
     return small_table(release.workspace.spark, rows, "table_name string, page string, row_count bigint")
 
 
-def stored_insight(workspace: Workspace, visits: DataFrame) -> DataFrame:
-    """The insight summary from the published segments and, once an evaluation has written it, the top-risk list."""
+def stored_insight(workspace: Workspace, visits: DataFrame, top_risks_path: str | None = None) -> DataFrame:
+    """The insight summary from the published segments and a top-risk list, which need not exist yet.
+
+    The list is the CSV at ``top_risks_path``, or else that of the latest evaluation.
+    """
     reports = workspace.find(EVALUATION) or workspace.find(CHURN_EVALUATION)
-    top_risks = reports.read("top_risks") if reports else None
+    path = top_risks_path or (reports and reports.path("top_risks"))
+    top_risks = read_optional_csv(workspace.spark, path, TOP_RISK_SCHEMA) if path else None
     return insights.insight_summary(visits, workspace.latest(SEGMENTS).read("segments"), top_risks)

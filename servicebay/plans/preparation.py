@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.operators import cleaning, uploads
-from servicebay.operators.customers import PROFILE_SOURCES, customer_features, customer_snapshots
+from servicebay.operators.customers import PROFILE_SOURCES, customer_features, customer_snapshots, in_span, visit_span
 from servicebay.operators.demand import demand_series
 from servicebay.operators.segments import revenue_concentration, with_value_tiers
 from servicebay.schema import REQUIRED_COLUMNS, require_columns
-from servicebay.session import in_parallel
+from servicebay.session import WIDE_ROW_SETTINGS, in_parallel, temporary_settings
 from servicebay.sources.scratch import cached
 from servicebay.sources.workspace import Release, Workspace
 
@@ -26,7 +26,7 @@ SNAPSHOTS = "snapshots"
 def ingest(workspace: Workspace, files: DataFrame) -> Release:
     """Publish the uploads' ``raw_visits``, with ``rejected_files`` and ``rejected_records`` as the quarantine."""
     inspected = uploads.inspect_uploads(files)
-    with workspace.publish(INGEST) as release, cached(uploads.split_uploads(inspected)) as records:
+    with workspace.publish(INGEST) as release, cached(uploads.read_records(inspected)) as records:
         release.write_all(
             raw_visits=uploads.raw_visits(records),
             rejected_files=uploads.rejected_uploads(inspected),
@@ -39,7 +39,8 @@ def clean(workspace: Workspace, raw: DataFrame, built_from: str | None = None) -
     """Publish the typed, median-filled ``visits``, and the raw ``rejected_visits`` for workshops to correct."""
     raw = cleaning.standardize_columns(raw)
     require_columns(raw, REQUIRED_COLUMNS, "the raw visit table")
-    with workspace.publish(CLEAN, built_from=built_from) as release:
+    settings = temporary_settings(workspace.spark, WIDE_ROW_SETTINGS)
+    with settings, workspace.publish(CLEAN, built_from=built_from) as release:
         in_parallel(
             workspace.spark,
             lambda: release.write("visits", cleaning.clean_visits(raw)),
@@ -86,6 +87,10 @@ def segment(workspace: Workspace, features: DataFrame, built_from: str | None =
 def backfill_snapshots(workspace: Workspace, visits: DataFrame) -> Release:
     """Publish the quarterly customer ``snapshots``. Earlier snapshots of other dates stay."""
     require_columns(visits, PROFILE_SOURCES, "the visit table")
+    snapshots = customer_snapshots(visits)
     with workspace.amend(SNAPSHOTS) as release:
-        release.upsert("snapshots", customer_snapshots(visits), ["snapshot_date"])
+        if "snapshots" in release:
+            rebuilt = in_span("snapshot_date", visit_span(visits))
+            snapshots = snapshots.unionByName(release.read("snapshots").where(~rebuilt))
+        release.write("snapshots", snapshots)
     return release

@@ -45,7 +45,8 @@ def merge_changes(workspace: Workspace, visits: DataFrame, changes: DataFrame) -
     with workspace.amend(MERGE) as release:
         _, effective = _record_changes(release, visits, changes)
         if "visits" in release:
-            release.upsert("visits", apply_changes(visits.limit(0), effective), _CARD, deleted=effective.where("voided"))
+            new_content = apply_changes(visits.limit(0), effective)
+            release.upsert("visits", new_content, _CARD, deleted=effective.where("voided"))
         else:
             release.write("visits", apply_changes(visits, effective))
         release.upsert("invalid_changes", invalid_changes(changes), ["change_id"])
@@ -76,7 +77,8 @@ def refresh_demand_series(workspace: Workspace, visits: DataFrame, changes: Data
         )
         series = materialize(series_from_counts(release.write("daily_counts", counts)))
         stored = release.read("demand_series")
-        changed, obsolete = series.join(stored, series.columns, "left_anti"), stored.join(series, _DAY_AND_TYPE, "left_anti")
+        changed = series.join(stored, series.columns, "left_anti")
+        obsolete = stored.join(series, _DAY_AND_TYPE, "left_anti")
         release.upsert("demand_series", changed, _DAY_AND_TYPE, deleted=obsolete)
     return release
 

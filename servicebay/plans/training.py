@@ -65,7 +65,8 @@ def train_demand(
     with workspace.publish(DEMAND_MODEL, **notes) as release:
         _save_model(release, model, demand_inputs(model))
         predictions = release.write("predictions", predict_demand(model, later))
-        release.report("errors", metrics.forecast_errors(predictions, "service_count").select("forecasts", "rmse", "mae"))
+        errors = metrics.forecast_errors(predictions, "service_count")
+        release.report("errors", errors.select("forecasts", "rmse", "mae"))
     return release
 
 
@@ -77,7 +78,8 @@ def train_workshop_demand(workspace: Workspace, series: DataFrame) -> Release:
     with workspace.publish(WORKSHOP_DEMAND_MODEL, **notes) as release:
         predicted = model.predict(later).select(*BY_WORKSHOP_AND_SERVICE, "visit_date", "service_count", "predicted")
         release.write_all(levels=model.levels, predictions=predicted)
-        release.write("errors", metrics.forecast_errors(release.read("predictions"), "service_count", ["workshop_location"]))
+        errors = metrics.forecast_errors(release.read("predictions"), "service_count", ["workshop_location"])
+        release.write("errors", errors)
     return release
 
 
@@ -88,7 +90,7 @@ def _report_auc(release: Release, held_out: DataFrame, label: str) -> None:
 def train_churn(
     workspace: Workspace, features: DataFrame, boosting: Boosting = churn.CHURN_BOOSTING, built_from: str | None = None
 ) -> Release:
-    """Fit on four fifths of the customers; publish everyone's ``scores``, and judge and explain the held-out ones."""
+    """Fit on four fifths of the customers; publish everyone's ``scores``, and reports on the held-out ones."""
     inputs = present_columns(features, churn.CHURN_INPUTS)
     examples = with_hold_out(churn.churn_examples(features), "churned")
     model = churn.fit_classifier(churn.boosted_classifier(boosting), examples.where(~F.col("is_test")), inputs)
@@ -96,12 +98,12 @@ def train_churn(
         _save_boosted_classifier(release, model, inputs)
         trees = load_trees(release)
         held_out = release.write("scores", with_churn_scores(examples, trees)).where("is_test")
-        outcomes = metrics.outcome_counts(held_out, "churned")
+        outcomes, explained = metrics.outcome_counts(held_out, "churned"), attributions(held_out, trees, inputs)
         in_parallel(
             workspace.spark,
             lambda: _report_auc(release, held_out, "churned"),
             lambda: release.report("classification_report", metrics.classification_report(outcomes)),
-            lambda: release.write("attribution_summary", attribution_summary(attributions(held_out, trees, inputs), inputs)),
+            lambda: release.write("attribution_summary", attribution_summary(explained, inputs)),
         )
     return release
 
@@ -113,7 +115,8 @@ def tune_churn(workspace: Workspace, features: DataFrame, boosting: Boosting = c
         trials = release.write("trials", churn.compare_depths(examples, boosting=boosting))
         chosen = replace(boosting, max_depth=trials.where("chosen").first()["max_depth"])
         release.notes["settings"] = asdict(chosen)
-        _save_boosted_classifier(release, churn.fit_classifier(churn.boosted_classifier(chosen), examples, inputs), inputs)
+        model = churn.fit_classifier(churn.boosted_classifier(chosen), examples, inputs)
+        _save_boosted_classifier(release, model, inputs)
     return release
 
 

@@ -1,4 +1,4 @@
-"""Queries that fit, judge, apply and explain churn models."""
+"""Queries that fit, evaluate, apply and explain churn models."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,7 +39,7 @@ def train_churn_model(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def evaluate_churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge the trained churn model on all customers and on the held-out ones, and list the highest risks."""
+    """Evaluate the trained churn model on all customers and on the held-out ones, and list the highest risks."""
     trained = _trained(spark, data_dir, output)
     release = evaluation.evaluate_churn(Workspace.at(spark, output), inputs.features(spark, data_dir), trained)
     return release.read("churn_quality")
@@ -56,13 +56,15 @@ def score_new_export(spark: SparkSession, data_dir: str, output: str | None = No
     """Clean the raw export and score its customers with the model trained on the stored visits."""
     model = training.load_trees(_trained(spark, data_dir, output))
     visits = materialize(cleaning.clean_visits(read_table(spark, data_dir, "raw_visits").select(*PROFILE_SOURCES)))
-    scored = Workspace.at(spark, output).publish_table("export_scores", with_churn_scores(customer_features(visits), model))
-    return scored.select("customer_id", "total_visits", "total_spend", "churned", "churn_probability", "risk_tier")
+    scored = with_churn_scores(customer_features(visits), model)
+    stored = Workspace.at(spark, output).publish_table("export_scores", scored)
+    return stored.select("customer_id", "total_visits", "total_spend", "churned", "churn_probability", "risk_tier")
 
 
 def tune_churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the churn model's tree depth by cross-validation, and save the chosen model."""
-    return training.tune_churn(Workspace.at(spark, output), materialize(inputs.features(spark, data_dir))).read("trials")
+    features = materialize(inputs.features(spark, data_dir))
+    return training.tune_churn(Workspace.at(spark, output), features).read("trials")
 
 
 def forward_churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,6 +88,17 @@ def top_churn_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.top_risk_table(with_churn_scores(inputs.features(spark, data_dir), inputs.saved_trees(spark, data_dir)))
 
 
+def top_risk_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the ten customers most likely to churn under the saved model as CSV, for the outreach team."""
+    listed = risk.top_risk_list(_scored_profiles(spark, data_dir))
+    return Workspace.at(spark, output).publish_table("top_risks", listed, csv=True)
+
+
+def customer_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers in each risk tier under the saved model, empty tiers included."""
+    return risk.risk_tier_counts(_scored_profiles(spark, data_dir))
+
+
 def workshop_outreach_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each workshop's ten customers most likely to churn under the saved model."""
     visits = inputs.visits(spark, data_dir)
@@ -108,3 +121,8 @@ def churn_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the inputs by how strongly they move the saved model's scores."""
     return attribution.attribution_summary(churn_attributions(spark, data_dir), CHURN_INPUTS)
+
+
+def attribution_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which way each input moves the saved model's scores, from its lowest values to its highest."""
+    return attribution.attribution_by_value(churn_attributions(spark, data_dir))

@@ -1,6 +1,6 @@
 """The results of the queries that apply the saved churn model, in DuckDB's SQL."""
 
-from servicebay.queries.inputs_sql import SCORED_FEATURES, rounded, segments_of
+from servicebay.queries.inputs_sql import SCORED_FEATURES, present, rounded, segments_of
 
 SCORE_SAVED_CHURN_MODEL = f"""
 SELECT customer_id, log_odds, churn_probability, predicted_class, risk_tier FROM {SCORED_FEATURES}
@@ -14,6 +14,18 @@ FROM (SELECT *, row_number() OVER (ORDER BY churn_probability DESC, customer_id)
 WHERE place <= 15
 """
 
+TOP_RISK_EXPORT = f"""
+SELECT {present("customer_id")} AS customer_id, total_spend, total_visits, avg_rating, churn_probability
+FROM (SELECT * FROM {SCORED_FEATURES} ORDER BY churn_probability DESC, customer_id LIMIT 10)
+"""
+
+CUSTOMER_RISK_COUNTS = f"""
+SELECT risk_tier, count(customer_id) AS customers
+FROM (SELECT unnest(['Low risk', 'Medium risk', 'High risk']) AS risk_tier)
+LEFT JOIN {SCORED_FEATURES} USING (risk_tier)
+GROUP BY risk_tier
+"""
+
 WORKSHOP_OUTREACH_LISTS = f"""
 WITH homes AS (
     SELECT customer_id, workshop_location FROM visit_history WHERE workshop_location IS NOT NULL

@@ -53,7 +53,8 @@ def parse_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the rows that cleaning drops, and say what is wrong with each."""
-    stored = Workspace.at(spark, output).publish_table("rejected_visits", cleaning.rejected_visits(_raw(spark, data_dir)))
+    rejected = cleaning.rejected_visits(_raw(spark, data_dir))
+    stored = Workspace.at(spark, output).publish_table("rejected_visits", rejected)
     return stored.select("visit_id", "customer_id", "visit_date", "no_customer", "date_problem")
 
 

@@ -17,8 +17,8 @@ _USABLE = f"""(
 
 
 def filled_from(source: str) -> str:
-    measures = ", ".join(f"coalesce({name}, (SELECT median({name}) FROM {source})) AS {name}" for name in MEASURE_COLUMNS)
-    return f"WITH usable AS MATERIALIZED {_USABLE} SELECT * REPLACE ({measures}) FROM usable"
+    measures = (f"coalesce({name}, (SELECT median({name}) FROM {source})) AS {name}" for name in MEASURE_COLUMNS)
+    return f"WITH usable AS MATERIALIZED {_USABLE} SELECT * REPLACE ({', '.join(measures)}) FROM usable"
 
 
 CLEAN_VISITS = filled_from("usable")

@@ -13,7 +13,8 @@ from servicebay.sources.workspace import Workspace
 
 def demand_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the gap-free daily visits per service type, with calendar, lag and trailing-week features."""
-    return Workspace.at(spark, output).publish_table("demand_series", demand.demand_series(inputs.visits(spark, data_dir)))
+    series = demand.demand_series(inputs.visits(spark, data_dir))
+    return Workspace.at(spark, output).publish_table("demand_series", series)
 
 
 def workshop_demand_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,10 @@ def trimmed(text: str) -> str:
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
+def matches(text: str, shape: str) -> str:
+    return f"regexp_full_match({trimmed(text)}, '{shape}')"
+
+
 def present(text: str) -> str:
     return f"CASE WHEN {text} NOT IN ({MARKERS}) THEN {text} END"
 
@@ -40,7 +44,7 @@ def as_date(text: str) -> str:
     shape = r"(\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}|\d{4}-\d\d?-\d\d?)( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?)?"
     parts = rf"regexp_extract_all({text}, '\d+')[1:3]"
     day = f"try_cast(array_to_string(if(length({parts}[1]) = 4, {parts}, list_reverse({parts})), '-') AS DATE)"
-    return f"CASE WHEN regexp_full_match({trimmed(text)}, '{shape}') AND year({day}) BETWEEN 1678 AND 2261 THEN {day} END"
+    return f"CASE WHEN {matches(text, shape)} AND year({day}) BETWEEN 1678 AND 2261 THEN {day} END"
 
 
 def as_money(text: str) -> str:
@@ -51,7 +55,7 @@ def as_money(text: str) -> str:
 
 def as_number(text: str) -> str:
     shape = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
-    return finite(f"CASE WHEN regexp_full_match({trimmed(text)}, '{shape}') THEN try_cast({trimmed(text)} AS DOUBLE) END")
+    return finite(f"CASE WHEN {matches(text, shape)} THEN try_cast({trimmed(text)} AS DOUBLE) END")
 
 
 def as_category(text: str) -> str:

@@ -53,5 +53,5 @@ def restart_after_stop(spark: SparkSession, data_dir: str, output: str | None =
         if not isinstance(failure.__cause__, InterruptedError):
             raise
     _, segments = Workflow(workspace, raw_path, resume=True).build_tables()
-    columns = ("customer_id", "total_visits", "total_spend", "days_since_last_visit", "churned", "ltv_score", "ltv_tier")
-    return segments.read("segments").select(*columns)
+    columns = ("total_visits", "total_spend", "days_since_last_visit", "churned", "ltv_score", "ltv_tier")
+    return segments.read("segments").select("customer_id", *columns)

@@ -38,7 +38,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's precision, recall and F1 per class, with their means and the accuracy."""
-    return metrics.classification_report(metrics.outcome_counts(_scores(spark, data_dir), "outcome", BY_MODEL), BY_MODEL)
+    outcomes = metrics.outcome_counts(_scores(spark, data_dir), "outcome", BY_MODEL)
+    return metrics.classification_report(outcomes, BY_MODEL)
 
 
 def approx_monthly_auc(spark: SparkSession, data_dir: str) -> DataFrame:

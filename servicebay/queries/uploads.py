@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from servicebay.operators import uploads
-from servicebay.plans.preparation import ingest
+from servicebay.plans.preparation import clean, ingest
 from servicebay.schema import VISIT_COLUMNS
 from servicebay.sources.tables import read_table
 from servicebay.sources.workspace import Workspace
@@ -15,6 +15,11 @@ def ingest_visit_files(spark: SparkSession, data_dir: str, output: str | None =
     return release.read("raw_visits").select("file_id", *VISIT_COLUMNS)
 
 
+def clean_uploaded_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Go all the way from CSV uploads to typed, median-filled visits, each with its source file."""
+    return clean(Workspace.at(spark, output), ingest_visit_files(spark, data_dir, output)).read("visits")
+
+
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the standard name that each header field of each upload is given."""
     return uploads.header_names(read_table(spark, data_dir, "visit_files"))

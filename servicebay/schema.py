@@ -1,4 +1,4 @@
-"""The columns of a visit, their roles, and the schemas of the input tables."""
+"""The columns of a visit, their roles, and the schemas of the tables that come in and go out."""
 
 from collections.abc import Iterable
 
@@ -89,6 +89,13 @@ SCORE_LOG_SCHEMA = StructType(
     + _fields(BooleanType(), "outcome")
 )
 
+TOP_RISK_SCHEMA = StructType(
+    _fields(StringType(), "customer_id")
+    + _fields(DoubleType(), "total_spend")
+    + _fields(LongType(), "total_visits")
+    + _fields(DoubleType(), "avg_rating", "churn_probability")
+)
+
 
 class SchemaError(ValueError):
     """A table does not have the columns that a job needs."""

@@ -1,7 +1,6 @@
 """CSV at the edges: hand-typed exports coming in, stage tables going out and back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from servicebay.functions.numeric import known

@@ -108,7 +108,8 @@ class Release:
         """Add rows to a table, creating it if it is new. Returns ``rows`` as stored."""
         earlier = self.tables[name].folders if name in self else []
         folder, count = self._save(name, rows)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), [*earlier, folder], count)
+        folders = [*earlier, folder] if count or not earlier else earlier
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), folders, count)
         return self.workspace.spark.read.schema(rows.schema).parquet(self._resolve(folder))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None) -> DataFrame:

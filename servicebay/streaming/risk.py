@@ -22,7 +22,9 @@ RISK_INPUT = subset(VISIT_SCHEMA, PROFILE_SOURCES)
 SCORE_INPUT = subset(SCORE_LOG_SCHEMA, ("score_id", "model_name", "scored_at", "customer_id", "churn_probability"))
 
 
-def start_customer_risk(workspace: Workspace, visits: DataFrame, model: TreeModel, interval: str | None = None) -> StreamingQuery:
+def start_customer_risk(
+    workspace: Workspace, visits: DataFrame, model: TreeModel, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``customer_risk``: each customer's profile, rescored whenever one of their visits arrives."""
     scored = with_churn_scores(customer_profiles(visits), model).drop("log_odds", "predicted_class")
 

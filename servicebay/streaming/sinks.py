@@ -23,7 +23,9 @@ def appended_table(workspace: Workspace, job: str, name: str) -> str:
     return filesystem.join(workspace.root, job, name)
 
 
-def append_to_table(stream: DataFrame, workspace: Workspace, job: str, name: str, interval: str | None) -> StreamingQuery:
+def append_to_table(
+    stream: DataFrame, workspace: Workspace, job: str, name: str, interval: str | None
+) -> StreamingQuery:
     """Append every row of a stream to a Parquet table, once."""
     checkpoint = filesystem.join(workspace.root, job, "_checkpoint", name)
     return _writer(stream, checkpoint, interval).start(appended_table(workspace, job, name), format="parquet")

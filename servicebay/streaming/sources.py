@@ -5,18 +5,24 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from servicebay.operators.relational import task_count
 from servicebay.schema import require_columns
 from servicebay.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+# When a table is split, each batch gets one file for this many rows of the table.
+_ROWS_PER_TASK = 30_000
+
 
 def read_landing_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The Parquet files of a folder as a stream, oldest first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(workspace: Workspace, job: str, path: str, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_table(
+    workspace: Workspace, job: str, path: str, schema: StructType, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches for ``job``.
 
     A stream takes whole files, so a table with too few is first split into more. That copy is published once
@@ -30,7 +36,7 @@ def replay_table(workspace: Workspace, job: str, path: str, schema: StructType,
         split = workspace.find(f"{job}_input")
         if split is None:
             with workspace.publish(f"{job}_input") as split:
-                parts = batches * max(spark.sparkContext.defaultParallelism // 2, 1)
+                parts = batches * min(table.count() // _ROWS_PER_TASK + 1, task_count(table))
                 split.write("rows", table.select(*schema.names).repartition(parts))
         path, files = split.path("rows"), len(split.read("rows").inputFiles())
     return read_landing_folder(spark, path, schema, max(math.ceil(files / batches), 1))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from servicebay.functions.numeric import total
 from servicebay.operators import cleaning, uploads
 from servicebay.operators.relational import rows_with_keys, rows_without_keys
-from servicebay.session import in_parallel
+from servicebay.session import WIDE_ROW_SETTINGS, in_parallel, temporary_settings
 from servicebay.sources.scratch import cached
 from servicebay.sources.workspace import Release, Workspace
 from servicebay.streaming.sinks import append_to_table, publish_batches
@@ -28,10 +28,11 @@ def start_cleaning(
     Gaps are filled with values fixed beforehand, so no row depends on another and there is no state to keep.
     """
     clean = cleaning.fill_measures(cleaning.usable_visits(raw), fill_values)
-    return [
-        append_to_table(clean, workspace, CLEANING_STREAM, "visits", interval),
-        append_to_table(cleaning.rejected_visits(raw), workspace, CLEANING_STREAM, "rejected_visits", interval),
-    ]
+    with temporary_settings(workspace.spark, WIDE_ROW_SETTINGS):
+        return [
+            append_to_table(clean, workspace, CLEANING_STREAM, "visits", interval),
+            append_to_table(cleaning.rejected_visits(raw), workspace, CLEANING_STREAM, "rejected_visits", interval),
+        ]
 
 
 def _summarize_files(visits: DataFrame) -> DataFrame:
@@ -51,10 +52,11 @@ def _load_uploads(release: Release, batch: DataFrame) -> None:
         newest = rows_without_keys(uploads.newest_uploads(newest.unionByName(loaded)), loaded, ["file_id"])
     arrivals = release.upsert("current_files", newest, _FILE)
     inspected = uploads.inspect_uploads(batch, uploads.replaced_uploads(batch, arrivals))
-    with cached(uploads.split_uploads(inspected)) as records:
+    with cached(uploads.read_records(inspected)) as records:
+        raw = uploads.raw_visits(records)
 
         def load_visits() -> None:
-            visits = release.upsert("visits", cleaning.usable_visits(uploads.raw_visits(records)), _FILE, deleted=arrivals)
+            visits = release.upsert("visits", cleaning.usable_visits(raw), _FILE, deleted=arrivals)
             release.upsert("file_summary", _summarize_files(visits), _FILE, deleted=arrivals)
 
         in_parallel(
@@ -62,10 +64,11 @@ def _load_uploads(release: Release, batch: DataFrame) -> None:
             load_visits,
             lambda: release.append("rejected_files", uploads.rejected_uploads(inspected)),
             lambda: release.append("rejected_records", uploads.rejected_records(records)),
-            lambda: release.append("rejected_visits", cleaning.rejected_visits(uploads.raw_visits(records))),
+            lambda: release.append("rejected_visits", cleaning.rejected_visits(raw)),
         )
 
 
 def start_loading_uploads(workspace: Workspace, files: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep the typed ``visits`` of each file's newest upload and a ``file_summary``, quarantining the rest."""
-    return publish_batches(files, workspace, UPLOAD_STREAM, _load_uploads, interval)
+    with temporary_settings(workspace.spark, WIDE_ROW_SETTINGS):
+        return publish_batches(files, workspace, UPLOAD_STREAM, _load_uploads, interval)

@@ -16,12 +16,17 @@ from servicebay.schema import CATEGORY_COLUMNS, MEASURE_COLUMNS, VISIT_COLUMNS
 NAN = float("nan")
 TABLES = ("raw_visits", "visit_history", "visit_files", "visit_changes", "score_log", "forecast_log")
 
-ODD_TEXT = [None, "", " ", "NA", "null", "x\r\ny", "x\ry", "\n", '"', '""', "\\", '\\"', " a,b ", "#x", "É🔧", "\uffff", "\ufeffx"]
+ODD_TEXT = [
+    *(None, "", " ", "NA", "null", "x\r\ny", "x\ry", "\n", '"', '""', "\\", '\\"', " a,b ", "#x", "É🔧", chr(0xFFFF)),
+    "\N{ZERO WIDTH NO-BREAK SPACE}x",
+]
 ODD_CELLS = [
     *ODD_TEXT,
-    *("1.#IND", " 1.#IND", "1.2.3", ".", "5.", ".5k", "$ 5", ",5", "5 ,k", "1,2.3,4M", "9" * 400, "1e999", "-1e-999", "٣"),
-    *("29/02/2023", "1/1/1677", "31-12-2261 23:59:59", "3/4-2024", "2024-4-3 24:00", "3/4/2024\n", "\u20033/4/2024 7:05"),
-    *("\xa0YES\t", "yes\n", "1.0", " N/A ", "NONE", "nAn", "A \u2028 B", "0/1/2024", "1/13/2024", "2024/04/03"),
+    *("1.#IND", " 1.#IND", "1.2.3", ".", "5.", ".5k", "$ 5", ",5", "5 ,k", "1,2.3,4M"),
+    *("9" * 400, "1e999", "-1e-999", "٣", "1.0"),
+    *("29/02/2023", "1/1/1677", "31-12-2261 23:59:59", "3/4-2024", "2024-4-3 24:00", "3/4/2024\n"),
+    *("\N{EM SPACE}3/4/2024 7:05", "0/1/2024", "1/13/2024", "2024/04/03"),
+    *("\xa0YES\t", "yes\n", " N/A ", "NONE", "nAn", "A \N{LINE SEPARATOR} B"),
 ]
 ODD_UPLOADS = [
     "",
@@ -33,7 +38,8 @@ ODD_UPLOADS = [
     'Date,"Customer_ID\n',
     "Date,Rating\n1/1/2024,4\n",
     'Date,Customer_ID,Notes\n1/1/2024,A,17" rim\n2/1/2024,B,"a ""b"", c\r\nd"\n3/1/2024,C,"x"y\n',
-    'date, customer id ,DATE,,Bay?,"Bay, lift"\n1/1/2024,A,2/2/2024,1,true,9223372036854775808\n,\n \n""\n1,2,3,4,5,6,7',
+    'date, customer id ,DATE,,Bay?,"Bay, lift"\n'
+    + '1/1/2024,A,2/2/2024,1,true,9223372036854775808\n,\n \n""\n1,2,3,4,5,6,7',
     'Customer_ID,Visit Date,Rating,Visit_ID\n"NA",1/1/2024, +4 ,x\nB\\,2/1/2024,"",7\n',
     "Date,Customer_ID,Service_Cost\n" + "".join(f"{n % 28 + 1}/1/2024,C{n % 90},{n}k\n" for n in range(1500)),
     'Date,Customer_ID,Notes\n1/1/2024,A,"' + 'long ""note"",\n' * 8000 + '"\n',

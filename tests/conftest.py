@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from servicebay.session import build_session
+from servicebay.session import build_session, temporary_settings
 from servicebay.sources.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from tests.support import CLUSTER_LIKE, settings
+from tests.support import CLUSTER_LIKE
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def cluster_like(spark):
     """Make small tables take the paths of large ones: no broadcasts and no merging of shuffle partitions."""
-    with settings(spark, CLUSTER_LIKE):
+    with temporary_settings(spark, CLUSTER_LIKE):
         yield
 
 

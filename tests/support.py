@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -22,18 +21,6 @@ CLUSTER_LIKE = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def table(spark, schema, rows):
     """A DataFrame from tuples, or from dicts that leave out their null columns."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

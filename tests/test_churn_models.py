@@ -32,7 +32,7 @@ def trained(spark, medium_dir, features, output):
 
 
 def labelled(spark, size, churners):
-    return spark.range(size).select(F.col("id").cast("string").alias("customer_id"), (F.col("id") < churners).cast("int").alias("churned"))
+    return spark.range(size).selectExpr("string(id) AS customer_id", f"int(id < {churners}) AS churned")
 
 
 @pytest.mark.parametrize(
@@ -102,7 +102,9 @@ def test_evaluation_agrees_with_the_training_scores(spark, medium_dir, trained,
 def test_explanations_add_up_to_the_trained_scores(spark, medium_dir, trained, output):
     by_customer = queries.explain_trained_churn_model(spark, medium_dir, output).toPandas().groupby("customer_id")
     scores = trained.read("scores").toPandas().set_index("customer_id").sort_index()
-    np.testing.assert_allclose(by_customer.attribution.sum() + by_customer.base_value.first(), scores.log_odds, atol=1e-9)
+    np.testing.assert_allclose(
+        by_customer.attribution.sum() + by_customer.base_value.first(), scores.log_odds, atol=1e-9
+    )
     assert by_customer.is_test.first().equals(scores.is_test)
 
 
@@ -185,5 +187,7 @@ def test_clusters_have_converged(spark, data_dir):
 @pytest.mark.parametrize("distinct", [1, 2, 3, 4])
 def test_a_crowd_of_equal_customers_leaves_no_cluster_empty(spark, distinct):
     rows = [(str(n), 5, 1, 10.0 ** (n if n < distinct else 0)) for n in range(500)]
-    features = table(spark, "customer_id string, days_since_last_visit int, total_visits bigint, total_spend double", rows)
+    features = table(
+        spark, "customer_id string, days_since_last_visit int, total_visits bigint, total_spend double", rows
+    )
     assert_converged(cluster_customers(features).toPandas(), min(distinct, 3))

@@ -89,7 +89,9 @@ def test_the_forecast_continues_the_series(spark, medium_dir, series):
 
 
 def test_a_series_shorter_than_a_week_is_forecast_from_all_its_days(spark):
-    short = demand_series(visit_table(spark, *(visit("A", f"2024-01-0{day}", service_type="oil") for day in (1, 1, 1, 3))))
+    short = demand_series(
+        visit_table(spark, *(visit("A", f"2024-01-0{day}", service_type="oil") for day in (1, 1, 1, 3)))
+    )
     assert_forecast_feeds_itself(SeasonalModel.fit(short).forecast(short).toPandas(), short.toPandas())
 
 
@@ -99,7 +101,8 @@ def test_the_rolling_backtest_beats_the_trailing_mean(spark, medium_dir, series)
     last_day = series.agg(F.max("visit_date")).first()[0]
     blocks = predictions.groupBy("fold", "trained_through").agg(F.min("visit_date"), F.max("visit_date"))
     assert tuples(blocks) == [
-        (fold, *(last_day - timedelta(start - step) for step in (0, 1, 28))) for fold, start in ((1, 84), (2, 56), (3, 28))
+        (fold, *(last_day - timedelta(start - step) for step in (0, 1, 28)))
+        for fold, start in ((1, 84), (2, 56), (3, 28))
     ]
 
 

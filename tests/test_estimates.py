@@ -41,7 +41,10 @@ def test_the_sample_is_repeatable_and_stands_for_its_tier(spark, medium_dir):
         drawn = sample[sample.ltv_tier == tier]
         assert len(drawn) == len(set(drawn.customer_id) & set(members.customer_id)) == min(1000, len(members))
         assert drawn.weight.sum() == pytest.approx(len(members))
-        shares = [np.sort(rows.total_spend).searchsorted(members.total_spend, "right") / len(rows) for rows in (drawn, members)]
+        shares = [
+            np.sort(rows.total_spend).searchsorted(members.total_spend, "right") / len(rows)
+            for rows in (drawn, members)
+        ]
         assert np.abs(shares[0] - shares[1]).max() < 0.08
     reordered = segments.tier_sample(spark.createDataFrame(everyone[::-1]).repartition(5))
     assert set(reordered.toPandas().customer_id) == set(sample.customer_id)
@@ -57,7 +60,9 @@ def test_estimated_customers(spark, data_dir):
 
 
 def test_customer_estimates_ignore_repeats_and_order(spark, medium_dir):
-    one_cell = inputs.visits(spark, medium_dir).withColumns({"workshop_location": F.lit("a"), "visit_date": F.current_date()})
+    one_cell = inputs.visits(spark, medium_dir).withColumns(
+        {"workshop_location": F.lit("a"), "visit_date": F.current_date()}
+    )
 
     def estimate(visits):
         return tuples(scorecards.estimate_customers(scorecards.customer_sketches(visits)), "grain", "approx_customers")

@@ -6,14 +6,17 @@ import pytest
 from servicebay.models.calibration import apply_calibration, fit_calibration
 from servicebay.operators import metrics
 from servicebay.queries.scores import calibrate_churn_scores
-from tests.support import assert_same_rows, settings, table, tuples
+from servicebay.session import temporary_settings
+from tests.support import assert_same_rows, table, tuples
 
 COUNTS = "model_name string, churn_probability double, positives bigint, negatives bigint"
 
 
 @pytest.fixture(scope="module")
 def scores(spark):
-    return table(spark, "label int, churn_probability double", [(0, 0), (0, 0.4), (1, 0.4), (0, 0.6), (1, 0.7), (1, 0.9)])
+    return table(
+        spark, "label int, churn_probability double", [(0, 0), (0, 0.4), (1, 0.4), (0, 0.6), (1, 0.7), (1, 0.9)]
+    )
 
 
 def test_forecast_errors(spark):
@@ -33,7 +36,9 @@ def test_roc(scores):
 def test_calls_at_the_threshold(scores):
     outcomes = metrics.outcome_counts(scores, "label")
     assert tuples(metrics.confusion_matrix(outcomes)) == [(0, 0, 2), (0, 1, 1), (1, 0, 1), (1, 1, 2)]
-    assert_same_rows(metrics.classification_report(outcomes).drop("report_line", "support").collect(), [[2 / 3] * 3] * 5)
+    assert_same_rows(
+        metrics.classification_report(outcomes).drop("report_line", "support").collect(), [[2 / 3] * 3] * 5
+    )
 
 
 def isotonic_fit(positives, sizes):
@@ -59,14 +64,20 @@ def test_calibration_pools_across_many_slices(spark):
     values = np.linspace(0, 1, 300)
     hits = {"rising": rng.binomial(3, values), "falling": rng.binomial(3, 1 - values)}
     counts = table(spark, COUNTS, [(m, v, p, 3 - p) for m in hits for v, p in zip(values, hits[m], strict=True)])
-    with settings(spark, {"spark.sql.shuffle.partitions": "11"}):
-        fitted = apply_calibration(counts, fit_calibration(counts, fan_in=3)).toPandas().sort_values("churn_probability")
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        fitted = apply_calibration(
+            counts, fit_calibration(counts, fan_in=3)
+        ).toPandas().sort_values("churn_probability")
     for name, model in fitted.groupby("model_name"):
         np.testing.assert_allclose(model.calibrated, isotonic_fit(hits[name], [3] * 300), atol=1e-12)
 
 
 def test_a_saved_calibration_applies_to_later_scores(spark):
-    steps = table(spark, "model_name string, churn_probability double, calibrated double", [("m", 0.2, 0.1), ("m", 0.6, 0.8)])
-    expected = [("m", 0.1, 0.1), ("m", 0.59, 0.1), ("m", 0.6, 0.8), ("m", 1.0, 0.8), ("m", 7.0, None), ("new", 0.5, None)]
+    steps = table(
+        spark, "model_name string, churn_probability double, calibrated double", [("m", 0.2, 0.1), ("m", 0.6, 0.8)]
+    )
+    expected = [
+        ("m", 0.1, 0.1), ("m", 0.59, 0.1), ("m", 0.6, 0.8), ("m", 1.0, 0.8), ("m", 7.0, None), ("new", 0.5, None)
+    ]
     later = table(spark, "model_name string, churn_probability double", [row[:2] for row in expected])
     assert_same_rows(apply_calibration(later, steps).collect(), expected)

@@ -14,7 +14,9 @@ def sql_for(query):
     return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
-each_query = pytest.mark.parametrize("query", [pytest.param(q, id=name) for name, q in all_queries().items() if sql_for(q)])
+each_query = pytest.mark.parametrize(
+    "query", [pytest.param(q, id=name) for name, q in all_queries().items() if sql_for(q)]
+)
 
 
 @each_query

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from servicebay.operators import ranking
-from tests.support import assert_same_rows, settings, table
+from servicebay.session import temporary_settings
+from tests.support import assert_same_rows, table
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -32,7 +33,7 @@ def test_running_totals_do_not_depend_on_the_slicing(spark, rows, slices):
         group.sort(key=lambda row: (-row[2], row[1]))
         weights = [row[3] for row in group]
         expected += [(*row, sum(weights[: n + 1]), sum(weights)) for n, row in enumerate(group)]
-    with settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(slices)}):
         totals = ranking.with_running_totals(table(spark, SCHEMA, rows), [F.desc("value"), "id"], ["weight"], ["shop"])
     assert_same_rows(totals.collect(), expected)
 
@@ -51,7 +52,9 @@ def test_top_k_per_group(spark, rows):
         for group in by_shop(rows).values()
         for place, row in enumerate(sorted(group, key=lambda row: (-row[2], row[1]))[:5], start=1)
     ]
-    assert_same_rows(ranking.top_k(table(spark, SCHEMA, rows), 5, [F.desc("value"), "id"], ["shop"]).collect(), expected)
+    assert_same_rows(
+        ranking.top_k(table(spark, SCHEMA, rows), 5, [F.desc("value"), "id"], ["shop"]).collect(), expected
+    )
 
 
 def test_medians_skip_nulls(spark, rows):

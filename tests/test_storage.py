@@ -61,7 +61,9 @@ def test_upserts_replace_and_delete_whole_keys_and_stay_compact(spark, workspace
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in scratch.materialize(spark.range(9)).inputFiles())
+    assert all(
+        spark.conf.get("spark.checkpoint.dir") in path for path in scratch.materialize(spark.range(9)).inputFiles()
+    )
 
 
 def test_a_cluster_must_name_a_shared_folder():
@@ -84,7 +86,9 @@ def test_the_fingerprint_follows_the_files(spark, tmp_path):
 
 
 # Text made up to trip CSV writers and readers.
-TRICKY_TEXT = ["a\r", "\rb", "a\r\nb", "\n\n", " x ", "\t", '"', '""', '"a"', 'a"', ' "a" ', ",", "\\", '\\"', "#", "\0", "a\0b"]
+TRICKY_TEXT = [
+    "a\r", "\rb", "a\r\nb", "\n\n", " x ", "\t", '"', '""', '"a"', 'a"', ' "a" ', ",", "\\", '\\"', "#", "\0", "a\0b"
+]
 
 
 def test_csv_keeps_every_character_in_any_position(spark, tmp_path):

@@ -76,7 +76,9 @@ def test_stops_before_and_after_publishing_lose_and_double_nothing(stream, works
 
     run(workspace)
     sql = getattr(streams_sql, f"STREAM_{name.upper()}")
-    assert_matches_sql(workspace.latest(job).read(name).select(*run_sql(awkward_dir, sql).schema.names), awkward_dir, sql)
+    assert_matches_sql(
+        workspace.latest(job).read(name).select(*run_sql(awkward_dir, sql).schema.names), awkward_dir, sql
+    )
 
 
 def test_cleaning_resumes_with_the_files_that_are_new(spark, workspace, awkward_dir, tmp_path):
@@ -86,7 +88,8 @@ def test_cleaning_resumes_with_the_files_that_are_new(spark, workspace, awkward_
         for query in visits.start_cleaning(workspace, raw, medians):
             query.awaitTermination()
     clean, rejected = (
-        spark.read.parquet(appended_table(workspace, visits.CLEANING_STREAM, name)) for name in ("visits", "rejected_visits")
+        spark.read.parquet(appended_table(workspace, visits.CLEANING_STREAM, name))
+        for name in ("visits", "rejected_visits")
     )
     assert_matches_sql(clean, awkward_dir, streams_sql.STREAM_CLEAN_VISITS)
     assert clean.count() + rejected.count() == pq.read_metadata(source).num_rows
@@ -113,5 +116,7 @@ def test_only_a_higher_upload_replaces_a_file(spark, workspace, tmp_path):
 def test_a_table_of_many_files_is_replayed_in_place(spark, workspace, small_dir, tmp_path):
     folder = land(table_path(small_dir, "visit_history"), tmp_path / "in", range(6), of=6)
     job = activity.MONTHLY_STREAM
-    activity.start_monthly_overview(workspace, replay_table(workspace, job, folder, activity.MONTHLY_INPUT)).awaitTermination()
+    activity.start_monthly_overview(
+        workspace, replay_table(workspace, job, folder, activity.MONTHLY_INPUT)
+    ).awaitTermination()
     assert filesystem.list_names(spark, workspace.root) == [job] and workspace.latest(job).notes["batch_id"] == 2

@@ -65,7 +65,9 @@ def test_a_hand_built_model(spark):
     customers = table(spark, "customer_id string, a double, b double, c double", rows)
     expected, scores = [], []
     for name, *values in rows:
-        customer = {key: value if value and not np.isnan(value) else 0.0 for key, value in zip("abc", values, strict=True)}
+        customer = {
+            key: value if value and not np.isnan(value) else 0.0 for key, value in zip("abc", values, strict=True)
+        }
         shares, base, log_odds = shapley_values(HAND_BUILT, customer)
         expected += [(name, key, customer[key], share, base) for key, share in shares.items()]
         scores.append((name, log_odds))
@@ -96,6 +98,20 @@ def test_the_saved_model_is_explained_exactly(spark, awkward_dir):
     expected = [(name, place, *rest) for place, (name, *rest) in enumerate(ranked, start=1)]
     assert_same_rows(churn.attribution_summary(spark, awkward_dir).collect(), expected)
 
+    band = np.ceil(explained.groupby("feature").feature_value.rank(pct=True) * 10).astype(int)
+    expected = [
+        (
+            name,
+            int(n),
+            float(rows.feature_value.min()),
+            float(rows.feature_value.max()),
+            len(rows),
+            rows.attribution.mean(),
+        )
+        for (name, n), rows in explained.groupby(["feature", band])
+    ]
+    assert_same_rows(churn.attribution_by_value(spark, awkward_dir).collect(), expected)
+
 
 def test_an_input_that_is_no_feature_is_named(spark):
     with pytest.raises(SchemaError, match="columns: b$"):

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -17,10 +18,10 @@ from servicebay.functions import csv_text
 from servicebay.functions.text import MISSING_MARKERS
 from servicebay.operators.cleaning import usable_visits
 from servicebay.plans.preparation import ingest
-from servicebay.queries import streams, uploads
+from servicebay.queries import cleaning_sql, streams, uploads
 from servicebay.schema import VISIT_COLUMNS
 from servicebay.sources.upload_folder import read_uploads
-from tests.support import assert_same_rows, table, tuples
+from tests.support import assert_matches_sql, assert_same_rows, table, tuples
 
 csv.field_size_limit(10**7)
 END = "end of the file"
@@ -80,6 +81,18 @@ def test_ingested_rows(spark, data_dir, files):
     assert_same_rows(uploads.ingest_visit_files(spark, data_dir).collect(), expected)
 
 
+def test_cleaned_uploads(spark, data_dir, files, tmp_path):
+    rows = [
+        {name: record.get(f.positions.get(name)) for name in VISIT_COLUMNS}
+        for f in files
+        for record in f.kept_records()
+    ]
+    as_text = pa.schema(dict.fromkeys(VISIT_COLUMNS, pa.string()))
+    pq.write_table(pa.Table.from_pylist(rows, as_text), tmp_path / "raw_visits.parquet")
+    sql = f"SELECT * REPLACE (try_cast(visit_id AS BIGINT) AS visit_id) FROM ({cleaning_sql.CLEAN_VISITS})"
+    assert_matches_sql(uploads.clean_uploaded_visits(spark, data_dir).drop("file_id"), tmp_path, sql)
+
+
 def test_audit(spark, data_dir, files):
     def counts(f):
         width, fed = len(f.header), len(f.positions)
@@ -111,7 +124,15 @@ def test_streamed_uploads_end_like_ingested_ones(spark, data_dir, files):
     names = {f.file_id: f.file_name for f in files}
     visits = usable_visits(uploads.ingest_visit_files(spark, data_dir)).toPandas()
     expected = [
-        (names[i], i, len(v), v.customer_id.nunique(), v.visit_date.min(), v.visit_date.max(), float(v.service_cost.sum()))
+        (
+            names[i],
+            i,
+            len(v),
+            v.customer_id.nunique(),
+            v.visit_date.min(),
+            v.visit_date.max(),
+            float(v.service_cost.sum()),
+        )
         for i, v in visits.groupby("file_id")
     ]
     assert_same_rows(streams.stream_visit_files(spark, data_dir).collect(), expected)
@@ -121,7 +142,9 @@ def test_streamed_uploads_end_like_ingested_ones(spark, data_dir, files):
 @given(st.lists(st.lists(st.sampled_from(["a", " ", ",", '"', "\\", "\n", "\r\n"])).map("".join), min_size=100))
 def test_any_text_splits_like_the_csv_module(spark, texts):
     text = F.col("text")
-    records = F.transform(csv_text.split_records(text), lambda r: F.transform(csv_text.split_fields(r), csv_text.unquote))
+    records = F.transform(
+        csv_text.split_records(text), lambda r: F.transform(csv_text.split_fields(r), csv_text.unquote)
+    )
     found = table(spark, "text string", [(text,) for text in texts]).select(records, csv_text.is_complete(text))
     assert [tuple(row) for row in found.collect()] == [read_records(text) for text in texts]
 
@@ -148,4 +171,5 @@ def test_a_folder_of_files_is_ingested_with_a_quarantine(spark, workspace, tmp_p
         ("b.CSV", "missing_required"): 1,
         ("c.csv", "unreadable"): 1,
     }
-    assert tuples(release.read("rejected_records"), "record_no", "reason", "record") == [(2, "too_many_fields", "1,2,3,4")]
+    rejected = release.read("rejected_records")
+    assert tuples(rejected, "record_no", "reason", "record") == [(2, "too_many_fields", "1,2,3,4")]

@@ -20,7 +20,9 @@ def visits(spark):
         ("A", 9, "oil", 100),
         ("E", 9, "oil", 150),
     ]
-    rows = (visit(who, f"2024-01-0{day}", service_type=kind, service_cost=cost, rating=4) for who, day, kind, cost in cards)
+    rows = (
+        visit(who, f"2024-01-0{day}", service_type=kind, service_cost=cost, rating=4) for who, day, kind, cost in cards
+    )
     return visit_table(spark, *rows)
 
 

@@ -95,11 +95,15 @@ def test_dashboard_tables_are_right_and_survive_a_stopped_refresh(spark, awkward
     with pytest.raises(InterruptedError):
         dashboard.refresh_dashboard(stopping_after(workspace, "monthly_volume"), visits.limit(5), model)
     release = workspace.latest(dashboard.DASHBOARD)
-    statements = {**vars(churn_sql), **vars(customers_sql), **vars(reports_sql), "INSIGHT_SUMMARY": reports_sql.INSIGHT_FIGURES}
+    statements = {
+        **vars(churn_sql), **vars(customers_sql), **vars(reports_sql), "INSIGHT_SUMMARY": reports_sql.INSIGHT_FIGURES
+    }
     assert len(tuples(dashboard.describe_pages(release))) == len(release.tables) == 12
     for name in release.tables:
         assert_matches_sql(release.read(name).drop("summary_text"), awkward_dir, statements[name.upper()])
 
 
 def test_insight_figures(spark, data_dir):
-    assert_matches_sql(reports.insight_summary(spark, data_dir).drop("summary_text"), data_dir, reports_sql.INSIGHT_FIGURES)
+    assert_matches_sql(
+        reports.insight_summary(spark, data_dir).drop("summary_text"), data_dir, reports_sql.INSIGHT_FIGURES
+    )
