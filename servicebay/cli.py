@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from servicebay.models.boosting import NoTrainingDataError
 from servicebay.models.trees import TreeModel, with_churn_scores
+from servicebay.operators.segments import segment_summary
 from servicebay.plans import dashboard, evaluation, preparation, refresh, training
 from servicebay.plans.workflow import StageFailedError, Workflow, describe_run
 from servicebay.queries.catalog import all_queries
@@ -75,6 +76,11 @@ def segment(workspace: Workspace) -> None:
     preparation.segment(workspace, stored.read("customer_features"), stored.id)
 
 
+def summarize_segments(workspace: Workspace) -> DataFrame:
+    """Sum up each value tier of the stored segments."""
+    return segment_summary(workspace.latest(preparation.SEGMENTS).read("segments"))
+
+
 def train_demand(workspace: Workspace) -> None:
     """Fit the demand model on the stored demand series."""
     training.train_demand(workspace, workspace.latest(preparation.FEATURES).read("demand_series"))
@@ -142,6 +148,7 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     clean,
     features,
     segment,
+    summarize_segments,
     train_demand,
     train_churn,
     evaluate,

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.models.trees import Tree, TreeModel, input_value
+from servicebay.operators.layout import task_count
 from servicebay.operators.ranking import distribution, percentile_rank, top_k
-from servicebay.operators.relational import task_count
 from servicebay.schema import require_columns
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from servicebay.operators.layout import shuffle_width
 from servicebay.operators.splits import SEED
 from servicebay.sources.scratch import checkpoint
 
@@ -49,6 +50,6 @@ def training_rows(examples: DataFrame, key: Sequence[str], *columns: str) -> Dat
     count = examples.count()
     if not count:
         raise NoTrainingDataError("there are no rows to train on")
-    widest = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arranged = examples.repartition(min(math.ceil(count / _ROWS_PER_PARTITION), widest), *key)
+    partitions = min(math.ceil(count / _ROWS_PER_PARTITION), shuffle_width(examples.sparkSession))
+    arranged = examples.repartition(partitions, *key)
     return checkpoint(arranged.sortWithinPartitions(*key).select("features", *columns))

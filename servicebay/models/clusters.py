@@ -39,9 +39,11 @@ def cluster_customers(features: DataFrame, clusters: int = CLUSTERS, seed: int =
     logs = {name: F.log1p(F.greatest(F.col(source), F.lit(0))) for name, source in COORDINATES.items()}
     scales = measure_scales(features, logs)
     points = features.select("customer_id", *(scales[name].standardize(logs[name]).alias(name) for name in logs))
-    by_spend = sorted(_centres(points, clusters, seed), key=lambda centre: centre[::-1])
-    distances = F.array(*map(_squared_distance, by_spend)).cast("array<double>")
-    return points.withColumn("cluster", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+    distances = F.array(*map(_squared_distance, sorted(_centres(points, clusters, seed)))).cast("array<double>")
+    nearest = F.array_position(distances, F.array_min(distances))
+    by_spend = sorted(points.groupBy(nearest).avg("spend_z").collect(), key=lambda group: group[::-1])
+    numbering = F.lit([position for position, _ in by_spend]).cast("array<bigint>")
+    return points.withColumn("cluster", F.array_position(numbering, nearest).cast("int") - 1)
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

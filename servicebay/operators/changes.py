@@ -34,9 +34,13 @@ def deciding_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
     return latest.select("visit_id", "latest.*")
 
 
-def newer_than(deciding: DataFrame, applied: DataFrame) -> DataFrame:
-    """Those ``deciding_changes`` that come after what has been applied to their card."""
-    seen = applied.select("visit_id", F.col("change_id").alias("applied_id"))
+def newer_than(deciding: DataFrame, applied: DataFrame, remember: Sequence[str] = ()) -> DataFrame:
+    """Those ``deciding_changes`` that come after what has been applied to their card.
+
+    The applied values of the columns to ``remember`` come along in the struct ``previous``.
+    """
+    previous = [F.struct(*remember).alias("previous")] if remember else []
+    seen = applied.select("visit_id", F.col("change_id").alias("applied_id"), *previous)
     unseen = F.col("applied_id").isNull() | (F.col("change_id") > F.col("applied_id"))
     return deciding.join(seen, "visit_id", "left").where(unseen).drop("applied_id")
 

@@ -17,8 +17,9 @@ from servicebay.functions.parsing import (
     parse_number,
 )
 from servicebay.functions.text import clean_name, column, is_missing, null_if_missing
+from servicebay.operators.layout import spread, task_count
 from servicebay.operators.ranking import distribution, median
-from servicebay.operators.relational import label_grid, spread
+from servicebay.operators.relational import label_grid
 from servicebay.schema import (
     CATEGORY_COLUMNS,
     DATE_COLUMNS,
@@ -36,7 +37,7 @@ from servicebay.schema import (
 HEADER_TARGETS = {"date": "visit_date", **{name: name for name in VISIT_COLUMNS}}
 
 # Approximate medians are off by at most one in this many values, by rank.
-MEDIAN_ACCURACY = 10_000
+MEDIAN_ACCURACY = 4000
 
 _PARSERS: dict[str, Callable[[Column], Column]] = {
     "visit_id": parse_integer,
@@ -128,7 +129,8 @@ def approximate_medians(visits: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> D
         )
         for name in present_columns(visits, MEASURE_COLUMNS)
     )
-    return visits.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    # One task merges the sketches of all others, so their number must not grow with the input.
+    return visits.coalesce(task_count(visits)).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def fill_values(visits: DataFrame) -> dict[str, float]:

@@ -47,7 +47,7 @@ def _summary_text() -> Column:
         sentence("The workshops have billed ", number("total_revenue"), " in revenue."),
         sentence(F.col("top_service"), " is the service in most demand.", instead="No visit names a service type."),
         sentence(rating, instead="No visit is rated."),
-        sentence("High-value customers number ", number("high_value_customers"), " and ", share, "."),
+        sentence("High-value customers number ", F.col("high_value_customers"), " and ", share, "."),
         sentence("The customers most likely to leave have spent ", at_risk, ", so call them first."),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from servicebay.functions.numeric import constant_array
-from servicebay.operators.relational import task_count
+from servicebay.operators.layout import task_count
 from servicebay.sources.scratch import materialize_with
 
 Ordering = Sequence[Column | str]

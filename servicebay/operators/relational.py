@@ -1,4 +1,4 @@
-"""Joins and layouts that the other operators share."""
+"""Joins and small building blocks that the other operators share."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -10,30 +10,6 @@ from pyspark.sql.types import StructType
 
 from servicebay.sources.scratch import materialize
 
-# Sizes are estimated from compressed files, so this much input is a fair load for one task.
-_BYTES_PER_TASK = 2**20
-
-
-def _tasks_by_size(table: DataFrame) -> int:
-    """Estimated from the size of everything that the table reads, which needs no job to find out."""
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())) // _BYTES_PER_TASK
-
-
-def task_count(table: DataFrame) -> int:
-    """Partitions for a shuffle that adaptive execution must not merge: the shuffle width, less for small tables."""
-    spark = table.sparkSession
-    wanted = max(_tasks_by_size(table), spark.sparkContext.defaultParallelism)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Let every core share costly per-row work on an input of a few small files. Others are not shuffled."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if _tasks_by_size(table) >= cores or len(table.inputFiles()) >= cores:
-        return table
-    return table.repartition(cores)
-
 
 def attach(table: DataFrame, summary: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Compute a summary now and add its columns to every row.

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.calendar import month_start
 from servicebay.functions.numeric import known, merged_mean, merged_total, percentage, sum_and_count
+from servicebay.operators.layout import spread
 from servicebay.operators.ranking import distribution, median
-from servicebay.operators.relational import attach, spread
+from servicebay.operators.relational import attach
 from servicebay.schema import CATEGORY_COLUMNS, present_columns
 from servicebay.sources.scratch import materialize
 

@@ -22,6 +22,7 @@ from servicebay.functions.numeric import (
 )
 from servicebay.functions.tiers import VALUE_TIER_QUANTILES, VALUE_TIERS, value_tier
 from servicebay.operators.customers import visit_span, with_churn_label
+from servicebay.operators.layout import task_count
 from servicebay.operators.ranking import distribution, lower_quantile, percentile_rank, top_k, with_place
 from servicebay.operators.relational import attach
 from servicebay.operators.splits import SEED, shuffled_order
@@ -91,7 +92,7 @@ def with_approximate_value_tiers(customers: DataFrame) -> DataFrame:
     """
     keyed = customers.withColumn("spend_cents", in_cents(F.col("total_spend")))
     fractions = evenly_spaced_fractions(_SKETCH_POINTS)
-    spend_points, visit_points = keyed.agg(
+    spend_points, visit_points = keyed.coalesce(task_count(keyed)).agg(
         F.percentile_approx("spend_cents", fractions, _SKETCH_ACCURACY),
         F.percentile_approx(F.col("total_visits").cast("double"), fractions, _SKETCH_ACCURACY),
     ).first()

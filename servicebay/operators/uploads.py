@@ -11,7 +11,7 @@ from servicebay.functions import csv_text
 from servicebay.functions.parsing import parse_integer, parse_number
 from servicebay.functions.text import clean_header, is_marker, null_if_missing
 from servicebay.operators.cleaning import HEADER_TARGETS
-from servicebay.operators.relational import spread, task_count
+from servicebay.operators.layout import spread, task_count
 from servicebay.schema import REQUIRED_COLUMNS, VISIT_COLUMNS
 from servicebay.sources.scratch import materialize
 

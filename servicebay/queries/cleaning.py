@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from servicebay.operators import cleaning, spelling
-from servicebay.operators.relational import spread
+from servicebay.operators.layout import spread
 from servicebay.plans.preparation import clean
 from servicebay.queries import inputs
 from servicebay.schema import CATEGORY_COLUMNS, DATE_COLUMNS, FLAG_COLUMNS, MONEY_COLUMNS, NUMBER_COLUMNS

@@ -9,6 +9,7 @@ from servicebay.operators.risk import top_risk_list
 from servicebay.operators.segments import with_value_tiers
 from servicebay.plans import dashboard
 from servicebay.queries import inputs
+from servicebay.session import in_parallel
 from servicebay.sources.scratch import materialize
 from servicebay.sources.workspace import Workspace
 
@@ -49,11 +50,17 @@ def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.kpi_snapshot(visits, inputs.segments(visits))
 
 
-def insight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give managers the headline figures, and five sentences that state them."""
-    visits = inputs.visits(spark, data_dir)
-    scored = materialize(with_churn_scores(customer_profiles(visits), inputs.saved_trees(spark, data_dir)))
-    return insights.insight_summary(visits, with_value_tiers(scored), top_risk_list(scored))
+def insight_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the value tiers and the top-risk list, and state their headline figures in five sentences."""
+    workspace, visits = Workspace.at(spark, output), inputs.visits(spark, data_dir)
+    profiles = materialize(customer_profiles(visits))
+    top_risks = top_risk_list(with_churn_scores(profiles, inputs.saved_trees(spark, data_dir)))
+    stored = in_parallel(
+        spark,
+        lambda: workspace.publish_table("value_tiers", with_value_tiers(profiles)),
+        lambda: workspace.publish_table("top_risks", top_risks, csv=True),
+    )
+    return insights.insight_summary(visits, *stored)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

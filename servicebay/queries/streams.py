@@ -17,33 +17,33 @@ from servicebay.streaming.sources import replay_table
 def stream_visit_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load uploads as they land, a re-sent file replacing its earlier version, and sum up each file."""
     workspace, job = Workspace.at(spark, output), visits.UPLOAD_STREAM
-    files = replay_table(workspace, job, table_path(data_dir, "visit_files"), UPLOAD_SCHEMA)
-    visits.start_loading_uploads(workspace, files).awaitTermination()
+    with replay_table(workspace, job, table_path(data_dir, "visit_files"), UPLOAD_SCHEMA) as files:
+        visits.start_loading_uploads(workspace, files).awaitTermination()
     return workspace.latest(job).read("file_summary")
 
 
 def stream_clean_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean raw visits as they arrive, filling gaps with the medians of the stored visits."""
     workspace, job = Workspace.at(spark, output), visits.CLEANING_STREAM
-    raw = replay_table(workspace, job, table_path(data_dir, "raw_visits"), RAW_VISIT_SCHEMA)
-    for query in visits.start_cleaning(workspace, raw, fill_values(inputs.visits(spark, data_dir))):
-        query.awaitTermination()
+    with replay_table(workspace, job, table_path(data_dir, "raw_visits"), RAW_VISIT_SCHEMA) as raw:
+        for query in visits.start_cleaning(workspace, raw, fill_values(inputs.visits(spark, data_dir))):
+            query.awaitTermination()
     return spark.read.schema(VISIT_SCHEMA).parquet(appended_table(workspace, job, "visits"))
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep visits and revenue per day and service type current from the change feed."""
     workspace, job = Workspace.at(spark, output), activity.DAILY_STREAM
-    changes = replay_table(workspace, job, table_path(data_dir, "visit_changes"), activity.DAILY_INPUT)
-    activity.start_daily_demand(workspace, changes).awaitTermination()
+    with replay_table(workspace, job, table_path(data_dir, "visit_changes"), activity.DAILY_INPUT) as changes:
+        activity.start_daily_demand(workspace, changes).awaitTermination()
     return workspace.latest(job).read("daily_demand")
 
 
 def stream_monthly_overview(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each month's overview figures current as visits arrive."""
     workspace, job = Workspace.at(spark, output), activity.MONTHLY_STREAM
-    arriving = replay_table(workspace, job, table_path(data_dir, "visit_history"), activity.MONTHLY_INPUT)
-    activity.start_monthly_overview(workspace, arriving).awaitTermination()
+    with replay_table(workspace, job, table_path(data_dir, "visit_history"), activity.MONTHLY_INPUT) as arriving:
+        activity.start_monthly_overview(workspace, arriving).awaitTermination()
     months = workspace.latest(job).read("monthly_overview")
     return months.select("month_start", "visits", "customers", "revenue", "avg_service_cost", "avg_rating")
 
@@ -51,15 +51,15 @@ def stream_monthly_overview(spark: SparkSession, data_dir: str, output: str | No
 def stream_customer_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each customer's profile and churn risk current as visits arrive."""
     workspace, job = Workspace.at(spark, output), risk.RISK_STREAM
-    arriving = replay_table(workspace, job, table_path(data_dir, "visit_history"), risk.RISK_INPUT)
-    risk.start_customer_risk(workspace, arriving, inputs.saved_trees(spark, data_dir)).awaitTermination()
+    with replay_table(workspace, job, table_path(data_dir, "visit_history"), risk.RISK_INPUT) as arriving:
+        risk.start_customer_risk(workspace, arriving, inputs.saved_trees(spark, data_dir)).awaitTermination()
     return workspace.latest(job).read("customer_risk")
 
 
 def stream_current_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each model's latest score per customer current, beside the customer's stored spend."""
     workspace, job = Workspace.at(spark, output), risk.SCORE_STREAM
-    scores = replay_table(workspace, job, table_path(data_dir, "score_log"), risk.SCORE_INPUT)
     customers = materialize(customer_totals(inputs.visits(spark, data_dir)))
-    risk.start_current_scores(workspace, scores, customers).awaitTermination()
+    with replay_table(workspace, job, table_path(data_dir, "score_log"), risk.SCORE_INPUT) as scores:
+        risk.start_current_scores(workspace, scores, customers).awaitTermination()
     return workspace.latest(job).read("current_scores")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from servicebay.functions.csv_text import is_complete
 from servicebay.functions.numeric import known
 from servicebay.functions.text import column, null_if_missing
 from servicebay.schema import SchemaError
@@ -48,9 +49,11 @@ def read_optional_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     return read_csv(spark, path, schema) if filesystem.exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def read_export(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a hand-typed export, whose files share one header, with every column as text.
 
-    Pass ``multiline=False`` if no value holds a line break: Spark can then split a large file among tasks.
+    Spark splits large files among tasks unless some value holds a line break. Then each file is one task, so a
+    large export of that kind should come in many files.
     """
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    spans_lines = not spark.read.text(path).where(~is_complete(column("value"))).isEmpty()
+    return spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False).csv(path)

@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from servicebay.functions.calendar import month_start
 from servicebay.functions.numeric import merged_mean, merged_total, sum_and_count, total
 from servicebay.operators.changes import deciding_changes, live_cards, newer_than
-from servicebay.operators.relational import rows_with_keys, rows_without_keys
+from servicebay.operators.relational import rows_with_keys
 from servicebay.schema import CHANGE_SCHEMA, VISIT_SCHEMA, subset
-from servicebay.sources.scratch import cached
 from servicebay.sources.workspace import Release, Workspace
 from servicebay.streaming.sinks import publish_batches
 
@@ -18,7 +17,6 @@ MONTHLY_STREAM = "monthly_overview_stream"
 
 _DAY_AND_TYPE = ["visit_date", "service_type"]
 _CARD_CONTENT = (*_DAY_AND_TYPE, "service_cost")
-_MONTH_AND_CUSTOMER = ["month_start", "customer_id"]
 
 DAILY_INPUT = subset(CHANGE_SCHEMA, ("change_id", "visit_id", "voided", "customer_id", *_CARD_CONTENT))
 MONTHLY_INPUT = subset(VISIT_SCHEMA, ("customer_id", "visit_date", "service_cost", "rating"))
@@ -32,15 +30,11 @@ def _count_days(cards: DataFrame) -> DataFrame:
 def _update_days(release: Release, batch: DataFrame) -> None:
     """Count again the days that cards leave or join. Subtracting instead would let rounding errors build up."""
     deciding = deciding_changes(batch, _CARD_CONTENT)
-    if "cards" not in release:
-        release.write("daily_demand", _count_days(release.write("cards", deciding)))
-        return
-    before = release.read("cards")
-    changed = release.upsert("cards", newer_than(deciding, before), ["visit_id"])
-    versions = rows_with_keys(before, changed, ["visit_id"]).unionByName(changed)
-    with cached(live_cards(versions).select(*_DAY_AND_TYPE).dropna().distinct()) as touched:
-        recounted = _count_days(rows_with_keys(release.read("cards"), touched, _DAY_AND_TYPE))
-        release.upsert("daily_demand", recounted, _DAY_AND_TYPE, deleted=touched)
+    earlier = release.read("cards") if "cards" in release else deciding.limit(0)
+    changed = release.upsert("cards", newer_than(deciding, earlier, remember=_DAY_AND_TYPE), ["visit_id"])
+    touched = changed.select(F.inline(F.array(F.struct(*_DAY_AND_TYPE), "previous"))).dropna().distinct()
+    recounted = _count_days(rows_with_keys(release.read("cards"), touched, _DAY_AND_TYPE))
+    release.upsert("daily_demand", recounted, _DAY_AND_TYPE, deleted=touched)
 
 
 def start_daily_demand(workspace: Workspace, changes: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -48,18 +42,22 @@ def start_daily_demand(workspace: Workspace, changes: DataFrame, interval: str |
     return publish_batches(changes, workspace, DAILY_STREAM, _update_days, interval)
 
 
-def _update_months(release: Release, batch: DataFrame) -> None:
-    """Add the batch to each month's tallies. A customer counts only when they are new to the month."""
-    visits = batch.withColumn("month_start", month_start("visit_date"))
-    newcomers = visits.select(*_MONTH_AND_CUSTOMER).distinct()
-    if "month_customers" in release:
-        newcomers = rows_without_keys(newcomers, release.read("month_customers"), _MONTH_AND_CUSTOMER)
-    customers = release.append("month_customers", newcomers).groupBy("month_start").agg(F.count("*").alias("customers"))
-    tallies = (
-        visits.groupBy("month_start")
-        .agg(F.count("*").alias("visits"), *sum_and_count("service_cost", "rating"))
-        .unionByName(customers, allowMissingColumns=True)
-    )
+def _monthly_increments(visits: DataFrame) -> DataFrame:
+    """A row for each visit, and one more the first time that a customer is seen in a month.
+
+    ``dropDuplicates`` would send all rows of a busy account to one task. An aggregation combines them first, and
+    as the current timestamp of a stream is that of its batch, a customer is new if it has only ever had one value.
+    """
+    dated = visits.withColumns({"month_start": month_start("visit_date"), "batch_time": F.current_timestamp()})
+    is_new = F.min("batch_time") == F.max("batch_time")
+    customers = dated.groupBy("month_start", "customer_id").agg(is_new.cast("int").alias("customers"))
+    measures = dated.select("month_start", F.lit(1).alias("visits"), "service_cost", "rating")
+    return measures.unionByName(customers.drop("customer_id"), allowMissingColumns=True)
+
+
+def _update_months(release: Release, increments: DataFrame) -> None:
+    counts = (F.sum(name).alias(name) for name in ("visits", "customers"))
+    tallies = increments.groupBy("month_start").agg(*counts, *sum_and_count("service_cost", "rating"))
     if "monthly_overview" in release:
         tallies = tallies.unionByName(release.read("monthly_overview").select(*tallies.columns))
     months = tallies.groupBy("month_start").agg(
@@ -73,4 +71,4 @@ def _update_months(release: Release, batch: DataFrame) -> None:
 
 def start_monthly_overview(workspace: Workspace, visits: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``monthly_overview``: each month's visits, exact customers, revenue and means."""
-    return publish_batches(visits, workspace, MONTHLY_STREAM, _update_months, interval)
+    return publish_batches(_monthly_increments(visits), workspace, MONTHLY_STREAM, _update_months, interval)

@@ -1,12 +1,15 @@
 """File streams with declared schemas: a landing folder as it fills, or a stored table for a backfill."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from servicebay.operators.relational import task_count
+from servicebay.operators.layout import task_count
 from servicebay.schema import require_columns
+from servicebay.session import temporary_settings
 from servicebay.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
@@ -20,23 +23,30 @@ def read_landing_folder(spark: SparkSession, folder: str, schema: StructType, fi
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def _split_copy(workspace: Workspace, job: str, table: DataFrame, batches: int) -> str:
+    """The folder of a copy with enough files. It is made once, because a resumed stream must find the same files."""
+    split = workspace.find(f"{job}_input")
+    if split is None:
+        with workspace.publish(f"{job}_input") as split:
+            files_per_batch = min(table.count() // _ROWS_PER_TASK + 1, task_count(table))
+            split.write("rows", table.repartition(batches * files_per_batch))
+    return split.path("rows")
+
+
+@contextmanager
 def replay_table(
     workspace: Workspace, job: str, path: str, schema: StructType, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches for ``job``.
+) -> Iterator[DataFrame]:
+    """A stored table as a stream of about ``batches`` batches, for ``job`` to be started on inside the block.
 
-    A stream takes whole files, so a table with too few is first split into more. That copy is published once
-    and reused, because a resumed stream must find the same files again. Larger tables are read in place.
+    A stream takes whole files, so a table with too few is split first; any other is read in place. A stream
+    keeps the number of state partitions that it starts with, so within the block that is fitted to the table.
     """
     spark = workspace.spark
     table = spark.read.parquet(path)
     require_columns(table, schema.names, path)
-    files = len(table.inputFiles())
-    if files < batches:
-        split = workspace.find(f"{job}_input")
-        if split is None:
-            with workspace.publish(f"{job}_input") as split:
-                parts = batches * min(table.count() // _ROWS_PER_TASK + 1, task_count(table))
-                split.write("rows", table.select(*schema.names).repartition(parts))
-        path, files = split.path("rows"), len(split.read("rows").inputFiles())
-    return read_landing_folder(spark, path, schema, max(math.ceil(files / batches), 1))
+    if len(table.inputFiles()) < batches:
+        path = _split_copy(workspace, job, table.select(*schema.names), batches)
+    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(table, at_least=2))}):
+        yield read_landing_folder(spark, path, schema, math.ceil(files / batches))

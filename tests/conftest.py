@@ -9,6 +9,19 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import CLUSTER_LIKE
 
 
+def pytest_addoption(parser):
+    parser.addoption("--all-tables", action="store_true", help="also run the queries on the ordinary and empty tables")
+
+
+def pytest_generate_tests(metafunc):
+    """Queries always run on the awkward tables. The other two sets double the time, so they are asked for."""
+    everything = metafunc.config.getoption("--all-tables", False)
+    if "data_dir" in metafunc.fixturenames:
+        also_empty = ["empty"] if metafunc.definition.get_closest_marker("works_without_rows") else []
+        further = ["medium", *also_empty] if everything else []
+        metafunc.parametrize("data_dir", ["awkward", *further], indirect=True)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -58,9 +71,9 @@ def empty_dir(tmp_path_factory, small_dir):
     return write_empty_tables(Path(small_dir), tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["medium", "awkward"])
+@pytest.fixture
 def data_dir(request):
-    """The ordinary tables with default settings, then the awkward ones with those of a cluster."""
+    """A data folder. The awkward tables come with the settings of a cluster."""
     if request.param == "awkward":
         request.getfixturevalue("cluster_like")
     return request.getfixturevalue(f"{request.param}_dir")

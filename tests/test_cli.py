@@ -22,6 +22,7 @@ def test_stages_run_one_by_one(run, small_dir, tmp_path, caplog):
     assert "31 columns" in caplog.text
     assert "customer_features" in run("features")[1]
     assert run("segment")[0] == 0 and "top_revenue_share" in caplog.text
+    assert "revenue_share_pct" in run("summarize-segments")[1]
     assert "% of revenue.|" in run("insight")[1]
     assert run("score", "--trees", table_path(small_dir, "churn_trees"))[0] == 0
     assert "risk_tier" in run("show", "--table", "customer_scores")[1]

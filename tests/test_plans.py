@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from servicebay.operators.relational import rows_with_keys, rows_without_keys, spread
+from servicebay.operators.layout import spread
+from servicebay.operators.relational import rows_with_keys, rows_without_keys
 from servicebay.operators.segments import with_value_tiers
 from servicebay.queries import cleaning, demand, inputs, reports, uploads
 from servicebay.session import temporary_settings

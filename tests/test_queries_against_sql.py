@@ -14,16 +14,10 @@ def sql_for(query):
     return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
 
 
-each_query = pytest.mark.parametrize(
-    "query", [pytest.param(q, id=name) for name, q in all_queries().items() if sql_for(q)]
-)
+WITH_SQL = {name: query for name, query in all_queries().items() if sql_for(query)}
 
 
-@each_query
+@pytest.mark.works_without_rows
+@pytest.mark.parametrize("query", WITH_SQL.values(), ids=WITH_SQL)
 def test_query_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), data_dir, sql_for(query))
-
-
-@each_query
-def test_query_matches_sql_without_rows(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql_for(query))

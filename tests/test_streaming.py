@@ -116,7 +116,6 @@ def test_only_a_higher_upload_replaces_a_file(spark, workspace, tmp_path):
 def test_a_table_of_many_files_is_replayed_in_place(spark, workspace, small_dir, tmp_path):
     folder = land(table_path(small_dir, "visit_history"), tmp_path / "in", range(6), of=6)
     job = activity.MONTHLY_STREAM
-    activity.start_monthly_overview(
-        workspace, replay_table(workspace, job, folder, activity.MONTHLY_INPUT)
-    ).awaitTermination()
+    with replay_table(workspace, job, folder, activity.MONTHLY_INPUT) as arriving:
+        activity.start_monthly_overview(workspace, arriving).awaitTermination()
     assert filesystem.list_names(spark, workspace.root) == [job] and workspace.latest(job).notes["batch_id"] == 2
