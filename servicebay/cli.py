@@ -5,21 +5,28 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from servicebay.models.boosting import NoTrainingDataError
 from servicebay.models.trees import TreeModel, with_churn_scores
+from servicebay.operators.cleaning import fill_values
 from servicebay.operators.segments import segment_summary
 from servicebay.plans import dashboard, evaluation, preparation, refresh, training
 from servicebay.plans.workflow import StageFailedError, Workflow, describe_run
 from servicebay.queries.catalog import all_queries
-from servicebay.schema import SchemaError
+from servicebay.schema import RAW_VISIT_SCHEMA, UPLOAD_SCHEMA, SchemaError
 from servicebay.session import build_session
 from servicebay.sources.csv_files import write_csv
 from servicebay.sources.tables import fingerprint, read_raw_visits
 from servicebay.sources.upload_folder import read_uploads
 from servicebay.sources.workspace import MissingOutputError, Workspace
+from servicebay.streaming.activity import DAILY_INPUT, MONTHLY_INPUT, start_daily_demand, start_monthly_overview
+from servicebay.streaming.risk import RISK_INPUT, SCORE_INPUT, start_current_scores, start_customer_risk
+from servicebay.streaming.sinks import await_all
+from servicebay.streaming.sources import read_landing_folder
+from servicebay.streaming.visits import start_cleaning, start_loading_uploads
 
 _OPTION_HELP = {
     "uploads": "a folder of CSV files",
@@ -29,11 +36,19 @@ _OPTION_HELP = {
     "trees": "a Parquet table of trees (default: the workspace's trained churn model)",
     "top_risks": "a top-risk list as CSV (default: that of the latest evaluation, if any)",
     "resume": "keep the stages that have finished on the current input",
+    "job": "the streaming job: %(choices)s",
+    "landing": "the folder in which Parquet files arrive",
+    "interval": "keep running, with a batch this often, such as '1 minute' (default: stop when done)",
+    "order_by": "columns to sort by, separated by commas",
     "table": "a published table, as JOB/TABLE",
     "to": "a folder that does not exist yet",
     "name": "the query; 'servicebay queries' lists them",
     "data": "the folder that holds the input tables",
 }
+_OPTION_CHOICES = {
+    "job": ("uploads", "cleaning", "daily-demand", "monthly-overview", "customer-risk", "current-scores"),
+    "name": tuple(all_queries()),
+}
 
 
 def _visits(workspace: Workspace, path: str | None) -> DataFrame:
@@ -46,9 +61,10 @@ def _churn_model(workspace: Workspace, path: str | None) -> TreeModel:
     return training.load_trees(workspace.latest(training.CHURN_MODEL))
 
 
-def _published(workspace: Workspace, table: str) -> DataFrame:
+def _published(workspace: Workspace, table: str, order_by: str | None) -> DataFrame:
     job, _, name = table.partition("/")
-    return workspace.latest(job).read(name or job)
+    rows = workspace.latest(job).read(name or job)
+    return rows.orderBy(*order_by.split(",")) if order_by else rows
 
 
 def ingest(workspace: Workspace, uploads: str) -> None:
@@ -126,14 +142,41 @@ def apply_changes(workspace: Workspace, changes: str, visits: str | None = None)
         job(workspace, stored, batch)
 
 
-def show(workspace: Workspace, table: str) -> DataFrame:
+def stream(
+    workspace: Workspace,
+    job: str,
+    landing: str,
+    interval: str | None = None,
+    visits: str | None = None,
+    trees: str | None = None,
+) -> None:
+    """Keep a table current from the files that land in a folder."""
+    arriving = partial(read_landing_folder, workspace.spark, landing)
+    if job == "uploads":
+        running = [start_loading_uploads(workspace, arriving(UPLOAD_SCHEMA), interval)]
+    elif job == "cleaning":
+        medians = fill_values(_visits(workspace, visits))
+        running = start_cleaning(workspace, arriving(RAW_VISIT_SCHEMA), medians, interval)
+    elif job == "daily-demand":
+        running = [start_daily_demand(workspace, arriving(DAILY_INPUT), interval)]
+    elif job == "monthly-overview":
+        running = [start_monthly_overview(workspace, arriving(MONTHLY_INPUT), interval)]
+    elif job == "customer-risk":
+        running = [start_customer_risk(workspace, arriving(RISK_INPUT), _churn_model(workspace, trees), interval)]
+    else:
+        customers = workspace.latest(preparation.FEATURES).read("customer_features")
+        running = [start_current_scores(workspace, arriving(SCORE_INPUT), customers, interval)]
+    await_all(running)
+
+
+def show(workspace: Workspace, table: str, order_by: str | None = None) -> DataFrame:
     """Show the first rows of a published table."""
-    return _published(workspace, table)
+    return _published(workspace, table, order_by)
 
 
-def export(workspace: Workspace, table: str, to: str) -> None:
+def export(workspace: Workspace, table: str, to: str, order_by: str | None = None) -> None:
     """Write a published table as CSV."""
-    write_csv(_published(workspace, table), to)
+    write_csv(_published(workspace, table, order_by), to)
 
 
 def query(workspace: Workspace, name: str, data: str) -> DataFrame:
@@ -157,6 +200,7 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     insight,
     refresh_dashboard,
     apply_changes,
+    stream,
     show,
     export,
     query,
@@ -173,9 +217,8 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         options.add_argument("--workspace", required=True, help="the folder of published outputs")
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            kind = {"action": "store_true"} if parameter.default is False else {"metavar": name.upper()}
-            if name == "name":
-                kind["choices"] = all_queries()
+            value = {"metavar": name.upper(), "choices": _OPTION_CHOICES.get(name)}
+            kind = {"action": "store_true"} if parameter.default is False else value
             required = parameter.default is parameter.empty
             options.add_argument("--" + name.replace("_", "-"), required=required, help=_OPTION_HELP[name], **kind)
     return parser

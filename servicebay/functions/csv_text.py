@@ -32,6 +32,12 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
 
 
+def split_blocks(text: Column, records: int) -> Column:
+    """What follows the header of a complete text, as an array of texts with up to ``records`` records each."""
+    header = rf"(?:\A{_BYTE_ORDER_MARK}{_LINE_ENDS}{_RECORD})?+"
+    return F.regexp_extract_all(text, F.lit(rf"\G{header}((?:(?:\r?\n)++(?!\z){_RECORD}){{1,{records}}}+)"), 1)
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields as an array, still in their quotes."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)

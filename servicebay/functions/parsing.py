@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from servicebay.functions.numeric import finite
-from servicebay.functions.text import MISSING_MARKERS, NOT_SPACE, SPACE, is_marker, squeeze_white_space
+from servicebay.functions.text import MISSING_MARKERS, NOT_SPACE, SPACE, is_marker, lower_case, squeeze_white_space
 
 # Spellings of a flag, in lower case.
 YES_WORDS = ("yes", "y", "true", "1")
@@ -89,7 +89,7 @@ def parse_category(text: Column) -> Column:
     """
     becomes_marker = _is_word(text, (marker for marker in MISSING_MARKERS if marker == marker.lower()))
     squeezed = F.when(text.rlike(_TIDY_WORDS), text).otherwise(squeeze_white_space(text))
-    return F.when(~(is_marker(text) | becomes_marker), F.lower(squeezed))
+    return F.when(~(is_marker(text) | becomes_marker), lower_case(squeezed))
 
 
 def parse_flag(text: Column) -> Column:

@@ -64,6 +64,16 @@ def squeeze_white_space(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
 
 
+def lower_case(text: Column) -> Column:
+    """Lower-case by Unicode's rules. On its own, ``lower`` follows the locale of the executor's JVM."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def upper_case(text: Column) -> Column:
+    """Upper-case by Unicode's rules, whatever the locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def clean_name(name: str) -> str:
     """Standardise a column name: trimmed, underscores for spaces, no question marks."""
     return name.strip(WHITE_SPACE).translate(str.maketrans(" ", "_", "?"))
@@ -78,7 +88,7 @@ def title_case(text: Column) -> Column:
     """Capitalise every run of letters, so that ``a/c check-up`` is shown as ``A/C Check-Up``."""
 
     def capitalise(run: Column) -> Column:
-        word = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
+        word = F.concat(upper_case(F.left(run, F.lit(1))), lower_case(F.substr(run, F.lit(2))))
         return F.when(run.rlike(r"\A\p{L}"), word).otherwise(run)
 
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)

@@ -25,9 +25,9 @@ def value_tier(score: Column, lower_edge: Column | float, upper_edge: Column | f
     return _tier(score, (lower_edge, upper_edge), VALUE_TIERS)
 
 
-def risk_tier(probability: Column) -> Column:
+def risk_tier(probability: Column, edges: tuple[float, float] = RISK_TIER_EDGES) -> Column:
     """The risk tier of a churn probability. Exactly 0 means no risk and has no tier."""
-    return F.when((probability > 0) & (probability <= 1), _tier(probability, RISK_TIER_EDGES, RISK_TIERS))
+    return F.when((probability > 0) & (probability <= 1), _tier(probability, edges, RISK_TIERS))
 
 
 def predicted_class(probability: Column) -> Column:

@@ -87,24 +87,24 @@ def in_span(day: str, span: DataFrame) -> Column:
     return F.col(day).between(first, last) if first else F.lit(False)
 
 
-def _labelled(profiles_with_span: DataFrame) -> DataFrame:
+def _labelled(profiles_with_span: DataFrame, churn_share: float) -> DataFrame:
     absence = F.datediff("span_end", "last_visit_date")
-    churned = (absence > F.datediff("span_end", "span_start") * CHURN_SHARE_OF_SPAN).cast("int")
+    churned = (absence > F.datediff("span_end", "span_start") * churn_share).cast("int")
     labels = {"days_since_last_visit": absence, "churned": churned}
     return profiles_with_span.withColumns(labels).drop("span_start", "span_end")
 
 
-def with_churn_label(profiles: DataFrame, span: DataFrame) -> DataFrame:
+def with_churn_label(profiles: DataFrame, span: DataFrame, churn_share: float = CHURN_SHARE_OF_SPAN) -> DataFrame:
     """Add ``days_since_last_visit`` and ``churned``, measured to the end of the span rather than to today."""
-    return _labelled(attach(profiles, span))
+    return _labelled(attach(profiles, span), churn_share)
 
 
-def customer_features(visits: DataFrame) -> DataFrame:
+def customer_features(visits: DataFrame, churn_share: float = CHURN_SHARE_OF_SPAN) -> DataFrame:
     """Each customer's profile, recency and churn label."""
-    return with_churn_label(customer_profiles(visits), visit_span(visits))
+    return with_churn_label(customer_profiles(visits), visit_span(visits), churn_share)
 
 
-def customer_snapshots(visits: DataFrame) -> DataFrame:
+def customer_snapshots(visits: DataFrame, churn_share: float = CHURN_SHARE_OF_SPAN) -> DataFrame:
     """``customer_features`` as of each quarter end within the span of the visits.
 
     Visits are tallied once per customer and quarter. The tallies are then accumulated, and each is repeated
@@ -119,7 +119,7 @@ def customer_snapshots(visits: DataFrame) -> DataFrame:
         .transform(_repeat_per_quarter)
         .select("snapshot_date", *_profile_columns())
     )
-    return _labelled(profiles.join(spans, "snapshot_date"))
+    return _labelled(profiles.join(spans, "snapshot_date"), churn_share)
 
 
 def _repeat_per_quarter(rows: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ from servicebay.operators.splits import SEED, shuffled_order
 from servicebay.session import in_parallel
 from servicebay.sources.scratch import materialize
 
-# The weights of the two ranks in the lifetime-value score.
-SPEND_WEIGHT, VISIT_WEIGHT = 0.6, 0.4
+# The weights of the spend rank and the visit rank in the lifetime-value score.
+RANK_WEIGHTS = (0.6, 0.4)
 
 TOP_SHARE = 0.2
 SAMPLE_PER_TIER = 1000
@@ -42,15 +42,21 @@ _SKETCH_POINTS = 1000
 _SKETCH_ACCURACY = 10_000
 
 
-def _ltv_score() -> Column:
-    return F.col("spend_rank") * SPEND_WEIGHT + F.col("visit_rank") * VISIT_WEIGHT
+def _ltv_score(weights: tuple[float, float] = RANK_WEIGHTS) -> Column:
+    spend_weight, visit_weight = weights
+    return F.col("spend_rank") * spend_weight + F.col("visit_rank") * visit_weight
 
 
 def _rank_table(customers: DataFrame, value: str, rank: str, groups: Sequence[str]) -> DataFrame:
     return distribution(customers, value, groups).select(*groups, value, percentile_rank().alias(rank))
 
 
-def with_value_tiers(customers: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def with_value_tiers(
+    customers: DataFrame,
+    groups: Sequence[str] = (),
+    weights: tuple[float, float] = RANK_WEIGHTS,
+    quantiles: tuple[float, float] = VALUE_TIER_QUANTILES,
+) -> DataFrame:
     """Add exact ``spend_rank``, ``visit_rank``, ``ltv_score`` and ``ltv_tier``, taken within each group.
 
     Only distinct values are ever put in order, and customers look their ranks up. Many customers can share
@@ -65,9 +71,9 @@ def with_value_tiers(customers: DataFrame, groups: Sequence[str] = ()) -> DataFr
     scored = (
         keyed.join(spend_ranks, [*groups, "spend_cents"])
         .join(visit_ranks, [*groups, "total_visits"])
-        .select(*customers.columns, "spend_rank", "visit_rank", _ltv_score().alias("ltv_score"))
+        .select(*customers.columns, "spend_rank", "visit_rank", _ltv_score(weights).alias("ltv_score"))
     )
-    lower, upper = (lower_quantile("ltv_score", fraction) for fraction in VALUE_TIER_QUANTILES)
+    lower, upper = (lower_quantile("ltv_score", fraction) for fraction in quantiles)
     edges = distribution(scored, "ltv_score", groups).groupBy(*groups).agg(lower.alias("lower"), upper.alias("upper"))
     tier = value_tier(F.col("ltv_score"), F.col("lower"), F.col("upper"))
     return attach(scored, edges, groups).select(*scored.columns, tier.alias("ltv_tier"))

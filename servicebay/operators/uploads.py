@@ -25,10 +25,6 @@ def _raw_header() -> Column:
     return F.transform(csv_text.split_fields(csv_text.first_record(F.col("csv_text"))), csv_text.unquote)
 
 
-def _record_texts() -> Column:
-    return F.filter(csv_text.split_records(F.col("csv_text")), lambda _, position: position > 0)
-
-
 def header_names(uploads: DataFrame) -> DataFrame:
     """One row per header field of every upload, with the name it is given."""
     return uploads.select("file_id", F.posexplode(_raw_header()).alias("position", "raw_name")).select(
@@ -57,7 +53,6 @@ def inspect_uploads(uploads: DataFrame, replaced: DataFrame | None = None) -> Da
     """
     if replaced is None:
         replaced = materialize(replaced_uploads(uploads, newest_uploads(uploads)))
-        uploads = spread(uploads)
     known_names = F.map_from_arrays(F.lit(list(HEADER_TARGETS)), F.lit(list(HEADER_TARGETS.values())))
 
     def first_only(target: Column, position: Column) -> Column:
@@ -71,7 +66,8 @@ def inspect_uploads(uploads: DataFrame, replaced: DataFrame | None = None) -> Da
         .otherwise(ACCEPTED)
     )
     return (
-        uploads.join(replaced.withColumn("replaced", F.lit(True)), "file_id", "left")
+        spread(uploads)
+        .join(replaced.withColumn("replaced", F.lit(True)), "file_id", "left")
         .withColumn("names", F.transform(_raw_header(), clean_header))
         .withColumn("readable", F.col("names").isNotNull() & csv_text.is_complete(F.col("csv_text")))
         .withColumn("targets", F.transform("names", lambda name: F.try_element_at(known_names, F.lower(name))))
@@ -86,7 +82,8 @@ def inspect_uploads(uploads: DataFrame, replaced: DataFrame | None = None) -> Da
 
 def audit_uploads(inspected: DataFrame) -> DataFrame:
     """Each upload's verdict, with its absent and unknown columns and its short and long records."""
-    widths = F.transform(_record_texts(), lambda record: F.array_size(csv_text.split_fields(record)))
+    after_header = F.filter(csv_text.split_records(F.col("csv_text")), lambda _, position: position > 0)
+    widths = F.transform(after_header, lambda record: F.array_size(csv_text.split_fields(record)))
     header_width, fed = F.array_size("header"), F.array_size(F.array_compact("feeds"))
 
     def count(records: Column) -> Column:
@@ -115,14 +112,12 @@ def _split_uploads(inspected: DataFrame) -> DataFrame:
 
     Uploads are dealt out in blocks of records first, so that a very large one is shared among tasks.
     """
-    starts = F.sequence(F.lit(1), F.greatest(F.array_size("records"), F.lit(1)), F.lit(_RECORDS_PER_BLOCK))
-    blocks = F.transform(starts, lambda start: F.slice("records", start, _RECORDS_PER_BLOCK))
+    blocks = F.when(F.col("verdict") == ACCEPTED, csv_text.split_blocks(F.col("csv_text"), _RECORDS_PER_BLOCK))
     about = ("file_id", "file_name", "header", "feeds")
     return (
-        inspected.select(*about, F.when(F.col("verdict") == ACCEPTED, _record_texts()).alias("records"))
-        .select(*about, F.posexplode(blocks).alias("block_no", "block"))
+        inspected.select(*about, F.posexplode(blocks).alias("block_no", "block"))
         .repartition(task_count(inspected), "file_id", "block_no")
-        .select(*about, "block_no", F.posexplode("block").alias("position", "record"))
+        .select(*about, "block_no", F.posexplode(csv_text.split_records(F.col("block"))).alias("position", "record"))
         .select(
             *about,
             (F.col("block_no") * _RECORDS_PER_BLOCK + F.col("position") + 1).alias("record_no"),

@@ -10,7 +10,7 @@ from servicebay.sources.scratch import materialize
 from servicebay.sources.tables import table_path
 from servicebay.sources.workspace import Workspace
 from servicebay.streaming import activity, risk, visits
-from servicebay.streaming.sinks import appended_table
+from servicebay.streaming.sinks import appended_table, await_all
 from servicebay.streaming.sources import replay_table
 
 
@@ -25,9 +25,9 @@ def stream_visit_files(spark: SparkSession, data_dir: str, output: str | None =
 def stream_clean_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean raw visits as they arrive, filling gaps with the medians of the stored visits."""
     workspace, job = Workspace.at(spark, output), visits.CLEANING_STREAM
+    medians = fill_values(inputs.visits(spark, data_dir))
     with replay_table(workspace, job, table_path(data_dir, "raw_visits"), RAW_VISIT_SCHEMA) as raw:
-        for query in visits.start_cleaning(workspace, raw, fill_values(inputs.visits(spark, data_dir))):
-            query.awaitTermination()
+        await_all(visits.start_cleaning(workspace, raw, medians))
     return spark.read.schema(VISIT_SCHEMA).parquet(appended_table(workspace, job, "visits"))
 
 

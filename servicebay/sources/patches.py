@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from servicebay.operators.relational import rows_with_keys, rows_without_keys
+
 _DELETED = "_deleted"
 _NUMBER = "_patch"
 
@@ -22,7 +24,7 @@ def new_rows(patch: DataFrame) -> DataFrame:
 
 
 def make_patch(rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None) -> DataFrame:
-    """The new rows, plus a marker for each key in ``deleted``. Keys must not be null."""
+    """The new rows, plus a marker for each key in ``deleted``."""
     patch = rows.withColumn(_DELETED, F.lit(False))
     if deleted is None:
         return patch
@@ -36,6 +38,6 @@ def apply_patches(table: DataFrame, patches: Sequence[DataFrame], key: Sequence[
     numbered = (patch.withColumn(_NUMBER, F.lit(number)) for number, patch in enumerate(patches))
     changes = reduce(DataFrame.unionByName, numbered)
     last = changes.groupBy(*key).agg(F.max(_NUMBER).alias(_NUMBER))
-    current = new_rows(changes).join(last, [*key, _NUMBER], "left_semi")
-    untouched = table.join(last, list(key), "left_anti")
+    current = rows_with_keys(new_rows(changes), last, [*key, _NUMBER])
+    untouched = rows_without_keys(table, last, key)
     return untouched.unionByName(current.drop(_NUMBER)).select(*table.columns)

@@ -4,7 +4,7 @@ Without an ``interval`` (such as ``"1 minute"``) a stream takes what has arrived
 the same workspace, it continues where it left off.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -54,3 +54,14 @@ def publish_batches(
 
     checkpoint = filesystem.join(workspace.root, job, "_checkpoint")
     return _writer(stream, checkpoint, interval).outputMode("update").foreachBatch(handle).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in queries:
+            query.stop()

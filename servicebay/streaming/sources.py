@@ -12,13 +12,16 @@ from servicebay.schema import require_columns
 from servicebay.session import temporary_settings
 from servicebay.sources.workspace import Workspace
 
+FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 # When a table is split, each batch gets one file for this many rows of the table.
 _ROWS_PER_TASK = 30_000
 
 
-def read_landing_folder(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files of a folder as a stream, oldest first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

@@ -1,4 +1,6 @@
 import logging
+import re
+import shutil
 
 import pytest
 
@@ -37,6 +39,15 @@ def test_uploads_are_ingested_and_then_cleaned(run, tmp_path):
     assert "2024-04-03" in run("show", "--table", "clean/visits")[1]
 
 
+def test_a_stream_takes_what_has_landed(run, small_dir, tmp_path):
+    (tmp_path / "landing").mkdir()
+    shutil.copyfile(table_path(small_dir, "visit_history"), tmp_path / "landing" / "first.parquet")
+    assert run("stream", "--job", "monthly-overview", "--landing", str(tmp_path / "landing"))[0] == 0
+    shown = run("show", "--table", "monthly_overview_stream/monthly_overview", "--order-by", "month_start")[1]
+    months = re.findall(r"\d{4}-\d\d-01", shown)
+    assert months and months == sorted(months)
+
+
 def test_a_stage_that_is_run_too_early_says_what_to_run(run):
     status, printed = run("evaluate")
     assert status == 1 and "'features'" in printed

@@ -58,6 +58,18 @@ def test_labels_scores_and_tiers(tiers):
     assert_same_rows(found.collect(), expected)
 
 
+def test_the_business_rules_can_be_changed(visits):
+    patient = customers.customer_features(visits, churn_share=0.5)
+    by_spend_alone = segments.with_value_tiers(patient, weights=(1.0, 0.0), quantiles=(0.0, 0.5))
+    assert tuples(by_spend_alone, "customer_id", "churned", "ltv_score", "ltv_tier") == [
+        ("A", 0, 1.0, "High value"),
+        ("B", 1, 0.5, "Medium value"),
+        ("C", 0, 0.5, "Medium value"),
+        ("D", 0, 0.2, "Low value"),
+        ("E", 0, 0.8, "High value"),
+    ]
+
+
 def test_segment_reports(tiers):
     assert tuples(segments.segment_summary(tiers)) == [
         ("High value", 1, 166.67, 500, 3, 40),
