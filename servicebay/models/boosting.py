@@ -7,12 +7,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from servicebay.operators.layout import shuffle_width
 from servicebay.operators.splits import SEED
 from servicebay.sources.scratch import checkpoint
 
-# Every level of every tree is a Spark job, so partitions smaller than this only add scheduling.
-_ROWS_PER_PARTITION = 15_000
+# Every level of every tree is a Spark job. So the rows are spread over the cores only as far as partitions keep
+# the smaller size, and a second wave of tasks starts only when they would exceed the larger.
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 5_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,7 @@ def training_rows(examples: DataFrame, key: Sequence[str], *columns: str) -> Dat
     count = examples.count()
     if not count:
         raise NoTrainingDataError("there are no rows to train on")
-    partitions = min(math.ceil(count / _ROWS_PER_PARTITION), shuffle_width(examples.sparkSession))
-    arranged = examples.repartition(partitions, *key)
+    spark = examples.sparkSession
+    one_wave = min(math.ceil(count / _MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
+    arranged = examples.repartition(max(one_wave, math.ceil(count / _MAX_PARTITION_ROWS)), *key)
     return checkpoint(arranged.sortWithinPartitions(*key).select("features", *columns))

@@ -1,4 +1,4 @@
-"""Dividing rows among tasks, where adaptive execution's sizing by bytes would leave cores idle."""
+"""Choosing by the size of a table how many tasks share it, and whether it may be broadcast."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import AtomicType
@@ -15,10 +15,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _tasks_by_size(table: DataFrame) -> int:
-    """Estimated from the size of everything that the table reads, which needs no job to find out."""
+def _source_bytes(table: DataFrame) -> int:
+    """The size of everything that the table reads, which needs no job to find out."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size())) // _BYTES_PER_TASK
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
+def _tasks_by_size(table: DataFrame) -> int:
+    return _source_bytes(table) // _BYTES_PER_TASK
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table's files are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _source_bytes(stored) <= threshold
 
 
 def task_count(table: DataFrame, at_least: int | None = None) -> int:

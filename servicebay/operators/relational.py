@@ -8,20 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from servicebay.sources.scratch import materialize
+from servicebay.operators.layout import fits_broadcast
 
+# At most this many rows of a large lookup table are broadcast.
+HOT_KEYS = 10_000
 
-def attach(table: DataFrame, summary: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Compute a summary now and add its columns to every row.
 
-    Without groups it must be a single row, which becomes constants that Spark can push down to a scan.
-    """
-    if groups:
-        return table.join(materialize(summary), list(groups))
+def attach(table: DataFrame, summary: DataFrame) -> DataFrame:
+    """Compute a one-row summary now and add its columns to every row, as constants."""
     (row,) = summary.collect()
     return table.withColumns({field.name: F.lit(row[field.name]).cast(field.dataType) for field in summary.schema})
 
 
+def look_up(
+    table: DataFrame, lookup: DataFrame, on: Sequence[str], frequency: str, row_id: str, hot_keys: int = HOT_KEYS
+) -> DataFrame:
+    """Add the columns of a stored table with one row per key, however many rows share a key.
+
+    The lookup's ``frequency`` column says how many do. If the lookup is too large to broadcast, only the keys
+    with more than one part in ``hot_keys`` of all rows are, and there can be no more than ``hot_keys`` of them.
+    The rows that they answer are then salted by ``row_id`` for the shuffle that answers the rest.
+    """
+    entry = F.struct(*lookup.drop(*on, frequency).columns)
+    if fits_broadcast(lookup):
+        found = table.join(F.broadcast(lookup.select(*on, entry.alias("_entry"))), list(on), "left")
+    else:
+        rows = lookup.agg(F.sum(frequency)).first()[0] or 0
+        hottest = lookup.where(F.col(frequency) > rows // hot_keys).select(*on, entry.alias("_hot_entry"))
+        salt = F.when(F.col("_hot_entry").isNull(), 0).otherwise(F.hash(row_id))
+        # The salt is packed with the key, because Spark would drop a constant column from the shuffle key.
+        unsalted = lookup.select(F.struct(*on, F.lit(0).alias("salt")).alias("_key"), entry.alias("_entry"))
+        found = (
+            table.join(F.broadcast(hottest), list(on), "left")
+            .withColumn("_key", F.struct(*on, salt.alias("salt")))
+            .join(unsalted, "_key", "left")
+            .withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
+        )
+    return found.select(*table.columns, "_entry.*")
+
+
 def side_by_side(*figures: DataFrame) -> DataFrame:
     """Merge one-row tables with different columns into one row."""
     stacked = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), figures)

@@ -7,7 +7,6 @@ from servicebay.functions.calendar import month_start
 from servicebay.functions.numeric import known, merged_mean, merged_total, percentage, sum_and_count
 from servicebay.operators.layout import spread
 from servicebay.operators.ranking import distribution, median
-from servicebay.operators.relational import attach
 from servicebay.schema import CATEGORY_COLUMNS, present_columns
 from servicebay.sources.scratch import materialize
 
@@ -109,10 +108,8 @@ def category_breakdown(visits: DataFrame) -> DataFrame:
         )
     )
     customers = per_category("customer_id").groupBy(*group).agg(F.count_distinct("customer_id").alias("customers"))
-    category_totals = figures.groupBy("category").agg(F.sum("revenue").alias("category_revenue"))
-    share = percentage(F.col("revenue"), F.col("category_revenue")).alias("revenue_share_pct")
-    return (
-        attach(figures, category_totals, ["category"])
-        .join(customers, group)
-        .select(*group, "visits", "customers", "revenue", share, "avg_rating", "median_wait_mins")
-    )
+    totals = dict(figures.groupBy("category").sum("revenue").collect())
+    by_category = F.map_from_arrays(F.lit(categories), F.lit([totals.get(name, 0.0) for name in categories]))
+    share = percentage(F.col("revenue"), by_category[F.col("category")]).alias("revenue_share_pct")
+    columns = ("visits", "customers", "revenue", share, "avg_rating", "median_wait_mins")
+    return figures.join(customers, group).select(*group, *columns)

@@ -24,7 +24,7 @@ from servicebay.functions.tiers import VALUE_TIER_QUANTILES, VALUE_TIERS, value_
 from servicebay.operators.customers import visit_span, with_churn_label
 from servicebay.operators.layout import task_count
 from servicebay.operators.ranking import distribution, lower_quantile, percentile_rank, top_k, with_place
-from servicebay.operators.relational import attach
+from servicebay.operators.relational import attach, look_up
 from servicebay.operators.splits import SEED, shuffled_order
 from servicebay.session import in_parallel
 from servicebay.sources.scratch import materialize
@@ -48,7 +48,17 @@ def _ltv_score(weights: tuple[float, float] = RANK_WEIGHTS) -> Column:
 
 
 def _rank_table(customers: DataFrame, value: str, rank: str, groups: Sequence[str]) -> DataFrame:
-    return distribution(customers, value, groups).select(*groups, value, percentile_rank().alias(rank))
+    return distribution(customers, value, groups).select(*groups, value, "known", percentile_rank().alias(rank))
+
+
+def _with_tier_edges(scored: DataFrame, groups: Sequence[str], quantiles: tuple[float, float]) -> DataFrame:
+    lower, upper = (lower_quantile("ltv_score", fraction) for fraction in quantiles)
+    edges = (
+        distribution(scored, "ltv_score", groups)
+        .groupBy(*groups)
+        .agg(lower.alias("lower"), upper.alias("upper"), F.sum("known").alias("known"))
+    )
+    return look_up(scored, materialize(edges), groups, "known", "customer_id") if groups else attach(scored, edges)
 
 
 def with_value_tiers(
@@ -59,8 +69,7 @@ def with_value_tiers(
 ) -> DataFrame:
     """Add exact ``spend_rank``, ``visit_rank``, ``ltv_score`` and ``ltv_tier``, taken within each group.
 
-    Only distinct values are ever put in order, and customers look their ranks up. Many customers can share
-    a value, so when a lookup table is too large to broadcast, adaptive execution splits that join key.
+    Only distinct values are ever put in order, and customers look their ranks up.
     """
     keyed = customers.withColumn("spend_cents", in_cents(F.col("total_spend")))
     spend_ranks, visit_ranks = in_parallel(
@@ -69,14 +78,12 @@ def with_value_tiers(
         partial(_rank_table, keyed, "total_visits", "visit_rank", groups),
     )
     scored = (
-        keyed.join(spend_ranks, [*groups, "spend_cents"])
-        .join(visit_ranks, [*groups, "total_visits"])
+        keyed.transform(look_up, spend_ranks, [*groups, "spend_cents"], "known", "customer_id")
+        .transform(look_up, visit_ranks, [*groups, "total_visits"], "known", "customer_id")
         .select(*customers.columns, "spend_rank", "visit_rank", _ltv_score(weights).alias("ltv_score"))
     )
-    lower, upper = (lower_quantile("ltv_score", fraction) for fraction in quantiles)
-    edges = distribution(scored, "ltv_score", groups).groupBy(*groups).agg(lower.alias("lower"), upper.alias("upper"))
     tier = value_tier(F.col("ltv_score"), F.col("lower"), F.col("upper"))
-    return attach(scored, edges, groups).select(*scored.columns, tier.alias("ltv_tier"))
+    return _with_tier_edges(scored, groups, quantiles).select(*scored.columns, tier.alias("ltv_tier"))
 
 
 def _with_sketched_rank(customers: DataFrame, value: str, points: list[float] | None, rank: str) -> DataFrame:

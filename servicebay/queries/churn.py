@@ -108,7 +108,7 @@ def workshop_outreach_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_risk_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross value tiers with risk tiers, to show where valuable customers are at risk."""
-    scored = _scored_profiles(spark, data_dir).select("total_visits", "total_spend", "churn_probability", "risk_tier")
+    scored = _scored_profiles(spark, data_dir).select("customer_id", "total_visits", "total_spend", *SCORE_COLUMNS)
     return risk.value_risk_matrix(with_value_tiers(materialize(scored)))
 
 

@@ -18,7 +18,8 @@ def stream_visit_files(spark: SparkSession, data_dir: str, output: str | None =
     """Load uploads as they land, a re-sent file replacing its earlier version, and sum up each file."""
     workspace, job = Workspace.at(spark, output), visits.UPLOAD_STREAM
     with replay_table(workspace, job, table_path(data_dir, "visit_files"), UPLOAD_SCHEMA) as files:
-        visits.start_loading_uploads(workspace, files).awaitTermination()
+        running = visits.start_loading_uploads(workspace, files)
+    running.awaitTermination()
     return workspace.latest(job).read("file_summary")
 
 
@@ -27,7 +28,8 @@ def stream_clean_visits(spark: SparkSession, data_dir: str, output: str | None =
     workspace, job = Workspace.at(spark, output), visits.CLEANING_STREAM
     medians = fill_values(inputs.visits(spark, data_dir))
     with replay_table(workspace, job, table_path(data_dir, "raw_visits"), RAW_VISIT_SCHEMA) as raw:
-        await_all(visits.start_cleaning(workspace, raw, medians))
+        running = visits.start_cleaning(workspace, raw, medians)
+    await_all(running)
     return spark.read.schema(VISIT_SCHEMA).parquet(appended_table(workspace, job, "visits"))
 
 
@@ -35,7 +37,8 @@ def stream_daily_demand(spark: SparkSession, data_dir: str, output: str | None =
     """Keep visits and revenue per day and service type current from the change feed."""
     workspace, job = Workspace.at(spark, output), activity.DAILY_STREAM
     with replay_table(workspace, job, table_path(data_dir, "visit_changes"), activity.DAILY_INPUT) as changes:
-        activity.start_daily_demand(workspace, changes).awaitTermination()
+        running = activity.start_daily_demand(workspace, changes)
+    running.awaitTermination()
     return workspace.latest(job).read("daily_demand")
 
 
@@ -43,7 +46,8 @@ def stream_monthly_overview(spark: SparkSession, data_dir: str, output: str | No
     """Keep each month's overview figures current as visits arrive."""
     workspace, job = Workspace.at(spark, output), activity.MONTHLY_STREAM
     with replay_table(workspace, job, table_path(data_dir, "visit_history"), activity.MONTHLY_INPUT) as arriving:
-        activity.start_monthly_overview(workspace, arriving).awaitTermination()
+        running = activity.start_monthly_overview(workspace, arriving)
+    running.awaitTermination()
     months = workspace.latest(job).read("monthly_overview")
     return months.select("month_start", "visits", "customers", "revenue", "avg_service_cost", "avg_rating")
 
@@ -52,7 +56,8 @@ def stream_customer_risk(spark: SparkSession, data_dir: str, output: str | None
     """Keep each customer's profile and churn risk current as visits arrive."""
     workspace, job = Workspace.at(spark, output), risk.RISK_STREAM
     with replay_table(workspace, job, table_path(data_dir, "visit_history"), risk.RISK_INPUT) as arriving:
-        risk.start_customer_risk(workspace, arriving, inputs.saved_trees(spark, data_dir)).awaitTermination()
+        running = risk.start_customer_risk(workspace, arriving, inputs.saved_trees(spark, data_dir))
+    running.awaitTermination()
     return workspace.latest(job).read("customer_risk")
 
 
@@ -61,5 +66,6 @@ def stream_current_scores(spark: SparkSession, data_dir: str, output: str | None
     workspace, job = Workspace.at(spark, output), risk.SCORE_STREAM
     customers = materialize(customer_totals(inputs.visits(spark, data_dir)))
     with replay_table(workspace, job, table_path(data_dir, "score_log"), risk.SCORE_INPUT) as scores:
-        risk.start_current_scores(workspace, scores, customers).awaitTermination()
+        running = risk.start_current_scores(workspace, scores, customers)
+    running.awaitTermination()
     return workspace.latest(job).read("current_scores")

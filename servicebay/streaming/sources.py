@@ -1,6 +1,7 @@
 """File streams with declared schemas: a landing folder as it fills, or a stored table for a backfill."""
 
 import math
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ REPLAY_BATCHES = 3
 # When a table is split, each batch gets one file for this many rows of the table.
 _ROWS_PER_TASK = 30_000
 
+_starting = threading.RLock()
+
 
 def read_landing_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -44,6 +47,7 @@ def replay_table(
 
     A stream takes whole files, so a table with too few is split first; any other is read in place. A stream
     keeps the number of state partitions that it starts with, so within the block that is fitted to the table.
+    Wait for the stream outside the block.
     """
     spark = workspace.spark
     table = spark.read.parquet(path)
@@ -51,5 +55,5 @@ def replay_table(
     if len(table.inputFiles()) < batches:
         path = _split_copy(workspace, job, table.select(*schema.names), batches)
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(table, at_least=2))}):
+    with _starting, temporary_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(table, at_least=2))}):
         yield read_landing_folder(spark, path, schema, math.ceil(files / batches))

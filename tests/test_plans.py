@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from servicebay.operators.layout import spread
-from servicebay.operators.relational import rows_with_keys, rows_without_keys
+from servicebay.operators.relational import look_up, rows_with_keys, rows_without_keys
 from servicebay.operators.segments import with_value_tiers
 from servicebay.queries import cleaning, demand, inputs, reports, uploads
 from servicebay.session import temporary_settings
@@ -59,8 +59,19 @@ def crowd(spark, cluster_like):
         yield spark.range(60_000, numPartitions=8).withColumns(columns)
 
 
-def test_rank_lookups_split_a_shared_value_among_tasks(crowd):
-    assert final_plan(with_value_tiers(crowd)).count("skew=true") == 2
+def test_a_large_lookup_shares_out_the_rows_of_a_hot_key(crowd):
+    lookup = materialize(crowd.groupBy("total_visits").count().withColumn("doubled", F.col("total_visits") * 2))
+    with temporary_settings(crowd.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        found = look_up(crowd, lookup, ["total_visits"], "count", "customer_id", hot_keys=10)
+        rows = found.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(rows) == 60_000 and (rows.doubled == rows.total_visits * 2).all()
+    assert rows.task.value_counts().max() < 60_000 / 8 * 1.2
+
+
+def test_customers_who_share_a_rank_are_shared_among_tasks(crowd):
+    with temporary_settings(crowd.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        tiers = with_value_tiers(crowd).withColumn("task", F.spark_partition_id()).toPandas()
+    assert tiers.task.value_counts().max() < 60_000 / 8 * 1.2
 
 
 @pytest.mark.parametrize("match", [rows_with_keys, rows_without_keys])

@@ -117,5 +117,7 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, workspace, small_dir,
     folder = land(table_path(small_dir, "visit_history"), tmp_path / "in", range(6), of=6)
     job = activity.MONTHLY_STREAM
     with replay_table(workspace, job, folder, activity.MONTHLY_INPUT) as arriving:
-        activity.start_monthly_overview(workspace, arriving).awaitTermination()
+        running = activity.start_monthly_overview(workspace, arriving)
+    running.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     assert filesystem.list_names(spark, workspace.root) == [job] and workspace.latest(job).notes["batch_id"] == 2

@@ -101,3 +101,10 @@ def test_insight_without_visits(visits, tiers):
 
 def test_the_return_rate_is_optional(visits, tiers):
     assert tuples(insights.kpi_snapshot(visits.drop("return_visit"), tiers)) == [(1, 250, None)]
+
+
+@pytest.mark.usefixtures("cluster_like")
+def test_spends_that_are_equal_in_cents_tie(spark):
+    spends = [("a", -0.001, 1), ("b", 0.0, 1), ("c", 0.1 + 0.2, 1), ("d", 0.3, 1)]
+    rows = table(spark, "customer_id string, total_spend double, total_visits bigint", spends)
+    assert tuples(segments.with_value_tiers(rows), "spend_rank") == [(0.375,), (0.375,), (0.875,), (0.875,)]

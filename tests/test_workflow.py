@@ -11,7 +11,7 @@ from servicebay.queries import churn_sql, customers_sql, inputs, reports, report
 from servicebay.schema import SchemaError
 from servicebay.sources.tables import table_path
 from servicebay.sources.workspace import MissingOutputError, Workspace
-from tests.support import assert_matches_sql, run_sql, stopping_after, tuples
+from tests.support import assert_matches_sql, run_sql, stopping_after, tuples, visit, visit_table
 
 SMALL = Boosting(3, max_depth=3)
 STAGES = ("clean", "features", "segments", "demand_model", "churn_model", "evaluation")
@@ -103,6 +103,17 @@ def test_dashboard_tables_are_right_and_survive_a_stopped_refresh(spark, awkward
         assert_matches_sql(release.read(name).drop("summary_text"), awkward_dir, statements[name.upper()])
 
 
+def test_a_backfill_replaces_only_the_snapshots_of_its_own_dates(spark, workspace):
+    preparation.backfill_snapshots(workspace, visit_table(spark, visit("A", "2024-01-05"), visit("A", "2024-07-01")))
+    later = visit_table(spark, visit("B", "2024-05-01"), visit("B", "2024-09-30"))
+    snapshots = preparation.backfill_snapshots(workspace, later).read("snapshots")
+    assert tuples(snapshots.selectExpr("string(snapshot_date)", "customer_id")) == [
+        ("2024-03-31", "A"),
+        ("2024-06-30", "B"),
+        ("2024-09-30", "B"),
+    ]
+
+
 def test_insight_figures(spark, data_dir):
     assert_matches_sql(
         reports.insight_summary(spark, data_dir).drop("summary_text"), data_dir, reports_sql.INSIGHT_FIGURES
