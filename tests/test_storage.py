@@ -61,9 +61,9 @@ def test_upserts_replace_and_delete_whole_keys_and_stay_compact(spark, workspace
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(
-        spark.conf.get("spark.checkpoint.dir") in path for path in scratch.materialize(spark.range(9)).inputFiles()
-    )
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    files = scratch.materialize(spark.range(9)).inputFiles()
+    assert files and all(shared.removeprefix("file:") in path for path in files)
 
 
 def test_a_cluster_must_name_a_shared_folder():
