@@ -24,9 +24,9 @@ from servicebay.sources.upload_folder import read_uploads
 from servicebay.sources.workspace import MissingOutputError, Workspace
 from servicebay.streaming.activity import DAILY_INPUT, MONTHLY_INPUT, start_daily_demand, start_monthly_overview
 from servicebay.streaming.risk import RISK_INPUT, SCORE_INPUT, start_current_scores, start_customer_risk
-from servicebay.streaming.sinks import await_all
+from servicebay.streaming.sinks import appended_table, await_all
 from servicebay.streaming.sources import read_landing_folder
-from servicebay.streaming.visits import start_cleaning, start_loading_uploads
+from servicebay.streaming.visits import CLEANING_STREAM, start_cleaning, start_loading_uploads
 
 _OPTION_HELP = {
     "uploads": "a folder of CSV files",
@@ -63,7 +63,10 @@ def _churn_model(workspace: Workspace, path: str | None) -> TreeModel:
 
 def _published(workspace: Workspace, table: str, order_by: str | None) -> DataFrame:
     job, _, name = table.partition("/")
-    rows = workspace.latest(job).read(name or job)
+    if job == CLEANING_STREAM:
+        rows = workspace.spark.read.parquet(appended_table(workspace, job, name))
+    else:
+        rows = workspace.latest(job).read(name or job)
     return rows.orderBy(*order_by.split(",")) if order_by else rows
 
 
@@ -233,9 +236,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(message)s")
     logging.getLogger("servicebay").setLevel(logging.INFO)
+    spark = build_session()
+    spark.sparkContext.setLogLevel("WARN")
     try:
-        result = command(Workspace(build_session(), options.pop("workspace")), **options)
-    except (MissingOutputError, NoTrainingDataError, SchemaError, StageFailedError) as error:
+        result = command(Workspace(spark, options.pop("workspace")), **options)
+    except (MissingOutputError, NoTrainingDataError, refresh.OtherVisitsError, SchemaError, StageFailedError) as error:
         print(f"servicebay: {error}", file=sys.stderr)
         return 1
     if result is not None:

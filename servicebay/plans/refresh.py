@@ -5,6 +5,8 @@ it has applied in the same release as its result. A run that stops midway theref
 batches may repeat, overlap or arrive in any order.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from servicebay.operators.customers import (
 )
 from servicebay.operators.demand import daily_counts, series_from_counts
 from servicebay.operators.relational import rows_with_keys, rows_without_keys
+from servicebay.schema import REQUIRED_COLUMNS, present_columns, require_columns
 from servicebay.sources.scratch import materialize
 from servicebay.sources.workspace import Release, Workspace
 
@@ -31,9 +34,22 @@ _CUSTOMER = ["customer_id"]
 _DAY_AND_TYPE = ["visit_date", "service_type"]
 
 
+class OtherVisitsError(ValueError):
+    """A batch was offered with other visits than those that the stored result started from."""
+
+
+def _identity(visits: DataFrame) -> str:
+    return hashlib.sha256("\n".join(sorted(visits.inputFiles())).encode()).hexdigest()
+
+
 def _record_changes(release: Release, visits: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return the visits as the earlier batches left them, and those of this batch's changes that take effect."""
-    deciding = deciding_changes(changes, [name for name in visits.columns if name in changes.columns])
+    source = _identity(visits)
+    if release.notes.setdefault("built_from", source) != source:
+        raise OtherVisitsError(f"job '{release.job}' started from other visit files; use those or a new workspace")
+    require_columns(visits, _CARD, "the visit table")
+    require_columns(changes, ("change_id", "voided", *_CARD, *REQUIRED_COLUMNS), "the change feed")
+    deciding = deciding_changes(changes, present_columns(changes, visits.columns))
     if APPLIED in release:
         applied = release.read(APPLIED)
         visits, deciding = apply_changes(visits, applied), newer_than(deciding, applied)
@@ -55,7 +71,7 @@ def merge_changes(workspace: Workspace, visits: DataFrame, changes: DataFrame) -
 
 def store_demand_series(workspace: Workspace, visits: DataFrame) -> Release:
     """Start afresh: publish the ``demand_series`` and the ``daily_counts`` behind it."""
-    with workspace.publish(DEMAND_REFRESH) as release:
+    with workspace.publish(DEMAND_REFRESH, built_from=_identity(visits)) as release:
         release.write("demand_series", series_from_counts(release.write("daily_counts", daily_counts(visits))))
     return release
 
@@ -85,7 +101,7 @@ def refresh_demand_series(workspace: Workspace, visits: DataFrame, changes: Data
 
 def store_customer_features(workspace: Workspace, visits: DataFrame) -> Release:
     """Start afresh: publish the ``customer_features``."""
-    with workspace.publish(CUSTOMER_REFRESH) as release:
+    with workspace.publish(CUSTOMER_REFRESH, built_from=_identity(visits)) as release:
         release.write("customer_features", customer_features(visits).withColumn("was_churned", F.col("churned")))
     return release
 

@@ -1,7 +1,8 @@
 """CSV at the edges: hand-typed exports coming in, stage tables going out and back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructType
 
 from servicebay.functions.csv_text import is_complete
 from servicebay.functions.numeric import known
@@ -27,8 +28,13 @@ def _without_missing(table: DataFrame) -> DataFrame:
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers. Null, NaN and missing markers become empty fields."""
-    _without_missing(table).write.options(**_STAGE_DIALECT).csv(path)
+    """Write a new folder of CSV files with headers.
+
+    Null, NaN and missing markers become empty fields, and nested values become JSON.
+    """
+    nested = [field.name for field in table.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    flat = table.withColumns({name: F.to_json(column(name)) for name in nested})
+    _without_missing(flat).write.options(**_STAGE_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -34,9 +34,11 @@ def test_stages_run_one_by_one(run, small_dir, tmp_path, caplog):
 
 def test_uploads_are_ingested_and_then_cleaned(run, tmp_path):
     (tmp_path / "uploads").mkdir()
-    (tmp_path / "uploads" / "a.csv").write_text("Customer ID,Date,Service Cost\nA,3/4/2024,30k\n")
+    (tmp_path / "uploads" / "a.csv").write_text("Customer ID,Date,Service Cost,Bay\nA,3/4/2024,30k,7\n")
     assert run("ingest", "--uploads", str(tmp_path / "uploads"))[0] == run("clean")[0] == 0
     assert "2024-04-03" in run("show", "--table", "clean/visits")[1]
+    assert run("export", "--table", "clean/visits", "--to", str(tmp_path / "csv"))[0] == 0
+    assert any('""name"":""Bay""' in part.read_text() for part in (tmp_path / "csv").glob("*.csv"))
 
 
 def test_a_stream_takes_what_has_landed(run, small_dir, tmp_path):

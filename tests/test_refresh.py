@@ -37,6 +37,12 @@ def test_batches_end_like_one_batch(spark, awkward_dir, workspace, job, name, sq
     assert_matches_sql(repeated.read(name).drop("was_churned"), awkward_dir, sql)
 
 
+def test_a_batch_for_other_visits_is_refused(spark, small_dir, awkward_dir, workspace):
+    refresh.store_demand_series(workspace, inputs.visits(spark, small_dir))
+    with pytest.raises(refresh.OtherVisitsError):
+        refresh.refresh_demand_series(workspace, inputs.visits(spark, awkward_dir), feed(spark, 1))
+
+
 def card(visit_id, customer_id, day, service_type="oil", **columns):
     return visit(customer_id, f"2024-01-{day:02d}", visit_id=visit_id, service_type=service_type, **columns)
 
