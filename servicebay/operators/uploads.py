@@ -80,39 +80,22 @@ def inspect_uploads(uploads: DataFrame, replaced: DataFrame | None = None) -> Da
     )
 
 
-def audit_uploads(inspected: DataFrame) -> DataFrame:
-    """Each upload's verdict, with its absent and unknown columns and its short and long records."""
-    after_header = F.filter(csv_text.split_records(F.col("csv_text")), lambda _, position: position > 0)
-    widths = F.transform(after_header, lambda record: F.array_size(csv_text.split_fields(record)))
-    header_width, fed = F.array_size("header"), F.array_size(F.array_compact("feeds"))
-
-    def count(records: Column) -> Column:
-        return F.array_size(records).cast("bigint")
-
-    return inspected.withColumn("widths", F.when(F.col("header").isNotNull(), widths)).select(
-        "file_id",
-        "file_name",
-        "verdict",
-        (len(VISIT_COLUMNS) - fed).alias("absent_columns"),
-        (header_width - fed).alias("unknown_columns"),
-        count(F.col("widths")).alias("records"),
-        count(F.filter("widths", lambda width: width < header_width)).alias("short_records"),
-        count(F.filter("widths", lambda width: width > header_width)).alias("long_records"),
-    )
-
-
 def rejected_uploads(inspected: DataFrame) -> DataFrame:
     """The uploads that are not loaded, whole, with their verdict as the ``reason``."""
     rejected = inspected.where(F.col("verdict") != ACCEPTED)
     return rejected.select("file_id", "file_name", F.col("verdict").alias("reason"), "csv_text")
 
 
-def _split_uploads(inspected: DataFrame) -> DataFrame:
-    """One row per record of the accepted uploads, with its ``record_no``, its ``record`` text and its ``fields``.
+def _is_accepted() -> Column:
+    return F.col("verdict") == ACCEPTED
+
+
+def _split_uploads(inspected: DataFrame, wanted: Column) -> DataFrame:
+    """One row per record of the wanted uploads, with its ``record_no``, its ``record`` text and its ``fields``.
 
     Uploads are dealt out in blocks of records first, so that a very large one is shared among tasks.
     """
-    blocks = F.when(F.col("verdict") == ACCEPTED, csv_text.split_blocks(F.col("csv_text"), _RECORDS_PER_BLOCK))
+    blocks = F.when(wanted, csv_text.split_blocks(F.col("csv_text"), _RECORDS_PER_BLOCK))
     about = ("file_id", "file_name", "header", "feeds")
     return (
         inspected.select(*about, F.posexplode(blocks).alias("block_no", "block"))
@@ -131,6 +114,30 @@ def _fits_header() -> Column:
     return F.array_size("fields") <= F.array_size("header")
 
 
+def audit_uploads(inspected: DataFrame) -> DataFrame:
+    """Each upload's verdict, with its absent and unknown columns and its short and long records."""
+    readable, header_width = F.col("header").isNotNull(), F.array_size("header")
+    surplus, fed = F.array_size("fields") - header_width, F.array_size(F.array_compact("feeds"))
+    counts = {
+        "records": F.count("*"),
+        "short_records": F.count_if(surplus < 0),
+        "long_records": F.count_if(surplus > 0),
+    }
+    records = _split_uploads(inspected, readable).groupBy("file_id")
+    counted = records.agg(*(count.alias(name) for name, count in counts.items()))
+    columns = inspected.select(
+        "file_id",
+        "file_name",
+        "verdict",
+        (len(VISIT_COLUMNS) - fed).alias("absent_columns"),
+        (header_width - fed).alias("unknown_columns"),
+    )
+    zero_if_readable = F.when(F.col("absent_columns").isNotNull(), 0)
+    return columns.join(counted, "file_id", "left").withColumns(
+        {name: F.coalesce(name, zero_if_readable) for name in counts}
+    )
+
+
 def read_records(inspected: DataFrame) -> DataFrame:
     """Every record of the accepted uploads as text under the visit table's names, the rest in ``unknown_columns``.
 
@@ -144,7 +151,7 @@ def read_records(inspected: DataFrame) -> DataFrame:
 
     cells = F.when(_fits_header(), F.transform(F.transform("fields", csv_text.unquote), null_if_missing))
     return (
-        _split_uploads(inspected)
+        _split_uploads(inspected, _is_accepted())
         .withColumn("cells", cells)
         .select(
             "file_id",
@@ -180,7 +187,7 @@ def infer_column_types(inspected: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     kinds = (
-        _split_uploads(inspected)
+        _split_uploads(inspected, _is_accepted())
         .select("file_id", F.posexplode(F.when(_fits_header(), F.col("fields"))).alias("position", "field"))
         .withColumn("cell", csv_text.unquote(F.col("field")))
         .where(~is_marker(cell))
@@ -191,7 +198,7 @@ def infer_column_types(inspected: DataFrame) -> DataFrame:
             *(F.count_if(F.col("kind") == name).alias(name) for name in ("bigint", "double", "boolean")),
         )
     )
-    accepted_header = F.when(F.col("verdict") == ACCEPTED, F.col("header"))
+    accepted_header = F.when(_is_accepted(), F.col("header"))
     columns = inspected.select("file_id", F.posexplode(accepted_header).alias("position", "clean_name"))
     known_values = F.coalesce("known_values", F.lit(0))
     inferred = (

@@ -23,8 +23,8 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segments(history: DataFrame, *details: str) -> DataFrame:
     """Each customer's totals, score and tier, computing only those other profile columns that are named."""
-    profiles = customer_profiles(history).select("customer_id", "total_visits", "total_spend", *details)
-    return with_value_tiers(materialize(profiles))
+    customers = customer_profiles(history) if details else customer_totals(history)
+    return with_value_tiers(materialize(customers.select("customer_id", "total_visits", "total_spend", *details)))
 
 
 def saved_trees(spark: SparkSession, data_dir: str) -> TreeModel:

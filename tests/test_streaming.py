@@ -96,16 +96,19 @@ def test_cleaning_resumes_with_the_files_that_are_new(spark, workspace, awkward_
 
 
 def test_only_a_higher_upload_replaces_a_file(spark, workspace, tmp_path):
-    def arrive(*files):
+    def arrive(*files, into=workspace):
         rows = [{"file_id": i, "file_name": name, "csv_text": f"Date,Customer_ID\n{text}"} for i, name, text in files]
         table(spark, UPLOAD_SCHEMA, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
         arriving = read_landing_folder(spark, str(tmp_path / "in"), UPLOAD_SCHEMA, 1)
-        visits.start_loading_uploads(workspace, arriving).awaitTermination()
+        visits.start_loading_uploads(into, arriving).awaitTermination()
         return workspace.latest(visits.UPLOAD_STREAM)
 
     # The broken records and the cut-off file are made up for the test.
     arrive((5, "a", "1/1/2024,A5\nsoon,A5\n1,2,3"), (6, "b", "1/1/2024,B6"), (7, "c", "1/1/2024,C7"))
-    release = arrive((1, "a", "1/1/2024,A1"), (8, "b", '"cut off'), (9, "c", "2/1/2024,C9"))
+    sent_again = [(1, "a", "1/1/2024,A1"), (8, "b", '"cut off'), (9, "c", "2/1/2024,C9")]
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        arrive(*sent_again, into=stopping_after(workspace, "visits"))
+    release = arrive()
     assert tuples(release.read("visits"), "file_id", "customer_id") == [(5, "A5"), (9, "C9")]
     assert tuples(release.read("file_summary"), "file_name", "visits") == [("a", 1), ("c", 1)]
     assert tuples(release.read("rejected_files"), "file_id", "reason") == [(1, "replaced"), (8, "unreadable")]

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from servicebay.operators import customers, demand, insights, overview, segments
+from servicebay.queries.reports import kpi_snapshot
 from tests.support import assert_same_rows, table, tuples, visit, visit_table
 
 
@@ -99,8 +100,9 @@ def test_insight_without_visits(visits, tiers):
     assert figures == [0, None, None, False, 0, None, 0] and text.count(".") == 4
 
 
-def test_the_return_rate_is_optional(visits, tiers):
-    assert tuples(insights.kpi_snapshot(visits.drop("return_visit"), tiers)) == [(1, 250, None)]
+def test_the_return_rate_is_optional(spark, visits, tmp_path):
+    visits.drop("return_visit").write.parquet(str(tmp_path / "visit_history.parquet"))
+    assert tuples(kpi_snapshot(spark, str(tmp_path))) == [(1, 250, None)]
 
 
 @pytest.mark.usefixtures("cluster_like")
