@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from servicebay.models.trees import TreeModel
-from servicebay.operators.customers import customer_features, customer_profiles
+from servicebay.operators.customers import customer_features, customer_profiles, customer_totals
 from servicebay.operators.segments import with_value_tiers
 from servicebay.sources import filesystem
 from servicebay.sources.scratch import materialize, shared_folder
