@@ -119,7 +119,8 @@ def customer_snapshots(visits: DataFrame, churn_share: float = CHURN_SHARE_OF_SP
         .transform(_repeat_per_quarter)
         .select("snapshot_date", *_profile_columns())
     )
-    return _labelled(profiles.join(spans, "snapshot_date"), churn_share)
+    # There are four spans a year, whatever the number of visits.
+    return _labelled(profiles.join(F.broadcast(spans), "snapshot_date"), churn_share)
 
 
 def _repeat_per_quarter(rows: DataFrame) -> DataFrame:
