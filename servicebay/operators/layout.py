@@ -15,20 +15,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _source_bytes(table: DataFrame) -> int:
+def source_bytes(table: DataFrame) -> int:
     """The size of everything that the table reads, which needs no job to find out."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def _tasks_by_size(table: DataFrame) -> int:
-    return _source_bytes(table) // _BYTES_PER_TASK
+    return source_bytes(table) // _BYTES_PER_TASK
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a stored table's files are within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _source_bytes(stored) <= threshold
+    return source_bytes(stored) <= threshold
 
 
 def task_count(table: DataFrame, at_least: int | None = None) -> int:
