@@ -3,6 +3,7 @@
 import random
 import re
 from fractions import Fraction
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -17,7 +18,7 @@ CLASHING_COLUMNS = (
     "kind", "id", "vector", "piece", "rank", "decision", "responses", "source", "outcome", "a.b",
 )
 
-ODD_TEXTS = [None, "", " \n\t ", "one", "Two words", "é" * 70, "a" * 300, "日本語のテキスト。" * 12, "\x00" * 60 + "😀"]
+ODD_TEXTS = [None, "", " \n\t ", "one", "Two words", "é" * 70, "z" * 300, "日本語のテキスト。" * 12, "\x00" * 60 + "😀"]
 
 
 def with_clashing_columns(frame):
@@ -44,10 +45,16 @@ def edited(words, seed, edits):
     return words
 
 
-def plain_ids(vocabulary, texts):
-    """The ids of whole texts, straight from the tokenizer."""
+@cache
+def _tokenizer(vocabulary):
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     tokenizer.encode_special_tokens = vocabulary.special_tokens_as_text
+    return tokenizer
+
+
+def plain_ids(vocabulary, texts):
+    """The ids of whole texts, straight from the tokenizer."""
+    tokenizer = _tokenizer(vocabulary)
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id] for text in texts]
 
 
