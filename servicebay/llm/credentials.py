@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from servicebay.functions.text import column
 from servicebay.llm.tasks import Columns, id_and_text, map_texts, ship_library, store, text_of, unused_name
+from servicebay.operators.layout import spread
 
 SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 
@@ -90,7 +91,7 @@ def find_credentials(
     document whose findings are each given once.
     """
     texts = id_and_text(documents, id_column, text_column)
-    parts = store(map_texts(texts, partial(_scan, detectors), _PARTS).distinct())
+    parts = store(map_texts(spread(texts), partial(_scan, detectors), _PARTS).distinct())
     linked = parts.join(_nearest_partners(parts, reach), ["doc_id", "kind", "start"], "left")
     reported = linked.where(~F.col("weak") | F.col("partner_start").isNotNull())
     return reported.select("doc_id", "kind", "role", "weak", "start", "end", "partner_start")

@@ -29,6 +29,7 @@ from servicebay.llm.arrays import count_up, opens_run
 from servicebay.llm.components import connected_components
 from servicebay.llm.shingles import frequency_sketch, shingle_sets
 from servicebay.llm.tasks import Columns, id_and_text, map_groups, map_texts, store
+from servicebay.operators.layout import spread
 from servicebay.operators.relational import look_up
 
 OVERLAP = 3
@@ -67,7 +68,7 @@ def similarity_classes(
     texts = id_and_text(documents, id_column, text_column)
     sketch = documents.sparkSession.sparkContext.broadcast(frequency_sketch(texts, shingle_words, sketch_cells))
     describe = partial(_describe, shingle_words, least, sketch)
-    described = store(map_texts(texts, describe, "doc_id long, size long, digest binary, prefix array<long>"))
+    described = store(map_texts(spread(texts), describe, "doc_id long, size long, digest binary, prefix array<long>"))
     sketch.destroy()
 
     largest = described.groupBy("doc_id").agg(F.max(F.struct("size", "digest")).alias("set"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from servicebay.llm.arrays import binary_array, count_up, flat_bytes, offsets_of
 from servicebay.llm.tasks import Columns, id_and_text, map_groups, map_texts, total_bytes
 from servicebay.llm.tokens import Vocabulary
+from servicebay.operators.layout import spread
 
 # A transformer layer of width h takes 24 h^2 n + 4 h n^2 operations for n tokens. This is the ratio for h = 1024.
 ATTENTION_WEIGHT = 1 / (6 * 1024)
@@ -54,7 +55,7 @@ def pack_documents(
         raise ValueError("a sequence must hold at least one token")
     texts = id_and_text(documents, id_column, text_column)
     shards = total_bytes(texts) // shard_bytes + 1
-    chunks = map_texts(texts, partial(_encode, vocabulary, capacity), _CHUNKS)
+    chunks = map_texts(spread(texts), partial(_encode, vocabulary, capacity), _CHUNKS)
     dealt = chunks.withColumn("shard", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shards)))
     pack = partial(_pack_shard, vocabulary.id_type, capacity, attention_weight, shards)
     return map_groups(dealt, ["shard"], pack, _PIECES)

@@ -42,7 +42,7 @@ from servicebay.llm.arrays import (
     opens_run,
 )
 from servicebay.llm.tasks import Columns, chunk_bounds, id_and_text, map_groups, map_texts, store, total_bytes
-from servicebay.operators.layout import task_count
+from servicebay.operators.layout import spread, task_count
 
 MAX_WINDOW = 2**14
 
@@ -130,7 +130,7 @@ def equal_windows(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, de
 
 
 def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
-    size = total_bytes(texts)
+    size, texts = total_bytes(texts), spread(texts)
     routing = _Routing(window, max(size // bucket_bytes + 1, task_count(texts)), np.empty(0, np.uint64))
     routing = replace(routing, crowded=_crowded_anchors(texts, routing, size))
     strides = [1]

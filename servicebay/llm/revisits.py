@@ -79,7 +79,7 @@ def resolve_revisits(records: DataFrame, permitted_headers: Sequence[str] = PERM
 
     The columns are ``record_id``, ``url``, ``warc_date``, ``outcome``, ``source_record_id`` and ``source_date`` (of
     the latest strictly earlier full response; of simultaneous ones, that with the greatest id), and the restored
-    ``http_status``, ``http_headers`` and ``payload``. The last three are null unless the outcome is one of the first two:
+    ``http_status``, ``http_headers`` and ``payload``, which only the first two outcomes have:
 
     - ``validated``: the entity tags agree, weak or strong; or there are not two tags and ``Last-Modified`` agrees.
     - ``unvalidated``: the two records have no validator in common.

@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from servicebay.functions.text import column
-from servicebay.operators.layout import spread
 from servicebay.session import temporary_settings
 from servicebay.sources import filesystem
 from servicebay.sources.scratch import materialize, scratch_path
@@ -123,7 +122,7 @@ def map_partitions(
 
 def map_texts(texts: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Apply a function to every chunk of a table with a ``text`` column."""
-    return map_partitions(spread(texts), lambda batches: map(function, in_chunks(batches)), schema)
+    return map_partitions(texts, lambda batches: map(function, in_chunks(batches)), schema)
 
 
 def map_groups(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from servicebay.llm.arrays import GOLDEN, find_sorted, flat_bytes, hash_spans, offsets_of, opens_run, word_spans
 from servicebay.llm.tasks import Columns, id_and_text, in_chunks, map_texts, ship_library, store, text_of
+from servicebay.operators.layout import spread
 
 THRESHOLD = 0.3
 
@@ -117,7 +118,8 @@ def offending_sentences(
     A null or empty text has no sentences and scores the model's leak. Repeated rows are each returned.
     """
     schema = "doc_id long, score double, sentences array<struct<start: long, end: long, score: double>>"
-    return map_texts(id_and_text(documents, id_column, text_column), partial(_locate, model, threshold), schema)
+    texts = spread(id_and_text(documents, id_column, text_column))
+    return map_texts(texts, partial(_locate, model, threshold), schema)
 
 
 def _sentences(texts: pa.Array) -> _Sentences:
