@@ -1,13 +1,32 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A listed file. Spark's readers pass over ``hidden`` ones."""
+
+    path: str
+    size: int
+    modified_ms: int
+    hidden: bool
+
+
 def join(*parts: str) -> str:
     """Join a folder, which may be a URI, and names below it."""
     return "/".join(str(part).rstrip("/") for part in parts)
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers in which no character is a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -33,6 +52,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def folder_of(spark: SparkSession, path: str) -> str:
+    """The path itself if it is a folder, else the folder that it lies in."""
+    system, location = _locate(spark, path)
+    return path if system.isDirectory(location) else system.makeQualified(location).getParent().toString()
+
+
+def walk(spark: SparkSession, path: str) -> Iterator[File]:
+    """Every file at or below a path, which may hold wildcards."""
+    system, location = _locate(spark, path)
+    for top in system.globStatus(location) or []:
+        base = (top.getPath() if top.isDirectory() else top.getPath().getParent()).toString()
+        files = system.listFiles(top.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            name = status.getPath().toString()
+            hidden = re.search("/[_.]", name[len(base.rstrip("/")) :]) is not None
+            yield File(name, status.getLen(), status.getModificationTime(), hidden)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Move a file to a path that is not taken."""
+    system, location = _locate(spark, path)
+    _, destination = _locate(spark, target)
+    if not (system.mkdirs(destination.getParent()) and system.rename(location, destination)):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -51,7 +97,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
     system, location = _locate(spark, path)
-    pending = location.suffix(".pending")
+    pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
         stream.write(content)

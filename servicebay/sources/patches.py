@@ -31,13 +31,22 @@ def make_patch(rows: DataFrame, key: Sequence[str], deleted: DataFrame | None =
     return patch.unionByName(deleted.select(*key, F.lit(True).alias(_DELETED)), allowMissingColumns=True)
 
 
+def _numbered(patches: Sequence[DataFrame], key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """All rows with their patch's number, and the last number of each key."""
+    numbered = (patch.withColumn(_NUMBER, F.lit(number)) for number, patch in enumerate(patches))
+    changes = reduce(DataFrame.unionByName, numbered)
+    return changes, changes.groupBy(*key).agg(F.max(_NUMBER).alias(_NUMBER))
+
+
+def merge_patches(patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """One patch with the effect of several."""
+    return rows_with_keys(*_numbered(patches, key), [*key, _NUMBER]).drop(_NUMBER)
+
+
 def apply_patches(table: DataFrame, patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """Give every key the rows of the last patch that mentions it, and leave all other rows alone."""
     if not patches:
         return table
-    numbered = (patch.withColumn(_NUMBER, F.lit(number)) for number, patch in enumerate(patches))
-    changes = reduce(DataFrame.unionByName, numbered)
-    last = changes.groupBy(*key).agg(F.max(_NUMBER).alias(_NUMBER))
-    current = rows_with_keys(new_rows(changes), last, [*key, _NUMBER])
-    untouched = rows_without_keys(table, last, key)
-    return untouched.unionByName(current.drop(_NUMBER)).select(*table.columns)
+    _, patched_keys = _numbered(patches, key)
+    untouched = rows_without_keys(table, patched_keys, key)
+    return untouched.unionByName(new_rows(merge_patches(patches, key)))

@@ -1,35 +1,40 @@
 """Where jobs publish their outputs.
 
-Every run of a job writes to a new folder, ``<root>/<job>/<release>/``, and adds a manifest as its last
-step. Readers take the newest release that has a manifest. So all tables of a run replace the earlier ones
-together, a run that stops midway changes nothing, and no published file is ever overwritten or removed.
+Every run of a job writes to a new folder, ``<root>/<job>/<release>/``, and as its last step adds a manifest with the
+next number to ``<root>/<job>/_releases/``. Readers take the highest number. So all tables of a run replace the
+earlier ones together, a run that stops midway changes nothing, and no published file is overwritten or removed.
 """
 
 import json
 import logging
+import time
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from servicebay.operators.buckets import BUCKET, in_bucket_order, with_bucket
+from servicebay.operators.layout import source_bytes
 from servicebay.session import in_parallel
 from servicebay.sources import filesystem
 from servicebay.sources.csv_files import read_csv, write_csv
-from servicebay.sources.patches import apply_patches, make_patch, new_rows, read_patch
+from servicebay.sources.patches import apply_patches, make_patch, merge_patches, new_rows, read_patch
 from servicebay.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-MANIFEST = "_release.json"
+MANIFESTS = "_releases"
 
-# An upserted table is written anew once it has this many patches, so that reading it stays cheap.
+# So many patches are folded into one, or into their table once they have grown to this share of its size.
 MAX_PATCHES = 16
+_PATCH_SHARE = 0.25
 
 _LOGGED_ROWS = 10
 
@@ -63,6 +68,7 @@ class Release:
     id: str
     tables: dict[str, StoredTable] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    published_at: float | None = None
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -79,13 +85,10 @@ class Release:
         """The table as of this release, with the types it was written with."""
         if name not in self:
             raise MissingOutputError(f"job '{self.job}' has published no table '{name}'")
-        spark, table = self.workspace.spark, self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        folders = [self._resolve(folder) for folder in table.folders]
+        table = self.tables[name]
         if table.csv:
-            return read_csv(spark, folders[0], schema)
-        patches = [read_patch(spark, self._resolve(patch), schema) for patch in table.patches]
-        return apply_patches(spark.read.schema(schema).parquet(*folders), patches, table.key)
+            return read_csv(self.workspace.spark, self._resolve(table.folders[0]), StructType.fromJson(table.schema))
+        return apply_patches(*self._base_and_patches(table), table.key)
 
     def write(self, name: str, rows: DataFrame, csv: bool = False) -> DataFrame:
         """Write a whole table and return it as stored, so that later steps do not compute it again."""
@@ -120,18 +123,46 @@ class Release:
         if name not in self:
             return self.write(name, rows)
         if len(self.tables[name].patches) >= MAX_PATCHES:
-            self.write(name, self.read(name))
+            self._compact(name)
         table = self.tables[name]
         folder, count = self._save(name, make_patch(rows, key, deleted), suffix=".patch")
         patches = [*table.patches, folder] if count else table.patches
         self.tables[name] = replace(table, rows_written=count, key=list(key), patches=patches)
         return new_rows(read_patch(self.workspace.spark, self._resolve(folder), rows.schema))
 
+    def upsert_bucketed(
+        self, name: str, rows: DataFrame, key: Sequence[str], deleted: DataFrame | None = None
+    ) -> DataFrame:
+        """``upsert`` into a table that is stored in buckets of its first key column, for ``read_buckets``."""
+        deleted = None if deleted is None else with_bucket(deleted, key[0])
+        return self.upsert(name, with_bucket(rows, key[0]), [BUCKET, *key], deleted).drop(BUCKET)
+
+    def read_buckets(self, name: str, wanted: Column) -> DataFrame:
+        """The part of a bucketed table that ``buckets_of`` selects. The rest of it and of its patches is skipped."""
+        base, patches = self._base_and_patches(self.tables[name])
+        parts = [patch.where(wanted) for patch in patches]
+        return apply_patches(base.where(wanted), parts, self.tables[name].key).drop(BUCKET)
+
+    def _base_and_patches(self, table: StoredTable) -> tuple[DataFrame, list[DataFrame]]:
+        spark, schema = self.workspace.spark, StructType.fromJson(table.schema)
+        patches = [read_patch(spark, self._resolve(patch), schema) for patch in table.patches]
+        return spark.read.schema(schema).parquet(*map(self._resolve, table.folders)), patches
+
+    def _compact(self, name: str) -> None:
+        table = self.tables[name]
+        base, patches = self._base_and_patches(table)
+        if sum(map(source_bytes, patches)) >= source_bytes(base) * _PATCH_SHARE:
+            self.write(name, self.read(name))
+        else:
+            folder, _ = self._save(name, merge_patches(patches, table.key), suffix=".patches")
+            self.tables[name] = replace(table, patches=[folder])
+
     def _resolve(self, folder: str) -> str:
         return filesystem.join(self.workspace.root, self.job, folder)
 
     def _save(self, name: str, rows: DataFrame, csv: bool = False, suffix: str = "") -> tuple[str, int]:
         folder, size = filesystem.join(self.id, name + suffix), Observation()
+        rows = in_bucket_order(rows) if BUCKET in rows.columns else rows
         counted = rows.observe(size, F.count(F.lit(1)).alias("rows"))
         if csv:
             write_csv(counted, self._resolve(folder))
@@ -160,50 +191,77 @@ class Workspace:
         """The workspace at ``root``, or a temporary one that lasts as long as the application."""
         return cls(spark, root or scratch_path(spark))
 
-    def find(self, job: str) -> Release | None:
-        """The job's newest complete release, if it has one."""
-        for release_id in reversed(self._release_ids(job)):
-            path = filesystem.join(self.root, job, release_id, MANIFEST)
-            if filesystem.exists(self.spark, path):
-                manifest = json.loads(filesystem.read_text(self.spark, path))
-                tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
-                return Release(self, job, release_id, tables, manifest["notes"])
-        return None
-
-    def latest(self, job: str) -> Release:
-        """The job's newest complete release."""
-        release = self.find(job)
+    def find(self, *jobs: str) -> Release | None:
+        """The newest complete release of a job, or of any of several that publish the same table."""
+        numbers = {job: self._last_number(job) for job in jobs}
+        releases = [self._load(job, number) for job, number in numbers.items() if number]
+        return max(releases, key=lambda release: release.published_at, default=None)
+
+    def latest(self, *jobs: str) -> Release:
+        """Like ``find``, but there must be a release."""
+        release = self.find(*jobs)
         if release is None:
-            raise MissingOutputError(f"job '{job}' has published nothing in {self.root}; run it first")
+            raise MissingOutputError(f"job '{jobs[0]}' has published nothing in {self.root}; run it first")
         return release
 
     @contextmanager
     def publish(self, job: str, **notes: Any) -> Iterator[Release]:
         """Start an empty release that becomes the current one if the block ends without an error."""
-        earlier = self._release_ids(job)
-        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
-        release = Release(self, job, f"{number:09d}-{uuid.uuid4().hex[:8]}", notes=notes)
+        release = self._start(job, self._last_number(job) + 1, notes=notes)
         yield release
-        manifest = {"tables": {name: asdict(table) for name, table in release.tables.items()}, "notes": release.notes}
-        filesystem.create_text(self.spark, release.path(MANIFEST), json.dumps(manifest, default=str))
+        self._finish(release, self._last_number(job) + 1)
 
     @contextmanager
     def amend(self, job: str) -> Iterator[Release]:
         """Like ``publish``, but starting from the tables and notes of the current release."""
-        base = self.find(job)
-        with self.publish(job) as release:
-            if base:
-                release.tables.update(base.tables)
-                release.notes.update(base.notes)
-            yield release
-            if self.find(job) != base:
-                raise ConcurrentUpdateError(f"another run of '{job}' published first; run this one again")
+        number = self._last_number(job)
+        base = self._load(job, number) if number else Release(self, job, "")
+        release = self._start(job, number + 1, tables=base.tables, notes=base.notes)
+        yield release
+        self._finish(release, number + 1)
 
     def publish_table(self, name: str, rows: DataFrame, csv: bool = False) -> DataFrame:
         """Publish a single table as a job of the same name, and return it as stored."""
         with self.publish(name) as release:
             return release.write(name, rows, csv)
 
-    def _release_ids(self, job: str) -> list[str]:
+    def expired_folders(self, job: str, keep: int = 1) -> list[str]:
+        """The earlier folders of a job that its last ``keep`` releases do not need, for its owner to delete."""
+        last = self._last_number(job)
+        kept = [self._load(job, number) for number in range(last, max(last - keep, 0), -1)]
+        tables = [table for release in kept for table in release.tables.values()]
+        needed = {folder.partition("/")[0] for table in tables for folder in (*table.folders, *table.patches)}
+        oldest = min((release.id for release in kept), default="")
         names = filesystem.list_names(self.spark, filesystem.join(self.root, job))
-        return [name for name in names if name.partition("-")[0].isdigit()]
+        return [filesystem.join(self.root, job, name) for name in names if "0" < name < oldest and name not in needed]
+
+    def _manifest(self, job: str, number: int) -> str:
+        return filesystem.join(self.root, job, MANIFESTS, f"{number:09d}.json")
+
+    def _last_number(self, job: str) -> int:
+        """Manifests are numbered from 1 without gaps, so the last is found by bisection and nothing is listed."""
+
+        def is_free(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest(job, number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+
+    def _load(self, job: str, number: int) -> Release:
+        manifest = json.loads(filesystem.read_text(self.spark, self._manifest(job, number)))
+        tables = {name: StoredTable(**entry) for name, entry in manifest.pop("tables").items()}
+        return Release(self, job, tables=tables, **manifest)
+
+    def _start(self, job: str, number: int, **content: dict) -> Release:
+        return Release(self, job, f"{number:09d}-{uuid.uuid4().hex[:8]}", **content)
+
+    def _finish(self, release: Release, number: int) -> None:
+        path = self._manifest(release.job, number)
+        if filesystem.exists(self.spark, path):
+            raise ConcurrentUpdateError(f"another run of '{release.job}' published first; run this one again")
+        release.published_at = time.time()
+        tables = {name: asdict(table) for name, table in release.tables.items()}
+        manifest = {"id": release.id, "published_at": release.published_at, "tables": tables, "notes": release.notes}
+        filesystem.create_text(self.spark, path, json.dumps(manifest, default=str))

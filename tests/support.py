@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from servicebay.schema import VISIT_SCHEMA
+from servicebay.session import temporary_settings
 
 CLUSTER_LIKE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -98,6 +100,31 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def rows_read(spark, *locations):
+    """A list that receives, when the block ends, the rows of each scan in it whose path holds one of ``locations``."""
+
+    def items(sequence):
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    def last_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    store, rows = spark._jsparkSession.sharedState().statusStore(), []
+    before = last_execution()
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield rows
+    for execution in range(before + 1, last_execution() + 1):
+        values = store.executionMetrics(execution).mkString("\n").splitlines()
+        values = dict(value.split(" -> ") for value in values if " -> " in value)
+        for node in items(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan") and any(location in node.desc() for location in locations):
+                counter = next(metric for metric in items(node.metrics()) if metric.name() == "number of output rows")
+                rows.append(int(values.get(str(counter.accumulatorId()), "0").replace(",", "")))
+
+
 def stopping_after(workspace, table_name, writes=1):
     """The same workspace, but a job stops once it has written ``table_name`` that many times."""
     seen = []

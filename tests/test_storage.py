@@ -60,6 +60,32 @@ def test_upserts_replace_and_delete_whole_keys_and_stay_compact(spark, workspace
     assert len(release.tables["cards"].patches) == 2
 
 
+def test_small_patches_are_folded_without_writing_a_large_table_again(spark, workspace, monkeypatch):
+    monkeypatch.setattr("servicebay.sources.workspace.MAX_PATCHES", 2)
+    with workspace.amend("cards") as release:
+        release.upsert_bucketed("cards", spark.range(20_000).selectExpr("int(id)", "md5(string(id)) AS text"), ["id"])
+    folders = release.tables["cards"].folders
+    for step in range(5):
+        with workspace.amend("cards") as release:
+            deleted = table(spark, "id int", [(step - 2,)])
+            release.upsert_bucketed("cards", table(spark, PAIRS, [(step, "new")]), ["id"], deleted)
+    assert release.tables["cards"].folders == folders and len(release.tables["cards"].patches) == 2
+    assert tuples(release.read("cards").where("id < 5"), "id", "text") == [(3, "new"), (4, "new")]
+    assert [Path(folder).name[:9] for folder in workspace.expired_folders("cards")] == [f"{n:09d}" for n in range(2, 6)]
+
+
+def test_the_current_release_is_found_without_going_through_the_others(spark, workspace, monkeypatch):
+    with workspace.publish("log"):
+        pass
+    first = Path(workspace.root, "log", "_releases", "000000001.json")
+    for number in range(2, 5001):
+        first.with_stem(f"{number:09d}").write_text(first.read_text().replace("000000001", f"{number:09d}"))
+    probes, exists = [], filesystem.exists
+    monkeypatch.setattr(filesystem, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    monkeypatch.delattr(filesystem, "list_names")
+    assert workspace.latest("log").id.startswith("000005000") and len(probes) < 30
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = scratch.materialize(spark.range(9)).inputFiles()
