@@ -43,6 +43,11 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
 
 
+def swallows_lines(field: Column) -> Column:
+    """Whether a quoted field spans lines and goes on after its closing quote, which then belongs to a later value."""
+    return field.contains("\n") & ~field.rlike(rf'\A"{_INSIDE_QUOTES}"\z')
+
+
 def unquote(field: Column) -> Column:
     """A field's value. Text after the closing quote is kept as it stands."""
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'

@@ -8,19 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from servicebay.functions.numeric import finite, known
-from servicebay.functions.parsing import (
-    parse_category,
-    parse_date,
-    parse_flag,
-    parse_integer,
-    parse_money,
-    parse_number,
-)
+from servicebay.functions.parsing import parse_category, parse_date, parse_flag, parse_money, parse_number
 from servicebay.functions.text import clean_name, column, is_missing, null_if_missing
 from servicebay.operators.layout import spread, task_count
 from servicebay.operators.ranking import distribution, median
 from servicebay.operators.relational import label_grid
 from servicebay.schema import (
+    BROKEN_RECORD,
     CATEGORY_COLUMNS,
     DATE_COLUMNS,
     FLAG_COLUMNS,
@@ -32,6 +26,7 @@ from servicebay.schema import (
     present_columns,
     require_columns,
 )
+from servicebay.sources.scratch import materialize
 
 # The visit column that each cleaned, lower-cased header feeds. Exports call the visit date just "Date".
 HEADER_TARGETS = {"date": "visit_date", **{name: name for name in VISIT_COLUMNS}}
@@ -39,8 +34,9 @@ HEADER_TARGETS = {"date": "visit_date", **{name: name for name in VISIT_COLUMNS}
 # Approximate medians are off by at most one in this many values, by rank.
 MEDIAN_ACCURACY = 4000
 
+_RAW = "_raw_cells"
+
 _PARSERS: dict[str, Callable[[Column], Column]] = {
-    "visit_id": parse_integer,
     **dict.fromkeys(DATE_COLUMNS, parse_date),
     **dict.fromkeys(MONEY_COLUMNS, parse_money),
     **dict.fromkeys(NUMBER_COLUMNS, parse_number),
@@ -80,10 +76,14 @@ def type_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*(_typed(field).alias(field.name) for field in raw.schema))
 
 
+def _is_usable() -> Column:
+    return F.col("customer_id").isNotNull() & F.col("visit_date").isNotNull()
+
+
 def usable_visits(raw: DataFrame) -> DataFrame:
     """The typed rows that have a customer and a readable date, with nothing filled in."""
     require_columns(raw, REQUIRED_COLUMNS, "the raw visit table")
-    return type_columns(raw).where(F.col("customer_id").isNotNull() & F.col("visit_date").isNotNull())
+    return type_columns(raw).where(_is_usable())
 
 
 def rejected_visits(raw: DataFrame) -> DataFrame:
@@ -121,16 +121,18 @@ def measure_medians(visits: DataFrame) -> DataFrame:
 
 def approximate_medians(visits: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """A value near the middle of each cost and plain number, from one pass in bounded memory."""
+    measures = present_columns(visits, MEASURE_COLUMNS)
     summaries = (
         F.struct(
             F.lit(name).alias("column_name"),
             F.count(known(name)).alias("known_values"),
             F.percentile_approx(known(name), 0.5, accuracy).alias("approx_median"),
         )
-        for name in present_columns(visits, MEASURE_COLUMNS)
+        for name in measures
     )
-    # One task merges the sketches of all others, so their number must not grow with the input.
-    return visits.coalesce(task_count(visits)).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    # One task merges the sketches of all others. So the scan runs at full width, and only the numbers meet in fewer.
+    numbers = visits.select(*measures).repartition(task_count(visits))
+    return numbers.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def fill_values(visits: DataFrame) -> dict[str, float]:
@@ -146,9 +148,24 @@ def fill_measures(visits: DataFrame, values: Mapping[str, float]) -> DataFrame:
     return visits.withColumns({name: F.coalesce(name, F.lit(values[name])) for name in present_columns(visits, values)})
 
 
+def clean_and_reject(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``clean_visits`` and ``rejected_visits`` from one pass over the export.
+
+    The typed rows are stored once, the unusable ones with their raw cells. The medians then need six typed columns.
+    """
+    require_columns(raw, REQUIRED_COLUMNS, "the raw visit table")
+    typed = spread(raw).select(*(_typed(field).alias(field.name) for field in raw.schema), F.struct("*").alias(_RAW))
+    stored = materialize(typed.withColumn(_RAW, F.when(~_is_usable(), F.col(_RAW))))
+    usable = stored.where(_is_usable()).drop(_RAW)
+    return fill_measures(usable, fill_values(usable)), rejected_visits(stored.where(~_is_usable()).select(f"{_RAW}.*"))
+
+
 def clean_visits(raw: DataFrame) -> DataFrame:
-    """Type the export, drop the unusable rows and fill unknown measures with the medians of the kept ones."""
-    return fill_measures(usable_visits(spread(raw)), fill_values(usable_measures(raw)))
+    """Type the export, drop the unusable rows and fill unknown measures with the medians of the kept ones.
+
+    Card numbers, customer ids, notes and unknown columns keep their type and spelling.
+    """
+    return clean_and_reject(raw.drop(BROKEN_RECORD))[0]
 
 
 def audit_cells(raw: DataFrame) -> DataFrame:

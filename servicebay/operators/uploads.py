@@ -13,10 +13,11 @@ from servicebay.functions.text import clean_header, is_marker, null_if_missing
 from servicebay.operators.cleaning import HEADER_TARGETS
 from servicebay.operators.layout import spread, task_count
 from servicebay.schema import REQUIRED_COLUMNS, VISIT_COLUMNS
+from servicebay.sources.exports import TOO_MANY_FIELDS
 from servicebay.sources.scratch import materialize
 
 ACCEPTED, REPLACED, UNREADABLE, MISSING_REQUIRED = "accepted", "replaced", "unreadable", "missing_required"
-TOO_MANY_FIELDS = "too_many_fields"
+HIDDEN_NAME = "hidden_name"
 
 _RECORDS_PER_BLOCK = 500
 
@@ -61,6 +62,7 @@ def inspect_uploads(uploads: DataFrame, replaced: DataFrame | None = None) -> Da
     # A filter on the verdict repeats each step that it mentions, so it mentions the pass over the text once.
     verdict = (
         F.when(F.col("replaced"), REPLACED)
+        .when(F.col("csv_text").isNull(), HIDDEN_NAME)
         .when(~F.col("readable"), UNREADABLE)
         .when(F.size(F.array_except(F.lit(list(REQUIRED_COLUMNS)), "targets")) > 0, MISSING_REQUIRED)
         .otherwise(ACCEPTED)

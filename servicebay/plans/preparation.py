@@ -4,6 +4,8 @@
 the output is still current.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,13 @@ from servicebay.operators import cleaning, uploads
 from servicebay.operators.customers import PROFILE_SOURCES, customer_features, customer_snapshots, in_span, visit_span
 from servicebay.operators.demand import demand_series
 from servicebay.operators.segments import revenue_concentration, with_value_tiers
-from servicebay.schema import REQUIRED_COLUMNS, require_columns
-from servicebay.session import WIDE_ROW_SETTINGS, in_parallel, temporary_settings
+from servicebay.schema import BROKEN_RECORD, REQUIRED_COLUMNS, require_columns
+from servicebay.session import WIDE_ROW_SETTINGS, temporary_settings
 from servicebay.sources.scratch import cached
 from servicebay.sources.workspace import Release, Workspace
 
+log = logging.getLogger(__name__)
+
 INGEST = "ingest"
 CLEAN = "clean"
 FEATURES = "features"
@@ -36,19 +40,29 @@ def ingest(workspace: Workspace, files: DataFrame) -> Release:
 
 
 def clean(workspace: Workspace, raw: DataFrame, built_from: str | None = None) -> Release:
-    """Publish the typed, median-filled ``visits``, and the raw ``rejected_visits`` for workshops to correct."""
+    """Publish the typed, median-filled ``visits``, and the raw ``rejected_visits`` for workshops to correct.
+
+    The broken records of a CSV export go to ``rejected_records``. Together the tables hold every input row.
+    """
     raw = cleaning.standardize_columns(raw)
     require_columns(raw, REQUIRED_COLUMNS, "the raw visit table")
     settings = temporary_settings(workspace.spark, WIDE_ROW_SETTINGS)
     with settings, workspace.publish(CLEAN, built_from=built_from) as release:
-        in_parallel(
-            workspace.spark,
-            lambda: release.write("visits", cleaning.clean_visits(raw)),
-            lambda: release.write("rejected_visits", cleaning.rejected_visits(raw)),
-        )
+        if BROKEN_RECORD in raw.columns:
+            release.write("rejected_records", raw.dropna(subset=BROKEN_RECORD).select(f"{BROKEN_RECORD}.*"))
+            raw = raw.where(F.col(BROKEN_RECORD).isNull()).drop(BROKEN_RECORD)
+        visits, rejected = cleaning.clean_and_reject(raw)
+        release.write_all(visits=visits, rejected_visits=rejected)
+    read, kept = records_read(release), release.rows_written("visits")
+    log.info("%s: read %d records, kept %d, quarantined %d", CLEAN, read, kept, read - kept)
     return release
 
 
+def records_read(cleaned: Release) -> int:
+    """How many records went into a release of ``clean``."""
+    return sum(map(cleaned.rows_written, cleaned.tables))
+
+
 def build_features(workspace: Workspace, visits: DataFrame, built_from: str | None = None) -> Release:
     """Publish ``demand_series`` and ``customer_features`` together."""
     require_columns(visits, (*PROFILE_SOURCES, "service_type"), "the visit table")

@@ -40,6 +40,7 @@ class Workflow:
     resume: bool = False
     demand_boosting: Boosting = DEMAND_BOOSTING
     churn_boosting: Boosting = CHURN_BOOSTING
+    raw_format: str | None = None
 
     def build_tables(self) -> tuple[Release, Release]:
         """Clean the export, and return the feature and segment releases built from it."""
@@ -47,7 +48,7 @@ class Workflow:
         clean = self._stage(
             preparation.CLEAN,
             lambda: fingerprint(spark, self.raw_path),
-            lambda source: preparation.clean(workspace, read_raw_visits(spark, self.raw_path), source),
+            lambda source: preparation.clean(workspace, read_raw_visits(spark, self.raw_path, self.raw_format), source),
         )
         features = self._stage(
             preparation.FEATURES,
@@ -102,7 +103,7 @@ def describe_run(workspace: Workspace) -> DataFrame:
     clean, features = workspace.latest(preparation.CLEAN), workspace.latest(preparation.FEATURES)
     segments, reports = workspace.latest(preparation.SEGMENTS), workspace.latest(evaluation.EVALUATION)
     sizes = {
-        "raw_rows": clean.rows_written("visits") + clean.rows_written("rejected_visits"),
+        "raw_rows": preparation.records_read(clean),
         "clean_rows": clean.rows_written("visits"),
         "demand_rows": features.rows_written("demand_series"),
         "customers": features.rows_written("customer_features"),

@@ -9,6 +9,12 @@ from servicebay.sources.tables import read_table
 from servicebay.sources.workspace import Workspace
 
 
+def _ingest_and_clean(workspace: Workspace, files: DataFrame) -> DataFrame:
+    """The stored table also has the file's name, the record's number and the unknown columns."""
+    raw = ingest(workspace, files).read("raw_visits")
+    return clean(workspace, raw).read("visits").select("file_id", *VISIT_COLUMNS)
+
+
 def ingest_visit_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the uploads into one raw visit table, setting unusable files and records aside."""
     release = ingest(Workspace.at(spark, output), read_table(spark, data_dir, "visit_files"))
@@ -17,7 +23,12 @@ def ingest_visit_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def clean_uploaded_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go all the way from CSV uploads to typed, median-filled visits, each with its source file."""
-    return clean(Workspace.at(spark, output), ingest_visit_files(spark, data_dir, output)).read("visits")
+    return _ingest_and_clean(Workspace.at(spark, output), read_table(spark, data_dir, "visit_files"))
+
+
+def clean_edited_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean the uploads that were edited by hand, keeping their card numbers exactly as typed."""
+    return _ingest_and_clean(Workspace.at(spark, output), read_table(spark, data_dir, "edited_files"))
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,9 @@ FLAG_COLUMNS = (
 MEASURE_COLUMNS = MONEY_COLUMNS + NUMBER_COLUMNS
 REQUIRED_COLUMNS = ("customer_id", "visit_date")
 
+# The column in which a CSV export keeps the records that could not be matched to its header.
+BROKEN_RECORD = "broken_record"
+
 
 def _fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]

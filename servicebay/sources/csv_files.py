@@ -1,23 +1,23 @@
-"""CSV at the edges: hand-typed exports coming in, stage tables going out and back."""
+"""Stage tables going out as CSV, and coming back with their types."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, MapType, StringType, StructType
 
-from servicebay.functions.csv_text import is_complete
 from servicebay.functions.numeric import known
 from servicebay.functions.text import column, null_if_missing
 from servicebay.schema import SchemaError
 from servicebay.sources import filesystem
 
+# With a fixed line end, the reader leaves carriage returns inside values alone.
 _DIALECT = {
     "header": True,
+    "lineSep": "\n",
+    "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# With a fixed line end, the reader leaves carriage returns inside values alone.
-_STAGE_DIALECT = {**_DIALECT, "lineSep": "\n", "encoding": "UTF-8"}
 
 
 def _without_missing(table: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def write_csv(table: DataFrame, path: str) -> None:
     """
     nested = [field.name for field in table.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
     flat = table.withColumns({name: F.to_json(column(name)) for name in nested})
-    _without_missing(flat).write.options(**_STAGE_DIALECT).csv(path)
+    _without_missing(flat).write.options(**_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -42,7 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     One header is checked at once, and every file's header and values as they are read.
     """
-    options = {**_STAGE_DIALECT, "multiLine": True}
+    options = {**_DIALECT, "multiLine": True}
     header = spark.read.options(**options).csv(path).columns
     if header and header != schema.names:
         raise SchemaError(f"the header of {path} is {header}, but the schema declares {schema.names}")
@@ -53,13 +53,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_optional_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """``read_csv``, with an absent file standing for an empty table."""
     return read_csv(spark, path, schema) if filesystem.exists(spark, path) else spark.createDataFrame([], schema)
-
-
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a hand-typed export, whose files share one header, with every column as text.
-
-    Spark splits large files among tasks unless some value holds a line break. Then each file is one task, so a
-    large export of that kind should come in many files.
-    """
-    spans_lines = not spark.read.text(path).where(~is_complete(column("value"))).isEmpty()
-    return spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False).csv(path)

@@ -1,10 +1,12 @@
 """The Parquet tables of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.sources import filesystem
-from servicebay.sources.csv_files import read_export
+from servicebay.sources.exports import read_export
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,13 +19,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_raw_visits(spark: SparkSession, path: str) -> DataFrame:
-    """Read a raw export: CSV if the path ends in ``.csv``, else Parquet."""
-    return read_export(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
+def read_raw_visits(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
+    """Read a raw export as ``csv`` or ``parquet``. By default it is CSV if its first file's path holds ``.csv``."""
+    if file_format is None:
+        first = next((file.path for file in filesystem.walk(spark, path) if not file.hidden), path)
+        file_format = "csv" if ".csv" in "/".join(first.lower().split("/")[-2:]) else "parquet"
+    return read_export(spark, path) if file_format == "csv" else spark.read.load(path, file_format)
+
+
+def file_versions(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of the files with data at or below some paths."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes whenever a file at or below ``path`` is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes whenever a file at or below the paths is added, removed or rewritten."""
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.concat_ws("-", F.count("*"), F.lower(F.hex(digest)))).first()[0]
+    return file_versions(spark, paths).agg(F.concat_ws("-", F.count("*"), F.lower(F.hex(digest)))).first()[0]

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicebay.operators.ranking import with_place
+from servicebay.operators.relational import small_table
+from servicebay.sources import filesystem
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -11,12 +13,22 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
     Of two files with the same name, the one modified later gets the higher ``file_id`` and so replaces the
     other. A file must be smaller than 2 GB; use ``read_export`` for larger ones.
+
+    Spark passes over empty files, and over names that start with ``_`` or ``.``. Both are added from the folder's
+    listing so that they reach the quarantine, the hidden ones under their whole path and with a null text.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
-    arrivals = with_place(files.select("path", "modificationTime"), ["modificationTime", "path"])
+    files = files.select("path", F.col("modificationTime").alias("landed_at"), F.col("content").cast("string"))
+    passed_over = [
+        (file.path, file.modified_ms, None if file.hidden else "")
+        for file in filesystem.walk(spark, folder)
+        if file.path.lower().endswith(".csv") and (file.hidden or not file.size)
+    ]
+    if passed_over:
+        added = small_table(spark, passed_over, "path string, landed_at long, content string")
+        files = files.unionByName(added.withColumn("landed_at", F.timestamp_millis("landed_at")))
+    arrivals = with_place(files.select("path", "landed_at"), ["landed_at", "path"])
+    name = F.when(F.col("content").isNull(), F.col("path")).otherwise(F.substring_index("path", "/", -1))
     return files.join(arrivals.select("path", "place"), "path").select(
-        F.col("place").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
+        F.col("place").alias("file_id"), name.alias("file_name"), "landed_at", F.col("content").alias("csv_text")
     )

@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import re
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -21,15 +22,21 @@ from servicebay.plans.preparation import ingest
 from servicebay.queries import cleaning_sql, streams, uploads
 from servicebay.schema import VISIT_COLUMNS
 from servicebay.sources.upload_folder import read_uploads
+from servicebay.sources.workspace import Workspace
 from tests.support import assert_matches_sql, assert_same_rows, table, tuples
 
 csv.field_size_limit(10**7)
 END = "end of the file"
 
+# Stands in for a carriage return that ends no line, since the csv module would end one there.
+LONE_RETURN = chr(0xE000)
+
 
 def read_records(text):
     """The complete records, and whether the text ends outside quotes."""
-    records = [row for row in csv.reader(io.StringIO(f"{text.removeprefix(chr(0xFEFF))}\n{END}", newline="")) if row]
+    text = re.sub("\r(?!\n)", LONE_RETURN, text.removeprefix(chr(0xFEFF)))
+    rows = csv.reader(io.StringIO(f"{text}\n{END}", newline=""))
+    records = [[cell.replace(LONE_RETURN, "\r") for cell in row] for row in rows if row]
     return records[:-1], records[-1] == [END]
 
 
@@ -60,13 +67,17 @@ class Upload:
                 yield {position: cell for position, cell in enumerate(record) if cell not in MISSING_MARKERS}
 
 
-@pytest.fixture
-def files(data_dir):
-    rows = pq.read_table(f"{data_dir}/visit_files.parquet").sort_by("file_id").to_pylist()
+def read_files(data_dir, name):
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").sort_by("file_id").to_pylist()
     newest = {row["file_name"]: row["file_id"] for row in rows}
     return [Upload(r["file_id"], r["file_name"], r["csv_text"], r["file_id"] < newest[r["file_name"]]) for r in rows]
 
 
+@pytest.fixture
+def files(data_dir):
+    return read_files(data_dir, "visit_files")
+
+
 def test_headers(spark, data_dir, files):
     expected = [(f.file_id, n + 1, raw, f.names[n]) for f in files for n, raw in enumerate(f.header)]
     assert_same_rows(uploads.normalize_headers(spark, data_dir).collect(), expected)
@@ -81,7 +92,7 @@ def test_ingested_rows(spark, data_dir, files):
     assert_same_rows(uploads.ingest_visit_files(spark, data_dir).collect(), expected)
 
 
-def test_cleaned_uploads(spark, data_dir, files, tmp_path):
+def assert_cleaned(spark, query, data_dir, files, tmp_path):
     rows = [
         {name: record.get(f.positions.get(name)) for name in VISIT_COLUMNS}
         for f in files
@@ -89,8 +100,17 @@ def test_cleaned_uploads(spark, data_dir, files, tmp_path):
     ]
     as_text = pa.schema(dict.fromkeys(VISIT_COLUMNS, pa.string()))
     pq.write_table(pa.Table.from_pylist(rows, as_text), tmp_path / "raw_visits.parquet")
-    sql = f"SELECT * REPLACE (try_cast(visit_id AS BIGINT) AS visit_id) FROM ({cleaning_sql.CLEAN_VISITS})"
-    assert_matches_sql(uploads.clean_uploaded_visits(spark, data_dir).drop("file_id"), tmp_path, sql)
+    cleaned = query(spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(cleaned.drop("file_id"), tmp_path, cleaning_sql.CLEAN_VISITS)
+    assert "unknown_columns" in Workspace(spark, str(tmp_path / "out")).latest("clean").read("visits").columns
+
+
+def test_cleaned_uploads(spark, data_dir, files, tmp_path):
+    assert_cleaned(spark, uploads.clean_uploaded_visits, data_dir, files, tmp_path)
+
+
+def test_cleaned_uploads_that_were_edited_by_hand(spark, medium_dir, tmp_path):
+    assert_cleaned(spark, uploads.clean_edited_uploads, medium_dir, read_files(medium_dir, "edited_files"), tmp_path)
 
 
 def test_audit(spark, data_dir, files):
@@ -155,6 +175,8 @@ def test_a_folder_of_files_is_ingested_with_a_quarantine(spark, workspace, tmp_p
         "early/a.csv": "Bay,Customer ID,Date\n3,A,2/1/2024\n1,2,3,4\n",
         "b.CSV": "Rating\n5\n",
         "c.csv": 'Date,Customer_ID\n"cut off',
+        "empty.csv": "",
+        "_d.csv": "Date,Customer_ID\n1/1/2024,D\n",
         "ignored.txt": "Date,Customer_ID\n1/1/2024,X\n",
     }
     for second, (name, text) in enumerate(folder.items(), start=1):
@@ -170,6 +192,8 @@ def test_a_folder_of_files_is_ingested_with_a_quarantine(spark, workspace, tmp_p
         ("a.csv", "replaced"): 1,
         ("b.CSV", "missing_required"): 1,
         ("c.csv", "unreadable"): 1,
+        ("empty.csv", "unreadable"): 1,
+        (f"file:{tmp_path}/uploads/_d.csv", "hidden_name"): 1,
     }
     rejected = release.read("rejected_records")
     assert tuples(rejected, "record_no", "reason", "record") == [(2, "too_many_fields", "1,2,3,4")]
