@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from servicebay.functions.calendar import month_start
 from servicebay.functions.numeric import merged_mean, merged_total, sum_and_count, total
+from servicebay.operators.buckets import buckets_of
 from servicebay.operators.changes import deciding_changes, live_cards, newer_than
 from servicebay.operators.relational import rows_with_keys
 from servicebay.schema import CHANGE_SCHEMA, VISIT_SCHEMA, subset
@@ -22,18 +23,22 @@ DAILY_INPUT = subset(CHANGE_SCHEMA, ("change_id", "visit_id", "voided", "custome
 MONTHLY_INPUT = subset(VISIT_SCHEMA, ("customer_id", "visit_date", "service_cost", "rating"))
 
 
-def _count_days(cards: DataFrame) -> DataFrame:
-    typed = live_cards(cards).dropna(subset=_DAY_AND_TYPE)
-    return typed.groupBy(*_DAY_AND_TYPE).agg(F.count("*").alias("visits"), total("service_cost").alias("revenue"))
-
-
 def _update_days(release: Release, batch: DataFrame) -> None:
-    """Count again the days that cards leave or join. Subtracting instead would let rounding errors build up."""
+    """Count again the days that cards leave or join. Subtracting instead would let rounding errors build up.
+
+    The cards are kept twice, in buckets of the card and of the day, so a batch reads only those that it touches.
+    """
     deciding = deciding_changes(batch, _CARD_CONTENT)
-    earlier = release.read("cards") if "cards" in release else deciding.limit(0)
-    changed = release.upsert("cards", newer_than(deciding, earlier, remember=_DAY_AND_TYPE), ["visit_id"])
-    touched = changed.select(F.inline(F.array(F.struct(*_DAY_AND_TYPE), "previous"))).dropna().distinct()
-    recounted = _count_days(rows_with_keys(release.read("cards"), touched, _DAY_AND_TYPE))
+    earlier = release.read_buckets("cards", buckets_of(batch, "visit_id")) if "cards" in release else deciding.limit(0)
+    changed = release.upsert_bucketed("cards", newer_than(deciding, earlier, remember=_DAY_AND_TYPE), ["visit_id"])
+    left = changed.select("previous.*", "visit_id").dropna()
+    joined = live_cards(changed).drop("previous").dropna(subset=_DAY_AND_TYPE)
+    release.upsert_bucketed("cards_by_day", joined, ["visit_date", "visit_id"], deleted=left)
+
+    touched = left.select(*_DAY_AND_TYPE).union(joined.select(*_DAY_AND_TYPE)).distinct()
+    nearby = release.read_buckets("cards_by_day", buckets_of(touched, "visit_date"))
+    days = rows_with_keys(nearby, touched, _DAY_AND_TYPE).groupBy(*_DAY_AND_TYPE)
+    recounted = days.agg(F.count("*").alias("visits"), total("service_cost").alias("revenue"))
     release.upsert("daily_demand", recounted, _DAY_AND_TYPE, deleted=touched)
 
 

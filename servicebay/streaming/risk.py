@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from servicebay.models.trees import TreeModel, with_churn_scores
+from servicebay.operators.buckets import buckets_of, in_bucket_order, with_bucket
 from servicebay.operators.customers import PROFILE_SOURCES, customer_profiles
 from servicebay.operators.logs import current_scores
 from servicebay.schema import SCORE_LOG_SCHEMA, VISIT_SCHEMA, subset
+from servicebay.sources.scratch import materialize
 from servicebay.sources.workspace import Release, Workspace
 from servicebay.streaming.sinks import publish_batches
 
@@ -37,11 +39,15 @@ def start_customer_risk(
 def start_current_scores(
     workspace: Workspace, scores: DataFrame, customers: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``current_scores``: each model's latest score per customer, with the spend stored in ``customers``."""
-    spend = customers.select("customer_id", "total_spend")
+    """Keep ``current_scores``: each model's latest score per customer, with the spend stored in ``customers``.
+
+    The spend is put into buckets once per start, and a batch reads only the buckets of its own customers.
+    """
+    spend = materialize(in_bucket_order(with_bucket(customers.select("customer_id", "total_spend"), "customer_id")))
 
     def upsert(release: Release, touched: DataFrame) -> None:
-        rows = touched.where(F.col("score_id").isNotNull()).join(spend, "customer_id", "left")
+        touched = materialize(touched.where(F.col("score_id").isNotNull()))
+        rows = touched.join(spend.where(buckets_of(touched, "customer_id")), "customer_id", "left")
         release.upsert("current_scores", rows.select(*touched.columns, "total_spend"), ["model_name", "customer_id"])
 
     return publish_batches(current_scores(scores), workspace, SCORE_STREAM, upsert, interval)

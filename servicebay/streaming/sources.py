@@ -1,59 +1,75 @@
-"""File streams with declared schemas: a landing folder as it fills, or a stored table for a backfill."""
+"""File streams with declared schemas: a landing folder as it fills, or a stored table for a backfill.
 
-import math
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+A stream keeps the number of state partitions that it is first started with, which is the session's
+``spark.sql.shuffle.partitions``. Set that for the size to which the stream will grow.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from servicebay.operators.layout import task_count
+from servicebay.operators.layout import source_bytes
 from servicebay.schema import require_columns
-from servicebay.session import temporary_settings
-from servicebay.sources.workspace import Workspace
+from servicebay.sources import filesystem
+from servicebay.sources.tables import file_versions
+from servicebay.sources.workspace import Release, Workspace
 
-FILES_PER_BATCH = 1000
-REPLAY_BATCHES = 3
+BATCH_BYTES = 2**36
 
-# When a table is split, each batch gets one file for this many rows of the table.
-_ROWS_PER_TASK = 30_000
+# A table that would fit into fewer batches is still replayed in about this many, so that a stop loses less work.
+LEAST_BATCHES = 3
 
-_starting = threading.RLock()
+_STAGED_FILE_BYTES = 2**27
 
 
-def read_landing_folder(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files of a folder as a stream, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+class ChangedInputError(ValueError):
+    """A file that a stream has taken in was rewritten or removed."""
 
 
-def _split_copy(workspace: Workspace, job: str, table: DataFrame, batches: int) -> str:
-    """The folder of a copy with enough files. It is made once, because a resumed stream must find the same files."""
-    split = workspace.find(f"{job}_input")
-    if split is None:
-        with workspace.publish(f"{job}_input") as split:
-            files_per_batch = min(table.count() // _ROWS_PER_TASK + 1, task_count(table))
-            split.write("rows", table.repartition(batches * files_per_batch))
-    return split.path("rows")
+def read_landing_folder(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files of a folder as a stream, oldest first. A batch has one file, or at most ``batch_bytes``."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-@contextmanager
 def replay_table(
-    workspace: Workspace, job: str, path: str, schema: StructType, batches: int = REPLAY_BATCHES
-) -> Iterator[DataFrame]:
-    """A stored table as a stream of about ``batches`` batches, for ``job`` to be started on inside the block.
+    workspace: Workspace, job: str, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stored table, however it is divided into files, as a stream for ``job``.
 
-    A stream takes whole files, so a table with too few is split first; any other is read in place. A stream
-    keeps the number of state partitions that it starts with, so within the block that is fitted to the table.
-    Wait for the stream outside the block.
+    A stream takes whole files and must find them in the same place for life. So at every start, the table's new
+    files are copied, with just the columns of ``schema``, into files of even size inside the workspace. A table
+    may grow between starts; one that has changed in any other way is refused.
     """
-    spark = workspace.spark
-    table = spark.read.parquet(path)
-    require_columns(table, schema.names, path)
-    if len(table.inputFiles()) < batches:
-        path = _split_copy(workspace, job, table.select(*schema.names), batches)
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    with _starting, temporary_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(table, at_least=2))}):
-        yield read_landing_folder(spark, path, schema, math.ceil(files / batches))
+    spark, staging = workspace.spark, f"{job}_input"
+    require_columns(spark.read.parquet(path), schema.names, path)
+    new_files, staged = file_versions(spark, [path]), workspace.find(staging)
+    if staged:
+        _hand_over(staged)
+        known = staged.read("files")
+        if changed := known.join(new_files, known.columns, "left_anti").first():
+            raise ChangedInputError(f"{changed['path']} is no longer what '{job}' read; use a new workspace")
+        new_files = new_files.join(known, "path", "left_anti")
+    new_files = new_files.toArrow()
+    if len(new_files):
+        rows = spark.read.option("basePath", filesystem.folder_of(spark, path))
+        rows = rows.parquet(*map(filesystem.literal, new_files["path"].to_pylist())).select(*schema.names)
+        files = max(source_bytes(rows) // min(_STAGED_FILE_BYTES, batch_bytes) + 1, LEAST_BATCHES)
+        with workspace.amend(staging) as staged:
+            rows.repartition(files).write.parquet(staged.path("rows"))
+            staged.notes["bytes"] = source_bytes(spark.read.schema(schema).parquet(staged.path("rows")))
+            staged.append("files", spark.createDataFrame(new_files).coalesce(1))
+        _hand_over(staged)
+    share = int(staged.notes["bytes"] / (LEAST_BATCHES - 0.5))
+    return read_landing_folder(spark, filesystem.join(_ready_folder(staged), "*"), schema, min(share, batch_bytes))
+
+
+def _ready_folder(staged: Release) -> str:
+    return filesystem.join(staged.workspace.root, staged.job, "ready")
+
+
+def _hand_over(staged: Release) -> None:
+    """Move a published copy to where the stream looks, so that it never sees the copy of a start that was stopped."""
+    spark, target = staged.workspace.spark, filesystem.join(_ready_folder(staged), staged.id)
+    for name in filesystem.list_names(spark, staged.path("rows")):
+        filesystem.move(spark, filesystem.join(staged.path("rows"), name), filesystem.join(target, name))

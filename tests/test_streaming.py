@@ -1,18 +1,21 @@
 """Streams that are stopped at the worst moments end with the same tables as batch SQL."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from servicebay.operators.cleaning import fill_values
+from servicebay.operators import uploads
+from servicebay.operators.cleaning import fill_values, usable_visits
 from servicebay.operators.customers import customer_totals
-from servicebay.queries import inputs, streams_sql
+from servicebay.queries import inputs, streams, streams_sql
 from servicebay.schema import RAW_VISIT_SCHEMA, UPLOAD_SCHEMA
+from servicebay.session import temporary_settings
 from servicebay.sources import filesystem
 from servicebay.sources.tables import table_path
-from servicebay.streaming import activity, risk, visits
+from servicebay.streaming import activity, risk, sources, visits
 from servicebay.streaming.sinks import appended_table
 from servicebay.streaming.sources import read_landing_folder, replay_table
 from tests.support import assert_matches_sql, run_sql, stopping_after, table, tuples
@@ -116,11 +119,50 @@ def test_only_a_higher_upload_replaces_a_file(spark, workspace, tmp_path):
     assert tuples(release.read("rejected_visits"), "visit_date", "date_problem") == [("soon", "unreadable")]
 
 
-def test_a_table_of_many_files_is_replayed_in_place(spark, workspace, small_dir, tmp_path):
-    folder = land(table_path(small_dir, "visit_history"), tmp_path / "in", range(6), of=6)
-    job = activity.MONTHLY_STREAM
-    with replay_table(workspace, job, folder, activity.MONTHLY_INPUT) as arriving:
-        running = activity.start_monthly_overview(workspace, arriving)
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("stream_visit_files", "visit_files"),
+        ("stream_clean_visits", "raw_visits"),
+        ("stream_daily_demand", "visit_changes"),
+        ("stream_monthly_overview", "visit_history"),
+        ("stream_customer_risk", "visit_history"),
+        ("stream_current_scores", "score_log"),
+    ],
+)
+def test_a_query_follows_its_table_from_one_file_to_four(spark, workspace, small_dir, tmp_path, name, source):
+    query, growing, whole = getattr(streams, name), tmp_path / "growing", tmp_path / "whole"
+    for folder in (growing, whole):
+        folder.mkdir()
+        for other in {"visit_history", "churn_trees"} - {source}:
+            shutil.copyfile(table_path(small_dir, other), table_path(folder, other))
+    for parts in ([0], [1], [2, 3]):
+        files = land(table_path(small_dir, source), table_path(growing, source), parts, of=4)
+        pq.write_table(pq.read_table(files), table_path(whole, source))
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}), pytest.MonkeyPatch.context() as patch:
+            patch.setattr(sources, "LEAST_BATCHES", 1)
+            result = query(spark, str(growing), workspace.root)
+        if sql := getattr(streams_sql, name.upper(), None):
+            assert_matches_sql(result, whole, sql)
+        else:
+            records = uploads.read_records(uploads.inspect_uploads(spark.read.parquet(files)))
+            expected = usable_visits(uploads.raw_visits(records)).groupBy("file_id").count()
+            assert tuples(result, "file_id", "visits") == tuples(expected)
+
+
+def test_a_replay_is_bounded_by_bytes_survives_stops_and_refuses_a_rewrite(spark, workspace, small_dir, tmp_path):
+    path, job = str(tmp_path / "one file.parquet"), activity.MONTHLY_STREAM
+    shutil.copyfile(table_path(small_dir, "visit_history"), path)
+    with pytest.raises(InterruptedError):
+        replay_table(stopping_after(workspace, "files"), job, path, activity.MONTHLY_INPUT)
+    arriving = replay_table(workspace, job, path, activity.MONTHLY_INPUT, batch_bytes=12_000)
+    running = activity.start_monthly_overview(workspace, arriving)
     running.awaitTermination()
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert filesystem.list_names(spark, workspace.root) == [job] and workspace.latest(job).notes["batch_id"] == 2
+    months, staged = workspace.latest(job), workspace.latest(f"{job}_input").notes["bytes"]
+    assert months.notes["batch_id"] + 1 >= max(staged / 12_000, 3)
+    assert months.read("monthly_overview").toPandas().visits.sum() == pq.read_metadata(path).num_rows
+    assert running.lastProgress["stateOperators"][0]["numShufflePartitions"] == 8
+
+    pq.write_table(pq.read_table(path).slice(5), path)
+    with pytest.raises(sources.ChangedInputError, match="file.parquet"):
+        replay_table(workspace, job, path, activity.MONTHLY_INPUT)
