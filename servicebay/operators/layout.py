@@ -1,6 +1,7 @@
 """Choosing by the size of a table how many tasks share it, and whether it may be broadcast."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from servicebay.functions.text import column
@@ -37,10 +38,17 @@ def task_count(table: DataFrame, at_least: int | None = None) -> int:
     return min(max(_tasks_by_size(table), at_least or spark.sparkContext.defaultParallelism), shuffle_width(spark))
 
 
+def _fills_cores(table: DataFrame, cores: int) -> bool:
+    if len(table.inputFiles()) >= cores:
+        return True
+    # A file is split only between its row groups, so its size does not tell how many tasks would get rows.
+    return _tasks_by_size(table) >= cores and table.select(F.spark_partition_id()).distinct().count() >= cores
+
+
 def spread(table: DataFrame) -> DataFrame:
-    """Let every core share costly per-row work on an input of a few small files. Others are not shuffled."""
+    """Let every core share costly per-row work on a scan that has too few splits. Others are not shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if _tasks_by_size(table) >= cores or len(table.inputFiles()) >= cores:
+    if _fills_cores(table, cores):
         return table
     # Hashing a few columns is much cheaper than dealing rows out in turn, for which Spark sorts them first.
     hashable = [column(field.name) for field in table.schema if isinstance(field.dataType, AtomicType)]

@@ -77,7 +77,7 @@ def with_value_tiers(
         partial(_rank_table, keyed, "spend_cents", "spend_rank", groups),
         partial(_rank_table, keyed, "total_visits", "visit_rank", groups),
     )
-    scored = (
+    scored = materialize(
         keyed.transform(look_up, spend_ranks, [*groups, "spend_cents"], "known", "customer_id")
         .transform(look_up, visit_ranks, [*groups, "total_visits"], "known", "customer_id")
         .select(*customers.columns, "spend_rank", "visit_rank", _ltv_score(weights).alias("ltv_score"))
@@ -98,14 +98,15 @@ def _with_sketched_rank(customers: DataFrame, value: str, points: list[float] |
 
 
 def with_approximate_value_tiers(customers: DataFrame) -> DataFrame:
-    """Add ``approx_score`` and ``approx_tier`` without sorting, joining or shuffling the customers.
+    """Add ``approx_score`` and ``approx_tier`` without sorting or joining the customers.
 
     The score is within 0.001 + 1 / n of the exact one. It takes only a few thousand different values, so the
     tier edges are read exactly from their counts.
     """
     keyed = customers.withColumn("spend_cents", in_cents(F.col("total_spend")))
     fractions = evenly_spaced_fractions(_SKETCH_POINTS)
-    spend_points, visit_points = keyed.coalesce(task_count(keyed)).agg(
+    numbers = keyed.select("spend_cents", "total_visits").repartition(task_count(keyed))
+    spend_points, visit_points = numbers.agg(
         F.percentile_approx("spend_cents", fractions, _SKETCH_ACCURACY),
         F.percentile_approx(F.col("total_visits").cast("double"), fractions, _SKETCH_ACCURACY),
     ).first()

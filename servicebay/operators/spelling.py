@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.schema import CATEGORY_COLUMNS, present_columns
-from servicebay.sources.scratch import materialize_with
+from servicebay.sources.scratch import materialize, materialize_with
 
 # A suggestion has at least this many times the rows of the value it corrects, and is at most two edits away.
 MIN_ROW_RATIO = 20
@@ -13,61 +13,105 @@ _MAX_EDITS = 2
 # Values up to this length are matched by their deletions, whose number grows with the square of the length.
 _SHORT_VALUE = 48
 
+# Longer ones are compared with the values that share a third with them, unless there are more than this many.
+_CROWD = 32
 
-def _with_deletions(values: DataFrame, value: str) -> DataFrame:
-    """Every ``remainder`` left by deleting up to two characters, at ``first`` and then ``second`` (0: none)."""
+_PAIR = ("column_name", "suspect_value", "suspect_rows", "suggested_value", "suggested_rows")
+
+
+def _with_deletions(values: DataFrame) -> DataFrame:
+    """Every ``remainder`` of a ``core`` less up to two characters, at ``first`` and then ``second`` (0: none)."""
 
     def without(text: Column, position: Column) -> Column:
         return F.when(position == 0, text).otherwise(F.overlay(text, F.lit(""), position, 1))
 
     return (
-        values.withColumn("first", F.explode(F.sequence(F.lit(0), F.length(value))))
+        values.withColumn("first", F.explode(F.sequence(F.lit(0), F.length("core"))))
         .withColumn("second", F.explode(F.sequence(F.lit(0), F.greatest(F.col("first") - 1, F.lit(0)))))
-        .withColumn("remainder", without(without(F.col(value), F.col("first")), F.col("second")))
+        .withColumn("remainder", without(without(F.col("core"), F.col("first")), F.col("second")))
     )
 
 
-def _short_candidates(suspects: DataFrame, suggestions: DataFrame) -> DataFrame:
-    """Two values within two edits share a remainder.
+def _by_deletions(suspects: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Within a ``bucket``, two values whose ``core``s are within two edits share a remainder.
 
     Suggestions with the same remainder and the same deleted positions line up with a suspect in the same
     way, so only the most common of them can win. Keeping just that one bounds each suspect's partners by
     its length, however many values look alike.
     """
-    near = suggestions.where(F.length("suggested_value") <= _SHORT_VALUE + _MAX_EDITS)
     preference = F.struct(-F.col("suggested_rows"), "suggested_value")
     best = F.min_by(F.struct("suggested_value", "suggested_rows"), preference)
     leaders = (
-        _with_deletions(near, "suggested_value")
-        .groupBy("column_name", "remainder", "first", "second")
+        _with_deletions(suggestions)
+        .groupBy("bucket", "remainder", "first", "second")
         .agg(best.alias("best"))
-        .select("column_name", "remainder", "best.*")
+        .select("bucket", "remainder", "best.*")
+    )
+    return _with_deletions(suspects).join(leaders, ["bucket", "remainder"]).select(*_PAIR)
+
+
+def _short_candidates(suspects: DataFrame, suggestions: DataFrame) -> DataFrame:
+    def whole(values: DataFrame, value: str, longest: int) -> DataFrame:
+        short = values.where(F.length(value) <= longest)
+        return short.withColumns({"bucket": F.col("column_name"), "core": F.col(value)})
+
+    return _by_deletions(
+        whole(suspects, "suspect_value", _SHORT_VALUE), whole(suggestions, "suggested_value", _SHORT_VALUE + _MAX_EDITS)
     )
-    short = _with_deletions(suspects.where(F.length("suspect_value") <= _SHORT_VALUE), "suspect_value")
-    return short.join(leaders, ["column_name", "remainder"]).drop("remainder", "first", "second")
+
+
+def _shared_start(value: Column) -> Column:
+    """Aggregate over several values of one length: the number of characters that they all start with."""
+    same = F.zip_with(F.split(F.min(value), ""), F.split(F.max(value), ""), lambda low, high: low == high)
+    return (F.array_position(same, False) - 1).cast("int")
 
 
 def _long_candidates(suspects: DataFrame, suggestions: DataFrame) -> DataFrame:
-    """Two edits leave one of a value's three thirds intact, moved by at most two places."""
+    """Two edits leave one of a value's three thirds intact, moved by at most two places.
+
+    Where many suggestions share a third, they are matched by deletions instead, less the start and the end that all
+    of them have. So the pairs grow in proportion to the values at every length.
+    """
     parts = _MAX_EDITS + 1
     nudges = F.explode(F.sequence(F.lit(-_MAX_EDITS), F.lit(_MAX_EDITS)))
 
-    def with_thirds(values: DataFrame, value: str) -> DataFrame:
+    def by_thirds(values: DataFrame, value: str) -> DataFrame:
         start, end = (((F.col("third") + step) * F.col("length") / parts).cast("int") for step in (0, 1))
         text = F.substr(F.col(value), start + F.col("shift") + 1, end - start)
-        return values.withColumn("third", F.explode(F.lit(list(range(parts))))).withColumn("digest", F.xxhash64(text))
-
-    cut = suggestions.withColumns({"length": F.length("suggested_value"), "shift": F.lit(0)})
-    probes = (
+        thirds = values.withColumn("third", F.explode(F.lit(list(range(parts)))))
+        bucket = F.struct("column_name", "length", "third", F.xxhash64(text).alias("digest"))
+        return thirds.withColumn("bucket", bucket).drop("length", "shift", "third")
+
+    def with_core(values: DataFrame, value: str, head: Column, tail: Column) -> DataFrame:
+        core = F.substr(F.col(value), head + 1, F.length(value) - head - tail)
+        return values.where(F.col("crowded") & (F.least(head, tail) >= 0)).withColumn("core", core)
+
+    suggested, head, tail = F.col("suggested_value"), F.col("head"), F.col("tail")
+    cut = by_thirds(suggestions.withColumns({"length": F.length(suggested), "shift": F.lit(0)}), "suggested_value")
+    buckets = materialize(
+        cut.groupBy("bucket").agg(
+            (F.count("*") > _CROWD).alias("crowded"),
+            _shared_start(suggested).alias("head"),
+            _shared_start(F.reverse(suggested)).alias("tail"),
+        )
+    )
+    nudged = (
         suspects.where(F.length("suspect_value") > _SHORT_VALUE)
         .withColumn("shift", nudges)
         .withColumn("length", nudges)
         .withColumn("length", F.length("suspect_value") + F.col("length"))
     )
-    pairs = with_thirds(probes, "suspect_value").join(
-        with_thirds(cut, "suggested_value"), ["column_name", "length", "third", "digest"]
+    members, probes = cut.join(buckets, "bucket"), by_thirds(nudged, "suspect_value").join(buckets, "bucket").distinct()
+    few = probes.where(~F.col("crowded")).drop("column_name").join(members.where(~F.col("crowded")), "bucket")
+
+    # Edits within the shared start and end move the borders of a suspect's core.
+    moved = probes.withColumn("before", nudges).withColumn("after", nudges)
+    moved = moved.where(F.abs("before") + F.abs("after") <= _MAX_EDITS)
+    many = _by_deletions(
+        with_core(moved, "suspect_value", head + F.col("before"), tail + F.col("after")),
+        with_core(members, "suggested_value", head, tail),
     )
-    return pairs.select(*suspects.columns, "suggested_value", "suggested_rows")
+    return few.select(*_PAIR).unionByName(many)
 
 
 def misspelt_categories(visits: DataFrame, min_row_ratio: int = MIN_ROW_RATIO) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pyarrow.parquet as pq
 
+from servicebay.operators import spelling
 from servicebay.operators.spelling import misspelt_categories
 from servicebay.queries import cleaning
 from servicebay.schema import CATEGORY_COLUMNS
@@ -51,3 +53,29 @@ def test_crowded_values_of_every_length(spark):
     expected = list(all_pairs("status", values))
     assert len(expected) > 80
     assert_same_rows(misspelt_categories(table(spark, "status string", [(v,) for v in values])).collect(), expected)
+
+
+def long_values(count):
+    prefix = "the chain's workshop on the long road by the old market, branch"
+    return [f"{prefix} {number * 37 % 10_000:04d} é" for number in range(count)]
+
+
+def test_long_values_that_look_alike(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "_CROWD", 3)
+    common = long_values(8)
+    edits = product(common[:2], (0, 30, 64, 66, 69), ("", "1", "xy"), (0, 1, 2))
+    garbled = [word[:at] + new + word[at + cut :] for word, at, new, cut in edits]
+    garbled += [word[1:-1] for word in common] + [f"x{word}y" for word in common]
+    values = [word for rank, word in enumerate(common) for _ in range(20 + rank % 3)] + garbled
+    found = misspelt_categories(table(spark, "status string", [(value,) for value in values]))
+    assert_same_rows(found.collect(), all_pairs("status", values))
+
+
+def test_pairs_grow_in_proportion_to_long_values_with_one_prefix(spark):
+    def pairs(count):
+        values = table(spark, "name string, value string, n long", [("c", value, 1) for value in long_values(count)])
+        suspects = values.toDF("column_name", "suspect_value", "suspect_rows")
+        suggestions = values.toDF("column_name", "suggested_value", "suggested_rows")
+        return spelling._long_candidates(suspects, suggestions).count()
+
+    assert pairs(2000) < 6 * pairs(500)
