@@ -6,13 +6,15 @@ pools one slice of a model's scores, and the few steps that remain are pooled ag
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.operators.ranking import with_running_totals
-from servicebay.sources.scratch import materialize_with
+from servicebay.operators.relational import look_up
+from servicebay.sources.scratch import materialize, materialize_with
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -21,16 +23,20 @@ FAN_IN = 64
 
 
 def _pool(scores: pd.DataFrame) -> pd.DataFrame:
-    """Pool adjacent violators. Rates are compared as cross products of whole numbers, which is exact."""
+    """Pool every run of scores whose rates do not rise, all runs at once, until none is left.
+
+    Rates are compared as cross products of whole numbers, which is exact.
+    """
     scores = scores.sort_values("churn_probability")
-    steps: list[tuple[int, int, int]] = []
-    for start, (positives, negatives) in enumerate(zip(scores["positives"].tolist(), scores["negatives"].tolist())):
-        while steps and steps[-1][1] * negatives >= positives * steps[-1][2]:
-            start, earlier_positives, earlier_negatives = steps.pop()
-            positives, negatives = positives + earlier_positives, negatives + earlier_negatives
-        steps.append((start, positives, negatives))
-    starts, positives, negatives = map(list, zip(*steps))
-    return scores.iloc[starts].assign(positives=positives, negatives=negatives)
+    starts, counts = np.arange(len(scores)), scores[["positives", "negatives"]].to_numpy()
+    if counts.sum() >= 2**32:
+        counts = counts.astype(object)
+    while True:
+        opens = np.append(True, counts[:-1, 0] * counts[1:, 1] < counts[1:, 0] * counts[:-1, 1])
+        if opens.all():
+            positives, negatives = counts.astype(np.int64).T
+            return scores.iloc[starts].assign(positives=positives, negatives=negatives)
+        starts, counts = starts[opens], np.add.reduceat(counts, np.flatnonzero(opens))
 
 
 def fit_calibration(counts: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
@@ -52,16 +58,18 @@ def apply_calibration(scores: DataFrame, steps: DataFrame) -> DataFrame:
 
     Scores and steps are put in one order, in which the number of steps passed so far identifies a score's step.
     """
-    key = ["model_name", "churn_probability"]
+    key, rate = ["model_name", "churn_probability"], F.max("calibrated").alias("calibrated")
     values = (
         scores.where(F.col("churn_probability").between(0, 1))
         .select(*key)
         .unionByName(steps, allowMissingColumns=True)
         .groupBy(*key)
-        .agg(F.max("calibrated").alias("calibrated"), F.count("calibrated").alias("steps"))
+        .agg(rate, F.count("calibrated").alias("steps"), F.count("*").alias("scores"))
     )
     passed = with_running_totals(values, ["churn_probability"], ["steps"], ["model_name"])
-    numbered = passed.select(*key, "calibrated", F.greatest("steps_running", F.lit(1)).alias("step"))
-    rates = numbered.where(F.col("calibrated").isNotNull()).drop("churn_probability")
-    lookup = numbered.drop("calibrated").join(rates, ["model_name", "step"])
-    return scores.join(lookup, key, "left").select(*scores.columns, "calibrated")
+    numbered = passed.select(*key, "calibrated", "scores", F.greatest("steps_running", F.lit(1)).alias("step"))
+    by_step = ["model_name", "step"]
+    rates = materialize(numbered.groupBy(*by_step).agg(rate, F.count("*").alias("n")))
+    lookup = look_up(numbered.drop("calibrated"), rates, by_step, "n", "churn_probability").drop("step")
+    salted = scores.withColumn("_salt", F.xxhash64(*scores.columns))
+    return look_up(salted, materialize(lookup), key, "scores", "_salt").drop("_salt")
