@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from servicebay.functions.text import column
 from servicebay.operators.relational import rows_without_keys
 
 
@@ -53,4 +54,4 @@ def live_cards(deciding: DataFrame) -> DataFrame:
 def apply_changes(visits: DataFrame, deciding: DataFrame) -> DataFrame:
     """Replace all stored rows of each changed card by its new content, or by nothing if it was voided."""
     untouched = rows_without_keys(visits, deciding, ["visit_id"])
-    return untouched.unionByName(live_cards(deciding), allowMissingColumns=True).select(*visits.columns)
+    return untouched.unionByName(live_cards(deciding), allowMissingColumns=True).select(*map(column, visits.columns))

@@ -3,13 +3,17 @@
 ``visits`` is always the table as it stood before the first batch; it is only read. Each job keeps the changes
 it has applied in the same release as its result. A run that stops midway therefore changes nothing, and
 batches may repeat, overlap or arrive in any order.
+
+The two refreshes keep the few visit columns that they need in buckets of the card or the customer. After the
+first run, a batch reads only the buckets that it touches.
 """
 
-import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servicebay.operators.buckets import buckets_of
 from servicebay.operators.changes import apply_changes, deciding_changes, invalid_changes, live_cards, newer_than
 from servicebay.operators.customers import (
     PROFILE_SOURCES,
@@ -21,7 +25,10 @@ from servicebay.operators.customers import (
 from servicebay.operators.demand import daily_counts, series_from_counts
 from servicebay.operators.relational import rows_with_keys, rows_without_keys
 from servicebay.schema import REQUIRED_COLUMNS, present_columns, require_columns
+from servicebay.session import in_parallel
+from servicebay.sources import filesystem
 from servicebay.sources.scratch import materialize
+from servicebay.sources.tables import fingerprint
 from servicebay.sources.workspace import Release, Workspace
 
 MERGE = "merge"
@@ -29,6 +36,8 @@ DEMAND_REFRESH = "demand_refresh"
 CUSTOMER_REFRESH = "customer_refresh"
 
 APPLIED = "applied_changes"
+FIRST_FEATURES = "first_features"
+
 _CARD = ["visit_id"]
 _CUSTOMER = ["customer_id"]
 _DAY_AND_TYPE = ["visit_date", "service_type"]
@@ -39,27 +48,37 @@ class OtherVisitsError(ValueError):
 
 
 def _identity(visits: DataFrame) -> str:
-    return hashlib.sha256("\n".join(sorted(visits.inputFiles())).encode()).hexdigest()
+    """The names, sizes and times of the files behind the visits."""
+    files = [filesystem.literal(unquote(uri)) for uri in visits.inputFiles()]
+    return fingerprint(visits.sparkSession, *files) if files else ""
 
 
-def _record_changes(release: Release, visits: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return the visits as the earlier batches left them, and those of this batch's changes that take effect."""
+def _record_changes(release: Release, visits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Those of this batch's changes that take effect, with the columns of ``visits``."""
     source = _identity(visits)
     if release.notes.setdefault("built_from", source) != source:
         raise OtherVisitsError(f"job '{release.job}' started from other visit files; use those or a new workspace")
     require_columns(visits, _CARD, "the visit table")
     require_columns(changes, ("change_id", "voided", *_CARD, *REQUIRED_COLUMNS), "the change feed")
     deciding = deciding_changes(changes, present_columns(changes, visits.columns))
+    # Hand-typed card numbers are text, and the feed's are compared with them as text.
+    deciding = deciding.withColumn("visit_id", F.col("visit_id").cast(visits.schema["visit_id"].dataType))
     if APPLIED in release:
-        applied = release.read(APPLIED)
-        visits, deciding = apply_changes(visits, applied), newer_than(deciding, applied)
-    return visits, release.upsert(APPLIED, deciding, _CARD)
+        deciding = newer_than(deciding, release.read_buckets(APPLIED, buckets_of(deciding, "visit_id")))
+    return release.upsert_bucketed(APPLIED, deciding, _CARD)
+
+
+def _replace_cards(release: Release, effective: DataFrame) -> DataFrame:
+    """Apply the changes to the release's ``cards``, and return the rows that they withdraw."""
+    cards = release.read_buckets("cards", buckets_of(effective, "visit_id"))
+    release.upsert_bucketed("cards", live_cards(effective).select(*cards.columns), _CARD, effective.where("voided"))
+    return rows_with_keys(cards, effective, _CARD)
 
 
 def merge_changes(workspace: Workspace, visits: DataFrame, changes: DataFrame) -> Release:
     """Publish the merged ``visits`` and the ``invalid_changes``. Later batches write only the changed cards."""
     with workspace.amend(MERGE) as release:
-        _, effective = _record_changes(release, visits, changes)
+        effective = _record_changes(release, visits, changes)
         if "visits" in release:
             new_content = apply_changes(visits.limit(0), effective)
             release.upsert("visits", new_content, _CARD, deleted=effective.where("voided"))
@@ -72,7 +91,8 @@ def merge_changes(workspace: Workspace, visits: DataFrame, changes: DataFrame) -
 def store_demand_series(workspace: Workspace, visits: DataFrame) -> Release:
     """Start afresh: publish the ``demand_series`` and the ``daily_counts`` behind it."""
     with workspace.publish(DEMAND_REFRESH, built_from=_identity(visits)) as release:
-        release.write("demand_series", series_from_counts(release.write("daily_counts", daily_counts(visits))))
+        cards = release.upsert_bucketed("cards", visits.select(*_CARD, *_DAY_AND_TYPE), _CARD)
+        release.write("demand_series", series_from_counts(release.write("daily_counts", daily_counts(cards))))
     return release
 
 
@@ -81,8 +101,8 @@ def refresh_demand_series(workspace: Workspace, visits: DataFrame, changes: Data
     if not workspace.find(DEMAND_REFRESH):
         store_demand_series(workspace, visits)
     with workspace.amend(DEMAND_REFRESH) as release:
-        before, effective = _record_changes(release, visits.select(*_CARD, *_DAY_AND_TYPE), changes)
-        withdrawn = daily_counts(rows_with_keys(before, effective, _CARD))
+        effective = _record_changes(release, visits.select(*_CARD, *_DAY_AND_TYPE), changes)
+        withdrawn = daily_counts(_replace_cards(release, effective))
         counts = (
             release.read("daily_counts")
             .unionByName(withdrawn.withColumn("service_count", -F.col("service_count")))
@@ -100,9 +120,16 @@ def refresh_demand_series(workspace: Workspace, visits: DataFrame, changes: Data
 
 
 def store_customer_features(workspace: Workspace, visits: DataFrame) -> Release:
-    """Start afresh: publish the ``customer_features``."""
+    """Start afresh: publish the ``customer_features``, which stay readable as ``first_features`` too."""
     with workspace.publish(CUSTOMER_REFRESH, built_from=_identity(visits)) as release:
-        release.write("customer_features", customer_features(visits).withColumn("was_churned", F.col("churned")))
+        own = release.upsert_bucketed("customer_visits", visits.select(*_CARD, *PROFILE_SOURCES), _CUSTOMER + _CARD)
+        features = customer_features(own).withColumn("was_churned", F.col("churned"))
+        in_parallel(
+            workspace.spark,
+            lambda: release.upsert_bucketed("cards", own.select(*_CARD, *_CUSTOMER), _CARD),
+            lambda: release.write("customer_features", features),
+        )
+        release.tables[FIRST_FEATURES] = release.tables["customer_features"]
     return release
 
 
@@ -114,17 +141,21 @@ def refresh_customer_features(workspace: Workspace, visits: DataFrame, changes:
     if not workspace.find(CUSTOMER_REFRESH):
         store_customer_features(workspace, visits)
     with workspace.amend(CUSTOMER_REFRESH) as release:
-        before, effective = _record_changes(release, visits.select(*_CARD, *PROFILE_SOURCES), changes)
+        effective = _record_changes(release, visits.select(*_CARD, *PROFILE_SOURCES), changes)
         if release.rows_written(APPLIED):
-            release.write("customer_features", _refreshed(release.read("customer_features"), before, effective))
+            release.write("customer_features", _refreshed(release, effective))
     return release
 
 
-def _refreshed(features: DataFrame, visits: DataFrame, effective: DataFrame) -> DataFrame:
-    moved = rows_with_keys(visits, effective, _CARD).unionByName(live_cards(effective))
-    touched = materialize(moved.select(*_CUSTOMER).distinct())
+def _refreshed(release: Release, effective: DataFrame) -> DataFrame:
+    withdrawn, added = materialize(_replace_cards(release, effective).distinct()), live_cards(effective)
+    release.upsert_bucketed("customer_visits", added, _CUSTOMER + _CARD, deleted=withdrawn)
+    touched = materialize(withdrawn.select(*_CUSTOMER).union(added.select(*_CUSTOMER)).distinct())
+    nearby = release.read_buckets("customer_visits", buckets_of(touched, "customer_id"))
+    rebuilt = customer_profiles(rows_with_keys(nearby, touched, _CUSTOMER))
+
+    features = release.read("customer_features")
     stored = features.drop("days_since_last_visit", "was_churned").withColumnRenamed("churned", "was_churned")
-    rebuilt = customer_profiles(rows_with_keys(apply_changes(visits, effective), touched, _CUSTOMER))
     upserts = materialize(rebuilt.join(stored.select(*_CUSTOMER, "was_churned"), _CUSTOMER, "left"))
     profiles = rows_without_keys(stored, touched, _CUSTOMER).unionByName(upserts)
     span = visit_span(profiles, "first_visit_date", "last_visit_date")

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,22 @@ def test_a_batch_for_other_visits_is_refused(spark, small_dir, awkward_dir, work
         refresh.refresh_demand_series(workspace, inputs.visits(spark, awkward_dir), feed(spark, 1))
 
 
+@pytest.mark.parametrize("job", [refresh.merge_changes, refresh.refresh_demand_series])
+def test_a_table_that_was_rewritten_in_place_is_refused(spark, small_dir, workspace, tmp_path, job):
+    rows, path = pq.read_table(f"{small_dir}/visit_history.parquet"), str(tmp_path / "the visits.parquet")
+    pq.write_table(rows.slice(0, 500), path)
+    job(workspace, spark.read.parquet(path), feed(spark, 1))
+    pq.write_table(rows, path)
+    with pytest.raises(refresh.OtherVisitsError):
+        job(workspace, spark.read.parquet(path), feed(spark, 1))
+
+
+def test_hand_typed_card_numbers_are_matched_as_text(spark, workspace):
+    visits = visit_table(spark, card(1, "A", 1), card(2, "B", 2))
+    visits = visits.withColumns({"visit_id": F.expr("if(visit_id = 1, '1', 'JC-2')"), "Bay No.": F.lit(7)})
+    assert tuples(refresh.merge_changes(workspace, visits, feed(spark, 1, 2)).read("visits"), "visit_id") == [("JC-2",)]
+
+
 def card(visit_id, customer_id, day, service_type="oil", **columns):
     return visit(customer_id, f"2024-01-{day:02d}", visit_id=visit_id, service_type=service_type, **columns)
 
