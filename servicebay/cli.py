@@ -13,28 +13,32 @@ from servicebay.models.boosting import NoTrainingDataError
 from servicebay.models.trees import TreeModel, with_churn_scores
 from servicebay.operators.cleaning import fill_values
 from servicebay.operators.segments import segment_summary
-from servicebay.plans import dashboard, evaluation, preparation, refresh, training
+from servicebay.plans import current, dashboard, evaluation, preparation, refresh, training, update
 from servicebay.plans.workflow import StageFailedError, Workflow, describe_run
 from servicebay.queries.catalog import all_queries
 from servicebay.schema import RAW_VISIT_SCHEMA, UPLOAD_SCHEMA, SchemaError
 from servicebay.session import build_session
 from servicebay.sources.csv_files import write_csv
+from servicebay.sources.exports import BrokenExportError
 from servicebay.sources.tables import fingerprint, read_raw_visits
 from servicebay.sources.upload_folder import read_uploads
 from servicebay.sources.workspace import MissingOutputError, Workspace
 from servicebay.streaming.activity import DAILY_INPUT, MONTHLY_INPUT, start_daily_demand, start_monthly_overview
 from servicebay.streaming.risk import RISK_INPUT, SCORE_INPUT, start_current_scores, start_customer_risk
 from servicebay.streaming.sinks import appended_table, await_all
-from servicebay.streaming.sources import read_landing_folder
+from servicebay.streaming.sources import ChangedInputError, read_landing_folder
 from servicebay.streaming.visits import CLEANING_STREAM, start_cleaning, start_loading_uploads
 
 _OPTION_HELP = {
     "uploads": "a folder of CSV files",
-    "raw": "the raw export, as Parquet or a path ending in .csv",
-    "visits": "a Parquet visit table (default: the workspace's clean visits)",
+    "raw": "the raw export: a file or a folder, in Parquet or CSV",
+    "raw_format": "the export's format: %(choices)s (default: csv if its files are named so)",
+    "keep": "how many of the newest releases must stay readable (default: 1)",
+    "of": "the job that published the releases",
+    "visits": "a Parquet visit table (default: the workspace's own)",
     "changes": "a Parquet table of new, corrected and voided job cards",
     "trees": "a Parquet table of trees (default: the workspace's trained churn model)",
-    "top_risks": "a top-risk list as CSV (default: that of the latest evaluation, if any)",
+    "top_risks": "a top-risk list as CSV (default: the one published last, if any)",
     "resume": "keep the stages that have finished on the current input",
     "job": "the streaming job: %(choices)s",
     "landing": "the folder in which Parquet files arrive",
@@ -48,11 +52,22 @@ _OPTION_HELP = {
 _OPTION_CHOICES = {
     "job": ("uploads", "cleaning", "daily-demand", "monthly-overview", "customer-risk", "current-scores"),
     "name": tuple(all_queries()),
+    "raw_format": ("csv", "parquet"),
 }
 
+_USER_ERRORS = (
+    BrokenExportError,
+    ChangedInputError,
+    MissingOutputError,
+    NoTrainingDataError,
+    refresh.OtherVisitsError,
+    SchemaError,
+    StageFailedError,
+)
+
 
 def _visits(workspace: Workspace, path: str | None) -> DataFrame:
-    return workspace.spark.read.parquet(path) if path else workspace.latest(preparation.CLEAN).read("visits")
+    return workspace.spark.read.parquet(path) if path else current.visits(workspace)
 
 
 def _churn_model(workspace: Workspace, path: str | None) -> TreeModel:
@@ -75,10 +90,11 @@ def ingest(workspace: Workspace, uploads: str) -> None:
     preparation.ingest(workspace, read_uploads(workspace.spark, uploads))
 
 
-def clean(workspace: Workspace, raw: str | None = None) -> None:
+def clean(workspace: Workspace, raw: str | None = None, raw_format: str | None = None) -> None:
     """Clean a raw export, or without one the ingested uploads."""
     if raw:
-        preparation.clean(workspace, read_raw_visits(workspace.spark, raw), fingerprint(workspace.spark, raw))
+        rows = read_raw_visits(workspace.spark, raw, raw_format)
+        preparation.clean(workspace, rows, fingerprint(workspace.spark, raw))
     else:
         ingested = workspace.latest(preparation.INGEST)
         preparation.clean(workspace, ingested.read("raw_visits"), ingested.id)
@@ -91,8 +107,7 @@ def features(workspace: Workspace, visits: str | None = None) -> DataFrame:
 
 def segment(workspace: Workspace) -> None:
     """Score and tier the stored customer features."""
-    stored = workspace.latest(preparation.FEATURES)
-    preparation.segment(workspace, stored.read("customer_features"), stored.id)
+    preparation.segment(workspace, current.customer_features(workspace))
 
 
 def summarize_segments(workspace: Workspace) -> DataFrame:
@@ -102,12 +117,12 @@ def summarize_segments(workspace: Workspace) -> DataFrame:
 
 def train_demand(workspace: Workspace) -> None:
     """Fit the demand model on the stored demand series."""
-    training.train_demand(workspace, workspace.latest(preparation.FEATURES).read("demand_series"))
+    training.train_demand(workspace, current.demand_series(workspace))
 
 
 def train_churn(workspace: Workspace) -> None:
     """Fit the churn model on the stored customer features."""
-    training.train_churn(workspace, workspace.latest(preparation.FEATURES).read("customer_features"))
+    training.train_churn(workspace, current.customer_features(workspace))
 
 
 def evaluate(workspace: Workspace) -> DataFrame:
@@ -115,15 +130,15 @@ def evaluate(workspace: Workspace) -> DataFrame:
     return evaluation.headline_figures(evaluation.evaluate(workspace))
 
 
-def run(workspace: Workspace, raw: str, resume: bool = False) -> DataFrame:
+def run(workspace: Workspace, raw: str, resume: bool = False, raw_format: str | None = None) -> DataFrame:
     """Run every stage from cleaning to evaluation."""
-    Workflow(workspace, raw, resume).run()
+    Workflow(workspace, raw, resume, raw_format=raw_format).run()
     return describe_run(workspace)
 
 
 def score(workspace: Workspace, trees: str | None = None) -> None:
     """Score the stored customer features with a churn model."""
-    customers = workspace.latest(preparation.FEATURES).read("customer_features")
+    customers = current.customer_features(workspace)
     workspace.publish_table("customer_scores", with_churn_scores(customers, _churn_model(workspace, trees)))
 
 
@@ -138,11 +153,17 @@ def refresh_dashboard(workspace: Workspace, visits: str | None = None, trees: st
     return dashboard.describe_pages(release)
 
 
-def apply_changes(workspace: Workspace, changes: str, visits: str | None = None) -> None:
-    """Apply a batch of changes to the visits, the demand series and the customer features."""
-    stored, batch = _visits(workspace, visits), workspace.spark.read.parquet(changes)
-    for job in (refresh.merge_changes, refresh.refresh_demand_series, refresh.refresh_customer_features):
-        job(workspace, stored, batch)
+def churn_page(workspace: Workspace, trees: str | None = None) -> DataFrame:
+    """Publish the customers per risk tier and the fifteen highest risks, from the stored customer features."""
+    customers, model = current.customer_features(workspace), _churn_model(workspace, trees)
+    return dashboard.publish_churn_page(workspace, customers, model).read("risk_tier_counts")
+
+
+def apply_changes(workspace: Workspace, changes: str, visits: str | None = None, trees: str | None = None) -> None:
+    """Apply a batch of changes to the visits, features and segments, and with a churn model to the dashboard."""
+    original = workspace.spark.read.parquet(visits) if visits else workspace.latest(preparation.CLEAN).read("visits")
+    model = _churn_model(workspace, trees) if trees or workspace.find(training.CHURN_MODEL) else None
+    update.apply_changes(workspace, original, workspace.spark.read.parquet(changes), model)
 
 
 def stream(
@@ -167,7 +188,7 @@ def stream(
     elif job == "customer-risk":
         running = [start_customer_risk(workspace, arriving(RISK_INPUT), _churn_model(workspace, trees), interval)]
     else:
-        customers = workspace.latest(preparation.FEATURES).read("customer_features")
+        customers = current.customer_features(workspace)
         running = [start_current_scores(workspace, arriving(SCORE_INPUT), customers, interval)]
     await_all(running)
 
@@ -182,6 +203,12 @@ def export(workspace: Workspace, table: str, to: str, order_by: str | None = Non
     write_csv(_published(workspace, table, order_by), to)
 
 
+def expired(workspace: Workspace, of: str, keep: str | None = None) -> None:
+    """List the folders of a job's earlier releases that can be deleted."""
+    for folder in workspace.expired_folders(of, int(keep or 1)):
+        print(folder)
+
+
 def query(workspace: Workspace, name: str, data: str) -> DataFrame:
     """Run a ready-made query and publish its result as results.NAME."""
     function = all_queries()[name]
@@ -202,10 +229,12 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     score,
     insight,
     refresh_dashboard,
+    churn_page,
     apply_changes,
     stream,
     show,
     export,
+    expired,
     query,
 )
 
@@ -240,7 +269,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel("WARN")
     try:
         result = command(Workspace(spark, options.pop("workspace")), **options)
-    except (MissingOutputError, NoTrainingDataError, refresh.OtherVisitsError, SchemaError, StageFailedError) as error:
+    except _USER_ERRORS as error:
         print(f"servicebay: {error}", file=sys.stderr)
         return 1
     if result is not None:

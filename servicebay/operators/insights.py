@@ -1,4 +1,4 @@
-"""Headline figures for managers, and a short text that states them."""
+"""Headline figures for managers, and a short text that states them. Visits may come as their tallies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from servicebay.functions.tiers import HIGH_VALUE
 from servicebay.operators.overview import service_counts
 from servicebay.operators.relational import side_by_side
 from servicebay.operators.scorecards import busiest_service
+from servicebay.operators.tallies import visit_mean, visit_total
 
 # A mean rating from this value up counts as strong.
 STRONG_RATING = 4.0
@@ -20,13 +21,12 @@ def _is_high_value() -> Column:
 
 def kpi_snapshot(visits: DataFrame, segments: DataFrame) -> DataFrame:
     """One row: high-value customers, revenue per customer, and the return rate if the visits record it."""
-    returned = F.col("return_visit") if "return_visit" in visits.columns else F.lit(None).cast("double")
     return side_by_side(
         segments.agg(
             F.count_if(_is_high_value()).alias("high_value_customers"),
             mean("total_spend").alias("avg_revenue_per_customer"),
         ),
-        visits.agg(mean(returned).alias("return_visit_rate")),
+        visits.agg(visit_mean(visits, "return_visit").alias("return_visit_rate")),
     )
 
 
@@ -57,7 +57,9 @@ def insight_summary(visits: DataFrame, segments: DataFrame, top_risks: DataFrame
     top_risks = segments.limit(0) if top_risks is None else top_risks
     high_value_spend = total(F.when(_is_high_value(), F.col("total_spend")))
     figures = side_by_side(
-        visits.agg(total("service_cost").alias("total_revenue"), mean("rating").alias("avg_rating")),
+        visits.agg(
+            visit_total(visits, "service_cost").alias("total_revenue"), visit_mean(visits, "rating").alias("avg_rating")
+        ),
         service_counts(visits).agg(title_case(busiest_service()).alias("top_service")),
         segments.agg(
             F.count_if(_is_high_value()).alias("high_value_customers"),

@@ -1,46 +1,48 @@
-"""Counts and means over the visits themselves."""
+"""Counts and means over the visits, or over their tallies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.functions.calendar import month_start
-from servicebay.functions.numeric import known, mean
+from servicebay.functions.numeric import known
 from servicebay.functions.text import title_case
-from servicebay.operators.demand import daily_counts
 from servicebay.operators.ranking import top_k, with_place
+from servicebay.operators.tallies import visit_count, visit_mean
 
 TOP_SERVICES = 10
 
 
-def overview_kpis(visits: DataFrame) -> DataFrame:
-    """One row: visits, exact distinct customers, mean cost and mean rating."""
+def overview_kpis(visits: DataFrame, customers: int | None = None) -> DataFrame:
+    """One row: visits, exact distinct customers, mean cost and mean rating. Tallies need ``customers`` given."""
+    distinct = F.count_distinct("customer_id") if customers is None else F.lit(customers).cast("long")
     return visits.agg(
-        F.count("*").alias("total_services"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        mean("service_cost").alias("avg_service_cost"),
-        mean("rating").alias("avg_rating"),
+        visit_count(visits).alias("total_services"),
+        distinct.alias("unique_customers"),
+        visit_mean(visits, "service_cost").alias("avg_service_cost"),
+        visit_mean(visits, "rating").alias("avg_rating"),
     )
 
 
 def monthly_volume(visits: DataFrame) -> DataFrame:
     """Visits per calendar month that has any."""
-    return visits.groupBy(month_start("visit_date").alias("month_start")).agg(F.count("*").alias("visits"))
+    return visits.groupBy(month_start("visit_date").alias("month_start")).agg(visit_count(visits).alias("visits"))
 
 
 def rating_distribution(visits: DataFrame) -> DataFrame:
     """Visits per rating given."""
-    return visits.where(known("rating").isNotNull()).groupBy("rating").agg(F.count("*").alias("visits"))
+    return visits.where(known("rating").isNotNull()).groupBy("rating").agg(visit_count(visits).alias("visits"))
 
 
 def service_history(visits: DataFrame, service_type: str | None = None) -> DataFrame:
     """Daily visits as recorded, of all service types or of the one named."""
     chosen = visits if service_type is None else visits.where(F.col("service_type") == service_type)
-    return daily_counts(chosen).select("service_type", "visit_date", F.col("service_count").alias("visits"))
+    days = chosen.dropna(subset="service_type").groupBy("service_type", "visit_date")
+    return days.agg(visit_count(visits).alias("visits"))
 
 
 def service_counts(visits: DataFrame) -> DataFrame:
     """Visits per known service type."""
-    return visits.where(F.col("service_type").isNotNull()).groupBy("service_type").agg(F.count("*").alias("visits"))
+    return visits.dropna(subset="service_type").groupBy("service_type").agg(visit_count(visits).alias("visits"))
 
 
 def top_services(counts: DataFrame, size: int = TOP_SERVICES) -> DataFrame:

@@ -1,21 +1,26 @@
 """Publishing the tables behind the dashboard, so that opening a page needs no pass over the visits."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from servicebay.models.trees import SCORE_COLUMNS, TreeModel, with_churn_scores
 from servicebay.operators import insights, overview, risk
-from servicebay.operators.customers import customer_features
+from servicebay.operators.customers import customer_profiles, visit_span, with_churn_label
 from servicebay.operators.relational import small_table
 from servicebay.operators.segments import customer_listing, segment_summary, with_value_tiers
+from servicebay.operators.tallies import tally_visits
 from servicebay.plans.evaluation import CHURN_EVALUATION, EVALUATION
 from servicebay.plans.preparation import SEGMENTS
 from servicebay.schema import TOP_RISK_SCHEMA
 from servicebay.session import in_parallel
+from servicebay.sources import filesystem
 from servicebay.sources.csv_files import read_optional_csv
 from servicebay.sources.scratch import materialize
 from servicebay.sources.workspace import Release, Workspace
 
 DASHBOARD = "dashboard"
+CHURN_PAGE = "churn_page"
+TOP_RISKS = "top_risks"
 
 PAGES = {
     "overview": ("overview_kpis", "monthly_volume", "top_service_types", "rating_distribution"),
@@ -26,55 +31,69 @@ PAGES = {
 }
 
 
-def _write_visit_tables(release: Release, visits: DataFrame) -> None:
-    services = materialize(overview.service_counts(visits))
-    release.write_all(
-        overview_kpis=overview.overview_kpis(visits),
-        monthly_volume=overview.monthly_volume(visits),
-        top_service_types=overview.top_services(services),
-        rating_distribution=overview.rating_distribution(visits),
-        service_type_options=overview.service_options(services),
-        service_daily_history=overview.service_history(visits),
-    )
-
-
-def _write_customer_tables(release: Release, visits: DataFrame, model: TreeModel) -> None:
-    scored = materialize(with_churn_scores(customer_features(visits), model))
-    segments, top_risks = materialize(with_value_tiers(scored)), risk.top_risk_list(scored)
-    in_parallel(
-        release.workspace.spark,
-        lambda: release.write("score_saved_churn_model", scored.select("customer_id", *SCORE_COLUMNS)),
-        lambda: release.write("top_churn_risks", risk.top_risk_table(scored)),
-        lambda: release.write("segment_summary", segment_summary(segments)),
-        lambda: release.write("customer_listing", customer_listing(segments)),
-        lambda: release.write("insight_summary", insights.insight_summary(visits, segments, top_risks)),
-        lambda: release.write("kpi_snapshot", insights.kpi_snapshot(visits, segments)),
-    )
+def refresh_dashboard(workspace: Workspace, visits: DataFrame, model: TreeModel) -> Release:
+    """Publish all page tables from two passes over the visits: one per customer, and one for their tallies."""
+    profiles = materialize(with_churn_scores(customer_profiles(visits), model))
+    scored = with_churn_label(profiles, visit_span(profiles, "first_visit_date", "last_visit_date"))
+    return publish_pages(workspace, visits, with_value_tiers(scored))
 
 
-def refresh_dashboard(workspace: Workspace, visits: DataFrame, model: TreeModel) -> Release:
-    """Publish all page tables at once. Customers are profiled, scored and tiered a single time for all of them."""
+def publish_pages(workspace: Workspace, visits: DataFrame, customers: DataFrame) -> Release:
+    """Publish all page tables at once, from one pass over the visits and their stored, scored and tiered customers."""
+    tallies = materialize(tally_visits(visits))
+    services = overview.service_counts(tallies)
+    builders = {
+        "overview_kpis": lambda: overview.overview_kpis(tallies, customers.count()),
+        "monthly_volume": lambda: overview.monthly_volume(tallies),
+        "top_service_types": lambda: overview.top_services(services),
+        "rating_distribution": lambda: overview.rating_distribution(tallies),
+        "service_type_options": lambda: overview.service_options(services),
+        "service_daily_history": lambda: overview.service_history(tallies),
+        "score_saved_churn_model": lambda: customers.select("customer_id", *SCORE_COLUMNS),
+        "top_churn_risks": lambda: risk.top_risk_table(customers),
+        "segment_summary": lambda: segment_summary(customers),
+        "customer_listing": lambda: customer_listing(customers),
+        "insight_summary": lambda: insights.insight_summary(tallies, customers, risk.top_risk_list(customers)),
+        "kpi_snapshot": lambda: insights.kpi_snapshot(tallies, customers),
+    }
     with workspace.publish(DASHBOARD) as release:
-        in_parallel(
-            workspace.spark,
-            lambda: _write_visit_tables(release, visits),
-            lambda: _write_customer_tables(release, visits, model),
-        )
+        in_parallel(workspace.spark, *(lambda name=name: release.write(name, builders[name]()) for name in builders))
+    return release
+
+
+def publish_churn_page(workspace: Workspace, features: DataFrame, model: TreeModel) -> Release:
+    """Publish the ``scores`` of stored customer features, the ``risk_tier_counts`` and the ``top_churn_risks``."""
+    with workspace.publish(CHURN_PAGE) as release:
+        scores = release.write("scores", with_churn_scores(features, model))
+        release.write_all(risk_tier_counts=risk.risk_tier_counts(scores), top_churn_risks=risk.top_risk_table(scores))
     return release
 
 
+def describe_churn_page(release: Release) -> DataFrame:
+    """Every customer of a churn page, with the size of their tier and their place among the highest risks."""
+    details = ("total_spend", "total_visits", "avg_rating", "days_since_last_visit", "churned", "churn_probability")
+    sizes = release.read("risk_tier_counts").withColumnRenamed("customers", "tier_customers")
+    places = release.read("top_churn_risks").select("customer_id", F.col("place").alias("top_place"))
+    customers = release.read("scores").join(F.broadcast(sizes), "risk_tier", "left")
+    customers = customers.join(F.broadcast(places), "customer_id", "left")
+    return customers.select("customer_id", *details, "risk_tier", "tier_customers", "top_place")
+
+
 def describe_pages(release: Release) -> DataFrame:
     """The page and the size of each published table."""
     rows = [(name, page, release.rows_written(name)) for page, names in PAGES.items() for name in names]
     return small_table(release.workspace.spark, rows, "table_name string, page string, row_count bigint")
 
 
+def stored_top_risks(workspace: Workspace, path: str | None = None) -> DataFrame:
+    """The CSV list at ``path``, or else the one that a job published last. An absent list is an empty one."""
+    if path is None:
+        reports = workspace.find(EVALUATION, CHURN_EVALUATION, TOP_RISKS)
+        path = reports.path(TOP_RISKS) if reports else filesystem.join(workspace.root, f"{TOP_RISKS}.csv")
+    return read_optional_csv(workspace.spark, path, TOP_RISK_SCHEMA)
+
+
 def stored_insight(workspace: Workspace, visits: DataFrame, top_risks_path: str | None = None) -> DataFrame:
-    """The insight summary from the published segments and a top-risk list, which need not exist yet.
-
-    The list is the CSV at ``top_risks_path``, or else that of the latest evaluation.
-    """
-    reports = workspace.find(EVALUATION) or workspace.find(CHURN_EVALUATION)
-    path = top_risks_path or (reports and reports.path("top_risks"))
-    top_risks = read_optional_csv(workspace.spark, path, TOP_RISK_SCHEMA) if path else None
-    return insights.insight_summary(visits, workspace.latest(SEGMENTS).read("segments"), top_risks)
+    """The insight summary from the published segments and the ``stored_top_risks``, which need not exist yet."""
+    segments = workspace.latest(SEGMENTS).read("segments")
+    return insights.insight_summary(visits, segments, stored_top_risks(workspace, top_risks_path))

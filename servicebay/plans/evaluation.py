@@ -13,7 +13,8 @@ from servicebay.operators.ranking import top_k
 from servicebay.operators.relational import side_by_side
 from servicebay.operators.risk import top_risk_list
 from servicebay.operators.segments import segment_summary
-from servicebay.plans.preparation import FEATURES, SEGMENTS
+from servicebay.plans import current
+from servicebay.plans.preparation import SEGMENTS
 from servicebay.plans.training import CHURN_MODEL, DEMAND_MODEL, load_pipeline, load_trees
 from servicebay.session import in_parallel
 from servicebay.sources.workspace import Release, Workspace
@@ -27,10 +28,14 @@ CHURN_EXPLANATION = "churn_explanation"
 CHART_ROWS = 60
 
 
-def _write_demand_reports(release: Release, series: DataFrame, trained: Release) -> None:
+def _write_demand_reports(release: Release, series: DataFrame, trained: Release | None) -> None:
     last_training_day, _, later = split_by_time(series)
-    predicted = predict_demand(load_pipeline(trained), later).withColumn("predicted", metrics.clip(F.col("predicted")))
-    predictions = release.write("demand_predictions", predicted)
+    if last_training_day:
+        predicted = predict_demand(load_pipeline(trained), later)
+    else:
+        predicted = later.select("visit_date", "service_type", "service_count", F.lit(0.0).alias("predicted"))
+    clipped = predicted.withColumn("predicted", metrics.clip(F.col("predicted")))
+    predictions = release.write("demand_predictions", clipped)
     errors = metrics.forecast_errors(predictions, "service_count").select(
         F.lit(last_training_day).cast("date").alias("split_date"),
         F.col("forecasts").alias("test_rows"),
@@ -78,8 +83,11 @@ def _write_churn_reports(release: Release, features: DataFrame, trained: Release
     )
 
 
-def backtest_demand(workspace: Workspace, series: DataFrame, trained: Release) -> Release:
-    """Publish the clipped hold-out ``demand_predictions``, their ``demand_errors`` and ``actual_vs_predicted``."""
+def backtest_demand(workspace: Workspace, series: DataFrame, trained: Release | None) -> Release:
+    """Publish the clipped hold-out ``demand_predictions``, their ``demand_errors`` and ``actual_vs_predicted``.
+
+    An empty series needs no model: it has no test rows, and its errors are null.
+    """
     with workspace.publish(DEMAND_BACKTEST) as release:
         _write_demand_reports(release, series, trained)
     return release
@@ -104,13 +112,14 @@ def explain_churn(workspace: Workspace, features: DataFrame, trained: Release) -
 
 def evaluate(workspace: Workspace, models: Workspace | None = None, built_from: str | None = None) -> Release:
     """Publish all demand, churn and segment reports from the stored tables and the models in ``models``."""
-    features, segments = workspace.latest(FEATURES), workspace.latest(SEGMENTS)
+    series, customers = current.demand_series(workspace), current.customer_features(workspace)
+    segments = workspace.latest(SEGMENTS)
     demand_model, churn_model = ((models or workspace).latest(job) for job in (DEMAND_MODEL, CHURN_MODEL))
     with workspace.publish(EVALUATION, built_from=built_from) as release:
         in_parallel(
             workspace.spark,
-            lambda: _write_demand_reports(release, features.read("demand_series"), demand_model),
-            lambda: _write_churn_reports(release, features.read("customer_features"), churn_model),
+            lambda: _write_demand_reports(release, series, demand_model),
+            lambda: _write_churn_reports(release, customers, churn_model),
             lambda: release.report("segment_summary", segment_summary(segments.read("segments"))),
         )
     return release

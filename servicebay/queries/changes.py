@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicebay.plans import refresh
+from servicebay.plans import refresh, update
 from servicebay.queries import inputs
 from servicebay.sources.tables import read_table
 from servicebay.sources.workspace import Workspace
@@ -27,3 +27,12 @@ def refresh_customer_features(spark: SparkSession, data_dir: str, output: str |
     """Bring the stored customer features up to date, profiling only the customers whom the changes touch."""
     release = refresh.refresh_customer_features(Workspace.at(spark, output), *_visits_and_changes(spark, data_dir))
     return release.read("customer_features")
+
+
+def update_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Carry the changes through to features, tiers, scores and dashboard, and show whose standing changed."""
+    workspace, model = Workspace.at(spark, output), inputs.saved_trees(spark, data_dir)
+    visits, changes = _visits_and_changes(spark, data_dir)
+    update.store_first_standing(workspace, visits, model)
+    update.apply_changes(workspace, visits, changes, model)
+    return update.changed_standing(workspace)

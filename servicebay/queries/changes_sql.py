@@ -1,6 +1,14 @@
 """The results of the change feed queries in DuckDB's SQL, each computed from scratch on the merged visits."""
 
-from servicebay.queries.inputs_sql import FEATURES, features_of, series_of, without_nan
+from servicebay.queries.inputs_sql import (
+    FEATURES,
+    SEGMENTS,
+    features_of,
+    scores_of,
+    segments_of,
+    series_of,
+    without_nan,
+)
 from servicebay.schema import VISIT_COLUMNS
 
 DECIDING_CHANGES = """(
@@ -22,3 +30,10 @@ REFRESH_CUSTOMER_FEATURES = f"""
 SELECT refreshed.*, stored.churned AS was_churned
 FROM {features_of(without_nan(_MERGED))} AS refreshed LEFT JOIN {FEATURES} AS stored USING (customer_id)
 """
+
+UPDATE_RUN = f"""
+SELECT customer_id, now.total_visits, now.total_spend, now.churned, now.ltv_score, now.ltv_tier, now.churn_probability,
+    now.risk_tier, earlier.ltv_tier AS earlier_ltv_tier, earlier.risk_tier AS earlier_risk_tier
+FROM {scores_of(segments_of(features_of(without_nan(_MERGED))))} AS now
+FULL JOIN {scores_of(SEGMENTS)} AS earlier USING (customer_id)
+"""

@@ -8,9 +8,10 @@ from servicebay.models.odds import odds_weights
 from servicebay.models.trees import SCORE_COLUMNS, with_churn_scores
 from servicebay.operators import cleaning, risk
 from servicebay.operators.customers import PROFILE_SOURCES, customer_features, customer_profiles, home_workshops
+from servicebay.operators.drift import input_drift
 from servicebay.operators.segments import with_value_tiers
 from servicebay.operators.splits import with_hold_out
-from servicebay.plans import evaluation, training
+from servicebay.plans import dashboard, evaluation, training
 from servicebay.queries import inputs
 from servicebay.sources.scratch import materialize
 from servicebay.sources.tables import read_table
@@ -27,6 +28,10 @@ def _scored_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_churn_scores(customer_profiles(inputs.visits(spark, data_dir)), inputs.saved_trees(spark, data_dir))
 
 
+def _new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_features(cleaning.clean_visits(read_table(spark, data_dir, "raw_visits").select(*PROFILE_SOURCES)))
+
+
 def churn_model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare each customer's churn inputs and label, holding out a stratified fifth."""
     return with_hold_out(churn_examples(inputs.features(spark, data_dir)), "churned")
@@ -55,12 +60,23 @@ def explain_trained_churn_model(spark: SparkSession, data_dir: str, output: str
 def score_new_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the raw export and score its customers with the model trained on the stored visits."""
     model = training.load_trees(_trained(spark, data_dir, output))
-    visits = materialize(cleaning.clean_visits(read_table(spark, data_dir, "raw_visits").select(*PROFILE_SOURCES)))
-    scored = with_churn_scores(customer_features(visits), model)
+    scored = with_churn_scores(_new_customers(spark, data_dir), model)
     stored = Workspace.at(spark, output).publish_table("export_scores", scored)
     return stored.select("customer_id", "total_visits", "total_spend", "churned", "churn_probability", "risk_tier")
 
 
+def churn_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the raw export's customers differ from the stored ones in each churn input."""
+    return input_drift(customer_profiles(inputs.visits(spark, data_dir)), _new_customers(spark, data_dir), CHURN_INPUTS)
+
+
+def trained_churn_page(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the churn page under the trained model: risk tiers, their sizes and the fifteen highest risks."""
+    workspace, model = Workspace.at(spark, output), training.load_trees(_trained(spark, data_dir, output))
+    features = workspace.publish_table("customer_features", inputs.features(spark, data_dir))
+    return dashboard.describe_churn_page(dashboard.publish_churn_page(workspace, features, model))
+
+
 def tune_churn_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose the churn model's tree depth by cross-validation, and save the chosen model."""
     features = materialize(inputs.features(spark, data_dir))

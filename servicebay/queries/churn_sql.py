@@ -1,6 +1,8 @@
 """The results of the queries that apply the saved churn model, in DuckDB's SQL."""
 
-from servicebay.queries.inputs_sql import SCORED_FEATURES, present, rounded, segments_of
+from servicebay.models.churn import CHURN_INPUTS
+from servicebay.queries.cleaning_sql import CLEAN_VISITS
+from servicebay.queries.inputs_sql import FEATURES, SCORED_FEATURES, features_of, present, rounded, segments_of
 
 SCORE_SAVED_CHURN_MODEL = f"""
 SELECT customer_id, log_odds, churn_probability, predicted_class, risk_tier FROM {SCORED_FEATURES}
@@ -51,3 +53,25 @@ SELECT ltv_tier, risk_tier, count(customer_id) AS customers, coalesce(sum(scored
 FROM grid LEFT JOIN {segments_of(SCORED_FEATURES)} AS scored USING (ltv_tier, risk_tier)
 GROUP BY ltv_tier, risk_tier
 """
+
+_INPUT_VALUES = ", ".join(f"coalesce({name}, 0)::DOUBLE AS {name}" for name in CHURN_INPUTS)
+
+CHURN_INPUT_DRIFT = f"""
+WITH clean AS ({CLEAN_VISITS}),
+cells AS (
+    FROM (
+        SELECT false AS is_new, {_INPUT_VALUES} FROM {FEATURES}
+        UNION ALL SELECT true, {_INPUT_VALUES} FROM {features_of("clean")}
+    ) UNPIVOT (value FOR feature IN ({", ".join(CHURN_INPUTS)}))
+),
+gaps AS (
+    SELECT *, abs(
+        count(*) FILTER (is_new) OVER upto / nullif(count(*) FILTER (is_new) OVER whole, 0)
+        - count(*) FILTER (NOT is_new) OVER upto / nullif(count(*) FILTER (NOT is_new) OVER whole, 0)
+    ) AS gap
+    FROM cells WINDOW whole AS (PARTITION BY feature), upto AS (PARTITION BY feature ORDER BY round(value, 6))
+)
+SELECT feature, count(*) FILTER (NOT is_new) AS stored_customers, count(*) FILTER (is_new) AS new_customers,
+    avg(value) FILTER (NOT is_new) AS stored_mean, avg(value) FILTER (is_new) AS new_mean, max(gap) AS max_gap
+FROM (SELECT unnest({list(CHURN_INPUTS)}) AS feature) LEFT JOIN gaps USING (feature) GROUP BY feature
+"""

@@ -38,7 +38,9 @@ def train_demand_model(spark: SparkSession, data_dir: str, output: str | None =
 def backtest_demand_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Measure the saved demand model against a constant baseline, training it first if none is saved."""
     models, series = inputs.model_workspace(spark, data_dir, output), demand_series(spark, data_dir, output)
-    trained = models.find(training.DEMAND_MODEL) or training.train_demand(models, series)
+    trained = models.find(training.DEMAND_MODEL)
+    if trained is None and not series.isEmpty():
+        trained = training.train_demand(models, series)
     return evaluation.backtest_demand(Workspace.at(spark, output), series, trained).read("demand_errors")
 
 

@@ -162,8 +162,10 @@ RISK_TIER = """CASE WHEN churn_probability > 0.7 THEN 'High risk' WHEN churn_pro
 
 _TESTED_INPUT = " ".join(f"WHEN '{name}' THEN {name}" for name in CHURN_INPUTS)
 
-SCORED_FEATURES = f"""(
-    WITH RECURSIVE profiles AS MATERIALIZED {FEATURES},
+
+def scores_of(customers: str) -> str:
+    return f"""(
+    WITH RECURSIVE profiles AS MATERIALIZED {customers},
     nodes AS MATERIALIZED (
         SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, recursive := true) FROM churn_trees
     ),
@@ -183,3 +185,6 @@ SCORED_FEATURES = f"""(
         {RISK_TIER} AS risk_tier
     FROM profiles JOIN sums USING (customer_id)
 )"""
+
+
+SCORED_FEATURES = scores_of(FEATURES)

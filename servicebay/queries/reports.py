@@ -1,13 +1,15 @@
 """Queries behind the dashboard's overview, demand and insight pages, and their breakdowns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from servicebay.models.trees import with_churn_scores
 from servicebay.operators import insights, overview, scorecards
 from servicebay.operators.customers import customer_profiles
 from servicebay.operators.risk import top_risk_list
 from servicebay.operators.segments import with_value_tiers
-from servicebay.plans import dashboard
+from servicebay.operators.tallies import tally_visits
+from servicebay.plans import dashboard, preparation
 from servicebay.queries import inputs
 from servicebay.session import in_parallel
 from servicebay.sources.scratch import materialize
@@ -57,10 +59,28 @@ def insight_summary(spark: SparkSession, data_dir: str, output: str | None = Non
     top_risks = top_risk_list(with_churn_scores(profiles, inputs.saved_trees(spark, data_dir)))
     stored = in_parallel(
         spark,
+        lambda: materialize(tally_visits(visits)),
         lambda: workspace.publish_table("value_tiers", with_value_tiers(profiles)),
-        lambda: workspace.publish_table("top_risks", top_risks, csv=True),
+        lambda: workspace.publish_table(dashboard.TOP_RISKS, top_risks, csv=True),
     )
-    return insights.insight_summary(visits, *stored)
+    return insights.insight_summary(*stored)
+
+
+def insight_from_stored_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give the insight from stored tables alone, before any top-risk list exists and after one has been written."""
+    workspace, visits = Workspace.at(spark, output), inputs.visits(spark, data_dir)
+    segments = preparation.segment(workspace, materialize(inputs.features(spark, data_dir))).read("segments")
+    tallies = materialize(tally_visits(visits))
+
+    def insight(state: str, path: str) -> DataFrame:
+        listed = F.lit(dashboard.stored_top_risks(workspace, path).count()).cast("long").alias("listed_customers")
+        return dashboard.stored_insight(workspace, tallies, path).select(F.lit(state).alias("risk_list"), listed, "*")
+
+    with workspace.publish(dashboard.TOP_RISKS) as release:
+        before = insight("absent", release.path(dashboard.TOP_RISKS))
+        top_risks = top_risk_list(with_churn_scores(segments, inputs.saved_trees(spark, data_dir)))
+        release.write(dashboard.TOP_RISKS, top_risks, csv=True)
+    return before.unionByName(insight("present", release.path(dashboard.TOP_RISKS)))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -60,6 +60,12 @@ SELECT coalesce(sum(total_spend), 0) AS total_revenue,
 FROM {SEGMENTS}
 """
 
+STORED_INSIGHT_FIGURES = f"""
+SELECT risk_list, if(risk_list = 'present', (SELECT least(count(*), 10) FROM {SEGMENTS}), 0) AS listed_customers,
+    figures.* REPLACE (if(risk_list = 'present', spend_at_risk, 0) AS spend_at_risk)
+FROM ({INSIGHT_FIGURES}) AS figures, (VALUES ('absent'), ('present')) AS lists(risk_list)
+"""
+
 DASHBOARD_REFRESH = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{page}' AS page, count(*) AS row_count FROM ({table})"
     for name, page, table in (

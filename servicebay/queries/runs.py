@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from servicebay.models.boosting import Boosting
 from servicebay.plans import evaluation, preparation, training
 from servicebay.plans.workflow import StageFailedError, Workflow, describe_run
 from servicebay.queries import inputs
@@ -32,10 +33,10 @@ def evaluation_run(spark: SparkSession, data_dir: str, output: str | None = None
     return evaluation.headline_figures(evaluation.evaluate(workspace, models))
 
 
-def full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def full_run(spark: SparkSession, data_dir: str, output: str | None = None, **boosting: Boosting) -> DataFrame:
     """Run every stage from the raw export to the evaluation reports, and sum up the outputs."""
     workspace = Workspace.at(spark, output)
-    Workflow(workspace, table_path(data_dir, "raw_visits")).run()
+    Workflow(workspace, table_path(data_dir, "raw_visits"), **boosting).run()
     return describe_run(workspace)
 
 

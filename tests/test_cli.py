@@ -6,6 +6,8 @@ import pytest
 
 from servicebay.cli import main
 from servicebay.sources.tables import table_path
+from tests.support import tuples, visit_table
+from tests.test_refresh import card, feed
 
 
 @pytest.fixture
@@ -41,6 +43,21 @@ def test_uploads_are_ingested_and_then_cleaned(run, tmp_path):
     assert any('""name"":""Bay""' in part.read_text() for part in (tmp_path / "csv").glob("*.csv"))
 
 
+def test_later_stages_see_applied_changes(run, workspace, tmp_path, small_dir):
+    spark, trees = workspace.spark, ("--trees", table_path(small_dir, "churn_trees"))
+    cards = [card(number, name, number, service_cost=100.0 * number) for number, name in enumerate("ABC", start=1)]
+    visit_table(spark, *cards).write.parquet(str(tmp_path / "raw"))
+    feed(spark, 3).write.parquet(str(tmp_path / "changes"))
+    assert run("clean", "--raw", str(tmp_path / "raw"))[0] == run("features")[0] == 0
+    assert run("apply-changes", "--changes", str(tmp_path / "changes"))[0] == run("segment")[0] == 0
+    assert tuples(workspace.latest("segments").read("segments"), "customer_id") == [("A",), ("B",)]
+    assert "billed 300 " in run("insight")[1]
+    assert run("refresh-dashboard", *trees)[0] == run("churn-page", *trees)[0] == 0
+    assert tuples(workspace.latest("dashboard").read("overview_kpis"), "total_services") == [(2,)]
+    assert run("expired", "--of", "segments")[1].count("/segments/000000001-") == 1
+    assert run("clean", "--raw", str(tmp_path / "raw"))[0] == 0 and "billed 600 " in run("insight")[1]
+
+
 def test_a_stream_takes_what_has_landed(run, small_dir, tmp_path):
     (tmp_path / "landing").mkdir()
     shutil.copyfile(table_path(small_dir, "visit_history"), tmp_path / "landing" / "first.parquet")

@@ -2,6 +2,9 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from servicebay.operators.segments import with_value_tiers
 from servicebay.queries import cleaning, demand, inputs, reports, uploads
 from servicebay.session import temporary_settings
 from servicebay.sources.scratch import materialize
-from tests.support import final_plan
+from tests.support import final_plan, rows_read
 
 # Thresholds at which a few megabytes behave as gigabytes do on a cluster.
 TINY_PARTITIONS = {
@@ -50,6 +53,32 @@ def test_an_input_of_many_files_is_not_spread_again(spark):
     assert spread(stored) is stored
 
 
+def test_a_large_file_of_one_row_group_is_shared_by_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    numbers = np.random.default_rng(0).integers(2**62, size=cores * 150_000)
+    pq.write_table(pa.table({"number": numbers}), tmp_path / "one.parquet", row_group_size=len(numbers))
+    shared = spread(spark.read.parquet(str(tmp_path / "one.parquet")))
+    assert shared.select(F.spark_partition_id()).distinct().count() == cores
+
+
+def test_sketches_do_not_narrow_the_scan(spark, small_dir):
+    assert "Coalesce " not in final_plan(cleaning.approx_fill_medians(spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "passes"),
+    [
+        (cleaning.clean_visits, "raw_visits", 1),
+        (reports.dashboard_refresh, "visit_history", 2),
+        (reports.insight_summary, "visit_history", 2),
+    ],
+)
+def test_passes_over_the_large_tables(spark, small_dir, query, name, passes):
+    with rows_read(spark, f"{name}.parquet") as rows:
+        query(spark, small_dir).collect()
+    assert sum(rows) == passes * pq.read_metadata(f"{small_dir}/{name}.parquet").num_rows
+
+
 @pytest.fixture
 def crowd(spark, cluster_like):
     """Customers of whom a third have the same spend and the same number of visits."""

@@ -118,3 +118,10 @@ def test_insight_figures(spark, data_dir):
     assert_matches_sql(
         reports.insight_summary(spark, data_dir).drop("summary_text"), data_dir, reports_sql.INSIGHT_FIGURES
     )
+
+
+@pytest.mark.works_without_rows
+def test_the_stored_insight_mentions_churn_only_with_a_list(spark, data_dir):
+    insights = reports.insight_from_stored_tables(spark, data_dir)
+    assert_matches_sql(insights.drop("summary_text"), data_dir, reports_sql.STORED_INSIGHT_FIGURES)
+    assert all(("likely to leave" in row.summary_text) == (row.listed_customers > 0) for row in insights.collect())
