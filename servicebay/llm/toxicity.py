@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.llm.arrays import GOLDEN, find_sorted, flat_bytes, hash_spans, offsets_of, opens_run, word_spans
+from servicebay.llm.shingles import shingle_sets
 from servicebay.llm.tasks import Columns, id_and_text, in_chunks, map_texts, ship_library, store, text_of
 from servicebay.operators.layout import spread
 
@@ -24,10 +25,15 @@ THRESHOLD = 0.3
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _ENDS_SENTENCE = np.array([chr(byte) in ".!?\n" for byte in range(256)])
 _WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]"
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = (4, 6, 8)
+_COPY_SHINGLE_WORDS = 5
+
+# Before any evidence, about one feature in a thousand is taken to offend.
+_LOG_ODDS_OF_OFFENDING = -7.0
 
 _HARMLESS_BIAS = -30.0
 _FIRST_BIAS = -9.0
+_FLAT_SLOPE = 0.1
 _STEPS = 300
 _STEP_SIZE = 0.2
 
@@ -66,16 +72,17 @@ def fit_toxicity(
     """Learn from at most ``sample_size`` labelled documents, chosen by a hash of their ids.
 
     Spark picks the ``max_features`` that are most over-represented in toxic documents. Only their occurrences are
-    collected for the fit, which maximises the labels' likelihood less ``penalty`` times the sum of the weights.
+    collected for the fit, which maximises the labels' likelihood less ``penalty`` times the weights of those
+    features whose over-representation could be chance.
 
     Null labels and labels without a document are ignored, and a document is toxic if any of its labels says so.
-    Repeated rows count once. Without a toxic example, the model finds nothing toxic.
+    Repeated rows count once, as do most near copies. Without a toxic example, the model finds nothing toxic.
     """
     texts = id_and_text(documents, id_column, text_column)
     known = labels.select(labels[id_column].cast("long"), labels[label_column].cast("boolean")).toDF("doc_id", "toxic")
     known = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
     chosen = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
-    sample = store(texts.join(F.broadcast(chosen), "doc_id").distinct())
+    sample = store(_without_copies(texts.join(F.broadcast(chosen), "doc_id")))
 
     features, evidence = _telling_features(sample, max_features)
     schema = "doc_id long, toxic boolean, n_sentences long, sentences array<long>, features array<long>"
@@ -176,6 +183,18 @@ def _locate(model: ToxicityModel, threshold: float, chunk: pa.RecordBatch) -> Co
     return chunk["doc_id"], scores, pa.ListArray.from_arrays(found_before, found)
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One document per label and lowest shingle. Otherwise every word of a much-copied toxic text would look guilty."""
+
+    def with_lowest_shingle(chunk: pa.RecordBatch) -> Columns:
+        lowest = [hashes[:1].sum() for hashes in shingle_sets(chunk["text"], _COPY_SHINGLE_WORDS)]
+        return chunk["doc_id"], chunk["text"], chunk["toxic"], lowest
+
+    keyed = map_texts(sample, with_lowest_shingle, "doc_id long, text string, toxic boolean, lowest long")
+    firsts = keyed.groupBy("lowest", "toxic").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+    return firsts.select("first.*", "toxic")
+
+
 def _document_counts(chunk: pa.RecordBatch) -> Columns:
     sentences = _sentences(chunk["text"])
     features, number = np.unique(sentences.features, return_inverse=True)
@@ -220,6 +239,7 @@ def _maximise_likelihood(bags: pa.Table, evidence: np.ndarray, penalty: float) -
     opens = opens_run(position)
     sentence, document = np.cumsum(opens) - 1, owner[opens]
     plain = lengths - np.bincount(document, minlength=len(toxic))
+    trust = _sigmoid(evidence + _LOG_ODDS_OF_OFFENDING)
 
     def gradient(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
         log_odds = bias + np.bincount(sentence, weights[feature], len(document))
@@ -227,17 +247,18 @@ def _maximise_likelihood(bags: pa.Table, evidence: np.ndarray, penalty: float) -
         hazard = hazard + plain * np.logaddexp(0, bias) + np.logaddexp(0, leak)
         by_document = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_sentence = by_document[document] * _sigmoid(log_odds)
-        by_weight = np.bincount(feature, by_sentence[sentence], len(weights)) + penalty
+        by_weight = np.bincount(feature, by_sentence[sentence], len(weights)) + penalty * (1 - trust)
         by_bias = by_sentence.sum() + by_document @ plain * _sigmoid(bias)
         return np.append(by_weight, [by_bias, by_document.sum() * _sigmoid(leak)])
 
-    # The likelihood is nearly flat at zero weights, so each starts at its feature's evidence.
-    values = np.append(np.minimum(evidence, -_FIRST_BIAS), [_FIRST_BIAS, _FIRST_BIAS / 2])
+    # The likelihood is nearly flat at zero weights, and again once other words explain a feature's documents. So a
+    # trusted feature starts out as offending, and slopes far below one document's worth hardly move it.
+    values = np.append(-_FIRST_BIAS * trust, [_FIRST_BIAS, _FIRST_BIAS / 2])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         slope = gradient(values[:-2], *values[-2:])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + _FLAT_SLOPE)
         values -= _STEP_SIZE * min(1, 3 * (1 - step / _STEPS)) * direction
         values[:-2] = values[:-2].clip(min=0)
     return values[:-2], float(values[-2]), float(_sigmoid(values[-1]))
