@@ -4,26 +4,53 @@ from collections.abc import Sequence
 from itertools import groupby
 from operator import itemgetter
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from servicebay.functions.numeric import constant_array
 from servicebay.operators.layout import task_count
-from servicebay.sources.scratch import materialize_with
+from servicebay.sources.scratch import cached, materialize_with
 
 Ordering = Sequence[Column | str]
 
 # The number of parts into which ``top_k`` splits each group for its first pass.
 _TOP_K_SALTS = 64
 
+_SAMPLE_PER_SLICE = 40
 
-def in_ordered_slices(table: DataFrame, order: Ordering) -> DataFrame:
-    """Cut the rows into ranges of similar size, one per task, numbered in order as ``_slice``.
 
-    The cut points come from a sample and can differ between runs, so read the result in one action only.
+def _sort_key(order: Column | str) -> tuple[Column, bool]:
+    """What an item of an ordering sorts by, and whether it descends. Nulls must count as the smallest values."""
+    key = F.col(order) if isinstance(order, str) else order
+    node = key._jc.node()
+    if node.getClass().getSimpleName() != "SortOrder":
+        return key, False
+    return Column(SparkContext._jvm.org.apache.spark.sql.Column(node.child())), node.sortDirection().sql() == "DESC"
+
+
+def _in_ordered_slices(table: DataFrame, order: Ordering) -> DataFrame:
+    """Cut the rows into ranges of similar size, one per task, numbered in order as ``_slice``. One shuffle.
+
+    The cut points come from a sample of bounded size and are frozen as a literal, in which every row finds its slice
+    by bisection. They affect only the balance. The table is read three times, so it should be cached.
     """
-    slices = task_count(table)
-    numbered = table.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id())
+    slices, (keys, descends) = task_count(table), zip(*map(_sort_key, order), strict=True)
+    point = F.struct(*(key.alias(f"key_{place}") for place, key in enumerate(keys)))
+    wanted = slices * _SAMPLE_PER_SLICE
+    sample = table.sample(min(wanted / max(table.count(), 1), 1.0), seed=0).orderBy(*order).limit(2 * wanted)
+    points = [text for (text,) in sample.select(F.to_json(point)).collect()] or ["{}"]
+    cuts = ",".join(points[len(points) * number // slices] for number in range(slices))
+    cuts = F.from_json(F.lit(f"[{cuts}]"), ArrayType(table.select(point).schema[0].dataType))
+
+    numbered = table.withColumn("_slice", F.lit(0))
+    for level in reversed(range((slices - 1).bit_length())):
+        further = F.col("_slice") + 2**level
+        pairs = [(key, F.get(cuts, further)[f"key_{place}"]) for place, key in enumerate(keys)]
+        later, earlier = zip(*(pair[::-1] if down else pair for pair, down in zip(pairs, descends)), strict=True)
+        reached = (further < slices) & (F.struct(*later) >= F.struct(*earlier))
+        numbered = numbered.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
     return numbered.repartitionById(slices, "_slice")
 
 
@@ -44,20 +71,17 @@ def with_running_totals(
     group, first_edge = F.col("_group"), 2 * F.col("_slice")
     edge = F.when(group == F.min(group).over(in_slice), first_edge)
     edge = edge.when(group == F.max(group).over(in_slice), first_edge + 1)
-    pieces = (
-        in_ordered_slices(table, [*groups, *order])
-        .withColumn("_group", F.struct(*groups) if groups else F.lit(0))
-        .withColumn("_edge", edge if groups else first_edge)
-        .select(
+    piece_sums = F.struct("_edge", "_group", *(F.col(f"{name}_total").alias(name) for name in weights))
+    at_an_edge = F.col("_opens") & F.col("_edge").isNotNull()
+    with cached(table.withColumn("_group", F.struct(*groups) if groups else F.lit(0))) as rows:
+        sliced = _in_ordered_slices(rows, [*groups, *order]).withColumn("_edge", edge if groups else first_edge)
+        pieces = sliced.select(
             "*",
             (F.row_number().over(so_far) == 1).alias("_opens"),
             *(F.sum(name).over(so_far).alias(f"{name}_running") for name in weights),
             *(F.sum(name).over(whole_piece).alias(f"{name}_total") for name in weights),
         )
-    )
-    piece_sums = F.struct("_edge", "_group", *(F.col(f"{name}_total").alias(name) for name in weights))
-    at_an_edge = F.col("_opens") & F.col("_edge").isNotNull()
-    stored, gathered = materialize_with(pieces, edges=F.collect_list(F.when(at_an_edge, piece_sums)))
+        stored, gathered = materialize_with(pieces, edges=F.collect_list(F.when(at_an_edge, piece_sums)))
     sums = {}
     for name in weights:
         before, elsewhere = _sums_in_other_slices(gathered["edges"] or [], name)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from servicebay.operators import ranking
 from servicebay.session import temporary_settings
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, final_plan, table
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -68,3 +68,12 @@ def test_ties_share_their_mean_rank(spark, rows):
     values = pd.Series([row[2] for row in rows])
     ranks = ranking.distribution(table(spark, SCHEMA, rows), "value").select("value", ranking.percentile_rank())
     assert_same_rows(ranks.collect(), set(zip(values, values.rank(pct=True), strict=True)))
+
+
+def test_slices_are_even_and_take_one_shuffle(spark):
+    rows = spark.range(40_000).selectExpr("id", "if(id % 3 = 0, null, string(id % 50)) AS shop", "id % 7 / 2 AS value")
+    sliced = ranking._in_ordered_slices(rows, ["shop", F.desc("value"), "id"])
+    plan = final_plan(sliced)
+    assert plan.count("Exchange") == 1 and "from_json" not in plan
+    slices = sliced.orderBy("shop", F.desc("value"), "id").toPandas()["_slice"]
+    assert slices.is_monotonic_increasing and slices.value_counts().max() < 2 * 40_000 / slices.nunique() < 40_000
