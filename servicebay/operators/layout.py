@@ -39,10 +39,11 @@ def task_count(table: DataFrame, at_least: int | None = None) -> int:
 
 
 def _fills_cores(table: DataFrame, cores: int) -> bool:
-    if len(table.inputFiles()) >= cores:
-        return True
-    # A file is split only between its row groups, so its size does not tell how many tasks would get rows.
-    return _tasks_by_size(table) >= cores and table.select(F.spark_partition_id()).distinct().count() >= cores
+    files, is_large = len(table.inputFiles()), _tasks_by_size(table) >= cores
+    if is_large and 0 < files < cores:
+        # A file is split only between its row groups, so its size does not tell how many tasks would get rows.
+        return table.select(F.spark_partition_id()).distinct().count() >= cores
+    return is_large or files >= cores
 
 
 def spread(table: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def ingest(workspace: Workspace, files: DataFrame) -> Release:
 def clean(workspace: Workspace, raw: DataFrame, built_from: str | None = None) -> Release:
     """Publish the typed, median-filled ``visits``, and the raw ``rejected_visits`` for workshops to correct.
 
-    The broken records of a CSV export go to ``rejected_records``. Together the tables hold every input row.
+    The broken records of a CSV export go to ``rejected_records``. Together the tables hold every input row. Each
+    file of visits is in date order, so that a scan for some days skips the pages of the others.
     """
     raw = cleaning.standardize_columns(raw)
     require_columns(raw, REQUIRED_COLUMNS, "the raw visit table")
@@ -52,7 +53,7 @@ def clean(workspace: Workspace, raw: DataFrame, built_from: str | None = None) -
             release.write("rejected_records", raw.dropna(subset=BROKEN_RECORD).select(f"{BROKEN_RECORD}.*"))
             raw = raw.where(F.col(BROKEN_RECORD).isNull()).drop(BROKEN_RECORD)
         visits, rejected = cleaning.clean_and_reject(raw)
-        release.write_all(visits=visits, rejected_visits=rejected)
+        release.write_all(visits=visits.sortWithinPartitions("visit_date"), rejected_visits=rejected)
     read, kept = records_read(release), release.rows_written("visits")
     log.info("%s: read %d records, kept %d, quarantined %d", CLEAN, read, kept, read - kept)
     return release

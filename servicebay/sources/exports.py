@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from servicebay.functions import csv_text
-from servicebay.functions.text import lower_case
+from servicebay.functions.text import clean_name, lower_case
 from servicebay.operators.layout import task_count
 from servicebay.schema import BROKEN_RECORD, SchemaError
 from servicebay.sources import filesystem
@@ -54,7 +54,8 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
         F.when(reason.isNotNull(), F.struct("file", "reason", "record")).alias("broken"),
     )
     cells = (F.nullif(F.get("cells", place), F.lit("")).alias(f"cell_{place}") for place in range(len(header)))
-    return materialize(parsed.select("broken", *cells)).toDF(BROKEN_RECORD, *header)
+    names = (f"{name}_" if clean_name(name).lower() == BROKEN_RECORD else name for name in header)
+    return materialize(parsed.select(*cells, "broken")).toDF(*names, BROKEN_RECORD)
 
 
 def _ends_open(so_far: WindowSpec, starts_open: bool) -> Column:

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import threading
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
@@ -125,6 +126,25 @@ def rows_read(spark, *locations):
                 rows.append(int(values.get(str(counter.accumulatorId()), "0").replace(",", "")))
 
 
+@contextmanager
+def losing_shuffle_output(spark, after_seconds):
+    """Lose all shuffle output at these times. Spark gives a stage up at the fourth failure in a row."""
+    environment = spark._jsc.sc().env()
+
+    def lose():
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    losses = [threading.Timer(seconds, lose) for seconds in after_seconds]
+    for loss in losses:
+        loss.start()
+    try:
+        yield
+    finally:
+        for loss in losses:
+            loss.cancel()
+            loss.join()
+
+
 def stopping_after(workspace, table_name, writes=1):
     """The same workspace, but a job stops once it has written ``table_name`` that many times."""
     seen = []

@@ -33,8 +33,8 @@ def test_values_with_line_breaks_are_read_across_splits(spark, tmp_path, monkeyp
     monkeypatch.setattr(exports, "_LINES_PER_BLOCK", 7)
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
         export = read_export(spark, folder_of(tmp_path, big=f"\N{ZERO WIDTH NO-BREAK SPACE}\r\n{text.getvalue()}\n"))
-    assert export.columns == ["broken_record", "id", "one", "two"] and len(export.inputFiles()) > 1
-    assert_same_rows(export.collect(), [(None, *(cell or None for cell in row)) for row in rows])
+    assert export.columns == ["id", "one", "two", "broken_record"] and len(export.inputFiles()) > 1
+    assert_same_rows(export.collect(), [(*(cell or None for cell in row), None) for row in rows])
 
 
 def test_broken_records_are_quarantined_and_move_no_median(spark, workspace, tmp_path):

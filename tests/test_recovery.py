@@ -1,31 +1,11 @@
 """Results stay whole when shuffle output disappears in mid-run, as it does with a lost executor."""
 
-import threading
-
 import pytest
 
 from servicebay.queries import changes, changes_sql, customers, customers_sql
-from tests.support import assert_matches_sql
-
-
-@pytest.fixture
-def losing_shuffle_output(spark, cluster_like):
-    """Lose all shuffle output three times. Spark gives a stage up at the fourth failure in a row."""
-    environment = spark._jsc.sc().env()
-
-    def lose():
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    losses = [threading.Timer(seconds, lose) for seconds in (1, 2, 3)]
-    for loss in losses:
-        loss.start()
-    yield
-    for loss in losses:
-        loss.cancel()
-        loss.join()
+from tests.support import assert_matches_sql, losing_shuffle_output
 
 
-@pytest.mark.usefixtures("losing_shuffle_output")
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -33,5 +13,6 @@ def losing_shuffle_output(spark, cluster_like):
         pytest.param(changes.refresh_customer_features, changes_sql.REFRESH_CUSTOMER_FEATURES, id="refresh"),
     ],
 )
-def test_results_survive_the_loss(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+def test_results_survive_the_loss(spark, cluster_like, awkward_dir, query, sql):
+    with losing_shuffle_output(spark, after_seconds=(1, 2, 3)):
+        assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
