@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
@@ -10,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from servicebay.llm.arrays import binary_array, flat_bytes
 
@@ -18,7 +20,9 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # About 110 MB in each Python worker.
 _REMEMBERED_WORDS = 650_000
 _LONGEST_REMEMBERED_WORD = 40
-_WORDS_PER_CALL = 2048
+
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKUP = re.compile(r"<[^\s.,]*>")
 
 # Every white-space character beyond ASCII has one of these as the last but one byte of its UTF-8 form.
 _MAY_PRECEDE_END_OF_SPACE = (0x80, 0x81, 0x9A, 0xC2)
@@ -66,7 +70,9 @@ class _Encoder:
         self.tokenizer.no_padding()
         largest = max(vocabulary.end_id, *self.tokenizer.get_vocab().values())
         self.id_type = np.dtype(np.uint16 if largest < 2**16 else np.uint32)
-        self.by_word = _tokens_stop_at_spaces(json.loads(vocabulary.definition))
+        self.by_word = _tokens_stay_within_words(json.loads(vocabulary.definition))
+        self.model, spell = self.tokenizer.model, ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self.spelling = [spell(chr(code))[0][0] for code in range(256)]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,36 +89,41 @@ class _Encoder:
         # Frequent words were seen early, so the latest arrivals are the ones to make room.
         while self.known and len(self.known) + len(missing) > _REMEMBERED_WORDS:
             self.known.popitem()
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            results = self.tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, result in zip(places, results, strict=True):
-                encoded[place] = array(self.id_type.char, result.ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self.known[words[place]] = encoded[place]
+        for place in missing:
+            encoded[place] = array(self.id_type.char, self._ids(words[place])).tobytes()
+            if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
+                self.known[words[place]] = encoded[place]
         return encoded
 
+    def _ids(self, word: str) -> list[int]:
+        # A plain word would not be split any further, and asking the model directly takes a third of the time.
+        if self.by_word and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+        return self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
 
 
-def _tokens_stop_at_spaces(definition: dict) -> bool:
-    """Whether a text may be cut wherever white space follows something else, as in plain byte-level BPE."""
+def _tokens_stay_within_words(definition: dict) -> bool:
+    """Whether no token reaches across the places that ``_word_cuts`` finds, as in plain byte-level BPE."""
     splitter = definition.get("pre_tokenizer") or {}
-    takes_spaces = any(
-        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    in_the_way = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or not _MARKUP.fullmatch(token["content"])
         for token in definition.get("added_tokens", [])
     )
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition.get("normalizer") or splitter.get("add_prefix_space")
-    return byte_level and not (alters_text or takes_spaces or definition["model"].get("dropout"))
+    return byte_level and not (alters_text or in_the_way or definition["model"].get("dropout"))
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and every space or line feed that certainly follows something other than white space."""
+    """The ends of the texts, white space that certainly follows something else, and punctuation after a letter."""
     spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last, last_but_one = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
     doubtful = (last <= ord(" ")) | ((last >= 0x80) & np.isin(last_but_one, _MAY_PRECEDE_END_OF_SPACE))
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data.take(marks - 1, mode="clip")
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~doubtful]] = is_cut[offsets] = True
+    is_cut[spaces[~doubtful]] = is_cut[marks[(before >= ord("a")) & (before <= ord("z"))]] = is_cut[offsets] = True
     return np.flatnonzero(is_cut)
