@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from servicebay.functions.text import column
 from servicebay.llm.arrays import count_up, mix, offsets_of
 from servicebay.llm.kd_tree import KdTree
-from servicebay.llm.tasks import Columns, map_partitions, store, table_maker
+from servicebay.llm.tasks import Columns, bounded_sample, map_partitions, store, table_maker
 
 _LEAF_SIZE = 64
 _LEAST_SAMPLE_PER_LEAF = 16
@@ -61,7 +61,7 @@ def nearest_neighbours(
     confidence: float = 0.98,
     projections: int = 8,
     piece_size: int = 2**14,
-    query_block: int = 2**8,
+    query_block: int = 2**12,
     sample_size: int = 2**16,
     seed: int = 0,
     id_column: str = "vec_id",
@@ -134,7 +134,7 @@ def _projected_sample(rows: DataFrame, projection: np.ndarray, size: int) -> np.
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return ((batch["id"], list(_matrix(batch, len(projection)) @ projection)) for batch in batches)
 
-    chosen = rows.join(F.broadcast(rows.select("id").orderBy(F.xxhash64("id")).limit(size)), "id")
+    chosen = rows.join(F.broadcast(bounded_sample(rows.select("id"), "id", size)), "id")
     sample = map_partitions(chosen, project, "id long, vector array<double>").toArrow().sort_by("id")
     return _matrix(sample, projection.shape[1])
 

@@ -45,6 +45,12 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def bounded_sample(table: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose unique keys have the lowest hashes. Only a few more than that are brought together."""
+    draw, share = F.shiftrightunsigned(F.xxhash64(key), 11) / 2**53, (2 * size + 100) / max(table.count(), 1)
+    return table.where(draw < share).orderBy(draw, key).limit(size)
+
+
 def unused_name(table: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as it takes to differ from the table's columns."""
     taken = {existing.lower() for existing in table.columns}

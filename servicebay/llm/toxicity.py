@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from servicebay.llm.arrays import GOLDEN, find_sorted, flat_bytes, hash_spans, offsets_of, opens_run, word_spans
 from servicebay.llm.shingles import shingle_sets
-from servicebay.llm.tasks import Columns, id_and_text, in_chunks, map_texts, ship_library, store, text_of
+from servicebay.llm.tasks import (
+    Columns,
+    bounded_sample,
+    id_and_text,
+    in_chunks,
+    map_texts,
+    ship_library,
+    store,
+    text_of,
+)
 from servicebay.operators.layout import spread
 
 THRESHOLD = 0.3
@@ -81,7 +90,7 @@ def fit_toxicity(
     texts = id_and_text(documents, id_column, text_column)
     known = labels.select(labels[id_column].cast("long"), labels[label_column].cast("boolean")).toDF("doc_id", "toxic")
     known = known.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts, "doc_id", "left_semi")
-    chosen = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size))
+    chosen = store(bounded_sample(store(known), "doc_id", sample_size))
     sample = store(_without_copies(texts.join(F.broadcast(chosen), "doc_id")))
 
     features, evidence = _telling_features(sample, max_features)
