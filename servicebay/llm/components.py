@@ -9,13 +9,13 @@ from servicebay.llm.tasks import store
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node`` and ``component``, the smallest node that it reaches, for every node that reaches a smaller one.
 
-    Each step is written to the shared folder. No step gathers a node's neighbours: they are reduced to their
-    minimum before the shuffle, and the joins are between stored tables, so that Spark can split a hot node.
+    Each pass is written to the shared folder. No step gathers a node's neighbours: they are reduced to their
+    minimum before the shuffle, and Spark can split the joins at a hot node.
     """
     ends = links.select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
     edges = store(ends.where(F.col("high") != F.col("low")).distinct())
     while not _all_stars(edges):
-        edges = _small_star(_large_star(edges))
+        edges = store(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 
@@ -27,18 +27,19 @@ def _all_stars(edges: DataFrame) -> bool:
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    lowest = store(edges.groupBy("high").agg(F.min("low").alias("lowest"))).toDF(end, "lowest")
-    return edges.join(lowest, end, "left")
+    lowest = edges.groupBy("high").agg(F.min("low")).toDF("node", "lowest")
+    # A null-safe join shuffles both sides by a key of its own, which is what lets adaptive execution split it.
+    return edges.join(lowest, F.col(end).eqNullSafe(F.col("node")), "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours to its smallest one."""
     joined = _with_lowest_neighbour(edges, "low")
-    return store(joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct())
+    return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and its other smaller neighbours, to its smallest one."""
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     joined = _with_lowest_neighbour(edges, "high")
-    return store(joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct())
+    return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -9,11 +9,15 @@
 
 Pairs of documents are never rows. Sets that look alike are put into *blocks* of bounded size, lists name blocks
 instead of sets, and a set *visits* each block in which it has a candidate. The visitors between two blocks are
-compared in one matrix product, which reports a count and one link per set. A large group of near copies is thereby
-shared among many tasks. Counting all its links still takes arithmetic that is quadratic in its distinct texts.
+compared in one matrix product, which reports a count and one link per set.
+
+A *crowd* of near copies, too large for one block, is first linked up within random blocks. Sets that are then known
+to be connected never visit each other, so a dense crowd costs work in proportion to its size. Only its members that
+stay apart are compared with all the others, as are all members if every link is to be counted.
 """
 
 import math
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
 
@@ -22,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.llm.arrays import count_up, opens_run
@@ -39,14 +43,19 @@ _FILLERS = np.arange(1, OVERLAP)
 
 _BLOCK_SETS = 512
 _BLOCK_SHINGLES = 2**19
+_GROUPS_PER_BLOCK = 8
 _MATRIX_CELLS = 2**22
 _SIZE_CLASSES_PER_DOUBLING = 4
 
+# What a posting says about its set. Sets of one group are known to be connected.
+_POSTER = ("set_id", "size", "block", "group")
+
 
 def similarity_classes(
     documents: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     boundary: int | None = None,
     sketch_cells: int = 2**24,
     id_column: str = "doc_id",
@@ -54,10 +63,10 @@ def similarity_classes(
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least ``threshold``, and group them.
 
-    One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
-    included) and ``n_links`` (the other documents it is linked with). No link is missed. Shingles are compared by
-    64-bit hashes. ``boundary`` fixes the smallest heavy size instead of choosing it by cost. ``sketch_cells``
-    bounds the broadcast estimate of shingle frequencies. Neither changes the result.
+    One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to, its
+    own included. ``count_links`` adds ``n_links``, the other documents that it is linked with. No link is missed;
+    shingles are compared by 64-bit hashes. ``boundary`` fixes the smallest heavy size instead of choosing it by cost.
+    ``sketch_cells`` bounds the broadcast estimate of shingle frequencies. Neither changes the result.
 
     A null or blank text has no shingles and no links. Rows without an id are left out. Rows that share an id are
     one document, for which the text with the most shingles stands.
@@ -76,11 +85,14 @@ def similarity_classes(
     sets = store(members.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies")))
     prefixes = described.withColumnRenamed("doc_id", "set_id").join(sets, ["set_id", "digest"], "left_semi")
 
-    postings = _in_blocks(_shared_postings(prefixes))
-    visits = _visits(postings, least, cheapest_boundary(postings) if boundary is None else boundary)
-    links = store(_verify(texts, sets, visits, shingle_words, least))
+    shared, verify = _shared_postings(prefixes), partial(_verify, texts, sets, shingle_words, least)
+    followers = _followers(shared) if count_links else _with_crowds_linked(_followers(shared), verify)
+    placed = followers.select("set_id", "group", _block().alias("block"))
+    postings = store(shared.join(placed, "set_id").select("signature", *_POSTER).distinct())
+    links = verify(_visits(postings, least, cheapest_boundary(postings) if boundary is None else boundary))
 
-    components = connected_components(links, "set_id", "root").toDF("set_id", "component")
+    edges = links.select("set_id", "root").union(followers.select("set_id", "group"))
+    components = connected_components(edges, "set_id", "root").toDF("set_id", "component")
     counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     classes = sets.join(components, "set_id", "left").join(counts, "set_id", "left").select(
         "digest",
@@ -93,7 +105,7 @@ def similarity_classes(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links"),
+        *([F.when(has_words, F.col("n_links")).otherwise(0).alias("n_links")] if count_links else []),
     )
 
 
@@ -120,20 +132,43 @@ def _shared_postings(prefixes: DataFrame) -> DataFrame:
     return store(postings.join(store(lists.where(F.col("length") > 1)), "signature"))
 
 
-def _in_blocks(shared: DataFrame) -> DataFrame:
-    """The postings of the sets that can have a partner, with the ``block`` of each set.
+def _followers(shared: DataFrame) -> DataFrame:
+    """The sets that can have a partner, each following the ``leader`` of its longest list, in a ``group`` of its own.
 
-    A set follows the leader of its longest list, and large followings are divided by hash. Any assignment would
-    give the same links; this one keeps near copies together, so that they have few blocks to visit.
+    Any assignment to blocks would give the same links. This one keeps near copies together, so they have few to visit.
     """
     leader = F.min(F.struct(-F.col("length"), "leader"))["leader"].alias("leader")
-    followers = shared.groupBy("set_id", "size").agg(leader, F.count("*").alias("shared"))
-    followers = store(followers.where(F.col("shared") >= OVERLAP))
-    load = F.sum(F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS)))
-    followings = store(followers.groupBy("leader").agg(F.ceil(load / _BLOCK_SHINGLES).alias("blocks")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("set_id"), "blocks")).alias("block")
-    blocks = followers.join(followings, "leader").select("set_id", block)
-    return store(shared.join(blocks, "set_id").select("signature", "set_id", "size", "block").distinct())
+    sets = shared.groupBy("set_id", "size").agg(leader, F.count("*").alias("shared")).where(F.col("shared") >= OVERLAP)
+    return _with_block_counts(sets.select("set_id", "size", "leader", F.col("set_id").alias("group")))
+
+
+def _with_block_counts(followers: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` that the followers of each set's leader fill."""
+    followers, load = store(followers), F.sum(F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS)))
+    counts = followers.groupBy("leader").agg(F.ceil(load / _BLOCK_SHINGLES).alias("blocks"))
+    return followers.join(store(counts), "leader")
+
+
+def _block(seed: int = 0) -> Column:
+    return F.xxhash64("leader", F.lit(seed), F.pmod(F.xxhash64("set_id", F.lit(seed)), "blocks"))
+
+
+def _with_crowds_linked(followers: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give the sets of a crowd that turn out to be connected one ``group``, and large groups blocks of their own.
+
+    Every set is compared within two blocks of different random divisions, so the blocks' findings join up.
+    """
+    crowded = followers.where(F.col("blocks") > 1)
+    if not crowded.count():
+        return followers
+    visits = crowded.select("set_id", F.explode(F.array(_block(1), _block(2))).alias("block"))
+    links = verify(visits.withColumn("hosts", F.array("block")))
+    roots = connected_components(links, "set_id", "root").toDF("set_id", "root")
+    sizes = store(roots.groupBy(F.col("root").alias("group")).count())
+    grouped = followers.join(roots, "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
+    leader = F.when(F.col("count") >= _BLOCK_SETS / _GROUPS_PER_BLOCK, F.xxhash64("group")).otherwise(F.col("leader"))
+    regrouped = grouped.join(sizes, "group", "left")
+    return _with_block_counts(regrouped.select("set_id", "size", leader.alias("leader"), "group"))
 
 
 def cheapest_boundary(postings: DataFrame) -> int:
@@ -158,38 +193,41 @@ def _visits(postings: DataFrame, least: Fraction, boundary: int) -> DataFrame:
     light = _subsets(postings.where(F.col("size") < boundary))
     # The largest light sets are in the inverted lists too, since they can be similar to the smallest heavy ones.
     heavy = postings.where(F.col("size") >= math.ceil(least * boundary))
-    meetings = _meetings(light, least, 1).unionByName(_meetings(heavy, least, OVERLAP))
-    return store(meetings.groupBy("set_id", "block").agg(F.collect_set("host").alias("hosts")))
+    both = light.withColumn("needed", F.lit(1)).unionByName(heavy.withColumn("needed", F.lit(OVERLAP)))
+    return store(_meetings(both, least).groupBy("set_id", "block").agg(F.collect_set("host").alias("hosts")))
 
 
 def _subsets(postings: DataFrame) -> DataFrame:
     """Postings whose signatures stand for the ``OVERLAP``-subsets of each set's shared prefix elements."""
-    rows = postings.groupBy("set_id", "size", "block").agg(F.sort_array(F.collect_list("signature")).alias("rest"))
+    rows = postings.groupBy(*_POSTER).agg(F.sort_array(F.collect_list("signature")).alias("rest"))
     rows = rows.withColumn("signature", F.lit(0).cast("long"))
     for _ in range(OVERLAP):
         rows = rows.select("*", F.posexplode("rest").alias("place", "element")).select(
-            "set_id",
-            "size",
-            "block",
+            *_POSTER,
             F.xxhash64("signature", "element").alias("signature"),
             F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         )
     return rows.drop("rest")
 
 
-def _meetings(postings: DataFrame, least: Fraction, needed: int) -> DataFrame:
-    """Each set with every block in which other sets of a possible size hold ``needed`` of its signatures."""
+def _meetings(postings: DataFrame, least: Fraction) -> DataFrame:
+    """Each set with every block in which other groups' sets of a possible size hold ``needed`` of its signatures."""
     lists = postings.groupBy("signature", F.col("block").alias("host")).agg(
-        F.count("*").alias("holders"), F.min("size").alias("smallest"), F.max("size").alias("largest")
+        F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
+        F.min("size").alias("smallest"),
+        F.max("size").alias("largest"),
     )
+    lists = store(lists).withColumn("section", F.struct("signature", "only_group"))
+    # Sections are chosen before their blocks are listed, so a large group's own blocks cost its sets nothing.
+    sections = lists.select("signature", "only_group", "section").distinct()
+    foreign = postings.join(sections, "signature").where(~F.col("only_group").eqNullSafe(F.col("group")))
     size, top, bottom = F.col("size"), least.numerator, least.denominator
     possible = (F.col("largest") * bottom >= size * top) & (size * bottom >= F.col("smallest") * top)
-    another = (F.col("host") != F.col("block")) | (F.col("holders") > 1)
-    hits = postings.join(store(lists), "signature").where(possible & another)
-    return hits.groupBy("set_id", "block", "host").count().where(F.col("count") >= needed).drop("count")
+    hits = foreign.join(lists, "section").where(possible).groupBy("set_id", "block", "host", "needed").count()
+    return hits.where(F.col("count") >= F.col("needed"))
 
 
-def _verify(texts: DataFrame, sets: DataFrame, visits: DataFrame, width: int, least: Fraction) -> DataFrame:
+def _verify(texts: DataFrame, sets: DataFrame, width: int, least: Fraction, visits: DataFrame) -> DataFrame:
     """For each linked set and pair of blocks: its ``links`` there, and the smallest set it reaches there."""
 
     def with_shingles(chunk: pa.RecordBatch) -> Columns:
@@ -207,7 +245,7 @@ def _verify(texts: DataFrame, sets: DataFrame, visits: DataFrame, width: int, le
         .withColumns({"low": F.least("block", "host"), "high": F.greatest("block", "host")})
         .drop("hosts", "host")
     )
-    return map_groups(tiles, ["low", "high"], partial(_compare, least), "set_id long, links long, root long")
+    return store(map_groups(tiles, ["low", "high"], partial(_compare, least), "set_id long, links long, root long"))
 
 
 def _compare(least: Fraction, tile: pa.Table) -> Columns:

@@ -103,10 +103,16 @@ def credential_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at a Jaccard similarity of 0.9 on three-word shingles."""
+    """Each document's group of near copies, linked by a Jaccard similarity of 0.9 on three-word shingles."""
     return similarity_classes(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
 
 
+def document_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``similar_documents``, with the number of other documents that each one is linked to."""
+    documents = read_table(spark, data_dir, "documents")
+    return similarity_classes(documents, shingle_words=3, threshold=0.9, count_links=True)
+
+
 def token_file_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all documents as Arrow token files, by default to a temporary folder, and list what the files hold."""
     folder = output or scratch_path(spark)

@@ -16,7 +16,7 @@ FROM urls u LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND sta
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
 
-SIMILAR_DOCUMENTS = r"""
+DOCUMENT_LINK_COUNTS = r"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -43,3 +43,5 @@ SELECT doc_id, size AS n_shingles,
        (SELECT count(*) FROM links WHERE one = s.doc_id) AS n_links
 FROM sizes s
 """
+
+SIMILAR_DOCUMENTS = f"SELECT * EXCLUDE (n_links) FROM ({DOCUMENT_LINK_COUNTS})"

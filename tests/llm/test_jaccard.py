@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from servicebay.llm import jaccard
 from servicebay.llm.components import connected_components
@@ -23,12 +24,25 @@ def corpus():
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "boundary"), [(3, 0.9, None), (3, 0.9, 0), (3, 0.9, 118), (5, 0.8, 35), (2, 0.3, 9)]
+    ("width", "threshold", "count_links", "boundary"),
+    [(3, 0.9, False, None), (3, 0.9, True, 0), (3, 0.9, True, 118), (5, 0.8, False, 35), (2, 0.3, True, 9)],
 )
-def test_classes_match_all_pairs_wherever_the_boundary_lies(spark, monkeypatch, width, threshold, boundary):
+def test_classes_match_all_pairs_at_any_boundary(spark, monkeypatch, width, threshold, count_links, boundary):
     monkeypatch.setattr(jaccard, "_BLOCK_SETS", 16)
-    found = similarity_classes(documents(spark, corpus()), width, threshold, boundary)
-    assert sorted(map(tuple, found.collect())) == plain_classes(corpus(), width, threshold)
+    found = similarity_classes(documents(spark, corpus()), width, threshold, count_links, boundary)
+    expected = [row[: 3 + count_links] for row in plain_classes(corpus(), width, threshold)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_each_set_of_a_dense_crowd_is_compared_in_two_blocks_only(spark, monkeypatch):
+    def counting(*arguments):
+        visits.append(arguments[-1].select(F.explode("hosts")).count())
+        return verify(*arguments)
+
+    visits, verify, text = [], jaccard._verify, " ".join(prose(0, 100))
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    found = similarity_classes(documents(spark, [(number, f"{text} {number}") for number in range(5000)]))
+    assert {row.component_id for row in found.collect()} == {0} and visits == [2 * 5000, 0]
 
 
 def test_the_boundary_follows_the_costs(spark):
@@ -43,7 +57,7 @@ def test_the_boundary_follows_the_costs(spark):
 def test_repeated_rows_null_ids_and_empty_tables(spark, cluster_like):
     text = " ".join(prose(5, 50))
     rows = [(None, text), (1, text), (1, text), (1, "another text"), (2, f"{text} more"), (2, None), (3, text)]
-    found = similarity_classes(documents(spark, rows)).collect()
+    found = similarity_classes(documents(spark, rows), count_links=True).collect()
     assert sorted(map(tuple, found)) == [(1, 46, 1, 2), (2, 47, 1, 2), (3, 46, 1, 2)]
     assert similarity_classes(documents(spark, [])).collect() == []
 

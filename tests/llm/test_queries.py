@@ -82,6 +82,10 @@ def test_similar_documents(spark, medium_dir):
     assert_matches_sql(queries.similar_documents(spark, medium_dir), medium_dir, queries_sql.SIMILAR_DOCUMENTS)
 
 
+def test_document_link_counts(spark, small_dir):
+    assert_matches_sql(queries.document_link_counts(spark, small_dir), small_dir, queries_sql.DOCUMENT_LINK_COUNTS)
+
+
 def test_token_file_documents(spark, medium_dir, texts):
     ids = plain_ids(Vocabulary.load(0), texts.values())
     expected = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids), strict=False)
