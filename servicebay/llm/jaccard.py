@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from servicebay.llm.arrays import count_up, opens_run
 from servicebay.llm.components import connected_components
 from servicebay.llm.shingles import frequency_sketch, shingle_sets
-from servicebay.llm.tasks import Columns, id_and_text, map_groups, map_texts, store
+from servicebay.llm.tasks import Columns, id_and_text, map_groups, map_texts, possibly_among, store
 from servicebay.operators.layout import spread
 from servicebay.operators.relational import look_up
 
@@ -236,7 +236,8 @@ def _verify(texts: DataFrame, sets: DataFrame, width: int, least: Fraction, visi
         shingles = [own if _digest(own) == digest else None for own, digest in zip(found, digests, strict=True)]
         return chunk["set_id"], chunk["copies"], chunk["block"], chunk["hosts"], shingles
 
-    visitors = texts.withColumnRenamed("doc_id", "set_id").join(visits.join(sets, "set_id"), "set_id")
+    sieved = possibly_among(texts.withColumnRenamed("doc_id", "set_id"), visits, "set_id")
+    visitors = sieved.join(visits.join(sets, "set_id"), "set_id")
     schema = "set_id long, copies long, block long, hosts array<long>, shingles array<long>"
     tiles = (
         map_texts(visitors, with_shingles, schema)

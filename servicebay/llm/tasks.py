@@ -26,6 +26,8 @@ Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | Sequence]
 # Working arrays take some tens of bytes per byte of text, so texts are handed over in chunks of this size.
 CHUNK_BYTES = 2**21
 
+_SIEVE_CELLS = 2**21
+
 _shipping = threading.Lock()
 
 
@@ -51,6 +53,16 @@ def bounded_sample(table: DataFrame, key: str, size: int) -> DataFrame:
     return table.where(draw < share).orderBy(draw, key).limit(size)
 
 
+def possibly_among(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose key is not in ``wanted``, without a shuffle. An exact join must follow.
+
+    What is broadcast are the occupied ones among ``_SIEVE_CELLS`` hash cells, however many keys are wanted.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(_SIEVE_CELLS))
+    occupied = wanted.select(cell.alias("occupied_cell")).distinct()
+    return table.join(F.broadcast(occupied), cell == F.col("occupied_cell"), "left_semi")
+
+
 def unused_name(table: DataFrame, name: str) -> str:
     """``name``, with as many underscores in front as it takes to differ from the table's columns."""
     taken = {existing.lower() for existing in table.columns}
