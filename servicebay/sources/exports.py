@@ -73,8 +73,10 @@ def _odd_flips(so_far: WindowSpec) -> Column:
 
 
 def _lines_in_both_cases(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with, for a block that starts outside quotes and for one that starts inside them, whether it
-    ``ends_open`` and how many of the block's records are ``finished`` with it."""
+    """For each line: whether it ``starts_open`` and ``ends_open``, and how many records its block has ``finished``.
+
+    All three are pairs, for a block that starts outside quotes and for one that starts inside them.
+    """
     number = F.col("number")
     text = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
     numbered = text.select("value", "_metadata", F.monotonically_increasing_id().alias("number")).select(
@@ -83,7 +85,8 @@ def _lines_in_both_cases(spark: SparkSession, path: str) -> DataFrame:
         number,
         F.col("value").alias("line"),
     )
-    so_far = Window.partitionBy(*_BLOCK).orderBy(number).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy(*_BLOCK).orderBy(number)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         numbered.repartition(task_count(numbered), *_BLOCK)
         .withColumn("from_outside", ~csv_text.is_complete(F.col("line")))
@@ -91,7 +94,8 @@ def _lines_in_both_cases(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("odd_flips", _odd_flips(so_far))
         .withColumn("ends_open", F.array(_ends_open(so_far, False), _ends_open(so_far, True)))
         .withColumn("finished", F.array(*(F.count_if(~F.col("ends_open")[case]).over(so_far) for case in (0, 1))))
-        .select(*_BLOCK, number, "line", "ends_open", "finished")
+        .withColumn("starts_open", F.coalesce(F.lag("ends_open").over(in_order), F.lit([False, True])))
+        .select(*_BLOCK, number, "line", "starts_open", "ends_open", "finished")
     )
 
 
@@ -132,14 +136,12 @@ def _shared_header(blocks: DataFrame, path: str) -> list[str]:
 
 
 def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The ``file`` and the text of each ``record`` below the header."""
-    placed = lines.join(blocks.drop("ends_open"), _BLOCK)
-    ends_open = F.col("ends_open")[F.col("case")]
-    record_no = F.col("finished_before") + F.col("finished")[F.col("case")] + ends_open.cast("int")
-    body = placed.where(F.struct("block", "number", "line") > F.col("header")).select(
-        "file", record_no.alias("record_no"), F.struct("block", "number", "line").alias("part")
-    )
-    whole = F.array_join(F.sort_array(F.collect_list("part"))["line"], "\n")
-    grouped = body.repartition(task_count(body), "file", "record_no").groupBy("file", "record_no")
-    records = grouped.agg(F.regexp_replace(whole, r"\r\z", "").alias("record"))
-    return records.where(F.col("record") != "").select("file", "record")
+    """The ``file`` and the text of each ``record`` below the header. Only those of several lines are shuffled."""
+    starts_open, ends_open, finished = (F.col(name)[F.col("case")] for name in ("starts_open", "ends_open", "finished"))
+    part = F.struct("block", "number", "line")
+    body = lines.join(blocks.drop("ends_open"), _BLOCK).where(part > F.col("header"))
+    record_no = F.col("finished_before") + finished + ends_open.cast("int")
+    whole = F.array_join(F.sort_array(F.collect_list(part))["line"], "\n").alias("line")
+    joined = body.where(starts_open | ends_open).groupBy("file", record_no).agg(whole).select("file", "line")
+    records = body.where(~starts_open & ~ends_open).select("file", "line").union(joined)
+    return records.select("file", F.regexp_replace("line", r"\r\z", "").alias("record")).where(F.col("record") != "")
