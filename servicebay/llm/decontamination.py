@@ -69,7 +69,8 @@ def find_benchmark_passages(
 
     words = F.slice("words", F.col("skipped") + 1, F.col("size"))
     windows = candidates.join(stretches, _STRETCH).withColumn("words", words)
-    matches = _similarities(store(windows), items, shingle_words).where(F.col("similarity") >= threshold)
+    scored = _similarities(store(windows), items, shingle_words, broadcast_rows)
+    matches = scored.where(F.col("similarity") >= threshold)
     start = (F.col("stretch") * F.col("size") + F.col("skipped")).cast("long").alias("start_word")
     best = F.min(F.struct(-F.col("similarity"), start, "n_words", "distance", "similarity")).alias("best")
     found = matches.groupBy("doc_id", "item_id").agg(best)
@@ -152,9 +153,9 @@ def _shingle_hashes(width: int) -> Column:
 
 
 def _shingles(shingle_words: int) -> Column:
-    """The shingles of ``words`` as texts. Fewer words than a shingle has are one shingle."""
+    """The hashed shingles of ``words``. Fewer words than a shingle has are one shingle."""
     first = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
-    return F.transform(first, lambda at: F.concat_ws(" ", *(F.get("words", at + n) for n in range(shingle_words))))
+    return F.transform(first, lambda at: F.xxhash64(*(F.get("words", at + n) for n in range(shingle_words))))
 
 
 def _items(texts: DataFrame, shingle_words: int) -> DataFrame:
@@ -195,7 +196,7 @@ def _stretches(texts: DataFrame, items: DataFrame, broadcast_rows: int) -> DataF
     return stretches.where(F.size("words") >= F.when(F.col("stretch") > 0, size).otherwise(1))
 
 
-def _similarities(windows: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
+def _similarities(windows: DataFrame, items: DataFrame, shingle_words: int, broadcast_rows: int) -> DataFrame:
     """Add ``item_id`` and ``similarity`` to candidate windows.
 
     Each distinct wording is compared with an item once, however many documents hold it.
@@ -206,15 +207,15 @@ def _similarities(windows: DataFrame, items: DataFrame, shingle_words: int) -> D
         return shingles.groupBy(*keys, "shingle").agg(F.count("*").alias(name))
 
     weight = F.round(F.log1p(items.count() / F.coalesce("holders", F.lit(1))) * _WEIGHT_SCALE).cast("long")
-    in_items = store(counted(items, ["item", "item_id"], "in_item"))
-    holders = store(in_items.groupBy("shingle").agg(F.count("*").alias("holders")))
+    in_items = _lookup_table(counted(items, ["item", "item_id"], "in_item"), broadcast_rows)
+    holders = _lookup_table(in_items.groupBy("shingle").agg(F.count("*").alias("holders")), broadcast_rows)
     by_item = in_items.join(holders, "shingle").groupBy("item", "item_id")
     item_weights = by_item.agg(F.sum(F.col("in_item") * weight).alias("item_weight"))
 
     windows = windows.withColumn("wording", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     in_both = F.least("in_window", F.coalesce("in_item", F.lit(0)))
     sums = (
-        counted(windows.select("item", "wording", "words").distinct(), ["item", "wording"], "in_window")
+        counted(windows.dropDuplicates(["item", "wording"]), ["item", "wording"], "in_window")
         .join(holders, "shingle", "left")
         .join(in_items, ["item", "shingle"], "left")
         .groupBy("item", "wording")

@@ -8,6 +8,7 @@ import regex
 import xxhash
 
 from servicebay.llm.decontamination import find_benchmark_passages, within_radius
+from servicebay.llm.tasks import store
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, table
 
@@ -88,5 +89,12 @@ def test_long_texts_repeated_rows_and_null_ids(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 5, 150_000, 20, 0, 1.0), (2, 5, 1, 20, 0, 1.0)]
 
 
-def test_an_empty_benchmark_matches_nothing(spark):
+def test_an_empty_benchmark_matches_nothing_and_no_step_needs_python(spark, monkeypatch):
+    def storing(frame):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return store(frame)
+
+    plans = []
+    monkeypatch.setattr("servicebay.llm.decontamination.store", storing)
     assert find_benchmark_passages(documents(spark, [(1, "some text")]), benchmark(spark, [])).collect() == []
+    assert plans and not regex.search("Python|Pandas|InArrow|Cross", "".join(plans))
