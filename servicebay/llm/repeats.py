@@ -49,6 +49,7 @@ MAX_WINDOW = 2**14
 # At most this many anchors count as crowded. The others are sorted all the same, each in one bucket.
 _CROWDED_ANCHORS = 2**20
 _SUFFIXES_PER_SORT = 2**16
+_SLICE_BYTES = 2**20
 
 # ``lead`` is the anchor's position in the fragment, or one of the two marks below.
 _FRAGMENT = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i2"), ("lead", "<i2")])
@@ -130,7 +131,7 @@ def equal_windows(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, de
 
 
 def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
-    size, texts = total_bytes(texts), spread(texts)
+    size, texts = total_bytes(texts), _in_slices(spread(texts), window)
     routing = _Routing(window, max(size // bucket_bytes + 1, task_count(texts)), np.empty(0, np.uint64))
     routing = replace(routing, crowded=_crowded_anchors(texts, routing, size))
     strides = [1]
@@ -142,6 +143,13 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, fan_out: i
     return map_groups(parcels, ["bucket"], partial(_sort_bucket, routing), "doc_id long, start int, end int")
 
 
+def _in_slices(texts: DataFrame, window: int) -> DataFrame:
+    """Long texts in overlapping slices, each after ``skipped`` bytes, such that every window lies in exactly one."""
+    encoded = texts.withColumn("text", F.col("text").cast("binary"))
+    sliced = encoded.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.length("text"), F.lit(_SLICE_BYTES))))
+    return sliced.withColumn("text", F.substring("text", F.col("skipped") + 1, _SLICE_BYTES + window - 1))
+
+
 def _crowded_anchors(texts: DataFrame, routing: _Routing, size: int) -> np.ndarray:
     """The sorted hashes of the anchors that would fill half a bucket by themselves."""
 
@@ -192,7 +200,7 @@ def _fragments(routing: _Routing, chunk: pa.RecordBatch) -> _Fragments:
     run, skipped = count_up(np.where(crowded, windows, windows > 0))
     starts, rows = borders[run] + skipped, np.empty(len(run), _FRAGMENT)
     rows["doc_id"] = chunk["doc_id"].to_numpy()[row[run]]
-    rows["start"] = starts - offsets[row[run]]
+    rows["start"] = starts + (chunk["skipped"].to_numpy() - offsets[:-1])[row[run]]
     rows["length"] = np.where(crowded, 1, windows)[run] + routing.window - 1
     rows["lead"] = np.where(crowded[run], _SINGLE_WINDOW, (lowest[starts].view(np.int64) - starts) % 2**16)
     inside = np.arange(longest, dtype=np.int16) < rows["length"][:, None]

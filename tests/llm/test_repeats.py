@@ -56,8 +56,9 @@ def test_windows_do_not_cross_documents(spark):
 
 
 def test_a_very_long_text_is_searched_to_its_end(spark):
-    long_text = " ".join(prose(4, 400_000))
-    rows = [(1, long_text[-80:]), (2, long_text), (3, long_text[10**6 : 10**6 + 90])]
+    long_text = " ".join(prose(4, 200_000))
+    across_slices = long_text.encode()[2**20 - 40 : 2**20 + 60].decode(errors="ignore")
+    rows = [(0, across_slices), (1, long_text[-80:]), (2, long_text), (3, long_text[10**6 : 10**6 + 90])]
     assert results(remove_repeats(documents(spark, rows))) == plain_repeats(rows, 50)
 
 
