@@ -18,6 +18,8 @@ Ordering = Sequence[Column | str]
 # The number of parts into which ``top_k`` splits each group for its first pass.
 _TOP_K_SALTS = 64
 
+# Smaller slices are merged, if the session lets Spark merge small shuffle partitions too.
+_LEAST_ROWS_PER_SLICE = 50_000
 _SAMPLE_PER_SLICE = 40
 
 
@@ -36,10 +38,16 @@ def _in_ordered_slices(table: DataFrame, order: Ordering) -> DataFrame:
     The cut points come from a sample of bounded size and are frozen as a literal, in which every row finds its slice
     by bisection. They affect only the balance. The table is read three times, so it should be cached.
     """
-    slices, (keys, descends) = task_count(table), zip(*map(_sort_key, order), strict=True)
+    rows, slices = table.count(), task_count(table)
+    if table.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true":
+        slices = min(slices, rows // _LEAST_ROWS_PER_SLICE + 1)
+    if slices == 1:
+        return table.repartition(1).withColumn("_slice", F.spark_partition_id())
+
+    keys, descends = zip(*map(_sort_key, order), strict=True)
     point = F.struct(*(key.alias(f"key_{place}") for place, key in enumerate(keys)))
     wanted = slices * _SAMPLE_PER_SLICE
-    sample = table.sample(min(wanted / max(table.count(), 1), 1.0), seed=0).orderBy(*order).limit(2 * wanted)
+    sample = table.sample(min(wanted / max(rows, 1), 1.0), seed=0).orderBy(*order).limit(2 * wanted)
     points = [text for (text,) in sample.select(F.to_json(point)).collect()] or ["{}"]
     cuts = ",".join(points[len(points) * number // slices] for number in range(slices))
     cuts = F.from_json(F.lit(f"[{cuts}]"), ArrayType(table.select(point).schema[0].dataType))
