@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from servicebay.functions.text import column
+from servicebay.llm.memory import finish_task
 from servicebay.session import temporary_settings
 from servicebay.sources import filesystem
 from servicebay.sources.scratch import materialize, scratch_path
@@ -132,8 +133,12 @@ def map_partitions(
     make = table_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        had_work = False
         for columns in function(batches):
+            had_work = True
             yield from make(columns).to_batches()
+        if had_work:
+            finish_task()
 
     return table.mapInArrow(run, schema)
 

@@ -5,7 +5,6 @@ import os
 import re
 from array import array
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +13,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from servicebay.llm.arrays import binary_array, flat_bytes
+from servicebay.llm.memory import kept_while_used
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -50,11 +50,11 @@ class Vocabulary:
     @property
     def id_type(self) -> np.dtype:
         """Unsigned 16-bit integers if they hold every id, else 32-bit ones."""
-        return _encoder(self).id_type
+        return kept_while_used(_Encoder, self).id_type
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by the end id, and the offsets between the texts."""
-        ids, offsets = _encoder(self).encode(texts)
+        ids, offsets = kept_while_used(_Encoder, self).encode(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
@@ -102,9 +102,6 @@ class _Encoder:
         return self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
 
 
-_encoder = lru_cache(maxsize=1)(_Encoder)
-
-
 def _tokens_stay_within_words(definition: dict) -> bool:
     """Whether no token reaches across the places that ``_word_cuts`` finds, as in plain byte-level BPE."""
     splitter = definition.get("pre_tokenizer") or {}
