@@ -71,7 +71,8 @@ DETECTORS = (
 # An empty line, or a line that opens a section such as "[staging]".
 _SCOPE_BORDER = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n)")
 
-_PARTS = "doc_id long, scope int, kind string, role string, weak boolean, start long, end long"
+_PARTS = "doc_id long, text_hash long, scope int, kind string, role string, weak boolean, start long, end long"
+_TEXT = ("doc_id", "text_hash")
 
 
 def find_credentials(
@@ -81,20 +82,21 @@ def find_credentials(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per finding: ``doc_id``, ``kind``, ``role``, ``weak``, ``start``, ``end`` and ``partner_start``.
+    """One row per finding, with the ``doc_id`` and ``text_hash`` of the text that holds it.
 
+    The other columns are ``kind``, ``role``, ``weak``, ``start``, ``end`` and ``partner_start``.
     Positions are in code points, end exclusive. ``partner_start`` is where the nearest complementary part begins
     (the first of equally near ones), if one in the same scope is at most ``reach`` characters away without
     overlapping. Weak candidates that have none are not reported, nor those that lie inside a strong finding.
 
-    Null and empty texts have no findings. Rows without an id are left out, and rows that share one are a single
-    document whose findings are each given once.
+    Null and empty texts have no findings, and rows without an id are left out. The findings of a repeated row are
+    given once. Different texts under one id are searched separately, so no part is linked with another text's.
     """
-    texts = id_and_text(documents, id_column, text_column)
-    parts = store(map_texts(spread(texts), partial(_scan, detectors), _PARTS).distinct())
-    linked = parts.join(_nearest_partners(parts, reach), ["doc_id", "kind", "start"], "left")
+    texts = spread(id_and_text(documents, id_column, text_column)).withColumn("text_hash", F.xxhash64("text"))
+    parts = store(map_texts(texts, partial(_scan, detectors), _PARTS).distinct())
+    linked = parts.join(_nearest_partners(parts, reach), [*_TEXT, "kind", "start"], "left")
     reported = linked.where(~F.col("weak") | F.col("partner_start").isNotNull())
-    return reported.select("doc_id", "kind", "role", "weak", "start", "end", "partner_start")
+    return reported.select(*_TEXT, "kind", "role", "weak", "start", "end", "partner_start")
 
 
 def redact(
@@ -106,7 +108,8 @@ def redact(
 ) -> DataFrame:
     """The same rows and columns, with one placeholder for each run of overlapping findings.
 
-    Texts without findings, null ones and those of rows without an id stay as they are.
+    A finding applies only to the very text that it was made in. Texts without findings, null ones and those of
+    rows without an id stay as they are.
     """
     ship_library(documents.sparkSession)
 
@@ -116,10 +119,11 @@ def redact(
         return pa.array([text and placeholder.join(_between(text, found)) for text, found in rows], pa.string())
 
     owner, spans, text = unused_name(documents, "owner"), unused_name(documents, "spans"), column(text_column)
-    by_document = findings.groupBy(F.col("doc_id").alias(owner))
+    by_document = findings.groupBy(F.struct(*_TEXT).alias(owner))
     found = by_document.agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias(spans))
     affected = F.when(F.col(spans).isNotNull() & text.isNotNull(), text_of(text_column))
-    joined = documents.join(store(found), column(id_column) == F.col(owner), "left")
+    same_text = [column(id_column) == F.col(owner).doc_id, F.xxhash64(text_of(text_column)) == F.col(owner).text_hash]
+    joined = documents.join(store(found), same_text, "left")
     return joined.withColumn(text_column, F.coalesce(blank_out(affected, spans), text)).drop(owner, spans)
 
 
@@ -127,7 +131,7 @@ def _scan(detectors: Sequence[Detector], chunk: pa.RecordBatch) -> Columns:
     # Every report needs a secret or a strong part. One linear pass finds the few texts that may hold either.
     anything = "|".join(detector.pattern for detector in detectors if detector.role == SECRET or not detector.weak)
     suspects = chunk.filter(pc.match_substring_regex(chunk["text"], anything)).to_pylist()
-    rows = [(row["doc_id"], *part) for row in suspects for part in _parts(detectors, row["text"])]
+    rows = [(row["doc_id"], row["text_hash"], *part) for row in suspects for part in _parts(detectors, row["text"])]
     return list(zip(*rows, strict=True))
 
 
@@ -154,7 +158,7 @@ def _nearest_partners(parts: DataFrame, reach: int) -> DataFrame:
 
     seekers = cells(reach).withColumn("wants_secret", F.col("role") != SECRET)
     offers = cells(0).select(
-        "doc_id",
+        *_TEXT,
         "scope",
         "cell",
         (F.col("role") == SECRET).alias("wants_secret"),
@@ -162,9 +166,9 @@ def _nearest_partners(parts: DataFrame, reach: int) -> DataFrame:
         end.alias("partner_end"),
     )
     gap = F.greatest(F.col("partner_start") - end, start - F.col("partner_end"))
-    pairs = seekers.join(offers, ["doc_id", "scope", "cell", "wants_secret"]).where(gap.between(0, reach))
+    pairs = seekers.join(offers, [*_TEXT, "scope", "cell", "wants_secret"]).where(gap.between(0, reach))
     nearest = F.min(F.struct(gap, "partner_start"))["partner_start"]
-    return pairs.groupBy("doc_id", "kind", "start").agg(nearest.alias("partner_start"))
+    return pairs.groupBy(*_TEXT, "kind", "start").agg(nearest.alias("partner_start"))
 
 
 def _between(text: str, spans: list[list[int]]) -> Iterator[str]:

@@ -63,5 +63,12 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert sorted((row[:2] for row in redacted.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_different_texts_under_one_id_are_not_mixed_up(spark):
+    kept = ["a harmless sentence of some length", "                 user = ada", "pwd = 4321"]
+    texts = documents(spark, [(1, text) for text in ["token=abcdef", *kept]])
+    redacted = redact(texts, find_credentials(texts), "#")
+    assert sorted(row.text for row in redacted.collect()) == sorted(["token=#", *kept])
+
+
 def test_an_empty_table_has_no_findings(spark):
     assert find_credentials(documents(spark, [])).collect() == []
