@@ -5,8 +5,9 @@ into four blocks, and two that differ in at most ``radius`` bits differ in at mo
 block. Items are indexed under all such variants of their blocks, so an equi-join finds every item within the radius
 (multi-index hashing; Norouzi, Punjani and Fleet, CVPR 2012). The weighted Jaccard similarity of the shingles decides.
 
-There is a window for every word and item size. One that shares no shingle with any item of its size would fail the
-last step whatever its fingerprint, so fingerprints are computed only for the stretches around shared shingles.
+There is a window for every word and item size. One whose shingles make up too little of every item of its size would
+fail the last step whatever its fingerprint, so the stretches that hold only such windows get no fingerprints. An
+everyday phrase that happens to stand in an item therefore costs one lookup.
 """
 
 from collections.abc import Sequence
@@ -61,15 +62,17 @@ def find_benchmark_passages(
         raise ValueError("threshold must be above 0 and at most 1, radius from 0 to 64, and shingle_words positive")
     texts = id_and_text(documents, id_column, text_column)
     items = _items(id_and_text(benchmark, item_id_column, item_text_column), shingle_words)
+    weight = F.round(F.log1p(items.count() / F.coalesce("holders", F.lit(1))) * _WEIGHT_SCALE).cast("long")
+    item_shingles = _lookup_table(_item_shingles(items, shingle_words, weight), broadcast_rows)
 
-    stretches = store(_stretches(texts, items, broadcast_rows))
+    stretches = store(_stretches(texts, _lookup_table(_promising(texts, item_shingles, threshold), broadcast_rows)))
     item_stretches = items.withColumns({"doc_id": F.col("item_id"), "stretch": F.lit(0), "variant": F.col("item")})
     item_prints = window_fingerprints(item_stretches).select(F.col("variant").alias("item"), "size", "fingerprint")
     candidates = within_radius(window_fingerprints(stretches), item_prints, radius, broadcast_rows)
 
     words = F.slice("words", F.col("skipped") + 1, F.col("size"))
     windows = candidates.join(stretches, _STRETCH).withColumn("words", words)
-    scored = _similarities(store(windows), items, shingle_words, broadcast_rows)
+    scored = _similarities(store(windows), item_shingles, shingle_words, weight)
     matches = scored.where(F.col("similarity") >= threshold)
     start = (F.col("stretch") * F.col("size") + F.col("skipped")).cast("long").alias("start_word")
     best = F.min(F.struct(-F.col("similarity"), start, "n_words", "distance", "similarity")).alias("best")
@@ -138,6 +141,7 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int, broadcast_r
 
 
 def _lookup_table(table: DataFrame, broadcast_rows: int) -> DataFrame:
+    """Store a table. If it is small enough, joins broadcast it, and also its projections and aggregates."""
     stored = store(table)
     return F.broadcast(stored) if stored.count() <= broadcast_rows else stored
 
@@ -166,25 +170,41 @@ def _items(texts: DataFrame, shingle_words: int) -> DataFrame:
     return store(items.withColumns(described).where(size > 0))
 
 
-def _stretches(texts: DataFrame, items: DataFrame, broadcast_rows: int) -> DataFrame:
-    """The ``words`` of every stretch with a window that shares a shingle with an item of its ``size``.
+def _counted(table: DataFrame, keys: Sequence[str], shingle_words: int, name: str) -> DataFrame:
+    shingles = table.select(*keys, F.explode(_shingles(shingle_words)).alias("shingle"))
+    return shingles.groupBy(*keys, "shingle").agg(F.count("*").alias(name))
+
+
+def _item_shingles(items: DataFrame, shingle_words: int, weight: Column) -> DataFrame:
+    """Each item's distinct shingles, with their ``holders``, their ``weight`` and the whole ``item_weight``."""
+    counts = _counted(items, ["item", "item_id", "size", "width"], shingle_words, "in_item")
+    holders = counts.groupBy("shingle").agg(F.count("*").alias("holders"))
+    item_weight = F.sum(F.col("in_item") * weight).over(Window.partitionBy("item"))
+    return counts.join(holders, "shingle").withColumns({"weight": weight, "item_weight": item_weight})
 
-    Stretch ``n`` holds the windows that start from word ``n * size`` to just before word ``(n + 1) * size``.
+
+def _promising(texts: DataFrame, item_shingles: DataFrame, threshold: float) -> DataFrame:
+    """The stretches whose shingles can make up ``threshold`` of the weight of an item of their ``size``.
+
+    Stretch ``n`` holds the windows that start from word ``n * size`` to just before word ``(n + 1) * size``. A
+    shingle counts with the largest share that it has in any such item, rounded up, so no match is lost.
     """
-    widths = sorted(row["width"] for row in items.select("width").distinct().collect()) or [1]
-    place, size = F.col("place"), F.col("size")
-    own_hashes = F.coalesce(*(F.when(F.col("width") == width, _shingle_hashes(width)) for width in widths))
-    item_shingles = items.select("size", F.explode(F.slice(own_hashes, 1, size - F.col("width") + 1)).alias("hash"))
+    widths = sorted(row["width"] for row in item_shingles.select("width").distinct().collect()) or [1]
+    share = F.floor(F.col("weight") / F.col("item_weight") * _WEIGHT_SCALE) + 1
+    shares = item_shingles.groupBy("shingle", "size").agg(F.max(share).alias("share"))
 
     # The outer generators keep Spark from splitting each text again just to see whether it has words.
     words = spread(texts).select("doc_id", _words())
     hashes = words.select("doc_id", F.explode_outer(F.array(*map(_shingle_hashes, widths))).alias("hashes"))
-    shingles = hashes.select("doc_id", F.posexplode_outer("hashes").alias("place", "hash"))
-    hits = shingles.join(_lookup_table(item_shingles.distinct(), broadcast_rows), "hash")
-    last = F.floor(place / size).cast("int")
-    touched = hits.select("doc_id", "size", F.explode(F.array(last, F.greatest(last - 1, F.lit(0)))).alias("stretch"))
-    wanted = _lookup_table(touched.distinct(), broadcast_rows)
+    hits = hashes.select("doc_id", F.posexplode_outer("hashes").alias("place", "shingle")).join(shares, "shingle")
+    last = F.floor(F.col("place") / F.col("size")).cast("int")
+    touched = hits.withColumn("stretch", F.explode(F.array(last, last - 1))).where(F.col("stretch") >= 0)
+    totals = touched.groupBy("doc_id", "size", "stretch").agg(F.sum("share").alias("share"))
+    return totals.where(F.col("share") >= int(threshold * _WEIGHT_SCALE)).drop("share")
 
+
+def _stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``words`` of the wanted stretches."""
     by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("size", "stretch")).alias("wanted"))
     suspects = texts.join(wanted, "doc_id", "left_semi").distinct().join(store(by_document), "doc_id")
     suspects = suspects.select("doc_id", F.xxhash64("text").alias("variant"), "wanted", _words())
@@ -193,34 +213,24 @@ def _stretches(texts: DataFrame, items: DataFrame, broadcast_rows: int) -> DataF
         lambda part: part.withField("words", F.slice("words", part.stretch * part.size + 1, 2 * part.size - 1)),
     )
     stretches = suspects.select("doc_id", "variant", F.inline(cut))
-    return stretches.where(F.size("words") >= F.when(F.col("stretch") > 0, size).otherwise(1))
+    return stretches.where(F.size("words") >= F.when(F.col("stretch") > 0, F.col("size")).otherwise(1))
 
 
-def _similarities(windows: DataFrame, items: DataFrame, shingle_words: int, broadcast_rows: int) -> DataFrame:
+def _similarities(windows: DataFrame, item_shingles: DataFrame, shingle_words: int, weight: Column) -> DataFrame:
     """Add ``item_id`` and ``similarity`` to candidate windows.
 
     Each distinct wording is compared with an item once, however many documents hold it.
     """
-
-    def counted(table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        shingles = table.select(*keys, F.explode(_shingles(shingle_words)).alias("shingle"))
-        return shingles.groupBy(*keys, "shingle").agg(F.count("*").alias(name))
-
-    weight = F.round(F.log1p(items.count() / F.coalesce("holders", F.lit(1))) * _WEIGHT_SCALE).cast("long")
-    in_items = _lookup_table(counted(items, ["item", "item_id"], "in_item"), broadcast_rows)
-    holders = _lookup_table(in_items.groupBy("shingle").agg(F.count("*").alias("holders")), broadcast_rows)
-    by_item = in_items.join(holders, "shingle").groupBy("item", "item_id")
-    item_weights = by_item.agg(F.sum(F.col("in_item") * weight).alias("item_weight"))
-
+    item_weights = item_shingles.select("item", "item_id", "item_weight").distinct()
     windows = windows.withColumn("wording", F.unhex(F.sha2(F.array_join("words", " "), 256)))
     in_both = F.least("in_window", F.coalesce("in_item", F.lit(0)))
     sums = (
-        counted(windows.dropDuplicates(["item", "wording"]), ["item", "wording"], "in_window")
-        .join(holders, "shingle", "left")
-        .join(in_items, ["item", "shingle"], "left")
+        _counted(windows.dropDuplicates(["item", "wording"]), ["item", "wording"], shingle_words, "in_window")
+        .join(item_shingles.select("shingle", "holders").distinct(), "shingle", "left")
+        .join(item_shingles.select("item", "shingle", "in_item"), ["item", "shingle"], "left")
         .groupBy("item", "wording")
         .agg(F.sum(in_both * weight).alias("shared"), F.sum(F.col("in_window") * weight).alias("window_weight"))
     )
     similarity = F.col("shared") / (F.col("window_weight") + F.col("item_weight") - F.col("shared"))
-    scored = sums.join(store(item_weights), "item").select("item", "wording", "item_id", similarity.alias("similarity"))
+    scored = sums.join(item_weights, "item").select("item", "wording", "item_id", similarity.alias("similarity"))
     return windows.drop("words").join(store(scored), ["item", "wording"])

@@ -7,7 +7,7 @@ import pytest
 import regex
 import xxhash
 
-from servicebay.llm.decontamination import find_benchmark_passages, within_radius
+from servicebay.llm.decontamination import find_benchmark_passages, window_fingerprints, within_radius
 from servicebay.llm.tasks import store
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.support import assert_same_rows, table
@@ -89,6 +89,19 @@ def test_long_texts_repeated_rows_and_null_ids(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 5, 150_000, 20, 0, 1.0), (2, 5, 1, 20, 0, 1.0)]
 
 
+def test_a_common_phrase_of_an_item_causes_no_fingerprints(spark, monkeypatch):
+    def fingerprinting(stretches):
+        fingerprinted.update(row.doc_id for row in stretches.select("doc_id").collect())
+        return window_fingerprints(stretches)
+
+    fingerprinted, phrase = set(), "at the end of the day".split()
+    monkeypatch.setattr("servicebay.llm.decontamination.window_fingerprints", fingerprinting)
+    item = " ".join([*prose(1, 12), *phrase, *prose(2, 12)])
+    rows = [(number, " ".join([*prose(number, 40), *phrase, *prose(-number, 40)])) for number in range(100, 150)]
+    found = find_benchmark_passages(documents(spark, [*rows, (7, item)]), benchmark(spark, [(7, item)]))
+    assert [row.doc_id for row in found.collect()] == [7] and fingerprinted == {7}
+
+
 def test_an_empty_benchmark_matches_nothing_and_no_step_needs_python(spark, monkeypatch):
     def storing(frame):
         plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
