@@ -41,7 +41,7 @@ from servicebay.llm.arrays import (
     offsets_of,
     opens_run,
 )
-from servicebay.llm.tasks import Columns, chunk_bounds, id_and_text, map_groups, map_texts, store, total_bytes
+from servicebay.llm.tasks import Columns, chunk_bounds, id_and_text, map_groups, map_texts, store
 from servicebay.operators.layout import spread, task_count
 
 MAX_WINDOW = 2**14
@@ -52,10 +52,11 @@ _SUFFIXES_PER_SORT = 2**16
 _SLICE_BYTES = 2**20
 
 # ``lead`` is the anchor's position in the fragment, or one of the two marks below.
-_FRAGMENT = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("length", "<i2"), ("lead", "<i2")])
+_FRAGMENT = np.dtype([("doc_id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("length", "<i2"), ("lead", "<i2")])
 _SINGLE_WINDOW, _SETTLED = -1, -2
 
 _PARCELS = "bucket long, rows binary, text binary"
+_SPANS = "doc_id long, variant long, start int, end int"
 _RESULT = "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -96,16 +97,20 @@ def remove_repeats(
     deals to at most ``fan_out`` buckets, so a very large corpus takes two. Neither setting changes the result.
 
     Null, empty and short texts lose nothing, and nor does a text that only repeats itself. Rows without an id are
-    left out. Rows that share an id are one document: each is returned, less those of its spans that lie within it.
+    left out. Rows that share an id are each returned, less their own repeats; none is earlier than another.
     """
     if not 2 <= window <= MAX_WINDOW or fan_out < 2:
         raise ValueError(f"window must be from 2 to {MAX_WINDOW}, and fan_out at least 2")
     texts = id_and_text(documents, id_column, text_column)
-    spans = store(_repeated_spans(texts, window, bucket_bytes, fan_out))
+    size, ambiguous = _measure(texts)
+    # The variant tells apart the texts of one id. If no id needs it, it is a constant and takes no room in a parcel.
+    texts = texts.withColumn("variant", F.xxhash64("text") if ambiguous else F.lit(0))
+    key = ["doc_id", "variant"] if ambiguous else ["doc_id"]
+    spans = store(_repeated_spans(texts, size, window, bucket_bytes, fan_out))
     # A document's spans come from all buckets alike, so there is nothing to combine before this shuffle.
-    by_document = spans.repartition("doc_id").groupBy("doc_id")
+    by_document = spans.repartition(*key).groupBy(*key)
     gathered = by_document.agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    return map_texts(texts.join(gathered, "doc_id", "left"), _cut_out, _RESULT)
+    return map_texts(texts.join(gathered, key, "left"), _cut_out, _RESULT)
 
 
 def equal_windows(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, depth: int) -> Iterator[Columns]:
@@ -130,8 +135,16 @@ def equal_windows(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, de
         yield tied, opens
 
 
-def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
-    size, texts = total_bytes(texts), _in_slices(spread(texts), window)
+def _measure(texts: DataFrame) -> tuple[int, bool]:
+    """The size of the texts in bytes, and whether some id has different ones."""
+    digest, length = F.xxhash64("text"), F.octet_length("text")
+    by_id = texts.groupBy("doc_id").agg(F.sum(length).alias("bytes"), (F.min(digest) != F.max(digest)).alias("differ"))
+    size, ambiguous = by_id.agg(F.sum("bytes"), F.bool_or("differ")).first()
+    return size or 0, bool(ambiguous)
+
+
+def _repeated_spans(texts: DataFrame, size: int, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
+    texts = _in_slices(spread(texts), window)
     routing = _Routing(window, max(size // bucket_bytes + 1, task_count(texts)), np.empty(0, np.uint64))
     routing = replace(routing, crowded=_crowded_anchors(texts, routing, size))
     strides = [1]
@@ -140,7 +153,7 @@ def _repeated_spans(texts: DataFrame, window: int, bucket_bytes: int, fan_out: i
     parcels = map_texts(texts, partial(_deal_texts, routing, strides[0]), _PARCELS)
     for stride in strides[1:]:
         parcels = map_groups(parcels, ["bucket"], partial(_deal_again, routing, stride), _PARCELS)
-    return map_groups(parcels, ["bucket"], partial(_sort_bucket, routing), "doc_id long, start int, end int")
+    return map_groups(parcels, ["bucket"], partial(_sort_bucket, routing), _SPANS)
 
 
 def _in_slices(texts: DataFrame, window: int) -> DataFrame:
@@ -199,7 +212,8 @@ def _fragments(routing: _Routing, chunk: pa.RecordBatch) -> _Fragments:
 
     run, skipped = count_up(np.where(crowded, windows, windows > 0))
     starts, rows = borders[run] + skipped, np.empty(len(run), _FRAGMENT)
-    rows["doc_id"] = chunk["doc_id"].to_numpy()[row[run]]
+    for name in ("doc_id", "variant"):
+        rows[name] = chunk[name].to_numpy()[row[run]]
     rows["start"] = starts + (chunk["skipped"].to_numpy() - offsets[:-1])[row[run]]
     rows["length"] = np.where(crowded, 1, windows)[run] + routing.window - 1
     rows["lead"] = np.where(crowded[run], _SINGLE_WINDOW, (lowest[starts].view(np.int64) - starts) % 2**16)
@@ -222,7 +236,7 @@ def _keys(routing: _Routing, fragments: _Fragments) -> np.ndarray:
     """What each fragment is routed by. Settled ones may go anywhere, and stay with their document's others."""
     (data, offsets), lead = flat_bytes(fragments.text), fragments.rows["lead"]
     anchored, single = np.flatnonzero(lead >= 0), np.flatnonzero(lead == _SINGLE_WINDOW)
-    keys = fragments.rows["doc_id"].astype(np.uint64)
+    keys = (fragments.rows["doc_id"] ^ fragments.rows["variant"]).astype(np.uint64)
     keys[anchored] = _anchor_hashes(routing, data, offsets[anchored] + lead[anchored])
     keys[single] = hash_spans(data, offsets[single], np.full(len(single), routing.window))
     return keys
@@ -270,7 +284,7 @@ def _sort_bucket(routing: _Routing, parcels: pa.Table) -> Columns:
     fragments = _unpack(parcels)
     rows, keys = fragments.rows, _keys(routing, fragments)
     settled, unsettled = rows[rows["lead"] == _SETTLED], np.flatnonzero(rows["lead"] != _SETTLED)
-    spans = [(settled["doc_id"], settled["start"], settled["start"] + settled["length"])]
+    spans = [(settled["doc_id"], settled["variant"], settled["start"], settled["start"] + settled["length"])]
 
     # The key is the first digit. It sorts whole fragments, and most of them are unique after it.
     order = unsettled[np.argsort(keys[unsettled])]
@@ -294,16 +308,15 @@ def _later_windows(window: int, rows: np.ndarray, text: pa.Array, keys: np.ndarr
     first, after = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     fragment = np.searchsorted(offsets, first, side="right") - 1
     shift = rows["start"][fragment] - offsets[fragment]
-    return rows["doc_id"][fragment], first + shift, after + shift + window - 1
+    return rows["doc_id"][fragment], rows["variant"][fragment], first + shift, after + shift + window - 1
 
 
 def _cut_out(chunk: pa.RecordBatch) -> Columns:
     data, offsets = flat_bytes(chunk["text"])
     row, _ = count_up(pc.list_value_length(chunk["starts"]).fill_null(0).to_numpy())
     starts, ends = (offsets[row] + chunk[name].flatten().to_numpy() for name in ("starts", "ends"))
-    inside = ends <= offsets[row + 1]
     # The union of intervals does not depend on which start belongs to which end.
-    starts, ends, row = np.sort(starts[inside]), np.sort(ends[inside]), row[inside]
+    starts, ends = np.sort(starts), np.sort(ends)
     opens = opens_run(row) | (starts > np.roll(ends, 1))
     starts, ends, row = starts[opens], ends[np.roll(opens, -1)], row[opens]
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from servicebay.llm import repeats
 from servicebay.llm.repeats import equal_windows, remove_repeats
+from servicebay.llm.tasks import store
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plain_repeats, prose
 
 
@@ -62,6 +63,19 @@ def test_a_very_long_text_is_searched_to_its_end(spark):
     assert results(remove_repeats(documents(spark, rows))) == plain_repeats(rows, 50)
 
 
+def test_different_texts_under_one_id_lose_only_their_own_repeats(spark, cluster_like):
+    passage, own = "q" * 20 + "r" * 40, " ".join(prose(5, 40))
+    rows = [(1, passage), (2, passage + "!"), (2, own), (2, own + passage), (3, own)]
+    found = remove_repeats(documents(spark, rows)).collect()
+    expected = [(1, passage), (2, "!"), (2, own), (2, own), (3, "")]
+    assert sorted((row.doc_id, bytes(row.kept).decode(errors="replace")) for row in found) == sorted(expected)
+
+
+def test_texts_and_spans_are_each_shuffled_once_to_meet(spark, cluster_like):
+    found = remove_repeats(store(documents(spark, corpus())))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     text = "q" * 20 + "r" * 40
     found = results(remove_repeats(documents(spark, [(None, text), (1, text), (1, text), (2, text), (2, "short")])))
