@@ -53,6 +53,15 @@ def find_sorted(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
     return found, places[found]
 
 
+def find_few_hashes(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``find_sorted`` for some thousand known hashes. Most others are told by their low bits, without a search."""
+    occupied = np.zeros(2**16, bool)
+    occupied[known.astype(np.uint16)] = True
+    possible = np.flatnonzero(occupied.take(hashes.astype(np.uint16)))
+    found, places = find_sorted(known, hashes[possible])
+    return possible[found], places
+
+
 def eight_bytes_at(data: np.ndarray, byte_order: str = "<") -> np.ndarray:
     """At every position, and at the end, the next eight bytes as one number. Zeros follow the data."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
@@ -68,11 +77,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hash_beginnings(numbers: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """From the first eight bytes of spans, their hashes. Those of longer spans are yet to take in the rest."""
+    return mix(lengths.astype(np.uint64) * GOLDEN ^ (numbers & LOW_BYTES.take(lengths, mode="clip")))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of the bytes."""
-    numbers, hashes = eight_bytes_at(data), lengths.astype(np.uint64) * GOLDEN
-    unfinished = np.arange(len(starts))
-    for depth in range(0, _LONGEST_VECTORISED_SPAN, 8):
+    numbers = eight_bytes_at(data)
+    hashes, unfinished = hash_beginnings(numbers[starts], lengths), np.flatnonzero(lengths > 8)
+    for depth in range(8, _LONGEST_VECTORISED_SPAN, 8):
         left = lengths[unfinished] - depth
         piece = numbers[starts[unfinished] + depth] & LOW_BYTES[np.minimum(left, 8)]
         hashes[unfinished] = mix(hashes[unfinished] ^ piece)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from servicebay.functions.numeric import constant_array
 from servicebay.llm.tasks import id_and_text, store
 from servicebay.operators.layout import spread
+from servicebay.session import temporary_settings
 
 BLOCKS, BLOCK_BITS = 4, 16
 
@@ -65,7 +66,10 @@ def find_benchmark_passages(
     weight = F.round(F.log1p(items.count() / F.coalesce("holders", F.lit(1))) * _WEIGHT_SCALE).cast("long")
     item_shingles = _lookup_table(_item_shingles(items, shingle_words, weight), broadcast_rows)
 
-    stretches = store(_stretches(texts, _lookup_table(_promising(texts, item_shingles, threshold), broadcast_rows)))
+    # Only in generated code do the rows of a text's words share its array instead of each getting a copy.
+    with temporary_settings(documents.sparkSession, {"spark.sql.codegen.wholeStage": "true"}):
+        promising = _lookup_table(_promising(texts, item_shingles, threshold), broadcast_rows)
+    stretches = store(_stretches(texts, promising))
     item_stretches = items.withColumns({"doc_id": F.col("item_id"), "stretch": F.lit(0), "variant": F.col("item")})
     item_prints = window_fingerprints(item_stretches).select(F.col("variant").alias("item"), "size", "fingerprint")
     candidates = within_radius(window_fingerprints(stretches), item_prints, radius, broadcast_rows)
@@ -151,9 +155,9 @@ def _words() -> Column:
     return F.array_remove(F.split(F.upper("text"), r"[^\p{L}\p{N}\p{M}]+"), "").alias("words")
 
 
-def _shingle_hashes(width: int) -> Column:
-    """For each of the ``words``, a hash of the shingle that starts there. The last ones are of shorter runs."""
-    return F.transform("words", lambda word, at: F.xxhash64(word, *(F.get("words", at + n) for n in range(1, width))))
+def _shingle_hash(width: int) -> Column:
+    """A hash of the shingle that starts at ``place`` in ``words``. Near their end it is of a shorter run."""
+    return F.xxhash64(*(F.get("words", F.col("place") + n) for n in range(width)))
 
 
 def _shingles(shingle_words: int) -> Column:
@@ -194,9 +198,9 @@ def _promising(texts: DataFrame, item_shingles: DataFrame, threshold: float) ->
     shares = item_shingles.groupBy("shingle", "size").agg(F.max(share).alias("share"))
 
     # The outer generators keep Spark from splitting each text again just to see whether it has words.
-    words = spread(texts).select("doc_id", _words())
-    hashes = words.select("doc_id", F.explode_outer(F.array(*map(_shingle_hashes, widths))).alias("hashes"))
-    hits = hashes.select("doc_id", F.posexplode_outer("hashes").alias("place", "shingle")).join(shares, "shingle")
+    words = spread(texts).select("doc_id", _words()).select("*", F.posexplode_outer("words").alias("place", "word"))
+    shingle = F.explode_outer(F.array(*map(_shingle_hash, widths))).alias("shingle")
+    hits = words.select("doc_id", "place", shingle).join(shares, "shingle")
     last = F.floor(F.col("place") / F.col("size")).cast("int")
     touched = hits.withColumn("stretch", F.explode(F.array(last, last - 1))).where(F.col("stretch") >= 0)
     totals = touched.groupBy("doc_id", "size", "stretch").agg(F.sum("share").alias("share"))

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +10,10 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from servicebay.llm.arrays import GOLDEN, count_up, flat_bytes, hash_spans, mix, offsets_of, opens_run, word_spans
+from servicebay.llm.arrays import GOLDEN, flat_bytes, hash_spans, mix, opens_run, word_spans
 from servicebay.llm.tasks import Columns, in_chunks, map_groups, map_partitions
 from servicebay.operators.layout import source_bytes, spread
 
-_IN_WORD = np.ones(256, bool)
-_IN_WORD[list(b" \t\n\v\f\r")] = False
-
 _CELLS_PER_SLICE = 2**16
 _INPUT_BYTES_PER_SLICE = 2**21
 _TASKS_PER_MERGE = 1024
@@ -31,16 +27,18 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     text without words has none.
     """
     data, offsets = flat_bytes(pc.ascii_lower(texts))
-    starts, lengths = word_spans(_IN_WORD.take(data), offsets)
+    starts, lengths = word_spans((data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))), offsets)
     words, first_word = hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
-    word_counts = np.diff(first_word)
-    counts = np.maximum(word_counts - width + 1, word_counts > 0)
-    text, skipped = count_up(counts)
-    first, available = first_word[text] + skipped, word_counts[text]
-    shingles = words[first]
+    first, word_counts = first_word[:-1], np.diff(first_word)
+    # A run is hashed at every word. Those that reach into the next text are not used.
+    shingles = words.copy()
     for step in range(1, width):
-        shingles = np.where(step < available, mix(shingles * GOLDEN + words.take(first + step, mode="clip")), shingles)
-    in_order = (np.sort(shingles[start:end]) for start, end in pairwise(offsets_of(counts).tolist()))
+        complete = first[(word_counts > 0) & (word_counts <= step)]
+        whole_texts = shingles[complete]
+        shingles[:-step] = mix(shingles[:-step] * GOLDEN + words[step:])
+        shingles[complete] = whole_texts
+    ends = first + np.maximum(word_counts - width + 1, word_counts > 0)
+    in_order = (np.sort(shingles[start:end]) for start, end in zip(first.tolist(), ends.tolist(), strict=True))
     return [hashes[opens_run(hashes)].view(np.int64) for hashes in in_order]
 
 

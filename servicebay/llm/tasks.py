@@ -104,10 +104,10 @@ def chunk_bounds(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(before // limit, prepend=-1)).tolist(), len(sizes)])
 
 
-def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in non-empty batches with about ``CHUNK_BYTES`` of ``text``."""
+def in_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches with about ``size`` bytes of ``text``."""
     for batch in batches:
-        for start, end in chunk_bounds(pc.binary_length(batch["text"]).to_numpy(), CHUNK_BYTES):
+        for start, end in chunk_bounds(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[start:end]
 
 

@@ -3,25 +3,27 @@
 import json
 import os
 import re
-from array import array
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from servicebay.llm.arrays import binary_array, flat_bytes
+from servicebay.llm.arrays import LOW_BYTES, binary_array, eight_bytes_at, flat_bytes, hash_spans, offsets_of
 from servicebay.llm.memory import kept_while_used
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# About 110 MB in each Python worker.
-_REMEMBERED_WORDS = 650_000
-_LONGEST_REMEMBERED_WORD = 40
+# What each Python worker spends on remembering words, and the room for one: its bytes and its ids, each with a count.
+_MEMORY_BYTES = 80 * 2**20
+_BYTES_PER_SLOT, _IDS_PER_SLOT = 32, 16
 
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_SEPARATOR, _WORDS_PER_CALL = "\0", 24
 _MARKUP = re.compile(r"<[^\s.,]*>")
 
 # Every white-space character beyond ASCII has one of these as the last but one byte of its UTF-8 form.
@@ -58,6 +60,44 @@ class Vocabulary:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
+class _RecentWords:
+    """The ids of short words, for whole arrays of words at a time.
+
+    A word's hash gives it one slot, from which it ousts any other. So what is remembered follows the corpus from
+    one language or source to the next. Words are compared byte for byte.
+    """
+
+    def __init__(self, id_type: np.dtype):
+        slot = np.dtype([("word", np.uint64, _BYTES_PER_SLOT // 8), ("ids", id_type, _IDS_PER_SLOT)])
+        self.slots = np.zeros(_MEMORY_BYTES // slot.itemsize, slot)
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of the words are known, and the ids of each word as bytes: none for an unknown one."""
+        places, keys = self._locate(words)
+        slots = self.slots.take(places)
+        counts = np.where((slots["word"] == keys).all(axis=1), slots["ids"][:, -1], 0)
+        return counts > 0, binary_array(slots["ids"][np.arange(_IDS_PER_SLOT) < counts[:, None]], offsets_of(counts))
+
+    def remember(self, words: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> None:
+        """Keep the ids between the offsets for those words that fit into a slot."""
+        counts, lengths = np.diff(offsets), np.diff(flat_bytes(words)[1])
+        short = np.flatnonzero((counts > 0) & (counts < _IDS_PER_SLOT) & (lengths < _BYTES_PER_SLOT))
+        slots = np.zeros(len(short), self.slots.dtype)
+        places, slots["word"] = self._locate(words.take(short))
+        slots["ids"] = ids.take(offsets[short, None] + np.arange(_IDS_PER_SLOT), mode="clip")
+        slots["ids"][:, -1] = counts[short]
+        self.slots.put(places, slots)
+
+    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's slot, and its padded bytes, of which the last is its length or says that it is too long."""
+        data, offsets = flat_bytes(words)
+        starts, lengths, depths = offsets[:-1], np.diff(offsets), np.arange(0, _BYTES_PER_SLOT, 8)
+        keys = eight_bytes_at(data)[np.minimum(starts[:, None] + depths, len(data))]
+        keys &= LOW_BYTES.take(lengths[:, None] - depths, mode="clip")
+        keys.view(np.uint8)[:, -1] = np.minimum(lengths, _BYTES_PER_SLOT)
+        return (hash_spans(data, starts, lengths) % len(self.slots)).astype(np.intp), keys
+
+
 class _Encoder:
     """Encodes each distinct word once where that gives the ids of the whole text, which is several times faster."""
 
@@ -70,36 +110,56 @@ class _Encoder:
         self.tokenizer.no_padding()
         largest = max(vocabulary.end_id, *self.tokenizer.get_vocab().values())
         self.id_type = np.dtype(np.uint16 if largest < 2**16 else np.uint32)
-        self.by_word = _tokens_stay_within_words(json.loads(vocabulary.definition))
-        self.model, spell = self.tokenizer.model, ByteLevel(add_prefix_space=False).pre_tokenize_str
+        definition, spell = json.loads(vocabulary.definition), ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self.by_word = _tokens_stay_within_words(definition)
         self.spelling = [spell(chr(code))[0][0] for code in range(256)]
-        self.known: dict[str, bytes] = {}
+        self.model_alone = Tokenizer(self.tokenizer.model)
+        self.separator_id = _id_if_never_merged(definition["model"], _SEPARATOR.translate(self.spelling))
+        self.recent = _RecentWords(self.id_type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flat_bytes(texts)
         cuts = _word_cuts(data, offsets) if self.by_word else offsets
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, id_offsets = flat_bytes(pa.array(self._encode_words(distinct), pa.large_binary()).take(words.indices))
+        ids, id_offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
         return ids.view(self.id_type), id_offsets[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = list(map(self.known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        # Frequent words were seen early, so the latest arrivals are the ones to make room.
-        while self.known and len(self.known) + len(missing) > _REMEMBERED_WORDS:
-            self.known.popitem()
-        for place in missing:
-            encoded[place] = array(self.id_type.char, self._ids(words[place])).tobytes()
-            if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                self.known[words[place]] = encoded[place]
-        return encoded
-
-    def _ids(self, word: str) -> list[int]:
-        # A plain word would not be split any further, and asking the model directly takes a third of the time.
-        if self.by_word and _PLAIN_WORD.fullmatch(word):
-            return [token.id for token in self.model.tokenize(word.translate(self.spelling))]
-        return self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        known, recalled = self.recent.recall(words)
+        parts, places, missing = [recalled], np.arange(len(words)), np.flatnonzero(~known)
+        plain = pc.match_substring_regex(words.take(missing).view(pa.large_string()), _PLAIN_WORD)
+        plain = plain.to_numpy(zero_copy_only=False) & bool(self.by_word and self.separator_id is not None)
+        for chosen, encode in ((missing[plain], self._encode_plain), (missing[~plain], self._encode_any)):
+            new = words.take(chosen)
+            ids, offsets = encode(new.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+            self.recent.remember(new, ids, offsets)
+            places[chosen] = sum(map(len, parts)) + np.arange(len(chosen))
+            parts.append(binary_array(ids, offsets))
+        return pa.concat_arrays(parts).take(places)
+
+    def _encode_any(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [_ids(self.tokenizer, word) for word in words]
+        return np.fromiter(chain.from_iterable(encoded), self.id_type), offsets_of(list(map(len, encoded)))
+
+    def _encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words would not be split any further. So the model gets many at once, with a separator after each."""
+        groups = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+        texts = (_SEPARATOR.join([*group, ""]).translate(self.spelling) for group in groups)
+        ids = np.fromiter(chain.from_iterable(_ids(self.model_alone, text) for text in texts), self.id_type)
+        ends = np.flatnonzero(ids == self.separator_id)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _id_if_never_merged(model: dict, symbol: str) -> int | None:
+    """The id of a symbol, if the model encodes what stands on either side of it just as it would separate words."""
+    knows_words = any(map(model.get, ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+    if model.get("type") != "BPE" or knows_words or [token for token in model["vocab"] if symbol in token] != [symbol]:
+        return None
+    return model["vocab"][symbol]
 
 
 def _tokens_stay_within_words(definition: dict) -> bool:

@@ -15,7 +15,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicebay.llm.arrays import GOLDEN, find_sorted, flat_bytes, hash_spans, offsets_of, opens_run, word_spans
+from servicebay.llm.arrays import (
+    GOLDEN,
+    eight_bytes_at,
+    find_few_hashes,
+    flat_bytes,
+    hash_beginnings,
+    hash_spans,
+    offsets_of,
+    opens_run,
+    word_spans,
+)
 from servicebay.llm.shingles import shingle_sets
 from servicebay.llm.tasks import (
     Columns,
@@ -31,12 +41,15 @@ from servicebay.operators.layout import spread
 
 THRESHOLD = 0.3
 
-_IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-_ENDS_SENTENCE = np.array([chr(byte) in ".!?\n" for byte in range(256)])
+_IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
+_ENDS_SENTENCE = bytes(chr(byte) in ".!?\n" for byte in range(256))
 _WIDE_PUNCTUATION = r"[^\x00-\x7f\pL\pN\pM]"
 _STEM_BYTES = (4, 6, 8)
 _COPY_SHINGLE_WORDS = 5
 
+# The working arrays for this much text stay in the processor's cache.
+_SCORED_BYTES = 2**18
+
 # Before any evidence, about one feature in a thousand is taken to offend.
 _LOG_ODDS_OF_OFFENDING = -7.0
 
@@ -112,7 +125,7 @@ def toxicity_score(documents: DataFrame, model: ToxicityModel, text_column: str
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         scores = [np.empty(0)]
-        for chunk in in_chunks([pa.record_batch({"text": texts})]):
+        for chunk in in_chunks([pa.record_batch({"text": texts})], _SCORED_BYTES):
             sentences = _sentences(chunk["text"])
             scores.append(_noisy_or(model, sentences.row, _log_odds(model, sentences), len(chunk)))
         return pa.array(np.concatenate(scores))
@@ -138,17 +151,28 @@ def offending_sentences(
     return map_texts(texts, partial(_locate, model, threshold), schema)
 
 
+def _folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and offsets of the texts in lower case, with a space for each punctuation mark beyond ASCII.
+
+    Both steps map one code point to one, so positions in code points are those of the original.
+    """
+    data, offsets = flat_bytes(lowered := pc.utf8_lower(texts))
+    if pc.match_substring_regex(data[data >= 0x80].tobytes().decode(), _WIDE_PUNCTUATION).as_py():
+        return flat_bytes(pc.replace_substring_regex(lowered, _WIDE_PUNCTUATION, " "))
+    return data, offsets
+
+
 def _sentences(texts: pa.Array) -> _Sentences:
-    # Both steps map one code point to one, so positions in code points are those of the original.
-    data, offsets = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "))
-    starts, lengths = word_spans(_IN_WORD.take(data), offsets)
+    data, offsets = _folded(texts)
+    in_word, ends = (np.frombuffer(data.tobytes().translate(kind), bool) for kind in (_IN_WORD, _ENDS_SENTENCE))
+    starts, lengths = word_spans(in_word, offsets)
     opens = np.zeros(len(starts) + 1, bool)
-    opens[np.searchsorted(starts, np.append(offsets, np.flatnonzero(_ENDS_SENTENCE.take(data))))] = True
-    sentence = np.cumsum(opens[:-1]) - 1
+    opens[np.searchsorted(starts, np.append(offsets, np.flatnonzero(ends)))] = True
+    sentence, beginnings = np.cumsum(opens[:-1]) - 1, eight_bytes_at(data)[starts]
     features, feature_sentence = [hash_spans(data, starts, lengths)], [sentence]
     for size in _STEM_BYTES:
         longer = np.flatnonzero(lengths >= size)
-        features.append(hash_spans(data, starts[longer], np.full(len(longer), size)) + GOLDEN)
+        features.append(hash_beginnings(beginnings[longer], np.array([size])) + GOLDEN)
         feature_sentence.append(sentence[longer])
     first, end = starts[opens[:-1]], (starts + lengths)[opens[1:]]
     row = np.searchsorted(offsets, first, side="right") - 1
@@ -157,7 +181,7 @@ def _sentences(texts: pa.Array) -> _Sentences:
 
 def _occurrences(features: np.ndarray, sentences: _Sentences) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a sentence and the number of one of ``features`` in it, by sentence."""
-    found, feature = find_sorted(features, sentences.features)
+    found, feature = find_few_hashes(features, sentences.features)
     width = max(len(features), 1)
     return np.divmod(np.unique(sentences.feature_sentence[found] * width + feature), width)
 

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from servicebay.llm import tokens
 from servicebay.llm.packing import assign, pack_documents, padded_sequences
 from servicebay.llm.token_files import TokenFile, read_documents, write_token_files
 from servicebay.llm.tokens import Vocabulary
@@ -39,6 +40,33 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(vocabulary, texts):
     assert encoded(vocabulary, texts) == plain_ids(vocabulary, texts)
 
 
+@pytest.fixture
+def tokenizer_calls(monkeypatch):
+    calls, ids = [], tokens._ids
+    monkeypatch.setattr(tokens, "_ids", lambda tokenizer, text: calls.append(text) or ids(tokenizer, text))
+    return calls
+
+
+def test_new_words_are_encoded_together_and_remembered_after_the_memory_has_filled(monkeypatch, tokenizer_calls):
+    def words(stem, count):
+        numbered = "".join(f" {stem}{number}" for number in range(count))
+        return numbered.translate(str.maketrans("0123456789", "abcdeféöñß"))
+
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 2**18)
+    small, later = Vocabulary.load(end_id=7), [words("later", 240)]
+    for texts, most_calls in (([words("first", 24_000)], 1000), (later, 10), (later, 1)):
+        tokenizer_calls.clear()
+        assert encoded(small, texts) == plain_ids(small, texts)
+        assert len(tokenizer_calls) <= most_calls
+
+
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 64)
+    tiny = Vocabulary.load(end_id=8)
+    for text in ["a", "a\0", "a", "", *("a" * length + end for length in (29, 30, 31, 32, 287) for end in "bbc\x1f")]:
+        assert encoded(tiny, [text]) == plain_ids(tiny, [text])
+
+
 def test_other_tokenizers_and_settings(vocabulary):
     stripping = json.loads(vocabulary.definition) | {
         "normalizer": {"type": "Strip", "strip_left": True, "strip_right": True}
