@@ -1,7 +1,9 @@
 import random
 import re
+from hashlib import sha256
 
 from servicebay.llm.credentials import find_credentials, redact
+from servicebay.llm.queries import credential_findings
 from tests.llm.corpus import ODD_TEXTS, documents
 
 # All credentials in this file are made up for the tests.
@@ -26,11 +28,12 @@ CASES = [
 ]
 
 
-def plain_strong_findings(text):
+def plain_strong_findings(text, whole_match=False):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     for kind, pattern, group, least in kinds:
-        yield from ((kind, *match.span(group)) for match in re.finditer(pattern, text) if len(match[group]) >= least)
+        matches = (match for match in re.finditer(pattern, text) if len(match[group]) >= least)
+        yield from ((kind, *match.span(0 if whole_match else group)) for match in matches)
 
 
 def test_weak_parts_need_a_complementary_part_in_reach_and_scope(spark):
@@ -52,6 +55,19 @@ def test_strong_findings_and_partners_match_brute_force(spark, cluster_like):
         assert row.partner_start == min((gap for gap in gaps if 0 <= gap[0] <= 30), default=(0, None))[1]
 
 
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = [
+        (f'😀 Token = "{HEX}"', (1, 0, 1), "assign:2:43,hex:11:43", ""),
+        (f"my_APIKEY:{ACCESS_ID}", (1, 1, 0), "assign:3:30,access:10:30", ""),
+        ("secret=token=abc\0user=ada", (1, 0, 0), "assign:0:16", ",account:22:25"),
+        ("secret=token: abcdef", (0, 0, 0), "", ""),
+        (None, (0, 0, 0), "", ""),
+    ]
+    documents(spark, list(enumerate(text for text, *_ in cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(*counts, sha256(base.encode()).hexdigest(), base + weak) for _, counts, base, weak in cases]
+    assert [row[1:] for row in sorted(credential_findings(spark, str(tmp_path)).collect())] == expected
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     leak = f'é token = "{HEX}", user: ada.'
     rows = [*enumerate(ODD_TEXTS), (20, leak), (20, leak), (20, None), (20, "é"), (21, ACCESS_ID), (None, leak)]
