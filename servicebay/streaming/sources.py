@@ -18,7 +18,9 @@ BATCH_BYTES = 2**36
 # A table that would fit into fewer batches is still replayed in about this many, so that a stop loses less work.
 LEAST_BATCHES = 3
 
-_STAGED_FILE_BYTES = 2**27
+# One task gathers the rows of a staged file. They can take many times their compressed size, so both are bounded.
+_STAGED_FILE_BYTES = 2**24
+_STAGED_FILE_ROWS = 2**18
 
 
 class ChangedInputError(ValueError):
@@ -54,9 +56,8 @@ def replay_table(
     if len(new_files):
         rows = spark.read.option("basePath", filesystem.folder_of(spark, path))
         rows = rows.parquet(*map(filesystem.literal, new_files["path"].to_pylist())).select(*schema.names)
-        files = max(source_bytes(rows) // min(_STAGED_FILE_BYTES, batch_bytes) + 1, LEAST_BATCHES)
         with workspace.amend(staging) as staged:
-            rows.repartition(files).write.parquet(staged.path("rows"))
+            rows.repartition(_file_count(rows, batch_bytes)).write.parquet(staged.path("rows"))
             staged.notes["bytes"] = source_bytes(spark.read.schema(schema).parquet(staged.path("rows")))
             staged.append("files", spark.createDataFrame(new_files).coalesce(1))
         _hand_over(staged)
@@ -64,6 +65,12 @@ def replay_table(
     return read_landing_folder(spark, filesystem.join(_ready_folder(staged), "*"), schema, min(share, batch_bytes))
 
 
+def _file_count(rows: DataFrame, batch_bytes: int) -> int:
+    """Enough files to keep each of them small, in a number that ``LEAST_BATCHES`` batches share evenly."""
+    needed = max(source_bytes(rows) // min(_STAGED_FILE_BYTES, batch_bytes), rows.count() // _STAGED_FILE_ROWS) + 1
+    return -(-needed // LEAST_BATCHES) * LEAST_BATCHES
+
+
 def _ready_folder(staged: Release) -> str:
     return filesystem.join(staged.workspace.root, staged.job, "ready")
 

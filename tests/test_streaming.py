@@ -166,3 +166,11 @@ def test_a_replay_is_bounded_by_bytes_survives_stops_and_refuses_a_rewrite(spark
     pq.write_table(pq.read_table(path).slice(5), path)
     with pytest.raises(sources.ChangedInputError, match="file.parquet"):
         replay_table(workspace, job, path, activity.MONTHLY_INPUT)
+
+
+def test_a_table_that_compresses_well_is_still_staged_in_small_files(spark, workspace, tmp_path):
+    rows, path = spark.range(1_000_000).selectExpr("'oil change' AS service_type"), str(tmp_path / "table")
+    rows.write.parquet(path)
+    replay_table(workspace, "job", path, rows.schema)
+    sizes = [pq.read_metadata(file).num_rows for file in Path(workspace.root).glob("job_input/ready/*/*.parquet")]
+    assert sum(sizes) == 1_000_000 and max(sizes) <= 2**18
