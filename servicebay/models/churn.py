@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicebay.models.boosting import Boosting, training_rows
+from servicebay.models.histograms import fit_by_histograms, gains_from_histograms
 from servicebay.operators import metrics
 from servicebay.operators.customers import CHURN_SHARE_OF_SPAN, customer_features, visit_span
 from servicebay.operators.relational import label_grid
@@ -82,7 +83,8 @@ def fit_classifier(classifier: Estimator, examples: DataFrame, inputs: Sequence[
     """Fit a classifier. The first stage of the result holds the ordered input list."""
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     rows = training_rows(assembler.transform(examples), ["customer_id"], classifier.getLabelCol())
-    return PipelineModel([assembler, classifier.fit(rows)])
+    fitted = fit_by_histograms(classifier, rows) if gains_from_histograms(classifier, rows) else classifier.fit(rows)
+    return PipelineModel([assembler, fitted])
 
 
 def with_probability(examples: DataFrame, model: PipelineModel) -> DataFrame:
