@@ -19,6 +19,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Values may hold line breaks, so one task has to read a whole file. This is some 10 MB of visits.
+ROWS_PER_FILE = 50_000
+
 
 def _without_missing(table: DataFrame) -> DataFrame:
     rules = {StringType(): null_if_missing, DoubleType(): known}
@@ -28,13 +31,13 @@ def _without_missing(table: DataFrame) -> DataFrame:
 
 
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files with headers.
+    """Write a new folder of CSV files, each with a header and at most ``ROWS_PER_FILE`` rows.
 
     Null, NaN and missing markers become empty fields, and nested values become JSON.
     """
     nested = [field.name for field in table.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
     flat = table.withColumns({name: F.to_json(column(name)) for name in nested})
-    _without_missing(flat).write.options(**_DIALECT).csv(path)
+    _without_missing(flat).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,9 +3,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from servicebay.schema import SchemaError
+from servicebay.session import temporary_settings
 from servicebay.sources import filesystem, scratch
 from servicebay.sources.csv_files import read_csv, read_optional_csv, write_csv
 from servicebay.sources.tables import fingerprint
@@ -137,6 +139,15 @@ def test_csv_is_written_in_the_common_dialect(spark, tmp_path):
     assert part.read_text() == 'id,text\n1,"say ""hi"", twice"\n2,\n'
 
 
+def test_what_one_task_wrote_as_csv_is_read_by_many(spark, tmp_path):
+    rows = spark.range(0, 160_000, 1, 1).withColumn("text", F.lit("two\nlines"))
+    write_csv(rows, str(tmp_path / "out"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        read = read_csv(spark, str(tmp_path / "out"), rows.schema)
+        loads = [row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 160_000 and max(loads) <= 50_000 and rows.exceptAll(read).isEmpty()
+
+
 def test_a_wrong_header_is_refused(spark, tmp_path):
     (tmp_path / "pairs.csv").write_text("text,id\na,1\n")
     with pytest.raises(SchemaError, match="header"):
