@@ -5,13 +5,16 @@ import math
 import pytest
 
 from servicebay.models.boosting import Boosting
+from servicebay.models.churn import with_probability
 from servicebay.plans import training
 from servicebay.queries import churn, demand, inputs, runs
 from servicebay.queries.cleaning_sql import CLEAN_VISITS
 from servicebay.queries.customers_sql import SEGMENT_SUMMARY
 from servicebay.queries.inputs_sql import FEATURES, features_of, segments_of, series_of
+from servicebay.schema import RAW_VISIT_SCHEMA
 from servicebay.sources.workspace import Workspace
 from tests.support import assert_same_rows, pairwise_auc, rmse, run_sql, tuples, visit, visit_table
+from tests.test_histograms import treat_as_large
 
 QUICK = Boosting(6, max_depth=4, learning_rate=0.3)
 
@@ -63,6 +66,27 @@ def test_full_run(spark, large_dir, workspace):
     assert row.demand_mae < row.mean_baseline_mae and row.churn_auc >= 0.65
 
 
+def test_a_full_run_with_many_customers_fits_the_churn_model_on_blocks(spark, workspace, tmp_path, monkeypatch):
+    cells = dict.fromkeys(RAW_VISIT_SCHEMA.names, "string(NULL)") | {
+        "visit_id": "id",
+        "customer_id": "concat('C', id % 500)",
+        "visit_date": "string(date'2024-01-01' + int(id % 500 % 100 * (id div 500)))",
+        "service_type": "'oil change'",
+        "service_cost": "string(id % 37)",
+    }
+    raw = spark.range(1000).selectExpr(*(f"{cell} AS {name}" for name, cell in cells.items()))
+    raw.write.parquet(str(tmp_path / "raw_visits.parquet"))
+    treat_as_large(monkeypatch)
+    row = runs.full_run(spark, str(tmp_path), workspace.root, demand_boosting=QUICK, churn_boosting=QUICK).first()
+    assert row.customers == 500 and row.churn_auc > 0.95
+
+    saved = workspace.latest(training.CHURN_MODEL)
+    assert [tree[0].cover for tree in training.load_trees(saved).trees] == [400] * QUICK.trees
+    scores = saved.read("scores").withColumnRenamed("churn_probability", "from_trees")
+    both = with_probability(scores, training.load_pipeline(saved))
+    assert both.where("abs(from_trees - churn_probability) < 1e-12").count() == 500
+
+
 @pytest.fixture(scope="module")
 def trained(spark, small_dir, tmp_path_factory):
     """An output folder with both models saved for the stored visits, and the customers with their scores."""
