@@ -6,6 +6,7 @@ reader tests the raw text first, takes a short way for tidy cells, and mentions
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ _DAY_FIRST = rf"(\d\d?)([/-])(\d\d?)\2{_YEAR}"
 _YEAR_FIRST = rf"{_YEAR}-(\d\d?)-(\d\d?)"
 _TIME_OF_DAY = r"(?: (?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?)?"
 
+_TIDY_DATE = rf"\A\d\d(?:/\d\d/|-\d\d-){_YEAR}\z"
 _TIDY_NUMBER = r"\A\d++\.?+\d*+\z"
+_TIDY_AMOUNT = rf"\A[{MONEY_DECORATION}]?+\d[\d,]*+\.?+\d*+\z"
 _NUMBER = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _TIDY_WORDS = rf"\A{NOT_SPACE}++(?: {NOT_SPACE}++)*+\z"
 
@@ -54,7 +57,8 @@ def parse_date(text: Column) -> Column:
     """
     day_first, year_first = _whole(_DAY_FIRST + _TIME_OF_DAY), _whole(_YEAR_FIRST + _TIME_OF_DAY)
     return (
-        F.when(text.rlike(day_first), F.regexp_replace(text, day_first, "$4-$3-$1"))
+        F.when(text.rlike(_TIDY_DATE), F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)))
+        .when(text.rlike(day_first), F.regexp_replace(text, day_first, "$4-$3-$1"))
         .when(text.rlike(year_first), F.regexp_replace(text, year_first, "$1-$2-$3"))
         .try_cast("date")
     )
@@ -68,7 +72,7 @@ def parse_money(text: Column) -> Column:
     for suffix, factor in MONEY_SUFFIXES.items():
         follows = text.rlike(f"{leading_amount}[{SPACE}{MONEY_DECORATION}]*+(?iu:{suffix})")
         scale = F.when(follows, factor).otherwise(scale)
-    tidy = F.when(text.rlike(_TIDY_NUMBER), text.try_cast("double"))
+    tidy = F.when(text.rlike(_TIDY_AMOUNT), reduce(F.replace, map(F.lit, MONEY_DECORATION), text).try_cast("double"))
     return finite(tidy.when(text.rlike(leading_amount) & ~is_marker(text), digits.try_cast("double") * scale))
 
 

@@ -91,12 +91,17 @@ def input_value(name: str) -> Column:
     return F.coalesce(known(name), F.lit(0.0)).alias(name)
 
 
-def _tree_values(tree: Tree, columns: dict[str, np.ndarray], position: int = 0) -> np.ndarray | float:
+def _leaf_positions(tree: Tree, columns: dict[str, np.ndarray], position: int = 0) -> np.ndarray:
+    """The leaf that each row reaches. Choosing by arithmetic on small integers is much quicker than ``np.where``."""
     node = tree[position]
     if node.feature is None:
-        return node.leaf_value
-    left, right = _tree_values(tree, columns, node.left_node), _tree_values(tree, columns, node.right_node)
-    return np.where(columns[node.feature] <= node.threshold, left, right)
+        return np.array(position, np.min_scalar_type(len(tree)))
+    left, right = _leaf_positions(tree, columns, node.left_node), _leaf_positions(tree, columns, node.right_node)
+    return right ^ (left ^ right) * (columns[node.feature] <= node.threshold).view(np.uint8)
+
+
+def _tree_values(tree: Tree, columns: dict[str, np.ndarray]) -> np.ndarray | float:
+    return np.array([node.leaf_value for node in tree], float).take(_leaf_positions(tree, columns))
 
 
 def with_churn_scores(customers: DataFrame, model: TreeModel) -> DataFrame:

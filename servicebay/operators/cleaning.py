@@ -1,18 +1,20 @@
 """From the hand-typed export to typed visits, and an account of what that loses."""
 
+import json
+from collections import Counter
 from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import MapType, NumericType, StringType, StructField, StructType
 
 from servicebay.functions.numeric import finite, known
 from servicebay.functions.parsing import parse_category, parse_date, parse_flag, parse_money, parse_number
 from servicebay.functions.text import clean_name, column, is_missing, null_if_missing
-from servicebay.operators.layout import spread, task_count
+from servicebay.operators.layout import source_bytes, spread, task_count
 from servicebay.operators.ranking import distribution, median
-from servicebay.operators.relational import label_grid
+from servicebay.operators.relational import label_grid, small_table
 from servicebay.schema import (
     BROKEN_RECORD,
     CATEGORY_COLUMNS,
@@ -34,6 +36,13 @@ HEADER_TARGETS = {"date": "visit_date", **{name: name for name in VISIT_COLUMNS}
 # Approximate medians are off by at most one in this many values, by rank.
 MEDIAN_ACCURACY = 4000
 
+# From this size of its files on, it pays to parse an export's common spellings once and look them up.
+LEAST_BYTES_FOR_LOOKUPS = 2**23
+
+# Spark searches a constant map from its start, so a lookup holds few spellings, the most common one first.
+_LOOKUP_SPELLINGS, _SPELLING_BYTES = 64, 100
+_PREVIEW_ROWS = 5000
+
 _RAW = "_raw_cells"
 
 _PARSERS: dict[str, Callable[[Column], Column]] = {
@@ -76,6 +85,36 @@ def type_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*(_typed(field).alias(field.name) for field in raw.schema))
 
 
+def _common_spellings(raw: DataFrame) -> dict[str, list[str]]:
+    """For each column in which a few spellings fill most cells of the first rows, those spellings."""
+    repetitive = present_columns(raw, CATEGORY_COLUMNS + FLAG_COLUMNS + NUMBER_COLUMNS)
+    names = [name for name in repetitive if raw.schema[name].dataType == StringType()]
+    if not names or source_bytes(raw) < LEAST_BYTES_FOR_LOOKUPS:
+        return {}
+    short = (F.when((F.octet_length(name) <= _SPELLING_BYTES) & F.is_valid_utf8(name), F.col(name)) for name in names)
+    preview, spellings = raw.select(*short).take(_PREVIEW_ROWS), {}
+    for name, cells in zip(names, zip(*preview)):
+        counts = Counter(filter(None, cells))
+        common = dict(counts.most_common(_LOOKUP_SPELLINGS))
+        if 2 * sum(common.values()) > counts.total():
+            spellings[name] = list(common)
+    return spellings
+
+
+def _typed_with_lookups(raw: DataFrame) -> dict[str, Column]:
+    """``_typed`` for every column. Common spellings are parsed beforehand, and any other where it occurs."""
+    typed, spellings = {field.name: _typed(field) for field in raw.schema}, _common_spellings(raw)
+    for parser in dict.fromkeys(map(_PARSERS.get, spellings)):
+        names = [name for name in spellings if _PARSERS[name] is parser]
+        cells = small_table(raw.sparkSession, [(cell,) for name in names for cell in spellings[name]], "cell string")
+        parsed = cells.withColumn("value", parser(F.col("cell")))
+        values, kind = dict(parsed.collect()), MapType(StringType(), parsed.schema["value"].dataType)
+        for name in names:
+            lookup = F.from_json(F.lit(json.dumps({cell: values[cell] for cell in spellings[name]})), kind)
+            typed[name] = F.coalesce(F.try_element_at(lookup, F.col(name)), typed[name])
+    return typed
+
+
 def _is_usable() -> Column:
     return F.col("customer_id").isNotNull() & F.col("visit_date").isNotNull()
 
@@ -148,16 +187,31 @@ def fill_measures(visits: DataFrame, values: Mapping[str, float]) -> DataFrame:
     return visits.withColumns({name: F.coalesce(name, F.lit(values[name])) for name in present_columns(visits, values)})
 
 
+def _raw_cells(schema: StructType) -> tuple[Column, list[Column]]:
+    """A raw row packed into one array per type, and its columns as they are read back from ``_RAW``.
+
+    Parquet spends time on each column of a struct even in the rows where the struct is null, which are nearly all.
+    """
+    by_type, unpacked = {}, []
+    for field in schema:
+        part, cells = by_type.setdefault(field.dataType, (f"type_{len(by_type)}", []))
+        unpacked.append(F.col(_RAW)[part][len(cells)].alias(field.name))
+        cells.append(column(field.name))
+    return F.struct(*(F.array(*cells).alias(part) for part, cells in by_type.values())), unpacked
+
+
 def clean_and_reject(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``clean_visits`` and ``rejected_visits`` from one pass over the export.
 
     The typed rows are stored once, the unusable ones with their raw cells. The medians then need six typed columns.
     """
     require_columns(raw, REQUIRED_COLUMNS, "the raw visit table")
-    typed = spread(raw).select(*(_typed(field).alias(field.name) for field in raw.schema), F.struct("*").alias(_RAW))
-    stored = materialize(typed.withColumn(_RAW, F.when(~_is_usable(), F.col(_RAW))))
+    typed, (packed, unpacked) = _typed_with_lookups(raw), _raw_cells(raw.schema)
+    kept_raw = F.when(typed["visit_date"].isNull() | typed["customer_id"].isNull(), packed).alias(_RAW)
+    rows = spread(raw).select(*(cell.alias(name) for name, cell in typed.items()), kept_raw)
+    stored = materialize(rows, statistics=False)
     usable = stored.where(_is_usable()).drop(_RAW)
-    return fill_measures(usable, fill_values(usable)), rejected_visits(stored.where(~_is_usable()).select(f"{_RAW}.*"))
+    return fill_measures(usable, fill_values(usable)), rejected_visits(stored.where(~_is_usable()).select(*unpacked))
 
 
 def clean_visits(raw: DataFrame) -> DataFrame:

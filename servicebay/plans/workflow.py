@@ -44,30 +44,14 @@ class Workflow:
 
     def build_tables(self) -> tuple[Release, Release]:
         """Clean the export, and return the feature and segment releases built from it."""
-        workspace, spark = self.workspace, self.workspace.spark
-        clean = self._stage(
-            preparation.CLEAN,
-            lambda: fingerprint(spark, self.raw_path),
-            lambda source: preparation.clean(workspace, read_raw_visits(spark, self.raw_path, self.raw_format), source),
-        )
-        features = self._stage(
-            preparation.FEATURES,
-            lambda: clean.id,
-            lambda source: preparation.build_features(workspace, clean.read("visits"), source),
-        )
-        segments = self._stage(
-            preparation.SEGMENTS,
-            lambda: features.id,
-            lambda source: preparation.segment(workspace, features.read("customer_features"), source),
-        )
-        return features, segments
+        features = self._build_features()
+        return features, self._segment(features)
 
     def run(self) -> Release:
-        """Run every stage, fitting the two models side by side, and return the evaluation release."""
-        workspace = self.workspace
-        features, segments = self.build_tables()
+        """Run every stage, the two model fits and the segments side by side, and return the evaluation release."""
+        workspace, features = self.workspace, self._build_features()
         series, customers = features.read("demand_series"), features.read("customer_features")
-        models = in_parallel(
+        *models, segments = in_parallel(
             workspace.spark,
             lambda: self._stage(
                 training.DEMAND_MODEL,
@@ -79,6 +63,7 @@ class Workflow:
                 lambda: f"{features.id} {self.churn_boosting}",
                 lambda source: training.train_churn(workspace, customers, self.churn_boosting, source),
             ),
+            lambda: self._segment(features),
         )
         return self._stage(
             evaluation.EVALUATION,
@@ -86,6 +71,26 @@ class Workflow:
             lambda source: evaluation.evaluate(workspace, built_from=source),
         )
 
+    def _build_features(self) -> Release:
+        workspace, spark = self.workspace, self.workspace.spark
+        clean = self._stage(
+            preparation.CLEAN,
+            lambda: fingerprint(spark, self.raw_path),
+            lambda source: preparation.clean(workspace, read_raw_visits(spark, self.raw_path, self.raw_format), source),
+        )
+        return self._stage(
+            preparation.FEATURES,
+            lambda: clean.id,
+            lambda source: preparation.build_features(workspace, clean.read("visits"), source),
+        )
+
+    def _segment(self, features: Release) -> Release:
+        return self._stage(
+            preparation.SEGMENTS,
+            lambda: features.id,
+            lambda source: preparation.segment(self.workspace, features.read("customer_features"), source),
+        )
+
     def _stage(self, job: str, identify_input: Callable[[], str], run: Callable[[str], Release]) -> Release:
         try:
             source = identify_input()

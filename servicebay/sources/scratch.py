@@ -13,6 +13,8 @@ from servicebay.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_NO_STATISTICS = {"parquet.column.statistics.enabled": False, "parquet.size.statistics.enabled": False}
+
 _lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
 
@@ -42,15 +44,16 @@ def scratch_path(spark: SparkSession) -> str:
         return filesystem.join(_scratch_folders[owner], uuid.uuid4().hex)
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, statistics: bool = True) -> DataFrame:
     """Compute a table once and continue from its files.
 
     Besides cutting the lineage, this tells Spark the table's real size: a later join broadcasts it only if
-    it is below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise.
+    it is below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise. Files without ``statistics``
+    are quicker to write, but a filter cannot skip parts of them.
     """
     spark = table.sparkSession
     path = scratch_path(spark)
-    table.write.parquet(path)
+    table.write.options(**({} if statistics else _NO_STATISTICS)).parquet(path)
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -1,13 +1,16 @@
 from datetime import date
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from servicebay.operators import cleaning
 from servicebay.plans import preparation
 from servicebay.queries import cleaning as queries
+from servicebay.queries.cleaning_sql import CLEAN_VISITS
 from servicebay.schema import MEASURE_COLUMNS, SchemaError
 from servicebay.sources.tables import read_raw_visits, read_table
-from tests.support import table, tuples
+from tests.support import assert_matches_sql, table, tuples
 
 
 def test_dropped_rows_do_not_move_the_median(spark):
@@ -64,6 +67,34 @@ def test_clean_and_rejected_rows_account_for_every_raw_row(spark, workspace, awk
     assert release.read("rejected_visits").select(*raw.columns).exceptAll(raw).isEmpty()
 
 
+def test_a_large_export_does_not_parse_its_common_spellings_in_every_cell(spark, tmp_path, monkeypatch):
+    random, statuses = Random(0), [" Done "] * 20_000 + ["Seen  LATE", "N/A", None]
+    rows = [("A", "1/1/2024", status, random.randbytes(250).hex()) for status in statuses]
+    export = table(spark, "customer_id string, visit_date string, status string, notes string", rows)
+    export.coalesce(1).write.parquet(str(tmp_path / "export"))
+    typed, refuse_common = cleaning._typed, F.when(F.col("status") == " Done ", F.raise_error("parsed again"))
+    monkeypatch.setattr(
+        cleaning,
+        "_typed",
+        lambda field: refuse_common.otherwise(typed(field)) if field.name == "status" else typed(field),
+    )
+    visits = cleaning.clean_visits(spark.read.parquet(str(tmp_path / "export")))
+    assert dict(visits.groupBy("status").count().collect()) == {"done": 20_000, "seen late": 1, None: 2}
+
+
+def test_looking_spellings_up_changes_no_visit(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(cleaning, "LEAST_BYTES_FOR_LOOKUPS", 0)
+    assert_matches_sql(queries.clean_visits(spark, data_dir), data_dir, CLEAN_VISITS)
+
+
+def test_a_rejected_row_keeps_its_cells_of_every_type(spark):
+    schema = "card bigint, customer_id string, paid date, visit_date string, `bay.no` bigint, parts array<string>"
+    rows = [(1, "NA", date(2024, 4, 3), " soon", None, ["a", None]), (2, "A", None, "1/1/2024", 3, [])]
+    raw = table(spark, schema, rows)
+    _, rejected = cleaning.clean_and_reject(raw)
+    assert rejected.dtypes[:-2] == raw.dtypes and tuples(rejected) == [(*rows[0], True, "unreadable")]
+
+
 def test_approximate_medians_lie_in_the_middle_by_rank(spark, data_dir):
     measures = cleaning.usable_measures(read_table(spark, data_dir, "raw_visits")).toPandas()
     estimates = queries.approx_fill_medians(spark, data_dir).collect()

@@ -1,6 +1,7 @@
 """The column expressions, case by case. The garbled cells are made up for the tests."""
 
 from datetime import date, datetime, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,20 @@ def test_money_is_read_from_the_start_of_the_text(spark):
     check(spark, parsing.parse_money, cases)
 
 
+@pytest.mark.parametrize(
+    ("parser", "parts"),
+    [
+        (parsing.parse_date, [("00", "03", "29", "31"), "/-", ("02", "04", "13"), "/-", ("1677", "2023", "2024")]),
+        (parsing.parse_money, [("", "₦", "$", ",", "-"), ("", "0", "1,234", "7,,"), ("", ".", ".50", ".5,0", "k")]),
+    ],
+)
+def test_tidy_cells_are_read_like_padded_ones(spark, parser, parts):
+    cells = table(spark, "cell string", [("".join(cell),) for cell in product(*parts)])
+    both = cells.select(parser(F.col("cell")), parser(F.concat("cell", F.lit(" ")))).collect()
+    tidy, padded = zip(*both, strict=True)
+    assert tidy == padded and any(tidy)
+
+
 def test_plain_numbers_must_fill_the_cell(spark):
     cases = {
         **all_give(4.0, "4", " 4\t", "+4", "4.", "4.000e+00"),

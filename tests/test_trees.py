@@ -81,6 +81,13 @@ def test_a_model_of_single_leaves_scores_everyone_alike(spark):
     assert tuple(attributions(customers, model, ["a"]).first()) == ("x", "a", 1, 0, 0)
 
 
+def test_every_leaf_of_a_large_tree_is_reached(spark):
+    tree = [node for a in range(150) for node in (split("a", a, 2 * a + 1, 2 * a + 2, 151 - a), leaf(a / 8, 1))]
+    customers = spark.range(151).selectExpr("id AS customer_id", "double(id) AS a")
+    scores = with_churn_scores(customers, TreeModel([[*tree, leaf(150 / 8, 1)]]))
+    assert scores.where("log_odds = a / 8").count() == 151
+
+
 def test_the_saved_model_is_explained_exactly(spark, awkward_dir):
     explained = churn.churn_attributions(spark, awkward_dir).toPandas()
     scores = churn.score_saved_churn_model(spark, awkward_dir).toPandas().set_index("customer_id").log_odds

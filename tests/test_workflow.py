@@ -1,11 +1,12 @@
 import shutil
 from dataclasses import replace
+from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
 
 from servicebay.models.boosting import Boosting
-from servicebay.plans import dashboard, evaluation, preparation
+from servicebay.plans import dashboard, evaluation, preparation, training
 from servicebay.plans.workflow import StageFailedError, Workflow, describe_run
 from servicebay.queries import churn_sql, customers_sql, inputs, reports, reports_sql, runs_sql
 from servicebay.schema import SchemaError
@@ -82,6 +83,21 @@ def test_a_stopped_run_resumes_and_follows_a_replaced_input(workspace, small_dir
     assert rebuilt.rows_written("segments") < segments.rows_written("segments")
 
 
+def test_segments_are_built_during_the_fits_and_their_failure_ends_the_run(workspace, small_dir, monkeypatch):
+    all_started = Barrier(3, timeout=60)
+
+    def fail(*_):
+        all_started.wait()
+        raise InterruptedError("on purpose")
+
+    monkeypatch.setattr(preparation, "segment", fail)
+    monkeypatch.setattr(training, "train_demand", lambda *_: all_started.wait())
+    monkeypatch.setattr(training, "train_churn", lambda *_: all_started.wait())
+    with pytest.raises(StageFailedError, match="stage 'segments' failed: on purpose"):
+        Workflow(workspace, table_path(small_dir, "raw_visits")).run()
+    assert workspace.find(evaluation.EVALUATION) is None
+
+
 def test_the_first_failed_stage_is_named(workspace, tmp_path):
     (tmp_path / "raw.csv").write_text("Date,Customer_ID\n1/1/2024,A\n")
     with pytest.raises(StageFailedError, match="stage 'features'.*service_cost") as failure:
