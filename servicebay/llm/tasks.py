@@ -27,6 +27,7 @@ Columns = Sequence[pa.Array | pa.ChunkedArray | np.ndarray | Sequence]
 # Working arrays take some tens of bytes per byte of text, so texts are handed over in chunks of this size.
 CHUNK_BYTES = 2**21
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SIEVE_CELLS = 2**21
 
 _shipping = threading.Lock()
@@ -78,6 +79,17 @@ def store(table: DataFrame) -> DataFrame:
         return materialize(table)
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship this package, and have Spark send rows to Python a chunk at a time unless the session sets its own size.
+
+    By default a batch holds up to 64 MB, for which each core takes several times that outside the JVM's heap.
+    Spark reads the size only when a result is computed, so it has to stay set for the session.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, whether or not it is installed there."""
     with _shipping:
@@ -129,7 +141,7 @@ def map_partitions(
     table: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Stream each partition's batches through a function that yields columns."""
-    ship_library(table.sparkSession)
+    prepare_tasks(table.sparkSession)
     make = table_maker(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +164,7 @@ def map_groups(
     table: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Apply a function to every group. The caller sees to it that groups are of bounded size."""
-    ship_library(table.sparkSession)
+    prepare_tasks(table.sparkSession)
     make = table_maker(schema)
 
     def run(group: pa.Table) -> pa.Table:

@@ -33,7 +33,7 @@ from servicebay.llm.tasks import (
     id_and_text,
     in_chunks,
     map_texts,
-    ship_library,
+    prepare_tasks,
     store,
     text_of,
 )
@@ -120,7 +120,7 @@ def toxicity_score(documents: DataFrame, model: ToxicityModel, text_column: str
 
     Every row is scored from its text alone, so null ids and repeated rows make no difference.
     """
-    ship_library(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
