clean_csv_export: stop rereading all rows to find the odd ones

Symptom: Cleaning a CSV export read its records more than ten times over, mostly to pick out a few multi-line, broken or unusable ones.
Evidence: 1,218,000 records took 12,851,726 rows read; the stored lines, the stored cells and the typed rows were each scanned three times.
Fix: Odd lines and unusable rows are stored apart from the bulk, so later steps read only their part. Cells are split and typed in one pass, the header and open-quote tests ride on a write, and the date sort takes half-size splits of the denser files.
Effect: at 1 GB of input CPU 1764 -> 1777 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 7.94 -> 5.14 GB, longest task 42 -> 64 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 8024 -> 8019 s, shuffle 8.66 -> 8.65 GB, spill 6.66 -> 4.19 GB, read 47.45 -> 30.75 GB, longest task 59 -> 86 s, peak JVM execution memory of a task 1208 -> 906 MB; with hot keys, at 1 GB of input CPU 1648 -> 1709 s, shuffle 1.44 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 5.11 GB, longest task 39 -> 61 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -28,7 +28,7 @@ from servicebay.schema import (
     present_columns,
     require_columns,
 )
-from servicebay.sources.scratch import materialize
+from servicebay.sources.scratch import materialize_split
 
 # The visit column that each cleaned, lower-cased header feeds. Exports call the visit date just "Date".
 HEADER_TARGETS = {"date": "visit_date", **{name: name for name in VISIT_COLUMNS}}
@@ -203,15 +203,15 @@ def _raw_cells(schema: StructType) -> tuple[Column, list[Column]]:
 def clean_and_reject(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``clean_visits`` and ``rejected_visits`` from one pass over the export.
 
-    The typed rows are stored once, the unusable ones with their raw cells. The medians then need six typed columns.
+    The typed rows are stored once, the unusable ones apart and with their raw cells. The medians then need six typed
+    columns. A CSV export's broken records have no cells, so they are among the rejected rows.
     """
     require_columns(raw, REQUIRED_COLUMNS, "the raw visit table")
-    typed, (packed, unpacked) = _typed_with_lookups(raw), _raw_cells(raw.schema)
+    typed, (packed, unpacked) = _typed_with_lookups(raw.drop(BROKEN_RECORD)), _raw_cells(raw.schema)
     kept_raw = F.when(typed["visit_date"].isNull() | typed["customer_id"].isNull(), packed).alias(_RAW)
     rows = spread(raw).select(*(cell.alias(name) for name, cell in typed.items()), kept_raw)
-    stored = materialize(rows, statistics=False)
-    usable = stored.where(_is_usable()).drop(_RAW)
-    return fill_measures(usable, fill_values(usable)), rejected_visits(stored.where(~_is_usable()).select(*unpacked))
+    usable, unusable = materialize_split(rows, _is_usable(), statistics=False)
+    return fill_measures(usable.drop(_RAW), fill_values(usable)), rejected_visits(unusable.select(*unpacked))
 
 
 def clean_visits(raw: DataFrame) -> DataFrame:

@@ -32,6 +32,12 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return source_bytes(stored) <= threshold
 
 
+def half_splits(spark: SparkSession) -> dict[str, str]:
+    """The setting that gives each task of a scan half as much input, for tasks that hold all their rows at once."""
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return {"spark.sql.files.maxPartitionBytes": str(split_bytes // 2)}
+
+
 def task_count(table: DataFrame, at_least: int | None = None) -> int:
     """How many tasks should share a table of this size: by default one per core or more, up to the shuffle width."""
     spark = table.sparkSession

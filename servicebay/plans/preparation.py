@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from servicebay.operators import cleaning, uploads
 from servicebay.operators.customers import PROFILE_SOURCES, customer_features, customer_snapshots, in_span, visit_span
 from servicebay.operators.demand import demand_series
+from servicebay.operators.layout import half_splits
 from servicebay.operators.segments import revenue_concentration, with_value_tiers
 from servicebay.schema import BROKEN_RECORD, REQUIRED_COLUMNS, require_columns
 from servicebay.session import WIDE_ROW_SETTINGS, temporary_settings
@@ -49,11 +50,13 @@ def clean(workspace: Workspace, raw: DataFrame, built_from: str | None = None) -
     require_columns(raw, REQUIRED_COLUMNS, "the raw visit table")
     settings = temporary_settings(workspace.spark, WIDE_ROW_SETTINGS)
     with settings, workspace.publish(CLEAN, built_from=built_from) as release:
-        if BROKEN_RECORD in raw.columns:
-            release.write("rejected_records", raw.dropna(subset=BROKEN_RECORD).select(f"{BROKEN_RECORD}.*"))
-            raw = raw.where(F.col(BROKEN_RECORD).isNull()).drop(BROKEN_RECORD)
         visits, rejected = cleaning.clean_and_reject(raw)
-        release.write_all(visits=visits.sortWithinPartitions("visit_date"), rejected_visits=rejected)
+        if BROKEN_RECORD in raw.columns:
+            release.write("rejected_records", rejected.dropna(subset=BROKEN_RECORD).select(f"{BROKEN_RECORD}.*"))
+            rejected = rejected.where(F.col(BROKEN_RECORD).isNull()).drop(BROKEN_RECORD)
+        # While they are sorted, visits take some twenty times the size of their files.
+        with temporary_settings(workspace.spark, half_splits(workspace.spark)):
+            release.write_all(visits=visits.sortWithinPartitions("visit_date"), rejected_visits=rejected)
     read, kept = records_read(release), release.rows_written("visits")
     log.info("%s: read %d records, kept %d, quarantined %d", CLEAN, read, kept, read - kept)
     return release

@@ -3,12 +3,12 @@
 Spark's own reader needs one task per file as soon as values hold line breaks, and cannot tell that a record has too
 many fields. So the export is read as lines, in blocks. Whether a line ends inside quotes depends only on the line
 and on whether it starts inside them. Each block is therefore worked out for both cases, and a pass over one row per
-block then says which case holds.
+block then says which case holds. A line that is a whole record in both cases takes no part in this.
 """
 
 import csv
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from servicebay.functions import csv_text
@@ -16,7 +16,7 @@ from servicebay.functions.text import clean_name, lower_case
 from servicebay.operators.layout import task_count
 from servicebay.schema import BROKEN_RECORD, SchemaError
 from servicebay.sources import filesystem
-from servicebay.sources.scratch import materialize
+from servicebay.sources.scratch import materialize, materialize_split, materialize_with
 
 TOO_MANY_FIELDS, STRAY_QUOTE = "too_many_fields", "stray_quote"
 
@@ -35,27 +35,34 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     nulls and a ``broken_record`` with the ``file``, the ``reason`` and the text of the ``record``: one with more
     fields than the header, and one in which a stray quote has swallowed line breaks. An export is refused if a file
     ends inside quotes, if the headers differ, or if it has a CSV file that Spark passes over because of its name.
+
+    The lines are stored, but split into cells whenever the result is read. ``materialize`` it for several passes.
     """
     hidden = (file.path for file in filesystem.walk(spark, path) if file.hidden and file.path.lower().endswith(".csv"))
     if skipped := next(hidden, None):
         raise BrokenExportError(f"{skipped} cannot be read, because a name in its path starts with '_' or '.'")
-    lines = materialize(_lines_in_both_cases(spark, path))
-    blocks = materialize(_blocks(lines))
-    if cut_off := blocks.where("is_last AND ends_open").first():
-        raise BrokenExportError(f"{cut_off['file']} ends inside a quoted value; close or remove its last opening quote")
-    header = _shared_header(blocks, path)
+    whole_records, lines = materialize_split(_lines_in_both_cases(spark, path), _is_whole_record())
+    blocks, found = materialize_with(
+        _blocks(lines),
+        cut_off=F.min(F.when(F.col("is_last") & F.col("ends_open"), F.col("file"))),
+        lowest_header=F.min(_header_spelling()),
+        highest_header=F.max(_header_spelling()),
+    )
+    if cut_off := found["cut_off"]:
+        raise BrokenExportError(f"{cut_off} ends inside a quoted value; close or remove its last opening quote")
+    header = _shared_header(found["lowest_header"], found["highest_header"], path)
 
     fields, reason = F.col("fields"), F.col("reason")
     fault = F.when(F.size(fields) > len(header), TOO_MANY_FIELDS)
     fault = fault.when(F.col("record").contains("\n") & F.exists(fields, csv_text.swallows_lines), STRAY_QUOTE)
-    records = _records(lines, blocks).withColumn("fields", csv_text.split_fields(F.col("record")))
+    records = _records(whole_records, lines, blocks).withColumn("fields", csv_text.split_fields(F.col("record")))
     parsed = records.withColumn("reason", fault).select(
         F.when(reason.isNull(), F.transform(fields, csv_text.unquote)).alias("cells"),
         F.when(reason.isNotNull(), F.struct("file", "reason", "record")).alias("broken"),
     )
     cells = (F.nullif(F.get("cells", place), F.lit("")).alias(f"cell_{place}") for place in range(len(header)))
     names = (f"{name}_" if clean_name(name).lower() == BROKEN_RECORD else name for name in header)
-    return materialize(parsed.select(*cells, "broken")).toDF(*names, BROKEN_RECORD)
+    return parsed.select(*cells, "broken").toDF(*names, BROKEN_RECORD)
 
 
 def _ends_open(so_far: WindowSpec, starts_open: bool) -> Column:
@@ -72,10 +79,15 @@ def _odd_flips(so_far: WindowSpec) -> Column:
     return F.count_if(F.col("from_outside") & ~F.col("from_inside")).over(so_far) % 2 == 1
 
 
+def _is_filled() -> Column:
+    return ~F.col("line").rlike(r"\A\x{FEFF}?\r?\z")
+
+
 def _lines_in_both_cases(spark: SparkSession, path: str) -> DataFrame:
     """For each line: whether it ``starts_open`` and ``ends_open``, and how many records its block has ``finished``.
 
-    All three are pairs, for a block that starts outside quotes and for one that starts inside them.
+    All three are pairs, for a block that starts outside quotes and for one that starts inside them. An ``inner`` line
+    comes after its block's first filled line, which may be the header, and before its last, which sums the block up.
     """
     number = F.col("number")
     text = spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
@@ -87,6 +99,8 @@ def _lines_in_both_cases(spark: SparkSession, path: str) -> DataFrame:
     )
     in_order = Window.partitionBy(*_BLOCK).orderBy(number)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts_open = F.coalesce(F.lag("ends_open").over(in_order), F.lit([False, True]))
+    inner = (F.count_if(_is_filled()).over(so_far) > 1) & F.lead(number).over(in_order).isNotNull()
     return (
         numbered.repartition(task_count(numbered), *_BLOCK)
         .withColumn("from_outside", ~csv_text.is_complete(F.col("line")))
@@ -94,14 +108,19 @@ def _lines_in_both_cases(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("odd_flips", _odd_flips(so_far))
         .withColumn("ends_open", F.array(_ends_open(so_far, False), _ends_open(so_far, True)))
         .withColumn("finished", F.array(*(F.count_if(~F.col("ends_open")[case]).over(so_far) for case in (0, 1))))
-        .withColumn("starts_open", F.coalesce(F.lag("ends_open").over(in_order), F.lit([False, True])))
-        .select(*_BLOCK, number, "line", "starts_open", "ends_open", "finished")
+        .withColumns({"starts_open": starts_open, "inner": inner})
+        .select(*_BLOCK, number, "line", "starts_open", "ends_open", "finished", "inner")
     )
 
 
+def _is_whole_record() -> Column:
+    """Whether a line is a record below the header whichever case holds, and ``_blocks`` can do without it."""
+    return F.col("inner") & ~F.array_contains("starts_open", True) & ~F.array_contains("ends_open", True)
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
     """For each block: the ``case`` that holds, the records ``finished_before`` it, and its file's ``header`` line."""
-    filled = F.when(~F.col("line").rlike(r"\A\x{FEFF}?\r?\z"), F.struct("block", "number", "line"))
+    filled = F.when(_is_filled(), F.struct("block", "number", "line"))
     blocks = lines.groupBy(*_BLOCK).agg(
         F.max_by(F.col("ends_open")[0], "number").alias("from_outside"),
         F.max_by(F.col("ends_open")[1], "number").alias("from_inside"),
@@ -126,16 +145,18 @@ def _blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _shared_header(blocks: DataFrame, path: str) -> list[str]:
+def _header_spelling() -> Column:
     line = F.regexp_replace("header.line", r"\A\x{FEFF}|\r\z", "")
-    spellings = blocks.where(F.col("header").isNotNull()).groupBy(lower_case(line))
-    headers = spellings.agg(F.min(line).alias("line"), F.min("file").alias("file")).take(2)
-    if len(headers) > 1:
-        raise SchemaError(f"{headers[0]['file']} and {headers[1]['file']} have different headers; ingest {path} first")
-    return next(csv.reader([headers[0]["line"]])) if headers else []
+    return F.when(F.col("header").isNotNull(), F.struct(lower_case(line).alias("lower"), line.alias("line"), "file"))
+
+
+def _shared_header(lowest: Row | None, highest: Row | None, path: str) -> list[str]:
+    if lowest and lowest["lower"] != highest["lower"]:
+        raise SchemaError(f"{lowest['file']} and {highest['file']} have different headers; ingest {path} first")
+    return next(csv.reader([lowest["line"]])) if lowest else []
 
 
-def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+def _records(whole_records: DataFrame, lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The ``file`` and the text of each ``record`` below the header. Only those of several lines are shuffled."""
     starts_open, ends_open, finished = (F.col(name)[F.col("case")] for name in ("starts_open", "ends_open", "finished"))
     part = F.struct("block", "number", "line")
@@ -143,5 +164,6 @@ def _records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     record_no = F.col("finished_before") + finished + ends_open.cast("int")
     whole = F.array_join(F.sort_array(F.collect_list(part))["line"], "\n").alias("line")
     joined = body.where(starts_open | ends_open).groupBy("file", record_no).agg(whole).select("file", "line")
-    records = body.where(~starts_open & ~ends_open).select("file", "line").union(joined)
+    single = body.where(~starts_open & ~ends_open).select("file", "line")
+    records = whole_records.select("file", "line").union(materialize(single.union(joined)))
     return records.select("file", F.regexp_replace("line", r"\r\z", "").alias("record")).where(F.col("record") != "")

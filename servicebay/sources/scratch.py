@@ -9,12 +9,18 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from servicebay.session import temporary_settings
 from servicebay.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _NO_STATISTICS = {"parquet.column.statistics.enabled": False, "parquet.size.statistics.enabled": False}
 
+_CHOSEN = "_chosen_row"
+
+# A task sorts its rows by folder unless it may keep more files open than it has folders to fill.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 _lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
 
@@ -44,19 +50,26 @@ def scratch_path(spark: SparkSession) -> str:
         return filesystem.join(_scratch_folders[owner], uuid.uuid4().hex)
 
 
-def materialize(table: DataFrame, statistics: bool = True) -> DataFrame:
+def materialize(table: DataFrame, statistics: bool = True, folders_by: str | None = None) -> DataFrame:
     """Compute a table once and continue from its files.
 
     Besides cutting the lineage, this tells Spark the table's real size: a later join broadcasts it only if
     it is below ``spark.sql.autoBroadcastJoinThreshold``, and shuffles it otherwise. Files without ``statistics``
-    are quicker to write, but a filter cannot skip parts of them.
+    are quicker to write, but a filter cannot skip parts of them. A filter on ``folders_by`` skips whole folders.
     """
     spark = table.sparkSession
     path = scratch_path(spark)
-    table.write.options(**({} if statistics else _NO_STATISTICS)).parquet(path)
+    table.write.options(**({} if statistics else _NO_STATISTICS)).parquet(path, partitionBy=folders_by)
     return spark.read.schema(table.schema).parquet(path)
 
 
+def materialize_split(table: DataFrame, condition: Column, statistics: bool = True) -> tuple[DataFrame, DataFrame]:
+    """``materialize`` the rows that meet a condition apart from all others, so that each part is read by itself."""
+    with temporary_settings(table.sparkSession, _TWO_OPEN_FILES):
+        stored = materialize(table.withColumn(_CHOSEN, condition.eqNullSafe(True)), statistics, _CHOSEN)
+    return stored.where(stored[_CHOSEN]).drop(_CHOSEN), stored.where(~stored[_CHOSEN]).drop(_CHOSEN)
+
+
 def materialize_with(table: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning whole-table aggregates that are gathered during the write."""
     observation = Observation()

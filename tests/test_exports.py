@@ -12,7 +12,7 @@ from servicebay.session import temporary_settings
 from servicebay.sources import exports
 from servicebay.sources.exports import BrokenExportError, read_export
 from servicebay.sources.tables import read_raw_visits
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, rows_read, tuples
 
 HEADER = "Visit ID,Customer ID,Date,Service Cost,Rating\n"
 
@@ -53,6 +53,26 @@ def test_broken_records_are_quarantined_and_move_no_median(spark, workspace, tmp
     assert preparation.records_read(release) == 6
 
 
+def test_cleaning_an_export_takes_four_passes(spark, workspace, tmp_path):
+    """One over the text, one over its lines, and one each over the typed rows for the medians and the visits."""
+    ordinary = "".join(f'{n},C{n},1/1/2024,"1,000",4\n' for n in range(2000))
+    odd = '7,C7,1/1/2024,"1,000",4\n\n,"two\n1,A,1/1/2024\nlines",1/1/2024,,\n8,,1/1/2024\n,,,,\n9,D,1/1/2024,3,000,5\n'
+    folder = folder_of(tmp_path, a=HEADER + ordinary + odd + ordinary)
+    with rows_read(spark, folder, "servicebay-scratch") as rows:
+        release = preparation.clean(workspace, read_export(spark, folder))
+    assert [release.rows_written(name) for name in ("visits", "rejected_visits", "rejected_records")] == [4002, 2, 1]
+    unnumbered = release.read("visits").where("visit_id IS NULL")
+    assert tuples(unnumbered, "customer_id", "service_cost") == [("two\n1,A,1/1/2024\nlines", 1000)]
+    assert release.read("rejected_visits").columns == [*unnumbered.columns, "no_customer", "date_problem"]
+    assert sum(rows) < 4.1 * preparation.records_read(release)
+
+
+def test_an_export_without_records_gives_empty_tables(spark, workspace, tmp_path):
+    folder = folder_of(tmp_path, a=f"\N{ZERO WIDTH NO-BREAK SPACE}\n\n{HEADER}\n\n", b=HEADER.upper())
+    release = preparation.clean(workspace, read_export(spark, folder))
+    assert [release.read(name).count() for name in release.tables] == [0, 0, 0]
+
+
 @pytest.mark.parametrize(
     ("files", "error", "message"),
     [
