@@ -99,9 +99,11 @@ def with_churn_label(profiles: DataFrame, span: DataFrame, churn_share: float =
     return _labelled(attach(profiles, span), churn_share)
 
 
-def customer_features(visits: DataFrame, churn_share: float = CHURN_SHARE_OF_SPAN) -> DataFrame:
-    """Each customer's profile, recency and churn label."""
-    return with_churn_label(customer_profiles(visits), visit_span(visits), churn_share)
+def customer_features(
+    visits: DataFrame, churn_share: float = CHURN_SHARE_OF_SPAN, span: DataFrame | None = None
+) -> DataFrame:
+    """Each customer's profile, recency and churn label. Giving the ``visit_span`` saves a pass over the visits."""
+    return with_churn_label(customer_profiles(visits), visit_span(visits) if span is None else span, churn_share)
 
 
 def customer_snapshots(visits: DataFrame, churn_share: float = CHURN_SHARE_OF_SPAN) -> DataFrame:

@@ -6,6 +6,7 @@ The aggregates below give the same figures on visits and on their tallies, so a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from servicebay.functions.calendar import month_start
 from servicebay.functions.numeric import mean, merged_mean, merged_total, sum_and_count, total
 from servicebay.schema import present_columns
 
@@ -18,6 +19,12 @@ def tally_visits(visits: DataFrame) -> DataFrame:
     return visits.groupBy("visit_date", "service_type", "rating").agg(F.count("*").alias(_TALLIED), *measures)
 
 
+def monthly_tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies of each month under its first day: far fewer rows for the reports that need no single days."""
+    sums = (F.sum(name).alias(name) for name in tallies.drop("visit_date", "service_type", "rating").columns)
+    return tallies.groupBy(month_start("visit_date").alias("visit_date"), "service_type", "rating").agg(*sums)
+
+
 def visit_count(visits: DataFrame) -> Column:
     """Aggregate: the number of visits."""
     return F.coalesce(F.sum(_TALLIED), F.lit(0)) if _TALLIED in visits.columns else F.count("*")

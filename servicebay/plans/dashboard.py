@@ -8,7 +8,7 @@ from servicebay.operators import insights, overview, risk
 from servicebay.operators.customers import customer_profiles, visit_span, with_churn_label
 from servicebay.operators.relational import small_table
 from servicebay.operators.segments import customer_listing, segment_summary, with_value_tiers
-from servicebay.operators.tallies import tally_visits
+from servicebay.operators.tallies import monthly_tallies, tally_visits
 from servicebay.plans.evaluation import CHURN_EVALUATION, EVALUATION
 from servicebay.plans.preparation import SEGMENTS
 from servicebay.schema import TOP_RISK_SCHEMA
@@ -38,9 +38,16 @@ def refresh_dashboard(workspace: Workspace, visits: DataFrame, model: TreeModel)
     return publish_pages(workspace, visits, with_value_tiers(scored))
 
 
-def publish_pages(workspace: Workspace, visits: DataFrame, customers: DataFrame) -> Release:
-    """Publish all page tables at once, from one pass over the visits and their stored, scored and tiered customers."""
-    tallies = materialize(tally_visits(visits))
+def publish_pages(
+    workspace: Workspace, visits: DataFrame, customers: DataFrame, top_risks: DataFrame | None = None
+) -> Release:
+    """Publish all page tables at once, from one pass over the visits and their stored, scored and tiered customers.
+
+    ``top_risks`` is the customers' ``top_risk_list``, if the caller has it already.
+    """
+    top_risks = risk.top_risk_list(customers) if top_risks is None else top_risks
+    daily = materialize(tally_visits(visits))
+    tallies = materialize(monthly_tallies(daily))
     services = overview.service_counts(tallies)
     builders = {
         "overview_kpis": lambda: overview.overview_kpis(tallies, customers.count()),
@@ -48,12 +55,12 @@ def publish_pages(workspace: Workspace, visits: DataFrame, customers: DataFrame)
         "top_service_types": lambda: overview.top_services(services),
         "rating_distribution": lambda: overview.rating_distribution(tallies),
         "service_type_options": lambda: overview.service_options(services),
-        "service_daily_history": lambda: overview.service_history(tallies),
+        "service_daily_history": lambda: overview.service_history(daily),
         "score_saved_churn_model": lambda: customers.select("customer_id", *SCORE_COLUMNS),
         "top_churn_risks": lambda: risk.top_risk_table(customers),
         "segment_summary": lambda: segment_summary(customers),
         "customer_listing": lambda: customer_listing(customers),
-        "insight_summary": lambda: insights.insight_summary(tallies, customers, risk.top_risk_list(customers)),
+        "insight_summary": lambda: insights.insight_summary(tallies, customers, top_risks),
         "kpi_snapshot": lambda: insights.kpi_snapshot(tallies, customers),
     }
     with workspace.publish(DASHBOARD) as release:

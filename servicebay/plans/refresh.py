@@ -10,7 +10,7 @@ first run, a batch reads only the buckets that it touches.
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from servicebay.operators.buckets import buckets_of
@@ -23,7 +23,7 @@ from servicebay.operators.customers import (
     with_churn_label,
 )
 from servicebay.operators.demand import daily_counts, series_from_counts
-from servicebay.operators.relational import rows_with_keys, rows_without_keys
+from servicebay.operators.relational import rows_with_keys, rows_without_keys, small_table
 from servicebay.schema import REQUIRED_COLUMNS, present_columns, require_columns
 from servicebay.session import in_parallel
 from servicebay.sources import filesystem
@@ -122,8 +122,13 @@ def refresh_demand_series(workspace: Workspace, visits: DataFrame, changes: Data
 def store_customer_features(workspace: Workspace, visits: DataFrame) -> Release:
     """Start afresh: publish the ``customer_features``, which stay readable as ``first_features`` too."""
     with workspace.publish(CUSTOMER_REFRESH, built_from=_identity(visits)) as release:
-        own = release.upsert_bucketed("customer_visits", visits.select(*_CARD, *PROFILE_SOURCES), _CUSTOMER + _CARD)
-        features = customer_features(own).withColumn("was_churned", F.col("churned"))
+        ends, day = Observation(), F.col("visit_date").cast("date")
+        observed = visits.select(*_CARD, *PROFILE_SOURCES).observe(ends, F.min(day), F.max(day))
+        own = release.upsert_bucketed("customer_visits", observed, _CUSTOMER + _CARD)
+        # Spark drops an empty shuffle from the plan, and the observation with it.
+        first, last = ends.get.values() if release.rows_written("customer_visits") else (None, None)
+        span = small_table(workspace.spark, [(first, last)], "span_start date, span_end date")
+        features = customer_features(own, span=span).withColumn("was_churned", F.col("churned"))
         in_parallel(
             workspace.spark,
             lambda: release.upsert_bucketed("cards", own.select(*_CARD, *_CUSTOMER), _CARD),

@@ -10,6 +10,7 @@ from servicebay.operators.risk import top_risk_list
 from servicebay.operators.segments import with_value_tiers
 from servicebay.plans import current, dashboard, preparation, refresh
 from servicebay.session import in_parallel
+from servicebay.sources.scratch import materialize
 from servicebay.sources.workspace import Workspace
 
 CUSTOMER_SCORES = "customer_scores"
@@ -27,8 +28,9 @@ def apply_changes(workspace: Workspace, visits: DataFrame, changes: DataFrame, m
     segments = preparation.segment(workspace, current.customer_features(workspace)).read("segments")
     if model:
         scored = workspace.publish_table(CUSTOMER_SCORES, with_churn_scores(segments, model))
-        workspace.publish_table(dashboard.TOP_RISKS, top_risk_list(scored), csv=True)
-        dashboard.publish_pages(workspace, current.visits(workspace), scored)
+        top_risks = materialize(top_risk_list(scored))
+        workspace.publish_table(dashboard.TOP_RISKS, top_risks, csv=True)
+        dashboard.publish_pages(workspace, current.visits(workspace), scored, top_risks)
 
 
 def store_first_standing(workspace: Workspace, visits: DataFrame, model: TreeModel) -> DataFrame:

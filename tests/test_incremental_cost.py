@@ -1,11 +1,12 @@
-"""A small batch reads a small part of what is stored."""
+"""A small batch reads a small part of what is stored, and no table is read again for figures that are known."""
 
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from servicebay.plans import refresh
+from servicebay.models.trees import Node, TreeModel
+from servicebay.plans import dashboard, refresh
 from servicebay.schema import VISIT_SCHEMA
 from servicebay.streaming import activity, risk
 from servicebay.streaming.sources import read_landing_folder
@@ -39,6 +40,21 @@ def test_a_refresh_of_one_card(spark, workspace, visits, job):
     assert 0 < sum(rows) < STORED / 20
 
 
+def test_stored_visits_are_read_only_for_the_cards_and_the_profiles(spark, workspace, visits):
+    with rows_read(spark, "/customer_visits") as rows:
+        refresh.store_customer_features(workspace, visits)
+    assert sum(rows) == 2 * STORED
+
+
+def test_the_pages_read_the_daily_tallies_twice(spark, workspace, visits):
+    days, model = 1000, TreeModel([[Node(None, None, None, None, 0.0, 1)]])
+    with rows_read(spark, "servicebay-scratch") as rows:
+        pages = dashboard.refresh_dashboard(workspace, visits.where(F.col("visit_id") < 2 * days), model)
+    assert pages.rows_written("service_daily_history") == days
+    assert tuples(pages.read("monthly_volume").where("month_start = '2022-02-01'"), "visits") == [(2 * 28,)]
+    assert rows.count(days) == 2
+
+
 def test_a_streamed_change_of_one_card(spark, workspace, visits, tmp_path):
     def arrive(changes):
         changes.select(*activity.DAILY_INPUT.names).write.mode("append").parquet(str(tmp_path / "in"))

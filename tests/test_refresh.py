@@ -6,13 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from servicebay.models.trees import Node, TreeModel
+from servicebay.operators import insights, overview
 from servicebay.operators.customers import customer_features
 from servicebay.operators.demand import demand_series
-from servicebay.plans import refresh
+from servicebay.operators.risk import top_risk_list
+from servicebay.plans import current, dashboard, refresh, update
 from servicebay.queries import changes_sql, inputs
 from servicebay.schema import CHANGE_SCHEMA
 from servicebay.sources.tables import read_table
-from tests.support import assert_matches_sql, stopping_after, table, tuples, visit, visit_table
+from tests.support import assert_matches_sql, assert_same_rows, stopping_after, table, tuples, visit, visit_table
 
 WITHOUT_EARLIER_LABEL = f"SELECT * EXCLUDE (was_churned) FROM ({changes_sql.REFRESH_CUSTOMER_FEATURES})"
 
@@ -99,3 +102,35 @@ def test_customers_come_go_and_are_relabelled(spark, workspace):
         features = refresh.refresh_customer_features(workspace, visits, feed(spark, moved)).read("customer_features")
         assert tuples(features, "customer_id", "churned", "was_churned") == [("B", 1, 0), ("C", 0, None)]
     assert tuples(features.drop("was_churned")) == tuples(customer_features(visit_table(spark, untouched, moved)))
+
+
+UNDATED = {"visit_id": 9, "customer_id": "U"}
+ODD_CARDS = [
+    *[card(1, "A", 2, rating=4.0, service_cost=10.0)] * 2,
+    card(None, None, 31, None, rating=float("nan"), service_cost=float("nan")),
+    visit("B", "2023-12-31", service_type="oil", rating=4.0, service_cost=5.0, return_visit=1),
+    UNDATED,
+]
+
+
+@pytest.mark.parametrize("cards", [ODD_CARDS, [UNDATED], []], ids=["odd", "undated", "empty"])
+def test_stored_features_are_labelled_over_the_span_of_all_visits(spark, workspace, cards):
+    visits = visit_table(spark, *cards)
+    stored = refresh.store_customer_features(workspace, visits).read("customer_features")
+    assert tuples(stored.drop("was_churned")) == tuples(customer_features(visits))
+
+
+def test_updated_pages_agree_with_reports_on_the_merged_visits(spark, workspace):
+    model, changes = TreeModel([[Node(None, None, None, None, 0.0, 1)]]), feed(spark, card(5, "C", 9, rating=4.0))
+    update.apply_changes(workspace, visit_table(spark, *ODD_CARDS), changes, model)
+    visits, scored = current.visits(workspace), workspace.latest(update.CUSTOMER_SCORES).read(update.CUSTOMER_SCORES)
+    reports = {
+        "monthly_volume": overview.monthly_volume(visits),
+        "rating_distribution": overview.rating_distribution(visits),
+        "service_daily_history": overview.service_history(visits),
+        "kpi_snapshot": insights.kpi_snapshot(visits, scored),
+        "insight_summary": insights.insight_summary(visits, scored, top_risk_list(scored)),
+    }
+    for name, report in reports.items():
+        assert_same_rows(workspace.latest(dashboard.DASHBOARD).read(name).collect(), report.collect())
+    assert dashboard.stored_top_risks(workspace).collect() == top_risk_list(scored).collect()
